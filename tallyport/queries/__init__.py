@@ -4,3 +4,38 @@ Every query takes ``(spark, data_dir)`` and returns a DataFrame. A query that wr
 new scratch folder and never changes ``data_dir``. The ``*_SQL`` constant after a query states the
 same result in DuckDB's SQL; the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyport.queries import (
+    audits,
+    estimates,
+    exports,
+    history,
+    ingestion,
+    landing,
+    maintenance,
+    streams,
+    text,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def defined_in(module: ModuleType) -> dict[str, Query]:
+    """The queries of one module, which are its public functions."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def by_name() -> dict[str, Query]:
+    """All queries, by the name that the command line takes."""
+    modules = text, landing, ingestion, maintenance, exports, history, audits, streams, estimates
+    return {name: query for module in modules for name, query in defined_in(module).items()}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.operators import anomalies, reconcile
 from tallyport.plans.snapshot import AUDIT_TRAIL, SNAPSHOT
-from tallyport.queries.landing import read_batch_log
+from tallyport.queries.inputs import read_batch_log
 from tallyport.queries.sql_parts import PAYLOAD, STORED, SUCCEEDED, VALID, VERSIONS
 from tallyport.sources.scratch import materialize, scratch_folder
 from tallyport.sources.tables import read_table

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyport.operators import sketches
 from tallyport.plans import models, summaries
-from tallyport.queries.ingestion import pending_records
+from tallyport.queries.inputs import pending_records
 from tallyport.queries.sql_parts import STREAM_WORDS, SUCCEEDED, VALID, day_of
 from tallyport.sources.scratch import scratch_folder
 from tallyport.sources.store import TableStore

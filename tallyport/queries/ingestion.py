@@ -7,18 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyport.operators import changes
-from tallyport.operators.batches import only_pending
 from tallyport.operators.validation import valid_records
 from tallyport.plans.ingestion import IngestionError, ingest, ingest_and_publish
-from tallyport.plans.snapshot import (
-    AUDIT_TRAIL,
-    BATCH_LOG,
-    CHANGE_LOG,
-    SNAPSHOT,
-    import_tables,
-    read_log,
-)
-from tallyport.queries.landing import landed_as_folders, read_batch_log
+from tallyport.plans.snapshot import AUDIT_TRAIL, BATCH_LOG, CHANGE_LOG, SNAPSHOT, read_log
+from tallyport.queries.inputs import landed_as_folders, pending_records, stored_copies
 from tallyport.queries.sql_parts import INGESTED, LATEST_FIRST, STORED, SUCCEEDED, VALID, WINNERS
 from tallyport.schema import FAILED, LAST_MODIFIED
 from tallyport.sources.catalog import free_dataset_name
@@ -30,18 +22,6 @@ from tallyport.sources.tables import read_table
 SNAPSHOT_COLUMNS = ("shipment_id", f"{LAST_MODIFIED} as modified_at", "record_id", "batch_id", "status")
 
 
-def stored_copies(spark: SparkSession, data_dir: str, *names: str) -> str:
-    """The location of a new table store that holds copies of the named input tables."""
-    tables = {name: read_table(spark, data_dir, name) for name in names}
-    return import_tables(spark, scratch_folder(spark, "store"), **tables).location
-
-
-def pending_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed rows of the batches that have not succeeded yet."""
-    records = read_table(spark, data_dir, "shipment_landing")
-    return only_pending(records, read_batch_log(spark, data_dir))
-
-
 def snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the pending batch folders into a copy of the snapshot, and return that snapshot."""
     location = stored_copies(spark, data_dir, SNAPSHOT, BATCH_LOG)

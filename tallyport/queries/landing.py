@@ -1,38 +1,15 @@
 """Inspecting, validating and tidying the landed batches."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.operators import batches, changes, profile, validation
 from tallyport.plans import exports, housekeeping
-from tallyport.plans.snapshot import BATCH_LOG, BATCH_LOG_SCHEMA
+from tallyport.queries.inputs import landed_as_folders, read_batch_log
 from tallyport.queries.sql_parts import STORED, SUCCEEDED, VALID, instant_of
 from tallyport.schema import LAST_MODIFIED, SKIP
-from tallyport.sources.landing import LandingArea, mark_exported, write_batches
-from tallyport.sources.scratch import materialize, scratch_folder, temporary_folder
-from tallyport.sources.tables import read_optional_table, read_table
-
-
-@contextmanager
-def landed_as_folders(spark: SparkSession, data_dir: str, as_listed: bool = False) -> Iterator[str]:
-    """The path of a temporary copy of ``shipment_landing`` with one folder per batch.
-
-    With ``as_listed``, every batch of ``landing_folders`` has a folder too, even without records,
-    and each folder holds the marker file of a finished export.
-    """
-    with temporary_folder(spark, "landing") as landing_path:
-        write_batches(read_table(spark, data_dir, "shipment_landing"), landing_path)
-        if as_listed:
-            listed = read_table(spark, data_dir, "landing_folders").select("batch_id").collect()
-            mark_exported(spark, landing_path, [row.batch_id for row in listed])
-        yield landing_path
-
-
-def read_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch log in its fixed schema; empty if nothing has been logged yet."""
-    return read_optional_table(spark, data_dir, BATCH_LOG, BATCH_LOG_SCHEMA)
+from tallyport.sources.landing import LandingArea
+from tallyport.sources.scratch import materialize, scratch_folder
+from tallyport.sources.tables import read_table
 
 
 def landing_schema_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from tallyport.operators.changes import changes
 from tallyport.operators.validation import valid_records
 from tallyport.plans import corrections, derived
 from tallyport.plans.snapshot import BATCH_LOG, SNAPSHOT
-from tallyport.queries.ingestion import SNAPSHOT_COLUMNS, pending_records, stored_copies
-from tallyport.queries.landing import landed_as_folders
+from tallyport.queries.ingestion import SNAPSHOT_COLUMNS
+from tallyport.queries.inputs import landed_as_folders, pending_records, stored_copies
 from tallyport.queries.sql_parts import INGESTED, LATEST_FIRST, STORED, SUCCEEDED, VALID, WINNERS
 from tallyport.schema import INSERT, UPDATE
 from tallyport.sources.catalog import free_dataset_name, publish

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyport.plans.snapshot import AUDIT_TRAIL, SNAPSHOT, read_log
-from tallyport.queries.ingestion import stored_copies
+from tallyport.queries.inputs import stored_copies
 from tallyport.queries.sql_parts import (
     LATEST_FIRST,
     STORED,
