@@ -10,11 +10,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyport import queries
-from tallyport.operators.validation import with_modified_at
 from tallyport.operators.words import count_words
-from tallyport.plans import corrections, housekeeping, text_jobs
-from tallyport.plans.ingestion import ingest
-from tallyport.plans.snapshot import BATCH_LOG, SNAPSHOT, read_log
+from tallyport.plans import corrections, exports, housekeeping, text_jobs
+from tallyport.plans.ingestion import find_pending, ingest
+from tallyport.plans.snapshot import AUDIT_TRAIL, BATCH_LOG, SNAPSHOT, import_tables, read_log
 from tallyport.schema import FAILED
 from tallyport.sources.catalog import DEFAULT_DATASET, publish
 from tallyport.sources.landing import LandingArea, watch_batches
@@ -49,6 +48,20 @@ def inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     inventory.show(args.show, truncate=False)
 
 
+def adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start a location from an existing snapshot and its logs, which are copied."""
+    paths = {args.table: args.snapshot, BATCH_LOG: args.batch_log, AUDIT_TRAIL: args.audit_trail}
+    tables = {name: spark.read.parquet(path) for name, path in paths.items() if path}
+    import_tables(spark, args.location, **tables)
+
+
+def pending(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the ids of the batches that the next run would take, as JSON."""
+    landing = LandingArea(spark, args.landing)
+    landing.check()
+    print(json.dumps(find_pending(landing, TableStore(spark, args.location))))
+
+
 def ingest_pending(spark: SparkSession, args: argparse.Namespace) -> int:
     """Bring the snapshot up to date and print the run summary as JSON."""
     summary = ingest(
@@ -78,9 +91,15 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     repairs.groupBy("operation_type").count().show()
 
 
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the quarantined records whose time can be recovered."""
+    repairs = corrections.apply_repairs(spark, args.table, args.location)
+    repairs.groupBy("operation_type").count().show()
+
+
 def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take a bad batch back out of the snapshot."""
-    records = LandingArea(spark, args.landing).read(prepare=with_modified_at)
+    records = housekeeping.all_records(spark, args.landing, args.archive)
     undone = corrections.withdraw_batch(records, args.table, args.location, args.batch)
     undone.groupBy("operation_type").count().show()
 
@@ -92,6 +111,17 @@ def archive(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(housekeeping.archive_processed(landing, args.archive, batch_log)))
 
 
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the snapshot into day folders and print the path that holds them."""
+    snapshot = TableStore(spark, args.location).read(args.table)
+    print(*exports.export_by_day(snapshot, args.output).folders(exports.DAILY_EXPORT))
+
+
+def unused_folders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders of old versions and failed attempts, as JSON. Nothing is removed."""
+    print(json.dumps(TableStore(spark, args.location).unused_folders()))
+
+
 def _run_stream(spark: SparkSession, job: DataStreamWriter, every_seconds: int | None) -> None:
     if every_seconds is None:
         delivery.drain(spark, job)
@@ -135,9 +165,15 @@ _SHARED_OPTIONS = {
 }
 
 
+def _query_overview() -> str:
+    purposes = {name: run.__doc__.splitlines()[0] for name, run in queries.by_name().items()}
+    return "\n".join(["queries:", *(f"  {name}: {purposes[name]}" for name in sorted(purposes))])
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyport", description=__doc__)
     parser.add_argument("--log-level", default="INFO", choices=logging.getLevelNamesMapping())
+    parser.add_argument("--spark-ui", action="store_true", help="turn Spark's web page on")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, run: Command, *shared: str) -> argparse.ArgumentParser:
@@ -152,6 +188,11 @@ def _parser() -> argparse.ArgumentParser:
     command = add("copy-lines", copy_lines, "input")
     command.add_argument("--output", required=True, help="a new prefix for the lines")
     add("inspect", inspect, "landing", "show")
+    command = add("adopt", adopt, "location", "table")
+    command.add_argument("--snapshot", required=True, help="Parquet with one row per shipment")
+    command.add_argument("--batch-log", help="Parquet with the attempts at earlier batches")
+    command.add_argument("--audit-trail", help="Parquet with the operations of earlier runs")
+    add("pending", pending, "landing", "location")
     command = add("ingest", ingest_pending, "landing", "location", "table")
     command.add_argument("--strict", action="store_true", help="refuse empty and flawed batches")
     command.add_argument("--batch-by-batch", action="store_true", help="log each batch on its own")
@@ -160,25 +201,33 @@ def _parser() -> argparse.ArgumentParser:
     command = add("backfill", backfill, "landing", "location", "table")
     command.add_argument("--first-batch", required=True)
     command.add_argument("--last-batch", required=True)
+    add("repair", repair, "location", "table")
     command = add("withdraw", withdraw, "landing", "location", "table")
     command.add_argument("--batch", required=True)
+    command.add_argument("--archive", help="needed once retired folders have been cleared away")
     command = add("archive", archive, "landing", "location")
     command.add_argument("--archive", required=True, help="the base path of the daily folders")
+    command = add("export", export, "location", "table")
+    command.add_argument("--output", required=True, help="the folder that keeps the exports")
+    add("unused-folders", unused_folders, "location")
     add("stream-ingest", stream_ingest, "landing", "location", "table", "every")
     command = add("stream-word-count", stream_word_count, "location", "show", "every")
     command.add_argument("--inbox", required=True, help="the folder in which messages arrive")
     command.add_argument("--close", action="store_true", help="end the stream")
     command = add("query", query, "show")
-    command.add_argument("name", choices=queries.by_name(), metavar="name", help="%(choices)s")
+    command.epilog = _query_overview()
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.add_argument("name", choices=queries.by_name(), metavar="name", help="see below")
     command.add_argument("--data", required=True, help="the folder of the <table>.parquet inputs")
     command.add_argument("--output", help="a new folder for the result, as Parquet")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit code. Spark's settings come from the submitter."""
+    """Run one command and return its exit code. Other settings come from the submitter."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyport").setLevel(args.log_level)
-    spark = SparkSession.builder.appName("tallyport").getOrCreate()
+    builder = SparkSession.builder.appName("tallyport").config("spark.ui.enabled", args.spark_ui)
+    spark = builder.getOrCreate()
     return args.run(spark, args) or 0

@@ -1,4 +1,4 @@
-"""Addressing columns whose names come from the data."""
+"""General helpers for building column expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +12,12 @@ def quoted(name: str) -> str:
 def as_column(column: Column | str) -> Column:
     """Accept a column or the name of one."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def evaluated_once(value: Column) -> Column:
+    """A costly ``value`` as a column that later filters test without computing it again.
+
+    Spark pushes a filter below a projection by copying the expressions that it needs. It cannot
+    do that through a generator, and this one yields exactly one row for each input row.
+    """
+    return F.explode(F.array(value))

@@ -3,9 +3,13 @@
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyport.functions.columns import quoted
+from tallyport.functions.time import format_time, parse_time
+from tallyport.schema import BOOKKEEPING_COLUMNS, LAST_MODIFIED
+
 # The fields that downstream systems watch for changes, in fingerprint order.
 BUSINESS_FIELDS = (
     "shipment_id",
@@ -27,6 +31,20 @@ _LOSSLESS_JSON = {
 }
 
 
+def modified_instant(records: DataFrame) -> Column:
+    """The modified time as a timestamp, however it was landed; null for ill-formed text."""
+    landed = F.col(LAST_MODIFIED)
+    is_instant = dict(records.dtypes)[LAST_MODIFIED] == "timestamp"
+    return landed if is_instant else parse_time(landed.cast("string"))
+
+
+def modified_text(records: DataFrame) -> Column:
+    """The modified time as text: as it was landed, or in the export's format for a timestamp."""
+    landed = F.col(LAST_MODIFIED)
+    is_instant = dict(records.dtypes)[LAST_MODIFIED] == "timestamp"
+    return format_time(landed) if is_instant else landed.cast("string")
+
+
 def tidy_status(status: Column | str) -> Column:
     """A status without surrounding spaces and with a-z in upper case. Other letters stay."""
     return F.translate(F.trim(status), string.ascii_lowercase, string.ascii_uppercase)
@@ -45,10 +63,11 @@ def fingerprint(fields: Sequence[str] = BUSINESS_FIELDS) -> Column:
     return F.sha2(F.concat_ws("|", *parts), 256)
 
 
-def content_digest(value: Column) -> Column:
-    """A 32-byte SHA-256 of a struct, to compare wide nested rows without shuffling them.
+def payload_digest(records: DataFrame) -> Column:
+    """A 32-byte SHA-256 of a record's payload, to compare wide rows without shuffling them.
 
     It covers every level: list order matters, null differs from empty, NaN equals NaN and the
     sign of a zero is kept.
     """
-    return F.unhex(F.sha2(F.to_json(value, _LOSSLESS_JSON), 256))
+    payload = [quoted(name) for name in records.columns if name not in BOOKKEEPING_COLUMNS]
+    return F.unhex(F.sha2(F.to_json(F.struct(*payload), _LOSSLESS_JSON), 256))

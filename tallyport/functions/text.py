@@ -2,7 +2,6 @@
 
 import unicodedata
 from collections.abc import Callable, Iterable
-from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -73,4 +72,4 @@ def python_mapping(convert: Callable[[str], str | None]) -> WordMapping:
 
 def fold_spelling(word: Column) -> Column:
     """Lower-case a word and compose its accents (NFC), for which Spark has no function."""
-    return python_mapping(partial(unicodedata.normalize, "NFC"))(F.lower(word))
+    return python_mapping(lambda text: unicodedata.normalize("NFC", text.lower()))(word)

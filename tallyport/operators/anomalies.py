@@ -1,29 +1,24 @@
 """Landed records that strain the rule "the latest time wins"."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyport.functions.columns import quoted
-from tallyport.functions.records import content_digest
+from tallyport.functions.records import payload_digest
+from tallyport.operators.changes import latest_records
 from tallyport.operators.history import timelines, versions
 from tallyport.operators.ranking import top_per_group
-from tallyport.operators.skew import MAX_BROADCAST_KEYS
+from tallyport.operators.skew import narrowed_to, only_listed, salted_join
 from tallyport.operators.validation import valid_records
-from tallyport.schema import BOOKKEEPING_COLUMNS
 from tallyport.sources.scratch import materialize
 
 
-def _payload_digest(records: DataFrame) -> Column:
-    payload = [quoted(name) for name in records.columns if name not in BOOKKEEPING_COLUMNS]
-    return content_digest(F.struct(*payload)).alias("digest")
-
-
 def unchanged_versions(records: DataFrame) -> DataFrame:
-    """The versions whose payload equals that of the version before them."""
+    """The versions whose payload equals that of the version before them.
+
+    Payloads are reduced to digests where they are read, so no wide row is shuffled.
+    """
     shipments = timelines(records)
-    digests = versions(records, _payload_digest(records))
-    if shipments.crowded is not None:
-        digests = materialize(digests)
+    digests = shipments.settled(versions(records, payload_digest(records).alias("digest")))
     before = F.struct("digest", "record_id", "modified_at")
     return (
         shipments.annotate(digests, previous={"before": before})
@@ -39,10 +34,23 @@ def unchanged_versions(records: DataFrame) -> DataFrame:
 
 
 def conflicting_instants(records: DataFrame) -> DataFrame:
-    """The instants at which a shipment was landed with more than one payload."""
+    """The instants at which a shipment was landed with more than one payload.
+
+    Only an instant with several records can have several payloads. Those instants are found from
+    three narrow columns, and if they are few, no other payload has to be looked at.
+    """
+    instant = ["shipment_id", "modified_at"]
+    valid = valid_records(records)
+    contested = materialize(
+        valid.groupBy(*instant)
+        .agg(F.expr("min(record_id) < max(record_id) as is_contested"))
+        .where("is_contested")
+        .select(*instant)
+    )
     return (
-        valid_records(records, "record_id", "batch_id", _payload_digest(records))
-        .groupBy("shipment_id", "modified_at")
+        narrowed_to(valid, contested)
+        .withColumn("digest", payload_digest(records))
+        .groupBy(*instant)
         .agg(
             F.count_distinct("digest").alias("payloads"),
             F.count_distinct("record_id").alias("records"),
@@ -68,10 +76,11 @@ def late_records(records: DataFrame) -> DataFrame:
         .withColumn("newest_before", newest_before)
         .where("oldest < newest_before")
     )
+    suspects = salted_join(
+        valid, overtaken, ["shipment_id", "batch_id"], spread_by=["record_id"], sample_from=records
+    )
     return (
-        valid.join(overtaken, ["shipment_id", "batch_id"])
-        .where("modified_at < newest_before")
-        .dropDuplicates(["record_id"])
+        suspects.where("modified_at < newest_before")
         .selectExpr(
             "record_id",
             "shipment_id",
@@ -80,6 +89,37 @@ def late_records(records: DataFrame) -> DataFrame:
             "newest_before",
             "unix_seconds(newest_before) - unix_seconds(modified_at) as seconds_behind",
         )
+        .distinct()
+    )
+
+
+def future_dated_winners(records: DataFrame, folders: DataFrame) -> DataFrame:
+    """The shipments whose latest record claims a time after the one at which it landed.
+
+    Such a time is wrong, yet it beats every true update until the clock catches up.
+    ``blocked_batches`` counts the batches that landed later and lost to it. The windows see one
+    row per shipment and batch; batches that ``folders`` does not list cannot be judged.
+    """
+    per_batch = latest_records(
+        valid_records(records, "record_id", "batch_id"), ["shipment_id", "batch_id"]
+    )
+    landings = folders.select("batch_id", "landed_at")
+    landed = salted_join(
+        per_batch, landings, ["batch_id"], "left", spread_by=["shipment_id"], sample_from=records
+    )
+    shipment = Window.partitionBy("shipment_id")
+    version = F.struct("modified_at", "record_id")
+    return (
+        landed.withColumns(
+            {
+                "is_winner": version == F.max(version).over(shipment),
+                "blocked_batches": F.rank().over(shipment.orderBy(F.desc("landed_at"))) - 1,
+            }
+        )
+        .where("is_winner and modified_at > landed_at")
+        .select(
+            "shipment_id", "record_id", "batch_id", "modified_at", "landed_at", "blocked_batches"
+        )
     )
 
 
@@ -96,12 +136,17 @@ def busiest(records: DataFrame, limit: int = 100) -> DataFrame:
         .orderBy(*most_first)
         .limit(limit)
     )
+    # All copies of a record lie in one batch, so its distinct records add up over the batches.
     details = (
-        records.join(F.broadcast(top) if limit <= MAX_BROADCAST_KEYS else top, "shipment_id")
-        .groupBy("shipment_id", "row_count", "batch_id")
-        .agg(F.count_distinct("record_id").alias("records"))
-        .groupBy("shipment_id", "row_count")
-        .agg(F.sum("records").alias("records"), F.count("*").alias("batches"))
+        only_listed(records, top.select("shipment_id"))
+        .groupBy("shipment_id", "batch_id")
+        .agg(F.count("*").alias("row_count"), F.count_distinct("record_id").alias("records"))
+        .groupBy("shipment_id")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("records").alias("records"),
+            F.count("*").alias("batches"),
+        )
     )
     share = F.col("row_count") / records.agg(F.count("*")).scalar()
     return top_per_group(details, [], most_first, limit).select(

@@ -1,13 +1,13 @@
 """Which batches are done, pending or overdue.
 
 The batch log only grows. A batch is done once it has a SUCCESS row, whatever follows; every
-other batch is pending. The log has a few rows per export, so Spark broadcasts it in the joins
-below after checking its size.
+other batch is pending. The log has a few rows per export, however large the exports are.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyport.operators.skew import only_listed, without_listed
 from tallyport.schema import FAILED, SUCCESS
 
 
@@ -18,12 +18,12 @@ def successes(batch_log: DataFrame) -> DataFrame:
 
 def only_pending(rows: DataFrame, batch_log: DataFrame) -> DataFrame:
     """The rows whose ``batch_id`` has not succeeded yet."""
-    return rows.join(successes(batch_log).select("batch_id"), "batch_id", "left_anti")
+    return without_listed(rows, successes(batch_log).select("batch_id"))
 
 
 def only_processed(rows: DataFrame, batch_log: DataFrame) -> DataFrame:
     """The rows whose ``batch_id`` has succeeded."""
-    return rows.join(successes(batch_log).select("batch_id"), "batch_id", "left_semi")
+    return only_listed(rows, successes(batch_log).select("batch_id"))
 
 
 def _row_counts(records: DataFrame) -> DataFrame:
@@ -52,14 +52,13 @@ def _due_batches(folders: DataFrame) -> DataFrame:
     """The id of each export at 00:00 or 12:00 from the first such folder to the last."""
     on_schedule = folders.where(F.col("batch_id").rlike(r"\A(?!0000)\d{8}(00|12)00\z"))
     date = r"try_cast(regexp_replace(batch_id, '(....)(..)(..).*', '$1-$2-$3') as date)"
+    batch_id = "format_string('%04d%02d%02d%02d00', year(day), month(day), day(day), hour)"
     return (
         on_schedule.selectExpr(f"unix_date({date}) * 2 + int(batch_id like '%1200') as half_day")
         .agg(F.expr("sequence(min(half_day), max(half_day)) as half_days"))
         .selectExpr("explode(half_days) as half_day")
         .selectExpr("date_from_unix_date(half_day >> 1) as day", "(half_day & 1) * 12 as hour")
-        .selectExpr(
-            "format_string('%04d%02d%02d%02d00', year(day), month(day), day(day), hour) as batch_id"
-        )
+        .selectExpr(f"{batch_id} as batch_id")
     )
 
 

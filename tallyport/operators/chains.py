@@ -1,20 +1,35 @@
 """Following re-shipments back to the shipment that started each chain."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyport.operators.skew import salted_join
 from tallyport.sources.scratch import materialize
 
+# A walk has followed ``depth`` links from ``shipment_id`` to the stored shipment ``reached_id``.
+# Its ``outcome`` is null while it is open.
+
 
-def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
-    """Extend every walk by the whole walk of the shipment that it has to visit next."""
-    onward = known.selectExpr("shipment_id as next_id", "struct(*) as onward")
-    return walks.join(onward, "next_id", "left").selectExpr(
+def _first_step(links: DataFrame) -> DataFrame:
+    """The walk of every re-shipment after one link. Only this step needs the whole snapshot."""
+    starts = links.where("link is not null").selectExpr("shipment_id", "link as target_id")
+    targets = links.selectExpr("shipment_id as target_id", "link is null as is_original")
+    stepped = salted_join(starts, targets, ["target_id"], "left", spread_by=["shipment_id"])
+    return stepped.selectExpr(
         "shipment_id",
-        "if(onward is null, 'BROKEN', onward.outcome) as outcome",
-        "coalesce(onward.reached_id, reached_id) as reached_id",
-        "depth + coalesce(onward.depth + 1, 0) as depth",
-        "onward.next_id as next_id",
+        "case when is_original is null then 'BROKEN' when is_original then 'ORIGINAL' end outcome",
+        "if(is_original is null, shipment_id, target_id) as reached_id",
+        "if(is_original is null, 0L, 1L) as depth",
+    )
+
+
+def _jump(open_walks: DataFrame, all_walks: DataFrame) -> DataFrame:
+    """Extend every open walk by the whole walk of the shipment that it has reached."""
+    onward = all_walks.selectExpr("shipment_id as reached_id", "struct(*) as onward")
+    return salted_join(open_walks, onward, ["reached_id"], spread_by=["shipment_id"]).selectExpr(
+        "shipment_id", "onward.outcome", "onward.reached_id", "depth + onward.depth as depth"
     )
 
 
@@ -26,27 +41,27 @@ def trace_replacements(snapshot: DataFrame) -> DataFrame:
 
     Each pass doubles the length of the open walks (pointer jumping), so a chain of n links takes
     about log2(n) passes, and only the open walks are written. While any open walk has an end, a
-    pass closes at least one; so the walks left after a pass that closes none are loops.
+    pass closes at least one; so the walks left after a pass that closes none are loops. The joins
+    are salted, since most walks may lead to the same shipment.
     """
-    walks = snapshot.selectExpr(
-        "shipment_id",
-        "if(replaces_shipment_id is null, 'ORIGINAL', null) as outcome",
-        "shipment_id as reached_id",
-        "0L as depth",
-        "replaces_shipment_id as next_id",
-    )
-    closed, still_open = walks.where("next_id is null"), walks.where("next_id is not null")
+    links = snapshot.selectExpr("shipment_id", "replaces_shipment_id as link")
+    closed: list[DataFrame] = []
+    walks = materialize(_first_step(links))
     while True:
-        extended = materialize(_jump(still_open, walks))
-        closed = closed.union(extended.where("next_id is null"))
-        still_open = extended.where("next_id is not null")
-        walks = closed.union(still_open)
-        before, after = extended.agg(F.count("*"), F.count("next_id")).first()
-        if after in (0, before):
+        extended, ended = walks.agg(F.count("*"), F.count("outcome")).first()
+        all_walks = reduce(DataFrame.union, closed, walks)
+        if ended in (0, extended):
             break
-    return walks.selectExpr(
+        closed.append(walks.where("outcome is not null"))
+        walks = materialize(_jump(walks.where("outcome is null"), all_walks))
+
+    re_shipments = all_walks.selectExpr(
         "shipment_id",
         "coalesce(outcome, 'LOOP') as outcome",
         "if(outcome is null, null, reached_id) as root_shipment_id",
         "int(if(outcome is null, null, depth)) as depth",
     )
+    originals = links.where("link is null").selectExpr(
+        "shipment_id", "'ORIGINAL' as outcome", "shipment_id as root_shipment_id", "0 as depth"
+    )
+    return originals.unionByName(re_shipments)

@@ -8,11 +8,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyport.functions.columns import evaluated_once
 from tallyport.functions.records import tidy_status
 from tallyport.functions.time import HOUR, parse_time, period_number, utc_day
 from tallyport.operators.changes import latest_records
 from tallyport.operators.ranking import median_of_histogram
-from tallyport.operators.skew import OrderedGroups, crowded_keys
+from tallyport.operators.skew import OrderedGroups, crowded_keys, flag_listed
 from tallyport.operators.validation import valid_records
 from tallyport.schema import LAST_MODIFIED
 from tallyport.sources.scratch import materialize
@@ -24,36 +25,48 @@ def versions(records: DataFrame, *columns: Column | str) -> DataFrame:
     return latest_records(valid, ["shipment_id", "modified_at"])
 
 
-def timelines(records: DataFrame, instant: str = "modified_at", *ties: Column | str) -> OrderedGroups:
-    """Shipments as groups in time order. One with very many ``records`` is cut into hours."""
+def timelines(rows: DataFrame, instant: str = "modified_at", *ties: Column | str) -> OrderedGroups:
+    """Shipments as groups in time order. One with very many ``rows`` is cut into hours.
+
+    The export's times are whole seconds, so an hour holds at most 3600 versions of a shipment.
+    """
     return OrderedGroups(
         keys=["shipment_id"],
         order=[instant, *ties],
         piece=period_number(instant, HOUR),
-        crowded=crowded_keys(records, "shipment_id"),
+        crowded=crowded_keys(rows, "shipment_id"),
     )
 
 
 def version_history(records: DataFrame) -> DataFrame:
-    """Every version with all its columns, its number and the period in which it was current."""
-    numbered = timelines(records).annotate(
-        versions(records).drop(LAST_MODIFIED),
+    """Every version with all its columns, its number and the period in which it was current.
+
+    The periods are worked out on ids and instants alone. They are joined to the whole rows on
+    the key by which those were just deduplicated, so the payload is shuffled only once.
+    """
+    version = ["shipment_id", "modified_at"]
+    shipments = timelines(records)
+    periods = shipments.annotate(
+        shipments.settled(valid_records(records).select(*version).distinct()),
         totals={"version_no": F.lit(1)},
         following={"valid_to": F.col("modified_at")},
     )
-    return numbered.withColumnRenamed("modified_at", "valid_from").withColumn(
-        "is_current", F.isnull("valid_to")
+    return (
+        versions(records)
+        .drop(LAST_MODIFIED)
+        .join(periods, version)
+        .withColumnRenamed("modified_at", "valid_from")
+        .withColumn("is_current", F.isnull("valid_to"))
     )
 
 
 def state_as_of(records: DataFrame, folders: DataFrame, instant: datetime) -> DataFrame:
     """Each shipment's true state at ``instant``, and (``known_*``) what had landed by then."""
-    known = folders.where(F.col("landed_at") <= instant).selectExpr("batch_id", "true as known")
+    landed = folders.where(F.col("landed_at") <= instant).select("batch_id")
     state, order = "struct(modified_at, record_id, status)", "struct(modified_at, record_id)"
     return (
-        valid_records(records, "record_id", "batch_id", "status")
+        valid_records(flag_listed(records, landed, "known"), "record_id", "status", "known")
         .where(F.col("modified_at") <= instant)
-        .join(known, "batch_id", "left")
         .groupBy("shipment_id")
         .agg(
             F.expr(f"max_by({state}, {order}) as actual"),
@@ -75,16 +88,13 @@ def status_transitions(records: DataFrame) -> DataFrame:
     start of one stay to the start of the next. Versions without a status are ignored.
     """
     shipments = timelines(records)
-    states = (
+    states = shipments.settled(
         versions(records, "status")
         .where("status is not null")
         .select("shipment_id", "modified_at", tidy_status("status").alias("status"))
     )
-    if shipments.crowded is not None:
-        states = materialize(states)
-    stays = shipments.annotate(states, previous={"status_before": F.col("status")}).where(
-        "status_before is distinct from status"
-    )
+    compared = shipments.annotate(states, previous={"status_before": F.col("status")})
+    stays = shipments.settled(compared.where("status_before is distinct from status"))
     durations = (
         shipments.annotate(stays, previous={"began_before": F.col("modified_at")})
         .where("began_before is not null")
@@ -105,10 +115,8 @@ def daily_status_counts(records: DataFrame, folders: DataFrame) -> DataFrame:
     A shipment is not expanded into days. Each of its states adds one on the day that it begins
     and subtracts one on the day that it ends; only the summed steps are carried forward.
     """
-    landing_day = utc_day("landed_at")
-    first_day, last_day = (
-        F.lit(day).cast("date") for day in folders.agg(F.min(landing_day), F.max(landing_day)).first()
-    )
+    span = folders.agg(F.min(utc_day("landed_at")), F.max(utc_day("landed_at"))).first()
+    first_day, last_day = (F.lit(day).cast("date") for day in span)
     in_range = (
         valid_records(records, "record_id", "carrier", "status")
         .withColumn("day", F.greatest(utc_day("modified_at"), first_day))
@@ -140,19 +148,20 @@ def merged_scans(records: DataFrame) -> DataFrame:
 
     A record's own modified time plays no role. Scans without a well-formed time are left out.
     """
-    scans = (
-        records.where("shipment_id is not null")
-        .selectExpr("shipment_id", "record_id", "batch_id", "inline(scans)")
-        .withColumn("scanned_at", parse_time("scan_time"))
+    sightings = records.where("shipment_id is not null").selectExpr(
+        "shipment_id", "record_id", "batch_id", "inline(scans)"
+    )
+    nulls_last = (F.isnull("code"), "code", F.isnull("depot"), "depot")
+    one_per_scan = records.select("shipment_id", F.explode("scans.code"))
+    shipments = timelines(one_per_scan, "scanned_at", *nulls_last)
+    scans = shipments.settled(
+        sightings.withColumn("scanned_at", evaluated_once(parse_time("scan_time")))
         .where("scanned_at is not null")
+        .drop("scan_time")
+        .distinct()
         .groupBy("shipment_id", "scanned_at", "code", "depot")
-        .agg(
-            F.min("batch_id").alias("first_batch_id"),
-            F.count_distinct("record_id").alias("records"),
-        )
+        .agg(F.min("batch_id").alias("first_batch_id"), F.count("*").alias("records"))
     )
-    nulls_last = (F.isnull("code"), "code", F.isnull("depot"), "depot")
-    shipments = timelines(records, "scanned_at", *nulls_last)
     return shipments.annotate(scans, totals={"scan_no": F.lit(1)}).selectExpr(
         "shipment_id", "int(scan_no)", "scanned_at", "code", "depot", "first_batch_id", "records"
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyport.operators.batches import only_processed, successes
+from tallyport.operators.skew import flag_listed
 from tallyport.operators.validation import valid_records
 from tallyport.schema import INSERT, LAST_MODIFIED, UPDATE
 
@@ -13,19 +14,11 @@ _AUDIT_FINDINGS = {
     "NOT_STORED": "not any(is_stored)",
     "NO_INSERT": "sum(entries) > 0 and not any(has_insert)",
     "DOUBLED": "any(batch_id is not null and entries > 1)",
-    "UNCOMMITTED": "any(batch_id is not null and entries > 0 and succeeded_at is null)",
+    "UNCOMMITTED": "any(batch_id is not null and entries > 0 and not is_processed)",
     "WRITE_UNLOGGED": "sum(entries) > 0 and any(batch_id is not null and entries = 0)",
 }
 
 
-def _first_successes(batch_log: DataFrame) -> DataFrame:
-    return (
-        successes(batch_log)
-        .groupBy("batch_id")
-        .agg(F.min("processed_timestamp").alias("succeeded_at"))
-    )
-
-
 def snapshot_drift(records: DataFrame, batch_log: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The shipments whose stored time is not the latest one of the processed batches.
 
@@ -36,7 +29,9 @@ def snapshot_drift(records: DataFrame, batch_log: DataFrame, snapshot: DataFrame
         .groupBy("shipment_id")
         .agg(F.max("modified_at").alias("expected_at"))
     )
-    stored = snapshot.selectExpr("shipment_id", "true as is_stored", f"{LAST_MODIFIED} as stored_at")
+    stored = snapshot.selectExpr(
+        "shipment_id", "true as is_stored", f"{LAST_MODIFIED} as stored_at"
+    )
     return (
         expected.join(stored, "shipment_id", "left")
         .where("expected_at is distinct from stored_at")
@@ -62,7 +57,7 @@ def audit_findings(audit: DataFrame, snapshot: DataFrame, batch_log: DataFrame)
     )
     stored = snapshot.selectExpr("shipment_id", "batch_id", "true as is_stored")
     raised = ", ".join(f"if({holds}, '{name}', null)" for name, holds in _AUDIT_FINDINGS.items())
-    return (
+    per_batch = (
         entries.unionByName(stored, allowMissingColumns=True)
         .groupBy("shipment_id", "batch_id")
         .agg(
@@ -71,7 +66,9 @@ def audit_findings(audit: DataFrame, snapshot: DataFrame, batch_log: DataFrame)
             F.expr(f"any(operation_type <=> '{INSERT}') as has_insert"),
             F.expr("max(logged_at) as logged_at"),
         )
-        .join(_first_successes(batch_log), "batch_id", "left")
+    )
+    return (
+        flag_listed(per_batch, successes(batch_log).select("batch_id"), "is_processed")
         .groupBy("shipment_id")
         .agg(
             F.expr(f"array({raised}) as findings"),
@@ -99,14 +96,16 @@ def change_log_of(audit: DataFrame, batch_log: DataFrame) -> DataFrame:
         )
     )
     return (
-        _first_successes(batch_log)
+        successes(batch_log)
+        .groupBy("batch_id")
+        .agg(F.min("processed_timestamp").alias("batch_processed_timestamp"))
         .join(counts, "batch_id", "left")
         .fillna(0, ["records_added", "records_updated"])
         .select(
             "batch_id",
             "records_added",
             "records_updated",
-            F.col("succeeded_at").alias("batch_processed_timestamp"),
+            "batch_processed_timestamp",
             F.sum("records_added").over(Window.orderBy("batch_id")).alias("total_added"),
         )
     )

@@ -1,4 +1,4 @@
-"""Estimates from mergeable summaries of fixed size, where exact answers would shuffle every value."""
+"""Estimates from mergeable summaries of fixed size, which spare shuffling every value."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ QUANTILE_ACCURACY = 1000
 
 
 def daily_word_sketches(lines: DataFrame) -> DataFrame:
-    """For each UTC day of ``event_time``, the exact number of ``words`` and a ``sketch`` of them."""
+    """Per UTC day of ``event_time``, the exact number of ``words`` and a ``sketch`` of them."""
     dated = lines.where("event_time is not null").select(utc_day("event_time").alias("day"), "line")
     return (
         tokenize(dated)

@@ -1,4 +1,9 @@
-"""Tools for data in which one key may hold a large share of the rows."""
+"""Joins and windows for data in which one key may hold a large share of the rows.
+
+Aggregations need none of this, because every task reduces its own rows before the shuffle. A
+plain join or window, however, sends all rows of a key to one task. The limits here only decide
+how the work is divided: results are the same on both sides of each of them.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -6,37 +11,130 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# A group of about this many rows is cut into pieces before it is put in order.
+from tallyport.sources.scratch import materialize
+
+# A key with about this many rows is crowded, and its rows are spread over several tasks.
 CROWDED_GROUP_ROWS = 20_000
-# With more crowded keys than this, every group is cut instead of listing them.
-MAX_LISTED_KEYS = 1000
+# The most keys that are ever collected to be listed in a filter.
+MAX_LISTED_KEYS = 10_000
 # The most rows of fixed-width keys that are ever broadcast: some tens of megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
+# The most tasks that share one crowded key in a join.
+JOIN_SALTS = 1024
 
 _SAMPLED_ROWS_PER_CROWDED_GROUP = 25
 
 
+def _crowded_hashes(rows: DataFrame, keys: Sequence[str], limit: int) -> list[int]:
+    """The hashes of at most ``limit`` crowded keys, largest first, from a sample of the keys."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_CROWDED_GROUP / CROWDED_GROUP_ROWS)
+    sample = rows.select(*keys).sample(fraction, seed=0).dropna()
+    largest = (
+        sample.groupBy(F.xxhash64(*keys).alias("hash"))
+        .count()
+        .where(F.col("count") >= fraction * CROWDED_GROUP_ROWS)
+        .orderBy(F.desc("count"), "hash")
+        .limit(limit)
+    )
+    return [row.hash for row in largest.collect()]
+
+
 def crowded_keys(rows: DataFrame, key: str) -> Column | None:
     """A condition that holds for the keys with very many rows, or None if there is none.
 
-    The keys are found in a sample of that one column. They only decide how work is divided;
-    results are the same whichever keys are named.
+    If they are too many to list, it holds for every key.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_CROWDED_GROUP / CROWDED_GROUP_ROWS)
-    counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
-    crowded = counts.where(F.col("count") >= fraction * CROWDED_GROUP_ROWS)
-    keys = [row[key] for row in crowded.orderBy(key).limit(MAX_LISTED_KEYS + 1).collect()]
-    if len(keys) > MAX_LISTED_KEYS:
+    hashes = _crowded_hashes(rows, [key], MAX_LISTED_KEYS + 1)
+    if len(hashes) > MAX_LISTED_KEYS:
         return F.lit(True)
-    return F.col(key).isin(keys) if keys else None
+    return F.xxhash64(key).isin(hashes) if hashes else None
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join of many ``rows`` with a ``lookup`` that has one row per key.
+
+    The rows of a crowded key are salted, and its lookup row is repeated for every salt. This is
+    done for the largest ``MAX_LISTED_KEYS`` keys, so no other has more than about one such part
+    of the rows. Salts do not depend on row order, which makes a lost task safe to repeat.
+
+    Args:
+        spread_by: Columns that tell the rows of one key apart. The salt is a hash of these and of
+            the input partition, which separates identical copies too.
+        sample_from: Where to look for the crowded keys if ``rows`` is costly to compute.
+    """
+    hashes = _crowded_hashes(rows if sample_from is None else sample_from, keys, MAX_LISTED_KEYS)
+    if not hashes:
+        return rows.join(lookup, list(keys), how)
+    # Both sides must hash a key alike, whatever type each of them has for it.
+    crowded = F.xxhash64(*(F.col(k).try_cast(rows.schema[k].dataType) for k in keys)).isin(hashes)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *spread_by), F.lit(JOIN_SALTS))
+    salts = F.sequence(F.lit(0), F.when(crowded, JOIN_SALTS - 1).otherwise(0))
+    return (
+        rows.withColumn("_salt", F.when(crowded, salt).otherwise(0))
+        .join(lookup.withColumn("_salt", F.explode(salts)), [*keys, "_salt"], how)
+        .drop("_salt")
+    )
+
+
+def with_group_total(rows: DataFrame, key: str, weight: str, member: str) -> DataFrame:
+    """Add ``total``: the sum of ``weight``, a positive count, over the rows with equal ``key``.
+
+    The totals of the heaviest groups, at most ``MAX_LISTED_KEYS``, are aggregated and broadcast,
+    and their rows are spread out by ``member``. Only the light groups are gathered in a window.
+    """
+    heaviest = (
+        rows.groupBy(key)
+        .agg(F.sum(weight).alias("total"))
+        .where(F.col("total") >= CROWDED_GROUP_ROWS)
+        .orderBy(F.desc("total"), key)
+        .limit(MAX_LISTED_KEYS)
+    )
+    light_group = Window.partitionBy(key, F.when(F.isnotnull("total"), F.col(member)))
+    return rows.join(F.broadcast(heaviest), key, "left").withColumn(
+        "total", F.coalesce("total", F.sum(weight).over(light_group))
+    )
+
+
+def flag_listed(rows: DataFrame, values: DataFrame, flag: str) -> DataFrame:
+    """Add a column ``flag``, never null, that tells whether a row's key is among ``values``.
+
+    ``values`` has one column, named like the key, and is expected to be short: batch ids, for
+    example. It then becomes a list in the scan, so that ``rows`` is not shuffled and a filter on
+    the flag skips whole folders. A longer one is joined instead.
+    """
+    (key,) = values.columns
+    values = values.dropna()
+    listed = values.take(MAX_LISTED_KEYS + 1)
+    if len(listed) <= MAX_LISTED_KEYS:
+        is_listed = F.col(key).isin(sorted({row[0] for row in listed}))
+        return rows.withColumn(flag, F.isnotnull(key) & is_listed)
+    flagged = values.distinct().withColumn(flag, F.lit(True))
+    return salted_join(rows, flagged, [key], "left").fillna(False, [flag])
+
+
+def only_listed(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """The rows whose key is among ``values``: a semi join by way of ``flag_listed``."""
+    return flag_listed(rows, values, "_is_listed").where("_is_listed").drop("_is_listed")
+
+
+def without_listed(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """The rows whose key is not among ``values``: an anti join by way of ``flag_listed``."""
+    return flag_listed(rows, values, "_is_listed").where("not _is_listed").drop("_is_listed")
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop the rows that match none of ``keys``, provided that this needs no shuffle.
 
     ``keys`` is counted first and broadcast only if it is small. Otherwise ``rows`` comes back
-    whole, since a shuffle join would send a crowded key to one task. Use it to save work ahead
-    of an aggregation whose result is filtered properly afterwards.
+    whole, since a shuffle join would cost more than it saves. Use it to spare work ahead of an
+    aggregation whose result is filtered properly afterwards.
     """
     if keys.count() > MAX_BROADCAST_KEYS:
         return rows
@@ -73,6 +171,10 @@ class OrderedGroups:
     piece: Column
     crowded: Column | None
 
+    def settled(self, rows: DataFrame) -> DataFrame:
+        """Costly ``rows``, written down if ``annotate`` is going to read them twice."""
+        return rows if self.crowded is None else materialize(rows)
+
     def annotate(
         self,
         rows: DataFrame,
@@ -103,6 +205,9 @@ class OrderedGroups:
 
         piece_keys = [*self.keys, "_piece"]
         cut = rows.withColumn("_piece", F.when(self.crowded, self.piece).otherwise(0))
+        within = over(Window.partitionBy(*piece_keys).orderBy(*self.order), values, 0)
+
+        # What each piece hands on: its totals, its last value and its first value.
         place = F.struct(*self.order)
         summaries = (
             cut.where(self.crowded)
@@ -113,9 +218,9 @@ class OrderedGroups:
                 *(F.min_by(value, place).alias(name) for name, value in following.items()),
             )
         )
+        # What each piece takes in from the pieces before and after it.
         across = over(group.orderBy("_piece"), {name: F.col(name) for name in values}, -1)
         carried = summaries.withColumns(across).select(*piece_keys, F.struct(*values).alias("_in"))
-        within = over(Window.partitionBy(*piece_keys).orderBy(*self.order), values, 0)
         completed = {name: F.col(name) + F.zeroifnull(f"_in.{name}") for name in totals} | {
             name: F.coalesce(name, f"_in.{name}") for name in (*previous, *following)
         }

@@ -5,9 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.functions.time import parse_time, repair_time
+from tallyport.functions.columns import evaluated_once
+from tallyport.functions.records import modified_instant, modified_text
+from tallyport.functions.time import repair_time
 from tallyport.schema import LAST_MODIFIED, REQUIRED_COLUMNS
-from tallyport.sources.landing import time_as_text
 
 _IS_VALID = "shipment_id is not null and modified_at is not null"
 
@@ -28,15 +29,12 @@ def with_modified_at(records: DataFrame) -> DataFrame:
     The landed column may be text or a timestamp and is kept as text. Applying this twice does no
     harm. Raises ``ValidationError`` if a required column is absent.
     """
-    types = dict(records.dtypes)
-    if missing := missing_columns(types):
+    if missing := missing_columns(records.columns):
         raise ValidationError(f"required columns are absent: {', '.join(missing)}")
-    if "modified_at" in types:
+    if "modified_at" in records.columns:
         return records
-    is_instant = types[LAST_MODIFIED] == "timestamp"
-    landed = F.col(LAST_MODIFIED)
-    instant = landed if is_instant else parse_time(landed.cast("string"))
-    return time_as_text(records.withColumn("modified_at", instant))
+    timed = records.withColumn("modified_at", evaluated_once(modified_instant(records)))
+    return timed.withColumn(LAST_MODIFIED, modified_text(records))
 
 
 def is_valid() -> Column:
@@ -98,6 +96,6 @@ def repaired_records(records: DataFrame) -> DataFrame:
     return (
         with_modified_at(records)
         .where("shipment_id is not null and modified_at is null")
-        .withColumn("modified_at", F.when(F.isnull("modified_at"), repair_time(LAST_MODIFIED)))
+        .withColumn("modified_at", evaluated_once(repair_time(LAST_MODIFIED)))
         .where(_IS_VALID)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyport.functions.text import WORD_CHARACTER, with_successors, words
 from tallyport.operators.ranking import top_per_group
-from tallyport.operators.skew import OrderedGroups
+from tallyport.operators.skew import OrderedGroups, with_group_total
 from tallyport.operators.words import count_elements
 from tallyport.sources.scratch import materialize
 
@@ -32,27 +32,24 @@ def file_statistics(text_files: DataFrame) -> DataFrame:
     )
 
 
-def _with_share_of_group(rows: DataFrame, counts: DataFrame, group: str) -> DataFrame:
-    """Add ``share``: ``n`` over the sum of ``n`` that ``counts`` has for the row's group.
+def top_words(counts: DataFrame, group: str, limit: int = 20) -> DataFrame:
+    """The most frequent words of each group of ``counts``, with their ``share`` of its words.
 
-    A join with the totals is used because a window would send a whole group to one task.
+    The totals are joined in because a window would send a group's whole vocabulary to one task.
     """
-    totals = counts.groupBy(F.col(group).alias("_group")).agg(F.sum("n").alias("_total"))
+    totals = counts.groupBy(F.col(group).alias("_group")).agg(F.sum("n").alias("total"))
     return (
-        rows.join(totals, F.expr(f"{group} <=> _group"))
-        .withColumn("share", F.expr("n / _total"))
-        .drop("_group", "_total")
+        top_per_group(counts, [group], [F.desc("n"), "word"], limit)
+        .join(totals, F.col(group).eqNullSafe(F.col("_group")))
+        .selectExpr(group, "position", "word", "n", "n / total as share")
     )
 
 
-def top_words(counts: DataFrame, group: str, limit: int = 20) -> DataFrame:
-    """The most frequent words of each group of ``counts``, with their share of its words."""
-    top = top_per_group(counts, [group], [F.desc("n"), "word"], limit)
-    return _with_share_of_group(top, counts, group).select(group, "position", "word", "n", "share")
-
-
 def neighbour_pairs(texts: DataFrame, column: str) -> DataFrame:
-    """Count the ordered pairs of adjacent words within lines, with the share of the first word's."""
+    """Count the ordered pairs of adjacent words within lines.
+
+    ``share`` is the part that a pair has of all pairs with its first word.
+    """
     pairs = (
         texts.select(F.explode(F.split(column, "\n")).alias("line"))
         .select(words("line").alias("found"))
@@ -60,7 +57,8 @@ def neighbour_pairs(texts: DataFrame, column: str) -> DataFrame:
         .where("second_word is not null")
     )
     counts = count_elements(pairs, "first_word", "second_word")
-    return _with_share_of_group(counts, counts, "first_word")
+    shared = with_group_total(counts, "first_word", weight="n", member="second_word")
+    return shared.selectExpr("first_word", "second_word", "n", "n / total as share")
 
 
 def rank_coverage(counts: DataFrame) -> DataFrame:
@@ -70,7 +68,9 @@ def rank_coverage(counts: DataFrame) -> DataFrame:
     ranges are written down first, because Spark draws their bounds anew on each evaluation.
     """
     order = [-F.col("n"), F.col("word")]
-    ranges = materialize(counts.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+    ranges = materialize(
+        counts.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+    )
     vocabulary = OrderedGroups(keys=[], order=order, piece=F.col("part"), crowded=F.lit(True))
     ranked = vocabulary.annotate(ranges, totals={"position": F.lit(1), "running_n": F.col("n")})
     coverage = F.col("running_n") / ranges.agg(F.sum("n")).scalar()
@@ -103,11 +103,12 @@ def power_law_fit(counts: DataFrame, group: str) -> DataFrame:
     bounds the window. Long ranges are cut into chunks and spread out before they are expanded.
     """
     most_first = Window.partitionBy(group).orderBy(F.desc("n"))
+    chunk_starts = F.expr(f"sequence(last - tied + 1, last, {_RANKS_PER_CHUNK})")
     points = (
         counts.groupBy(group, "n")
         .agg(F.count("*").alias("tied"))
         .withColumn("last", F.sum("tied").over(most_first))
-        .withColumn("start", F.expr(f"explode(sequence(last - tied + 1, last, {_RANKS_PER_CHUNK}))"))
+        .withColumn("start", F.explode(chunk_starts))
         .repartition(group, "start")
         .withColumn("stop", F.expr(f"least(start + {_RANKS_PER_CHUNK - 1}, last)"))
         .selectExpr(group, "n", "explode(sequence(start, stop)) as rank")

@@ -6,7 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyport.functions.columns import evaluated_once
 from tallyport.functions.text import Splitter, WordMapping, with_successors, words
+from tallyport.operators.skew import only_listed
 
 
 def tokenize(texts: DataFrame, column: str = "line", split: Splitter = words) -> DataFrame:
@@ -41,7 +43,7 @@ def count_words(
     if mapping is None:
         return counts
     return (
-        counts.withColumn("word", F.explode(F.array(mapping(F.col("word")))))
+        counts.withColumn("word", evaluated_once(mapping(F.col("word"))))
         .where("word is not null")
         .groupBy(*counts.drop("n").columns)
         .agg(F.sum("n").alias("n"), F.count("*").alias("spellings"))
@@ -87,9 +89,9 @@ def look_up_words(lines: DataFrame, text_files: DataFrame) -> DataFrame:
     ``n`` counts its occurrences in the bodies of ``text_files`` and ``files`` the bodies with it.
     """
     listed = count_words(lines).withColumnRenamed("n", "listed")
+    occurrences = tokenize(text_files.select("file_id", "body"), "body")
     found = (
-        tokenize(text_files.select("file_id", "body"), "body")
-        .join(tokenize(lines).select("word"), "word", "left_semi")
+        only_listed(occurrences, listed.select("word"))
         .groupBy("word")
         .agg(F.count("*").alias("n"), F.count_distinct("file_id").alias("files"))
     )

@@ -1,4 +1,8 @@
-"""Changing the snapshot outside the regular run: backfills, withdrawals and forced writes."""
+"""Changing the snapshot outside the regular run: backfills, repairs, withdrawals, forced writes.
+
+Each job is one transaction that also writes its audit rows, and returns the ``shipment_id`` and
+``operation_type`` of every change that it made.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyport.operators.batches import only_processed
 from tallyport.operators.changes import changes, classify, latest_records
 from tallyport.operators.skew import narrowed_to
-from tallyport.operators.validation import valid_records, with_modified_at
-from tallyport.plans.snapshot import BATCH_LOG, SnapshotUpdate, read_log
+from tallyport.operators.validation import repaired_records, valid_records, with_modified_at
+from tallyport.plans.snapshot import BATCH_LOG, QUARANTINE, SnapshotUpdate, read_log
 from tallyport.schema import DELETE, RESTORE, SKIP, UPDATE
 from tallyport.sources.catalog import publish, store_behind
 from tallyport.sources.landing import LandingArea
@@ -15,12 +19,27 @@ from tallyport.sources.memory import no_rows
 from tallyport.sources.store import TableStore
 
 _WITHDRAWN = "withdrawn_batches"
+_OPERATIONS_SCHEMA = "shipment_id bigint, operation_type string"
 
 
 def _operations(written: DataFrame) -> DataFrame:
     return written.select("shipment_id", "operation_type")
 
 
+def _not_withdrawn(records: DataFrame, store: TableStore) -> DataFrame:
+    return records.where(~F.col("batch_id").isin(store.marks.get(_WITHDRAWN, [])))
+
+
+def _write_if_later(valid: DataFrame, store: TableStore, target_table: str) -> DataFrame:
+    """Store the winners among ``valid`` that are new or later; commit nothing if there is none."""
+    update = SnapshotUpdate(store, target_table)
+    written = update.upsert(changes(valid, update.snapshot(valid)))
+    if not written.isEmpty():
+        update.log_written(written)
+        store.commit()
+    return _operations(written)
+
+
 def backfill(
     spark: SparkSession,
     landing_path: str,
@@ -31,22 +50,30 @@ def backfill(
 ) -> DataFrame:
     """Apply the batches from ``first_batch`` to ``last_batch`` again, whatever the log says.
 
-    Only folders in that range are opened. Only new or later records are written, so lost writes
-    are repaired and newer ones stay. The batch log and the quarantine are left to the regular
-    run. Returns the ``shipment_id`` and ``operation_type`` of every repair.
+    Only folders in that range are opened, retired ones too. Only new or later records are written,
+    so lost writes are repaired, newer ones stay, and a repeat changes nothing. The batch log and
+    the quarantine are left to the regular run.
     """
-    landing = LandingArea(spark, landing_path)
+    landing = LandingArea(spark, landing_path, include_retired=True)
     landing.check()
     batches = landing.with_data(b for b in landing.batch_ids() if first_batch <= b <= last_batch)
     if not batches:
-        return no_rows(spark, "shipment_id bigint, operation_type string")
+        return no_rows(spark, _OPERATIONS_SCHEMA)
     valid = valid_records(landing.read(batches, with_modified_at))
-    update = SnapshotUpdate(TableStore(spark, log_location), target_table)
-    written = update.upsert(changes(valid, update.snapshot(valid)))
-    if not written.isEmpty():
-        update.log_written(written)
-        update.store.commit()
-    return _operations(written)
+    return _write_if_later(valid, TableStore(spark, log_location), target_table)
+
+
+def apply_repairs(spark: SparkSession, target_table: str, log_location: str) -> DataFrame:
+    """Give the quarantined records whose time can be recovered a second chance.
+
+    They are judged like any landed record, so one that has been overtaken meanwhile is skipped
+    and a repeat changes nothing. The quarantine keeps them as they landed, as evidence.
+    """
+    store = TableStore(spark, log_location)
+    if QUARANTINE not in store:
+        return no_rows(spark, _OPERATIONS_SCHEMA)
+    rejected = _not_withdrawn(store.read(QUARANTINE), store).drop("reason", "run_id")
+    return _write_if_later(repaired_records(rejected), store, target_table)
 
 
 def withdraw_batch(
@@ -57,12 +84,12 @@ def withdraw_batch(
     Each is replaced by its shipment's latest record among the other processed batches of
     ``records`` (RESTORE), or removed if there is none (DELETE). A batch that was withdrawn
     earlier is never restored from. An audit row names the batch restored from, or the withdrawn
-    one for a deletion. Returns the ``shipment_id`` and ``operation_type`` of every change.
+    one for a deletion.
     """
     store = TableStore(records.sparkSession, log_location)
-    withdrawn = store.marks[_WITHDRAWN] = sorted({*store.marks.get(_WITHDRAWN, []), batch_id})
+    store.marks[_WITHDRAWN] = sorted({*store.marks.get(_WITHDRAWN, []), batch_id})
     affected = store.read(target_table).where(F.col("batch_id") == batch_id).select("shipment_id")
-    trusted = only_processed(records, read_log(store, BATCH_LOG)).where(~F.col("batch_id").isin(withdrawn))
+    trusted = _not_withdrawn(only_processed(records, read_log(store, BATCH_LOG)), store)
     substitutes = latest_records(valid_records(narrowed_to(trusted, affected)))
     changed = affected.join(substitutes, "shipment_id", "left").withColumns(
         {
@@ -82,7 +109,7 @@ def replace_rows(records: DataFrame, table_name: str) -> DataFrame:
 
     A stored row is replaced even if it is later, which is how a wrong future time gets undone.
     ``table_name`` is the catalog name; it shows the earlier snapshot until the new one is
-    complete. Returns the ``shipment_id`` and ``operation_type`` of every write.
+    complete.
     """
     store, dataset, table = store_behind(records.sparkSession, table_name)
     update = SnapshotUpdate(store, table)

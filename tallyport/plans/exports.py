@@ -18,6 +18,7 @@ from tallyport.session import concurrently
 from tallyport.sources.memory import from_rows
 from tallyport.sources.scratch import materialize, temporary_folder
 from tallyport.sources.store import TableStore
+from tallyport.sources.tables import grouped_for_folders
 
 # Table names in the store.
 DAILY_EXPORT = "snapshot_by_day"
@@ -26,22 +27,31 @@ REJECTED = "rejected_records"
 RECORDS = "records"
 RECORD_PACKAGES = "record_packages"
 
+_DAY_FOLDERS = ("year", "month", "day")
 _ROW_IDS_PER_PIECE_BITS = 14
+_FLAT_MANIFEST_SCHEMA = """
+    table_name string, parent_table string, key_columns string, columns string, row_count bigint
+"""
 
 
-def export_by_day(snapshot: DataFrame, location: str) -> DataFrame:
+def export_by_day(snapshot: DataFrame, location: str) -> TableStore:
     """Write the snapshot into ``year=/month=/day=`` folders by its UTC modified time.
 
-    Rows without a time go to year, month and day 0. Returns a manifest of the folders, taken
-    from the written files.
+    Rows without a time go to year, month and day 0.
     """
     day = utc_day(LAST_MODIFIED)
-    parts = {"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)}
-    dated = snapshot.withColumns({name: F.zeroifnull(part) for name, part in parts.items()})
+    parts = zip(_DAY_FOLDERS, (F.year(day), F.month(day), F.dayofmonth(day)))
+    dated = snapshot.withColumns({name: F.zeroifnull(part) for name, part in parts})
     store = TableStore(snapshot.sparkSession, location)
-    written = store.replace(DAILY_EXPORT, dated.hint("rebalance", *parts), partition_by=list(parts))
+    store.replace(DAILY_EXPORT, grouped_for_folders(dated, *_DAY_FOLDERS), _DAY_FOLDERS)
     store.commit()
-    return written.groupBy(*parts).agg(
+    return store
+
+
+def daily_manifest(store: TableStore) -> DataFrame:
+    """One row for each folder of ``export_by_day``, taken from the written files."""
+    folders = store.read(DAILY_EXPORT).groupBy(*_DAY_FOLDERS)
+    return folders.agg(
         F.count("*").alias("shipments"),
         F.max(LAST_MODIFIED).alias("last_modified_at"),
         F.expr("max(nanvl(weight_kg, null)) as max_weight_kg"),
@@ -49,7 +59,7 @@ def export_by_day(snapshot: DataFrame, location: str) -> DataFrame:
 
 
 def split_by_validity(records: DataFrame, location: str) -> TableStore:
-    """Store every row in exactly one of two tables: valid with a typed time, or raw and rejected."""
+    """Store every row in one of two tables: valid with a typed time, or raw and rejected."""
     store = TableStore(records.sparkSession, location)
     concurrently(
         store.spark,
@@ -109,8 +119,4 @@ def export_flat(rows: DataFrame, name: str, location: str) -> DataFrame:
         tables = flat_tables(numbered, name, "_row_id")
         manifest = concurrently(spark, *(partial(write, table) for table in tables))
     store.commit()
-    return from_rows(
-        spark,
-        manifest,
-        "table_name string, parent_table string, key_columns string, columns string, row_count long",
-    )
+    return from_rows(spark, manifest, _FLAT_MANIFEST_SCHEMA)

@@ -8,14 +8,15 @@ from tallyport.operators.profile import log_schema, schema_inventory
 from tallyport.operators.skew import without_known
 from tallyport.sources import files
 from tallyport.sources.landing import LandingArea, time_as_text
-from tallyport.sources.memory import from_rows, no_rows
+from tallyport.sources.memory import from_texts, no_rows
+from tallyport.sources.tables import grouped_for_folders, union_by_name
 
 _ARCHIVE_KEYS = "batch_id string, record_id bigint, archive_day string"
 _DAY_DIGITS = len("yyyyMMdd")
 
 
 def _listed(landing: LandingArea) -> DataFrame:
-    return from_rows(landing.spark, ((batch,) for batch in landing.batch_ids()), "batch_id string")
+    return from_texts(landing.spark, landing.batch_ids(), "batch_id")
 
 
 def inspect_landing(spark: SparkSession, base_path: str) -> DataFrame:
@@ -42,7 +43,9 @@ def check_paths(landing: LandingArea, expected: DataFrame) -> DataFrame:
         .fillna(0, ["row_count", "file_count"])
         .selectExpr(
             "batch_id",
-            "case when file_count > 0 then 'OK' when has_folder then 'EMPTY' else 'MISSING' end state",
+            """case when file_count > 0 then 'OK'
+                    when has_folder then 'EMPTY'
+                    else 'MISSING' end as state""",
             "row_count",
             "file_count",
         )
@@ -71,12 +74,27 @@ def archive_processed(landing: LandingArea, archive_path: str, batch_log: DataFr
         fresh = without_known(distinct, present, "record_id").withColumn(
             "archive_day", F.substring("batch_id", 1, _DAY_DIGITS)
         )
-        writer = fresh.hint("rebalance", "archive_day").write
+        writer = grouped_for_folders(fresh, "archive_day").write
         writer.parquet(archive_path, mode="append", partitionBy="archive_day")
     landing.retire(done)
     return done
 
 
+def all_records(spark: SparkSession, landing_path: str, archive_path: str | None) -> DataFrame:
+    """Every record that is still kept, with its time as text, for jobs that need the whole past.
+
+    Retired batches come from the archive if it is given. Otherwise they come from their folders,
+    which is complete only for as long as none of those has been cleared away.
+    """
+    landing = LandingArea(spark, landing_path, include_retired=archive_path is None)
+    if archive_path is None:
+        return landing.read(prepare=time_as_text)
+    kept = [spark.read.parquet(archive_path, mergeSchema=True).drop("archive_day")]
+    if filled := landing.with_data(landing.batch_ids()):
+        kept.append(landing.read(filled, time_as_text))
+    return union_by_name(kept)
+
+
 def stock(landing: LandingArea, archive_path: str) -> DataFrame:
     """Where each batch is kept, LANDING or ARCHIVE, with its numbers of rows and records."""
     rows = _archived(landing.spark, archive_path).fillna("", ["archive_day"])

@@ -16,13 +16,14 @@ stay pending, and the next run gives the result that an undisturbed one would ha
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyport.operators import changes
 from tallyport.operators.batches import only_pending
@@ -37,7 +38,7 @@ from tallyport.schema import FAILED, SUCCESS
 from tallyport.session import concurrently
 from tallyport.sources.catalog import DEFAULT_DATASET, publish
 from tallyport.sources.landing import LandingArea, LandingTable
-from tallyport.sources.memory import from_rows
+from tallyport.sources.memory import from_texts
 from tallyport.sources.scratch import materialize, temporary_folder
 from tallyport.sources.store import TableStore
 
@@ -119,12 +120,21 @@ def ingest_and_publish(
     return summary
 
 
+def find_pending(landing: LandingArea | LandingTable, store: TableStore) -> list[str]:
+    """The ids of the landed batches that have no SUCCESS in the store's batch log, ascending."""
+    landed = from_texts(store.spark, landing.batch_ids(), "batch_id")
+    pending = only_pending(landed, read_log(store, BATCH_LOG))
+    return sorted(row.batch_id for row in pending.collect())
+
+
 def _headline(error: Exception) -> str:
     text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
     return f"{type(error).__name__}: {text.strip()}".splitlines()[0]
 
 
 class _Run:
+    """One attempt at the pending batches."""
+
     def __init__(
         self,
         landing: LandingArea | LandingTable,
@@ -140,6 +150,9 @@ class _Run:
         self.batch_by_batch = batch_by_batch
         self.after_step = after_step
         self.summary = RunSummary(update.run_id)
+        # The batches are opened once, so that every step sees exactly the files that were counted.
+        self._opened_batches: list[str] = []
+        self._opened_records: DataFrame | None = None
 
     def execute(self) -> RunSummary:
         pending: list[str] = []
@@ -176,14 +189,9 @@ class _Run:
         """Run independent steps side by side."""
         return concurrently(self.spark, *(partial(self._step, *step) for step in actions.items()))
 
-    def _as_frame(self, batch_ids) -> DataFrame:
-        return from_rows(self.spark, ((batch,) for batch in batch_ids), "batch_id string")
-
     def _find_pending(self) -> list[str]:
         self.landing.check()
-        landed = self._as_frame(self.landing.batch_ids())
-        pending = only_pending(landed, read_log(self.update.store, BATCH_LOG))
-        return sorted(row.batch_id for row in pending.collect())
+        return find_pending(self.landing, self.update.store)
 
     def _inspect(self, batch_id: str) -> BatchOutcome | None:
         """Refuse a batch whose files cannot be used; None if it has no file at all."""
@@ -201,26 +209,31 @@ class _Run:
         """Decide on every pending batch from its layout and one scan of the required columns."""
         inspected = concurrently(self.spark, *(partial(self._inspect, batch) for batch in pending))
         outcomes = {o.batch_id: o for o in inspected if o and o.status == FAILED}
-        if readable := [o.batch_id for o in inspected if o and o.status == SUCCESS]:
-            records = self.landing.read(readable, with_modified_at)
-            for row in required_fields_report(records).collect():
-                outcome = BatchOutcome(
-                    row.batch_id, rows_read=row.row_count, rows_invalid=row.row_count - row.valid_rows
-                )
-                if self.strict and not row.passed:
+        self._opened_batches = [o.batch_id for o in inspected if o and o.status == SUCCESS]
+        if self._opened_batches:
+            self._opened_records = self.landing.read(self._opened_batches, with_modified_at)
+            for report in required_fields_report(self._opened_records).collect():
+                outcome = BatchOutcome(report.batch_id, rows_read=report.row_count)
+                outcome.rows_invalid = report.row_count - report.valid_rows
+                if self.strict and not report.passed:
                     outcome.status, outcome.reason = FAILED, "has invalid rows"
-                outcomes[row.batch_id] = outcome
+                outcomes[report.batch_id] = outcome
         if self.strict:
             for batch in pending:
                 outcomes.setdefault(batch, BatchOutcome(batch, FAILED, reason="has no rows"))
         return [outcomes[batch] for batch in sorted(outcomes)]
 
+    def _records(self, batch_ids: Collection[str]) -> DataFrame:
+        if len(batch_ids) == len(self._opened_batches):
+            return self._opened_records
+        return self._opened_records.where(F.col("batch_id").isin(list(batch_ids)))
+
     def _quarantine(self, accepted: dict[str, BatchOutcome]) -> None:
         if dirty := [batch for batch, outcome in accepted.items() if outcome.rows_invalid]:
-            self.update.quarantine(self.landing.read(dirty, with_modified_at))
+            self.update.quarantine(self._records(dirty))
 
     def _apply(self, accepted: dict[str, BatchOutcome]) -> None:
-        valid = valid_records(self.landing.read(accepted, with_modified_at))
+        valid = valid_records(self._records(accepted))
         before = self.update.snapshot(valid)
         pick = changes.latest_in_batch_order if self.batch_by_batch else changes.latest_records
         changed = changes.without_skips(changes.classify(pick(valid), before))
@@ -228,15 +241,21 @@ class _Run:
             quarantine=partial(self._quarantine, accepted),
             snapshot=partial(self.update.upsert, changed),
         )
-        if not self.batch_by_batch:
+        if self.batch_by_batch:
+            self._log_each_batch(accepted, valid, before)
+        else:
             self._log(accepted, written, changes.operation_counts(written, by=()).drop("skipped"))
-            return
+
+    def _log_each_batch(
+        self, accepted: dict[str, BatchOutcome], valid: DataFrame, before: DataFrame
+    ) -> None:
+        """Log what every batch did at its turn. Only the last write of a shipment was stored."""
+        narrow = valid.select("shipment_id", "batch_id", "modified_at")
+        batches = from_texts(self.spark, accepted, "batch_id")
         with temporary_folder(self.spark, "operations") as folder:
-            narrow = valid.select("shipment_id", "batch_id", "modified_at")
             operations = materialize(changes.classify_batch_by_batch(narrow, before), folder)
-            counts = changes.operation_counts(operations)
-            per_batch = self._as_frame(accepted).join(counts, "batch_id", "left").fillna(0)
-            self._log(accepted, operations, per_batch)
+            counts = batches.join(changes.operation_counts(operations), "batch_id", "left")
+            self._log(accepted, operations, counts.fillna(0))
 
     def _log(
         self, accepted: dict[str, BatchOutcome], operations: DataFrame, change_rows: DataFrame

@@ -43,7 +43,9 @@ def _with_features(shipments: DataFrame) -> DataFrame:
         "_weekday": F.dayofweek(utc_day("created_at")),
         "_weight": F.expr("floor(log2(least(weight_kg, 4096)) / 2)"),
     }
-    as_text = {name: F.coalesce(value.cast("string"), F.lit("")) for name, value in categories.items()}
+    as_text = {
+        name: F.coalesce(value.cast("string"), F.lit("")) for name, value in categories.items()
+    }
     hasher = FeatureHasher(numFeatures=_HASH_BUCKETS, inputCols=list(as_text), outputCol="features")
     return hasher.transform(shipments.withColumns(as_text))
 
@@ -69,13 +71,13 @@ def train_transit_time(shipments: DataFrame, model_path: str) -> bool:
 
 
 def predict_transit_time(shipments: DataFrame, model_path: str) -> DataFrame:
-    """Add ``predicted_hours``, the typical (median) time for such a shipment, from a stored model."""
+    """Add ``predicted_hours``, the median time for such a shipment, from a stored model."""
     scored = LinearRegressionModel.load(model_path).transform(_with_features(shipments))
     return scored.select(*shipments.columns, F.exp("prediction").alias("predicted_hours"))
 
 
 def train_late_risk(shipments: DataFrame, model_path: str) -> bool:
-    """Learn who misses a promise and store the model; False, storing nothing, without an outcome."""
+    """Learn which promises are missed and store the model; False, storing none, without a case."""
     examples, count = _examples(shipments, was_late().cast("double"))
     if count:
         classifier = LogisticRegression(

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyport.operators.changes import operation_counts
 from tallyport.operators.validation import rejected_records, with_typed_time
-from tallyport.schema import DELETE, LAST_MODIFIED, SUCCESS
+from tallyport.schema import DELETE, SUCCESS
 from tallyport.session import concurrently
 from tallyport.sources.memory import from_rows
 from tallyport.sources.store import TableStore

@@ -13,7 +13,7 @@ _FILTER_BLOCKS = "shipment_id_filter_blocks"
 
 
 def add_to_word_sketches(lines: DataFrame, location: str) -> None:
-    """Fold new lines into the stored table of one sketch per day. Late lines reach their own day."""
+    """Fold new lines into the stored sketches, one per day. Late lines reach their own day."""
     store = TableStore(lines.sparkSession, location)
     daily = sketches.daily_word_sketches(lines)
     if WORD_SKETCHES in store:

@@ -52,9 +52,12 @@ def update_word_totals(text_files: DataFrame, location: str, run_no: int) -> int
     number, oldest = new_files.agg(F.count("*"), F.min(F.unix_micros("added_at"))).first()
     if not number:
         return 0
-    # The date lets the scan skip old bodies, which the join alone would read and shuffle.
+    # The date lets the scan skip old bodies. Usually it leaves just the new files, and then no
+    # body has to go through a join.
     recent = text_files.where(F.col("added_at") >= F.timestamp_micros(F.lit(oldest)))
-    added = count_words(recent.join(new_files, "file_id", "left_semi"), "body")
+    if recent.count() > number:
+        recent = recent.join(new_files, "file_id", "left_semi")
+    added = count_words(recent, "body")
     before = word_totals(store).selectExpr("word", "n as n_before", "first_run")
     changed = added.join(before, "word", "left").select(
         "word",

@@ -5,13 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyport.operators import anomalies, reconcile
 from tallyport.plans.snapshot import AUDIT_TRAIL, SNAPSHOT
 from tallyport.queries.inputs import read_batch_log
-from tallyport.queries.sql_parts import PAYLOAD, STORED, SUCCEEDED, VALID, VERSIONS
+from tallyport.queries.sql_parts import LATEST_FIRST, PAYLOAD, STORED, SUCCEEDED, VALID, VERSIONS
 from tallyport.sources.scratch import materialize, scratch_folder
 from tallyport.sources.tables import read_table
 
 
 def unchanged_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions that have a later time but the same data as the version before."""
+    """Find versions with a later time but the same data, each of which costs a needless update.
+
+    The whole payload is compared, to any depth. Each row names such a version and the one before
+    it.
+    """
     return anomalies.unchanged_versions(read_table(spark, data_dir, "shipment_landing"))
 
 
@@ -26,7 +30,11 @@ qualify payload is not distinct from lag(payload) over timeline
 
 
 def same_time_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The instants at which a shipment has different data, so that time alone cannot decide."""
+    """Find instants at which a shipment has different data, so that time alone cannot decide.
+
+    Each has its numbers of distinct payloads, records and batches, and the highest ``record_id``,
+    which is the one that wins. The same payload sent again is no conflict.
+    """
     return anomalies.conflicting_instants(read_table(spark, data_dir, "shipment_landing"))
 
 
@@ -40,7 +48,11 @@ from valid group by shipment_id, modified_at having payloads > 1
 
 
 def out_of_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that landed after a newer version of their shipment, and by how much."""
+    """Find records that landed after a newer version of their shipment.
+
+    They show why a run has to compare times and cannot trust the order of batches. Each has the
+    newest time of the earlier batches, and how many seconds it is behind that.
+    """
     return anomalies.late_records(read_table(spark, data_dir, "shipment_landing"))
 
 
@@ -56,21 +68,52 @@ group by r.record_id, r.shipment_id, r.batch_id, r.modified_at
 """
 
 
+def future_dated_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find shipments whose latest record is dated after it landed, and so blocks true updates.
+
+    Each has that record and the number of later batches that lost to it. A forced replacement puts
+    such a shipment right.
+    """
+    records = read_table(spark, data_dir, "shipment_landing")
+    return anomalies.future_dated_winners(records, read_table(spark, data_dir, "landing_folders"))
+
+
+FUTURE_DATED_WINNERS_SQL = f"""
+with {VALID},
+dated as (select * from valid left join landing_folders using (batch_id)),
+latest as (
+    select * from dated
+    qualify row_number() over (partition by shipment_id order by {LATEST_FIRST}) = 1)
+select shipment_id, record_id, batch_id, modified_at, landed_at,
+    (select count(distinct batch_id) from dated d
+     where d.shipment_id = w.shipment_id and d.landed_at > w.landed_at)::int as blocked_batches
+from latest w where modified_at > landed_at
+"""
+
+
 def busiest_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 shipments with the most landed rows, which shows senders that are stuck in a loop."""
+    """Find senders that are stuck in a loop, by the 100 shipments with the most landed rows.
+
+    Each has its rows, valid or not, its distinct records and batches, and its ``share`` of the
+    table.
+    """
     return anomalies.busiest(read_table(spark, data_dir, "shipment_landing"), limit=100)
 
 
 BUSIEST_SHIPMENTS_SQL = """
 select (row_number() over (order by count(*) desc, shipment_id))::int as position, shipment_id,
-    count(*) as row_count, count(distinct record_id) as records, count(distinct batch_id) as batches,
-    count(*) / (select count(*) from shipment_landing) as share
+    count(*) as row_count, count(distinct record_id) as records,
+    count(distinct batch_id) as batches, count(*) / (select count(*) from shipment_landing) as share
 from shipment_landing where shipment_id is not null group by shipment_id qualify position <= 100
 """
 
 
 def snapshot_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shipments on which the snapshot disagrees with the batches logged as processed."""
+    """Reconcile the snapshot with the batches that are logged as processed.
+
+    Only shipments that disagree are listed. MISSING, NO_TIME and BEHIND call for a backfill, while
+    AHEAD points to a write by a run that never succeeded.
+    """
     return reconcile.snapshot_drift(
         read_table(spark, data_dir, "shipment_landing"),
         read_batch_log(spark, data_dir),
@@ -94,7 +137,12 @@ select * from judged where finding is not null
 
 
 def audit_trail_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shipments whose audit entries are lost, doubled or from a batch that never succeeded."""
+    """Check whether the audit trail can be trusted, against the snapshot and the batch log.
+
+    There is one row per shipment and ``finding``: NO_ENTRY, NO_INSERT and WRITE_UNLOGGED for lost
+    entries, DOUBLED for repeated ones, and NOT_STORED and UNCOMMITTED for entries whose shipment
+    is not in the snapshot or whose batch never succeeded.
+    """
     return reconcile.audit_findings(
         read_table(spark, data_dir, AUDIT_TRAIL),
         read_table(spark, data_dir, SNAPSHOT),
@@ -107,7 +155,8 @@ with trail as (select * from shipment_operations_log),
 findings as (
     select shipment_id, 'NO_ENTRY' as finding
     from shipment_snapshot anti join trail using (shipment_id)
-    union select shipment_id, 'NOT_STORED' from trail anti join shipment_snapshot using (shipment_id)
+    union select shipment_id, 'NOT_STORED'
+        from trail anti join shipment_snapshot using (shipment_id)
     union select shipment_id, 'NO_INSERT' from trail
         where shipment_id not in (select shipment_id from trail where operation_type = 'INSERT')
     union select shipment_id, 'DOUBLED' from trail
@@ -123,7 +172,11 @@ from findings left join trail using (shipment_id) group by all
 
 
 def change_log_from_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the change log of the successful batches from the audit trail, and write it."""
+    """Rebuild a lost change log from the audit trail, and store it.
+
+    Every successful batch gets its numbers of added and updated shipments and the running total of
+    those added. Entries that a retry logged again do not count twice.
+    """
     audit = read_table(spark, data_dir, AUDIT_TRAIL)
     rebuilt = reconcile.change_log_of(audit, read_batch_log(spark, data_dir))
     return materialize(rebuilt, scratch_folder(spark, "change-log"))
@@ -134,8 +187,9 @@ with counted as (
     select batch_id, count(distinct shipment_id) filter (operation_type = 'INSERT') as added,
         count(distinct shipment_id) filter (operation_type in ('INSERT', 'UPDATE')) as written
     from shipment_operations_log group by batch_id)
-select batch_id, coalesce(added, 0) as records_added, coalesce(written - added, 0) as records_updated,
-    batch_processed_timestamp, (sum(records_added) over (order by batch_id))::bigint as total_added
+select batch_id, coalesce(added, 0) as records_added,
+    coalesce(written - added, 0) as records_updated, batch_processed_timestamp,
+    (sum(records_added) over (order by batch_id))::bigint as total_added
 from (select batch_id, min(processed_timestamp) as batch_processed_timestamp
       from processed_batches where status = 'SUCCESS' group by batch_id)
 left join counted using (batch_id)

@@ -22,7 +22,11 @@ TRAINING_ENDS_AT = datetime(2024, 12, 22, tzinfo=UTC)
 
 
 def approx_vocabulary_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct words of each day and of all days so far, from one stored sketch per day."""
+    """Follow the growth of the vocabulary from one small stored sketch per day.
+
+    Each day has its exact number of words, and estimates of the distinct words of that day and of
+    all days so far. The standard error is under one percent.
+    """
     location = scratch_folder(spark, "word-sketches")
     summaries.add_to_word_sketches(read_table(spark, data_dir, "line_stream"), location)
     return summaries.vocabulary_by_day(spark, location)
@@ -38,14 +42,22 @@ from dated d group by day
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that make up about a thousandth of the stream or more, from 1000 counters."""
+    """Find a stream's most frequent words with 1000 counters, however large its vocabulary.
+
+    Every word with two thousandths of the text is found, and none with less than one. An
+    ``estimate`` is too low by at most a thousandth of ``total_words``, which is exact.
+    """
     lines, location = read_table(spark, data_dir, "line_stream"), scratch_folder(spark, "stream")
     replay_lines(lines, word_tables.track_frequent_words, location)
     return word_tables.frequent_words(TableStore(spark, location))
 
 
 def approx_active_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per carrier, the distinct shipments that changed on each day and in the week up to it."""
+    """Gauge each carrier's workload by the shipments that changed on a day and in its week.
+
+    The rows are counted exactly. The distinct shipments of the day, and of the seven days up to
+    it, are estimates with a standard error under one percent.
+    """
     return sketches.active_shipments(read_table(spark, data_dir, "shipment_landing"))
 
 
@@ -60,7 +72,11 @@ from dated d group by carrier, day
 
 
 def approx_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch, the typical and the worst seconds between a modification and its landing."""
+    """Tell how fresh each batch was, by the seconds from a modification to its landing.
+
+    The median and the 95th and 99th percentiles are real lags within a thousandth of their true
+    position. The maximum is exact.
+    """
     records = read_table(spark, data_dir, "shipment_landing")
     return sketches.landing_lag(records, read_table(spark, data_dir, "landing_folders"))
 
@@ -74,7 +90,11 @@ from valid join landing_folders using (batch_id) group by batch_id
 
 
 def approx_known_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell the pending shipments that are surely new from those that may be stored already."""
+    """Tell surely new shipments from possibly stored ones, without reading the snapshot again.
+
+    A Bloom filter of the snapshot's ids is stored and asked about every pending shipment.
+    ``maybe_stored`` is never false for a stored one, and true for about one new one in 800.
+    """
     location = scratch_folder(spark, "key-filter")
     summaries.store_key_filter(read_table(spark, data_dir, "shipment_snapshot"), location)
     pending = (
@@ -101,7 +121,12 @@ def _earlier_and_later(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 
 def transit_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn delivery times from the earlier shipments and predict them for the later ones."""
+    """Predict from its booking how many hours a shipment will take.
+
+    A model is trained on the shipments created before ``TRAINING_ENDS_AT``, stored, and applied to
+    all later ones, which also show their ``actual_hours`` where known. With no delivery to learn
+    from, the predictions are null.
+    """
     earlier, later = _earlier_and_later(spark, data_dir)
     model_path = scratch_folder(spark, "transit-model")
     if models.train_transit_time(earlier, model_path):
@@ -113,7 +138,12 @@ def transit_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the later shipments by their risk of being late; 0.5 if there is nothing to go by."""
+    """Score how likely a shipment is to miss its promise, so that it can be attended to early.
+
+    A model is trained on the shipments created before ``TRAINING_ENDS_AT``, stored, and applied to
+    all later ones, which also show ``was_late`` where known. With nothing to learn from, every
+    ``risk`` is 0.5.
+    """
     earlier, later = _earlier_and_later(spark, data_dir)
     model_path = scratch_folder(spark, "risk-model")
     if models.train_late_risk(earlier, model_path):

@@ -11,7 +11,10 @@ from tallyport.sources.tables import read_table
 
 
 def flatten_package_contents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row for every content entry of every package of every landed row."""
+    """List what was shipped: one flat row per entry in every package of every landed row.
+
+    Packages and entries are numbered from 1. A record without any gives no row.
+    """
     return flatten.content_rows(read_table(spark, data_dir, "shipment_landing"))
 
 
@@ -22,14 +25,19 @@ with packed as (
     from shipment_landing),
 entries as (
     select * exclude (package), package.barcode,
-        generate_subscripts(package.contents, 1)::int as content_no, unnest(package.contents) as entry
+        generate_subscripts(package.contents, 1)::int as content_no,
+        unnest(package.contents) as entry
     from packed)
 select * exclude (entry), entry.sku, entry.quantity, entry.unit_price from entries
 """
 
 
 def flatten_scans_outer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row for every scan in the snapshot, and one for each shipment that has none."""
+    """List the snapshot's scans as flat rows, without losing shipments that have none.
+
+    Such a shipment has one row with ``scan_no`` 0. A scan with an ill-formed time is kept, and its
+    ``scanned_at`` is null.
+    """
     return flatten.scan_rows(read_table(spark, data_dir, "shipment_snapshot"))
 
 
@@ -44,13 +52,21 @@ left join (select shipment_id, generate_subscripts(scans, 1)::int as scan_no,
 
 
 def flatten_any_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the landed records as linked flat tables, and return a manifest of those tables."""
+    """Prepare nested records for a warehouse, as linked flat tables for each list level.
+
+    The tables follow from the schema alone, so a new field or list needs no code. The result is a
+    manifest of the stored tables, with each one's parent, key, columns and number of rows.
+    """
     records = read_table(spark, data_dir, "shipment_landing")
     return exports.export_flat(records, "shipment", scratch_folder(spark, "flat"))
 
 
 def record_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A SHA-256 of the main business fields of each distinct record."""
+    """Give each record a SHA-256 of its business fields, by which other systems detect changes.
+
+    A version that is only sent again, or saved again unchanged, keeps its ``fingerprint``. There
+    is one row per ``record_id``, valid or not.
+    """
     records = read_table(spark, data_dir, "shipment_landing")
     return records.select("record_id", "shipment_id", fingerprint().alias("fingerprint")).distinct()
 
@@ -67,9 +83,14 @@ from shipment_landing
 
 
 def landing_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store records and packages linked by a generated id, and show the links read back."""
+    """Store records and their packages as two tables, linked by an id generated for each row.
+
+    ``record_id`` cannot be that link, since rows land more than once. The result is read from both
+    tables: each ``row_id``, which copy of its record it is, and how many package rows point to it.
+    """
     records = read_table(spark, data_dir, "shipment_landing")
-    return exports.linked_rows(exports.export_with_row_ids(records, scratch_folder(spark, "linked")))
+    store = exports.export_with_row_ids(records, scratch_folder(spark, "linked"))
+    return exports.linked_rows(store)
 
 
 LINKED_ROWS_SQL = """
@@ -80,9 +101,13 @@ from shipment_landing
 
 
 def snapshot_export_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the snapshot into year, month and day folders, and return their manifest."""
+    """Export the snapshot into year, month and day folders, for readers that load by date.
+
+    Rows go by the UTC day of their modified time, and those without one to day 0. The result is a
+    manifest of the folders with their size, latest time and greatest weight.
+    """
     snapshot = read_table(spark, data_dir, "shipment_snapshot")
-    return exports.export_by_day(snapshot, scratch_folder(spark, "export"))
+    return exports.daily_manifest(exports.export_by_day(snapshot, scratch_folder(spark, "export")))
 
 
 EXPORT_MANIFEST_SQL = f"""

@@ -5,7 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.operators import chains, history
-from tallyport.queries.sql_parts import LATEST_FIRST, TIDY_STATUS, VALID, VERSIONS, day_of, instant_of
+from tallyport.queries.sql_parts import (
+    LATEST_FIRST,
+    TIDY_STATUS,
+    VALID,
+    VERSIONS,
+    day_of,
+    instant_of,
+)
 from tallyport.sources.scratch import materialize, scratch_folder
 from tallyport.sources.tables import read_table
 
@@ -13,7 +20,11 @@ AS_OF = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 def shipment_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every version with all its columns and its period of validity; return the periods."""
+    """Store the history that the snapshot overwrites: every version and when it was current.
+
+    A shipment's versions are numbered in time order, and each is valid until the next begins. The
+    stored table has all columns; the result shows the periods with their record and status.
+    """
     versions = history.version_history(read_table(spark, data_dir, "shipment_landing"))
     return materialize(versions, scratch_folder(spark, "shipment-history")).select(
         "shipment_id", "version_no", "valid_from", "valid_to", "is_current", "record_id", "status"
@@ -29,7 +40,11 @@ from versions window timeline as (partition by shipment_id order by modified_at)
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shipment's state at ``AS_OF``: as it really was, and as the landed data showed it."""
+    """Tell each shipment's state at a past instant, as it really was and as it was known then.
+
+    The instant is ``AS_OF``. The ``known_*`` columns use only batches that had landed by then, so
+    a difference explains why an old report disagrees with today's data.
+    """
     records = read_table(spark, data_dir, "shipment_landing")
     return history.state_as_of(records, read_table(spark, data_dir, "landing_folders"), AS_OF)
 
@@ -51,7 +66,11 @@ from actual a left join known k using (shipment_id)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How shipments move between statuses, with the median and the longest time it takes."""
+    """Show how shipments move between statuses, and where they wait.
+
+    Each pair of statuses has its number of transitions and the exact median and longest seconds
+    spent in the first of them. Statuses are trimmed and put in upper case beforehand.
+    """
     return history.status_transitions(read_table(spark, data_dir, "shipment_landing"))
 
 
@@ -66,13 +85,18 @@ moves as (
         (epoch_us(lead(modified_at) over timeline) - epoch_us(modified_at)) // 1000000 as seconds
     from stays window timeline as (partition by shipment_id order by modified_at))
 select from_status, to_status, count(*) as transitions,
-    list(seconds order by seconds)[(count(*) + 1) // 2] as median_seconds, max(seconds) as max_seconds
+    list(seconds order by seconds)[(count(*) + 1) // 2] as median_seconds,
+    max(seconds) as max_seconds
 from moves where to_status is not null group by from_status, to_status
 """
 
 
 def daily_status_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shipments per carrier and status at the end of every day."""
+    """Follow the backlog: the shipments per carrier and status at the end of every day.
+
+    All landed records count, however late they came, and a shipment keeps its state until it has a
+    new one. The days are those from the first landing to the last.
+    """
     records = read_table(spark, data_dir, "shipment_landing")
     return history.daily_status_counts(records, read_table(spark, data_dir, "landing_folders"))
 
@@ -90,7 +114,11 @@ select day, carrier, status, count(*) as shipments from states group by all
 
 
 def scan_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One numbered history of distinct scans per shipment, from the lists its versions repeat."""
+    """Merge the scan lists that every version repeats into one history per shipment.
+
+    Distinct scans are numbered in time order. Each has the first batch that brought it and the
+    number of records that carried it.
+    """
     return history.merged_scans(read_table(spark, data_dir, "shipment_landing"))
 
 
@@ -110,7 +138,11 @@ from seen where scanned_at is not null
 
 
 def reshipment_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every stored shipment back through those it replaces to the original one."""
+    """Trace every stored shipment back through those that it replaces to the original.
+
+    The result has the root of each chain and the number of links to it. Its ``outcome`` is
+    ORIGINAL, or BROKEN or LOOP where the links lead nowhere or in a circle.
+    """
     return chains.trace_replacements(read_table(spark, data_dir, "shipment_snapshot"))
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,12 @@ from tallyport.operators import changes
 from tallyport.operators.validation import valid_records
 from tallyport.plans.ingestion import IngestionError, ingest, ingest_and_publish
 from tallyport.plans.snapshot import AUDIT_TRAIL, BATCH_LOG, CHANGE_LOG, SNAPSHOT, read_log
-from tallyport.queries.inputs import landed_as_folders, pending_records, stored_copies
+from tallyport.queries.inputs import (
+    folders_and_store,
+    landed_as_folders,
+    pending_records,
+    stored_copies,
+)
 from tallyport.queries.sql_parts import INGESTED, LATEST_FIRST, STORED, SUCCEEDED, VALID, WINNERS
 from tallyport.schema import FAILED, LAST_MODIFIED
 from tallyport.sources.catalog import free_dataset_name
@@ -19,13 +25,25 @@ from tallyport.sources.scratch import scratch_folder
 from tallyport.sources.store import TableStore
 from tallyport.sources.tables import read_table
 
-SNAPSHOT_COLUMNS = ("shipment_id", f"{LAST_MODIFIED} as modified_at", "record_id", "batch_id", "status")
+# What the queries show of a snapshot. The stored table always has all columns.
+SNAPSHOT_COLUMNS = (
+    "shipment_id",
+    f"{LAST_MODIFIED} as modified_at",
+    "record_id",
+    "batch_id",
+    "status",
+)
 
 
 def snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the pending batch folders into a copy of the snapshot, and return that snapshot."""
-    location = stored_copies(spark, data_dir, SNAPSHOT, BATCH_LOG)
-    with landed_as_folders(spark, data_dir) as landing_path:
+    """Bring the snapshot up to date from the pending batch folders: the regular run.
+
+    It works on copies of the landing area, the snapshot and the batch log. Invalid rows go to the
+    quarantine, and each shipment's latest record is stored if it is new or later, together with
+    the audit rows, a change summary and the batches' SUCCESS. The result is the snapshot
+    afterwards.
+    """
+    with folders_and_store(spark, data_dir, SNAPSHOT, BATCH_LOG) as (landing_path, location):
         ingest(spark, landing_path, SNAPSHOT, location).check()
     snapshot = TableStore(spark, location).read(SNAPSHOT)
     return snapshot.selectExpr(*SNAPSHOT_COLUMNS, "array_size(packages) as package_count")
@@ -39,9 +57,11 @@ from ingested
 
 
 def snapshot_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the snapshot and its logs from nothing, and read the snapshot by its catalog name.
+    """Set up the snapshot and its logs from nothing, as tables in the catalog.
 
-    The dataset is ``shipments_landing``, with a suffix if a database of that name already exists.
+    With no log yet, every batch is pending and every shipment is an insert. The result is the new
+    snapshot, read by its name. The dataset is ``shipments_landing``, with a suffix if a database
+    of that name already exists.
     """
     dataset, location = free_dataset_name(spark), scratch_folder(spark, "store")
     with landed_as_folders(spark, data_dir) as landing_path:
@@ -57,10 +77,16 @@ qualify row_number() over (partition by shipment_id order by {LATEST_FIRST}) = 1
 
 
 def snapshot_ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest only flawless batches, and return what the run added to the batch log."""
-    location = stored_copies(spark, data_dir, SNAPSHOT, BATCH_LOG)
-    with landed_as_folders(spark, data_dir, as_listed=True) as landing_path:
-        run = ingest(spark, landing_path, SNAPSHOT, location, strict=True).check(allow_refusals=True)
+    """Ingest only flawless batches, for teams that would rather have an export sent again.
+
+    A batch that is empty or has a single invalid row is refused whole and stays pending. The
+    result is what the run added to the batch log, with each batch's rows read, invalid and
+    written.
+    """
+    copies = folders_and_store(spark, data_dir, SNAPSHOT, BATCH_LOG, as_listed=True)
+    with copies as (landing_path, location):
+        run = ingest(spark, landing_path, SNAPSHOT, location, strict=True)
+    run.check(allow_refusals=True)
     return read_log(TableStore(spark, location), BATCH_LOG, run.run_id).select(
         "batch_id", "status", "rows_read", "rows_invalid", "records_written", "processed_timestamp"
     )
@@ -76,7 +102,8 @@ judged as (
     where batch_id not in {SUCCEEDED} group by batch_id),
 written as (
     select w.batch_id
-    from (select * from valid where batch_id in (select batch_id from judged where outcome = 'SUCCESS')
+    from (select * from valid
+          where batch_id in (select batch_id from judged where outcome = 'SUCCESS')
           qualify row_number() over (partition by shipment_id order by {LATEST_FIRST}) = 1) w
     left join stored s using (shipment_id) where coalesce(s.modified_at < w.modified_at, true))
 select batch_id, outcome as status, rows_read, rows_invalid,
@@ -86,15 +113,18 @@ from judged j
 
 
 def snapshot_ingest_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the ingestion twice and return both summaries. The second run finds nothing to do."""
+    """Run the ingestion twice, to show that starting it again does no harm.
+
+    The result has the summary of each run and the size of the snapshot after it. The second run
+    knows only what the first one stored, and finds nothing to do.
+    """
     counts = ("batches", "rows_read", "rows_invalid", "records_added", "records_updated")
-    location = stored_copies(spark, data_dir, SNAPSHOT, BATCH_LOG)
     summaries = []
-    with landed_as_folders(spark, data_dir) as landing_path:
+    with folders_and_store(spark, data_dir, SNAPSHOT, BATCH_LOG) as (landing_path, location):
         for run_no in (1, 2):
             run = ingest(spark, landing_path, SNAPSHOT, location).check()
             snapshot_rows = TableStore(spark, location).read(SNAPSHOT).count()
-            summaries.append((run_no, run.status, *(getattr(run, c) for c in counts), snapshot_rows))
+            summaries.append((run_no, run.status, *attrgetter(*counts)(run), snapshot_rows))
     count_columns = ", ".join(f"{name} bigint" for name in (*counts, "snapshot_rows"))
     return from_rows(spark, summaries, f"run_no int, status string, {count_columns}")
 
@@ -121,7 +151,11 @@ def _stop_after(last_step: str) -> Callable[[str], None]:
 
 
 def snapshot_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop two attempts between their writes, retry, and return the audit trail."""
+    """Rehearse a recovery: stop two attempts between their writes, then retry.
+
+    One attempt stops after writing the snapshot and one after writing the audit rows. The result
+    is the whole audit trail, in which ``is_new`` marks exactly one row per changed shipment.
+    """
     location = stored_copies(spark, data_dir, SNAPSHOT, BATCH_LOG, AUDIT_TRAIL)
     records = read_table(spark, data_dir, "shipment_landing")
     attempt = partial(ingest, spark, records, SNAPSHOT, location)
@@ -144,7 +178,11 @@ select shipment_id, operation_type, batch_id, true from changed
 
 
 def snapshot_catch_up_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work off the backlog in batch order, and return the change log with one row per batch."""
+    """Work off a backlog so that the logs read as if each batch had had a run of its own.
+
+    Batches take effect in ascending order, though in a single pass. The result is the change log,
+    with the shipments that each batch added, updated and skipped.
+    """
     location = stored_copies(spark, data_dir, SNAPSHOT, BATCH_LOG)
     records = read_table(spark, data_dir, "shipment_landing")
     run = ingest(spark, records, SNAPSHOT, location, batch_by_batch=True).check()
@@ -172,7 +210,11 @@ left join judged using (batch_id) group by batch_id
 
 
 def dedup_within_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shipment's latest record within every batch, and how many rows it stands in for."""
+    """Reduce every batch to the latest record of each shipment.
+
+    Invalid rows are left out and ties go to the highest ``record_id``. ``rows_dropped`` counts the
+    other rows of that shipment in that batch.
+    """
     records = read_table(spark, data_dir, "shipment_landing")
     valid = valid_records(records, "record_id", "status", "batch_id")
     return changes.latest_records(valid, ["batch_id", "shipment_id"], rows_dropped=F.count("*") - 1)
@@ -182,12 +224,17 @@ LATEST_PER_BATCH_SQL = f"""
 with {VALID}
 select batch_id, shipment_id, modified_at, record_id, status,
     count(*) over (partition by batch_id, shipment_id) - 1 as rows_dropped
-from valid qualify row_number() over (partition by batch_id, shipment_id order by {LATEST_FIRST}) = 1
+from valid
+qualify row_number() over (partition by batch_id, shipment_id order by {LATEST_FIRST}) = 1
 """
 
 
 def records_to_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the next run would insert or update. Nothing is written."""
+    """Preview what the next run would insert or update, without writing.
+
+    Each row is a shipment's latest pending record, with its ``operation_type`` and the stored time
+    that it beats. A record that is not strictly later is left out.
+    """
     valid = valid_records(pending_records(spark, data_dir), "record_id", "batch_id", "status")
     changed = changes.changes(valid, read_table(spark, data_dir, SNAPSHOT))
     return changed.select(*valid.columns, "operation_type", "stored_modified_at")
@@ -201,7 +248,11 @@ from changed
 
 
 def record_outcomes_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the next run would do with every pending row, counted per batch."""
+    """Account for every pending row, to explain why a run writes fewer rows than it reads.
+
+    Per batch, a row is invalid, a repeated copy, superseded by a later record, or the latest
+    record and then skipped, inserted or updated. The six counts add up to ``rows_read``.
+    """
     snapshot = read_table(spark, data_dir, SNAPSHOT)
     return changes.record_outcomes(pending_records(spark, data_dir), snapshot)
 
@@ -215,7 +266,8 @@ fates as (
              else coalesce(w.operation_type, 'SUPERSEDED') end as fate
     from landed r left join winners w using (record_id) where r.batch_id not in {SUCCEEDED})
 select batch_id, count(*) as rows_read, count(*) filter (fate = 'INVALID') as invalid,
-    count(*) filter (fate = 'REPEAT') as repeated, count(*) filter (fate = 'SUPERSEDED') as superseded,
+    count(*) filter (fate = 'REPEAT') as repeated,
+    count(*) filter (fate = 'SUPERSEDED') as superseded,
     count(*) filter (fate = 'SKIP') as skipped, count(*) filter (fate = 'INSERT') as inserted,
     count(*) filter (fate = 'UPDATE') as updated
 from fates group by batch_id
@@ -223,7 +275,11 @@ from fates group by batch_id
 
 
 def snapshot_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The old and new value of every field that the next run would change."""
+    """Preview field by field what the next run would change in stored shipments.
+
+    Each changed ``field`` has its old and new value as text. Lists are compared by their length,
+    and new shipments have nothing to be compared with.
+    """
     snapshot = read_table(spark, data_dir, SNAPSHOT)
     return changes.field_differences(pending_records(spark, data_dir), snapshot)
 

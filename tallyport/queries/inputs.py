@@ -2,16 +2,25 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.operators.batches import only_pending
 from tallyport.plans.snapshot import BATCH_LOG, BATCH_LOG_SCHEMA, import_tables
+from tallyport.session import concurrently
 from tallyport.sources.landing import mark_exported, write_batches
 from tallyport.sources.scratch import scratch_folder, temporary_folder
 from tallyport.sources.tables import read_optional_table, read_table
 
 
+def _lay_out(spark: SparkSession, data_dir: str, landing_path: str, as_listed: bool) -> None:
+    write_batches(read_table(spark, data_dir, "shipment_landing"), landing_path)
+    if as_listed:
+        listed = read_table(spark, data_dir, "landing_folders").select("batch_id").collect()
+        mark_exported(spark, landing_path, [row.batch_id for row in listed])
+
+
 @contextmanager
 def landed_as_folders(spark: SparkSession, data_dir: str, as_listed: bool = False) -> Iterator[str]:
     """The path of a temporary copy of ``shipment_landing`` with one folder per batch.
@@ -20,13 +29,24 @@ def landed_as_folders(spark: SparkSession, data_dir: str, as_listed: bool = Fals
     and each folder holds the marker file of a finished export.
     """
     with temporary_folder(spark, "landing") as landing_path:
-        write_batches(read_table(spark, data_dir, "shipment_landing"), landing_path)
-        if as_listed:
-            listed = read_table(spark, data_dir, "landing_folders").select("batch_id").collect()
-            mark_exported(spark, landing_path, [row.batch_id for row in listed])
+        _lay_out(spark, data_dir, landing_path, as_listed)
         yield landing_path
 
 
+@contextmanager
+def folders_and_store(
+    spark: SparkSession, data_dir: str, *names: str, as_listed: bool = False
+) -> Iterator[tuple[str, str]]:
+    """Both ``landed_as_folders`` and ``stored_copies``, which are written side by side."""
+    with temporary_folder(spark, "landing") as landing_path:
+        _, location = concurrently(
+            spark,
+            partial(_lay_out, spark, data_dir, landing_path, as_listed),
+            partial(stored_copies, spark, data_dir, *names),
+        )
+        yield landing_path, location
+
+
 def read_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch log in its fixed schema; empty if nothing has been logged yet."""
     return read_optional_table(spark, data_dir, BATCH_LOG, BATCH_LOG_SCHEMA)

@@ -2,18 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyport.operators import batches, changes, profile, validation
+from tallyport.operators import batches, changes, plausibility, profile, validation
 from tallyport.plans import exports, housekeeping
 from tallyport.queries.inputs import landed_as_folders, read_batch_log
-from tallyport.queries.sql_parts import STORED, SUCCEEDED, VALID, instant_of
-from tallyport.schema import LAST_MODIFIED, SKIP
+from tallyport.queries.sql_parts import REPAIRED, STORED, SUCCEEDED, TIDY_STATUS, VALID
+from tallyport.schema import FINAL_STATUSES, LAST_MODIFIED, OPEN_STATUSES, SKIP
 from tallyport.sources.landing import LandingArea
 from tallyport.sources.scratch import materialize, scratch_folder
 from tallyport.sources.tables import read_table
 
 
 def landing_schema_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all batch folders as one data set and report each column's name, type and nulls."""
+    """Show what the exports really contain, by reading all batch folders as one data set.
+
+    Every top-level column is listed with its exact name, its outer type and its number of nulls.
+    The nested schema goes to the log.
+    """
     with landed_as_folders(spark, data_dir) as landing_path:
         return materialize(housekeeping.inspect_landing(spark, landing_path))
 
@@ -21,8 +25,8 @@ def landing_schema_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 SCHEMA_INVENTORY_SQL = """
 select column_name,
     case when column_type like '%[]' then 'array' when column_type like 'STRUCT%' then 'struct'
-         when column_type like 'TIMESTAMP%' then 'timestamp' when column_type = 'VARCHAR' then 'string'
-         else lower(column_type) end as data_type,
+         when column_type like 'TIMESTAMP%' then 'timestamp'
+         when column_type = 'VARCHAR' then 'string' else lower(column_type) end as data_type,
     (select count(*) from shipment_landing) as row_count,
     (select count(*) from shipment_landing) - filled as null_count
 from (describe shipment_landing)
@@ -32,7 +36,11 @@ join (unpivot (select count(columns(*)) from shipment_landing)
 
 
 def landing_path_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recreate the landing area as listed, and check the path of every known batch on disk."""
+    """Check before a run that every known batch has a folder with Parquet data in it.
+
+    The landing area is recreated as listed, and each batch that is listed, landed or logged is
+    then judged from the file system as OK, EMPTY or MISSING, with its numbers of rows and files.
+    """
     listed = read_table(spark, data_dir, "landing_folders").select("batch_id")
     expected = listed.union(read_batch_log(spark, data_dir).select("batch_id"))
     with landed_as_folders(spark, data_dir, as_listed=True) as landing_path:
@@ -50,7 +58,11 @@ full join (select batch_id, count(*) as n from shipment_landing group by all) us
 
 
 def pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed batches that still have to be processed, with their size and failed attempts."""
+    """List the backlog: landed batches that have never succeeded.
+
+    Each comes with its landing time, its failed attempts and its number of rows. A failure after a
+    success does not make a batch pending again, and without a log all batches are pending.
+    """
     return batches.backlog(
         read_table(spark, data_dir, "landing_folders"),
         read_batch_log(spark, data_dir),
@@ -70,7 +82,11 @@ group by f.batch_id, f.landed_at
 
 
 def batch_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the due batches that never came, came empty, or are far from the usual size."""
+    """Notice a broken export from the size of its batches.
+
+    A batch is due every twelve hours. Its ``alert`` is MISSING, EMPTY, HIGH (over one and a half
+    times the median of the 14 filled batches before it), LOW (under half of that) or OK.
+    """
     return batches.volume_alerts(
         read_table(spark, data_dir, "landing_folders"),
         read_table(spark, data_dir, "shipment_landing"),
@@ -102,7 +118,11 @@ from compared
 
 
 def required_fields_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch, the rows that lack an id or a valid time, and whether the batch passes."""
+    """Tell which batches would pass a strict run, and what is wrong with the others.
+
+    Per batch it counts the rows without a shipment id, without a modified time and with an
+    ill-formed one. A required column that is absent altogether raises ``ValidationError``.
+    """
     return validation.required_fields_report(read_table(spark, data_dir, "shipment_landing"))
 
 
@@ -118,7 +138,11 @@ from landed group by batch_id
 
 
 def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store valid and invalid rows apart, and return the invalid ones with their reasons."""
+    """Store valid and invalid rows apart, so that a bad row neither stops a job nor gets lost.
+
+    Valid rows get a typed time. The result is the quarantine, read back: every invalid row with
+    the time as it landed and a ``reason``, which is NULL_ID, NULL_TIME or BAD_TIME.
+    """
     records = read_table(spark, data_dir, "shipment_landing")
     store = exports.split_by_validity(records, scratch_folder(spark, "validated"))
     return store.read(exports.REJECTED).selectExpr(
@@ -136,7 +160,11 @@ from landed where shipment_id is null or modified_at is null
 
 
 def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rejected records whose time can be recovered, and whether each would be an update."""
+    """Preview which rejected records could be saved by reformatting their time.
+
+    Only unambiguous times are recovered, never one without an offset. ``is_newer`` tells whether
+    the record would change the snapshot. Nothing is written.
+    """
     repaired = (
         validation.repaired_records(read_table(spark, data_dir, "shipment_landing"))
         .selectExpr("record_id", "shipment_id", f"{LAST_MODIFIED} as raw_time", "modified_at")
@@ -146,23 +174,53 @@ def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.selectExpr(*repaired.columns, f"operation_type <> '{SKIP}' as is_newer")
 
 
-REPAIRED_RECORDS_SQL = rf"""
-with {VALID}, {STORED},
-mended as (
-    select distinct record_id, shipment_id, {LAST_MODIFIED} as raw_time,
-        trim(raw_time, ' ').regexp_replace('^([-\d]+) ', '\1T')
-            .regexp_replace('(:\d\d:\d\d)\.\d+', '\1').regexp_replace('Z$', '+0000')
-            .regexp_replace('([+-]\d\d):(\d\d)$', '\1\2') as text
-    from landed where shipment_id is not null and modified_at is null),
-parsed as (select *, {instant_of("text")} as modified_at from mended)
-select p.record_id, shipment_id, raw_time, p.modified_at,
-    coalesce(s.modified_at < p.modified_at, true) as is_newer
-from parsed p left join stored s using (shipment_id) where p.modified_at is not null
+REPAIRED_RECORDS_SQL = f"""
+with {VALID}, {REPAIRED}, {STORED}
+select distinct r.record_id, shipment_id, {LAST_MODIFIED} as raw_time, r.modified_at,
+    coalesce(s.modified_at < r.modified_at, true) as is_newer
+from repaired r left join stored s using (shipment_id)
+"""
+
+
+def payload_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count doubtful payloads per batch, such as absurd weights or deliveries before booking.
+
+    Such records are valid and reach the snapshot, so nothing else would point to them. Each batch
+    and broken ``rule`` has its number of rows, their ``share`` of the batch and a record to look
+    at.
+    """
+    return plausibility.rule_violations(read_table(spark, data_dir, "shipment_landing"))
+
+
+RULE_VIOLATIONS_SQL = f"""
+with tidied as (select *, {TIDY_STATUS} as tidy from shipment_landing),
+broken as (
+    select batch_id, record_id, 'UNKNOWN_STATUS' as rule from tidied
+    where coalesce(tidy, '') not in {OPEN_STATUSES + FINAL_STATUSES}
+    union all select batch_id, record_id, 'UNTIDY_STATUS' from tidied where tidy <> status
+    union all select batch_id, record_id, 'IMPLAUSIBLE_WEIGHT' from tidied
+        where not (weight_kg > 0 and weight_kg <= {plausibility.MAX_WEIGHT_KG})
+    union all select batch_id, record_id, 'DELIVERED_BEFORE_BOOKING' from tidied
+        where delivered_at < created_at
+    union all select batch_id, record_id, 'DELIVERED_WITHOUT_TIME' from tidied
+        where tidy = 'DELIVERED' and delivered_at is null
+    union all select batch_id, record_id, 'NO_PACKAGES' from tidied
+        where packages is null or len(packages) = 0
+    union all select batch_id, record_id, 'REPLACES_ITSELF' from tidied
+        where replaces_shipment_id = shipment_id)
+select batch_id, rule, count(*) as violations,
+    count(*) / (select count(*) from tidied t where t.batch_id = b.batch_id) as share,
+    min(record_id) as example_record_id
+from broken b group by batch_id, rule
 """
 
 
 def landing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the main fields of every batch, to show an export that went empty or changed."""
+    """Profile the main fields of every batch, to show an export that went empty or changed.
+
+    Each batch and field has its nulls, its exact number of distinct values and its most frequent
+    value as text. All rows count, invalid and repeated ones too.
+    """
     return profile.column_profile(read_table(spark, data_dir, "shipment_landing"))
 
 
@@ -185,7 +243,12 @@ from cells left join commonest using (batch_id, column_name) group by all
 
 
 def landing_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the processed batches of a copy of the landing area, and list where each one is."""
+    """Keep the landing area small by compacting processed batches into one folder per day.
+
+    This runs on a copy of the landing area. Copies of a record are archived once, and pending
+    batches stay as they are. The result tells for each batch where it is now and what it holds
+    there.
+    """
     archive_path = scratch_folder(spark, "archive")
     with landed_as_folders(spark, data_dir) as landing_path:
         batch_log = read_batch_log(spark, data_dir)

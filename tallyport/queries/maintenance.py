@@ -5,10 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyport.operators.changes import changes
 from tallyport.operators.validation import valid_records
 from tallyport.plans import corrections, derived
+from tallyport.plans.ingestion import ingest
 from tallyport.plans.snapshot import BATCH_LOG, SNAPSHOT
 from tallyport.queries.ingestion import SNAPSHOT_COLUMNS
-from tallyport.queries.inputs import landed_as_folders, pending_records, stored_copies
-from tallyport.queries.sql_parts import INGESTED, LATEST_FIRST, STORED, SUCCEEDED, VALID, WINNERS
+from tallyport.queries.inputs import folders_and_store, pending_records, stored_copies
+from tallyport.queries.sql_parts import (
+    INGESTED,
+    LATEST_FIRST,
+    REPAIRED,
+    STORED,
+    SUCCEEDED,
+    VALID,
+    WINNERS,
+)
 from tallyport.schema import INSERT, UPDATE
 from tallyport.sources.catalog import free_dataset_name, publish
 from tallyport.sources.scratch import scratch_folder
@@ -26,9 +35,12 @@ def _flagged(snapshot: DataFrame, operations: DataFrame, flag: str) -> DataFrame
 
 
 def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply a range of batches again, and return the snapshot with the repaired rows marked."""
-    location = stored_copies(spark, data_dir, SNAPSHOT)
-    with landed_as_folders(spark, data_dir) as landing_path:
+    """Repair lost writes by applying a range of batches again, whatever the log says.
+
+    The range runs from ``FIRST_BACKFILL_BATCH`` to ``LAST_BACKFILL_BATCH``. No stored time goes
+    back. The result is a copy of the snapshot in which ``repaired`` marks the rows written.
+    """
+    with folders_and_store(spark, data_dir, SNAPSHOT) as (landing_path, location):
         repairs = corrections.backfill(
             spark, landing_path, SNAPSHOT, location, FIRST_BACKFILL_BATCH, LAST_BACKFILL_BATCH
         )
@@ -51,8 +63,38 @@ from stored anti join repairs using (shipment_id)
 """
 
 
+def snapshot_apply_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring quarantined records into the snapshot if only the format of their time was wrong.
+
+    A regular run fills the quarantine first. The result is a copy of the snapshot in which
+    ``repaired`` marks the shipments for which such a record turned out to be the latest.
+    """
+    location = stored_copies(spark, data_dir, SNAPSHOT, BATCH_LOG)
+    ingest(spark, read_table(spark, data_dir, "shipment_landing"), SNAPSHOT, location).check()
+    repairs = corrections.apply_repairs(spark, SNAPSHOT, location)
+    snapshot = TableStore(spark, location).read(SNAPSHOT)
+    return _flagged(snapshot, repairs, "operation_type is not null as repaired")
+
+
+SNAPSHOT_WITH_REPAIRS_SQL = f"""
+with {INGESTED}, {REPAIRED}
+select * from (
+    select shipment_id, modified_at, record_id, batch_id, status, false as repaired from ingested
+    union all
+    select shipment_id, modified_at, record_id, batch_id, status, true from repaired
+    where batch_id not in {SUCCEEDED})
+qualify row_number() over (partition by shipment_id
+    order by modified_at desc nulls last, repaired, record_id desc) = 1
+"""
+
+
 def snapshot_withdraw_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take one batch back out, and return the snapshot with the restored rows marked."""
+    """Take a bad export back out of the snapshot.
+
+    Shipments last written by ``WITHDRAWN_BATCH`` fall back on the other processed batches, or are
+    deleted if those have nothing. The result is a copy of the snapshot with the ``restored`` rows
+    marked.
+    """
     location = stored_copies(spark, data_dir, SNAPSHOT, BATCH_LOG)
     records = read_table(spark, data_dir, "shipment_landing")
     undone = corrections.withdraw_batch(records, SNAPSHOT, location, WITHDRAWN_BATCH)
@@ -73,7 +115,11 @@ where batch_id is distinct from '{WITHDRAWN_BATCH}'
 
 
 def snapshot_replace_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Force the pending records into a named copy of the snapshot, without comparing times."""
+    """Force the pending records into a named copy of the snapshot, without comparing times.
+
+    This is for records that are known to be right, even where they are older than what is stored.
+    The result is the table read by its name, each row REPLACED, INSERTED or KEPT.
+    """
     dataset = free_dataset_name(spark, "shipments_replaced")
     publish(TableStore(spark, stored_copies(spark, data_dir, SNAPSHOT)), dataset)
     table_name = f"{dataset}.{SNAPSHOT}"
@@ -94,7 +140,12 @@ from stored anti join winners using (shipment_id)
 
 
 def package_table_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the flat package table, and bring it in step with the pending changes."""
+    """Keep a flat table of packages in step with the snapshot without rebuilding it.
+
+    The table is built from the snapshot. Then all packages of each shipment that the pending
+    batches change are replaced in one step, so dropped packages disappear. The result is that
+    table.
+    """
     snapshot = read_table(spark, data_dir, SNAPSHOT)
     store = TableStore(spark, scratch_folder(spark, "packages"))
     derived.create_package_table(store, snapshot)
@@ -115,7 +166,11 @@ from (select shipment_id, record_id, unnest(packages) as package,
 
 
 def status_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the shipments per account and status, and refresh them from the pending changes."""
+    """Keep the shipments per account and status current from a run's changes alone.
+
+    The totals are stored once from the snapshot and then adjusted. Each row shows the count
+    before, how many shipments ``entered`` and were ``removed``, and the count after.
+    """
     snapshot = read_table(spark, data_dir, SNAPSHOT)
     store = TableStore(spark, scratch_folder(spark, "status-totals"))
     derived.create_status_totals(store, snapshot)

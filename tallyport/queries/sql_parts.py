@@ -36,7 +36,8 @@ FILE_WORDS = f"""file_words as (
     select file_id, folder, added_at, unnest({words_in("body")}) as word from text_files)"""
 
 FILE_LINES = r"""file_lines as (
-    select file_id, unnest(regexp_split_to_array(regexp_replace(body, '\r?\n$', ''), '\r?\n')) as line
+    select file_id,
+        unnest(regexp_split_to_array(regexp_replace(body, '\r?\n$', ''), '\r?\n')) as line
     from text_files where body <> '')"""
 
 STREAM_WORDS = f"""stream_words as (
@@ -60,7 +61,19 @@ valid as (select * from landed where shipment_id is not null and modified_at is
 VERSIONS = f"""{VALID},
 versions as (
     select * from valid
-    qualify row_number() over (partition by shipment_id, modified_at order by record_id desc) = 1)"""
+    qualify row_number() over (partition by shipment_id, modified_at
+        order by record_id desc) = 1)"""
+
+# ``repaired`` has the rows of ``landed`` whose time is wrongly formatted but can be recovered.
+REPAIRED = rf"""mended as (
+    select * exclude (modified_at),
+        trim(shipment_last_modified_datetime, ' ').regexp_replace('^([-\d]+) ', '\1T')
+            .regexp_replace('(:\d\d:\d\d)\.\d+', '\1').regexp_replace('Z$', '+0000')
+            .regexp_replace('([+-]\d\d):(\d\d)$', '\1\2') as text
+    from landed where shipment_id is not null and modified_at is null),
+repaired as (
+    select * from (select *, {instant_of("text")} as modified_at from mended)
+    where modified_at is not null)"""
 
 STORED = """stored as (
     select * rename (shipment_last_modified_datetime as modified_at) from shipment_snapshot)"""

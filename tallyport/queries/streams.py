@@ -28,7 +28,11 @@ from tallyport.streaming.replay import replay_batches, replay_lines
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the words of the whole stream, and emit each total once when the stream ends."""
+    """Count the words of a whole stream, and emit each total once when the stream ends.
+
+    All lines share one window, so none is late. The result equals the batch count of the same
+    lines.
+    """
     lines, location = read_table(spark, data_dir, "line_stream"), scratch_folder(spark, "stream")
     replay_lines(lines, windows.count_to_the_end, location, close=True)
     return windows.emitted(spark, location, windows.TOTALS)
@@ -40,7 +44,11 @@ with {STREAM_WORDS} select word, count(*) as n from stream_words group by word
 
 
 def stream_daily_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count words per day of event time, allowing as much lateness as the input has."""
+    """Count words per day of event time, appending each day once when it is complete.
+
+    The allowed lateness is measured from the input, so that no line is dropped. Closing the stream
+    brings out the days that are still open.
+    """
     lines, location = read_table(spark, data_dir, "line_stream"), scratch_folder(spark, "stream")
     job = partial(windows.count_per_window, lateness_seconds=measure_disorder(lines))
     replay_lines(lines, job, location, close=True)
@@ -55,7 +63,11 @@ from stream_words where event_time is not null group by all
 
 
 def stream_source_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each sender's lines into sessions that end after a pause of more than 30 minutes."""
+    """Group each sender's lines into bursts of activity, with their lines and words.
+
+    A session ends after a pause of more than 30 minutes of event time. A line that arrives late
+    can still join two sessions into one.
+    """
     lines, location = read_table(spark, data_dir, "line_stream"), scratch_folder(spark, "stream")
     job = partial(windows.count_per_session, lateness_seconds=measure_disorder(lines))
     replay_lines(lines, job, location, close=True)
@@ -81,7 +93,11 @@ from numbered group by source_id, session_no
 
 
 def stream_sliding_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent words of each six hours of event time, every two hours."""
+    """Keep a leaderboard of the ten most frequent words of six hours, moving on every two.
+
+    Windows follow event time. A list is stored as soon as its window has words, and revised when
+    later deliveries change it.
+    """
     lines, location = read_table(spark, data_dir, "line_stream"), scratch_folder(spark, "stream")
     job = partial(windows.keep_sliding_top_words, lateness_seconds=measure_disorder(lines))
     replay_lines(lines, job, location)
@@ -102,7 +118,11 @@ from counts qualify position <= 10
 
 
 def stream_word_panes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fire after each day of arrivals, with the counts of that day's lines alone."""
+    """Hand on word counts in instalments, each with only what arrived since the last one.
+
+    A pane fires after every UTC day of arrivals and its counts are then discarded, so a reader
+    adds the panes up to get the totals.
+    """
     lines, location = read_table(spark, data_dir, "line_stream"), scratch_folder(spark, "stream")
     replay_lines(lines, word_tables.fire_panes, location, deliveries=None)
     return word_tables.panes(TableStore(spark, location))
@@ -115,7 +135,11 @@ select {day_of("arrived_at")} as pane_day, word, count(*) as n from stream_words
 
 
 def stream_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """With one delivery per day of arrivals, count each hour's punctual and late lines."""
+    """Show what allowing no lateness would cost, keeping the late lines in a side table.
+
+    There is one delivery per UTC day of arrivals. Each hour of event time has its punctual lines
+    and words, and the lines that came after it had closed.
+    """
     lines, location = read_table(spark, data_dir, "line_stream"), scratch_folder(spark, "stream")
     replay_lines(lines, word_tables.divert_late_lines, location, deliveries=None)
     return word_tables.window_tallies(TableStore(spark, location))
@@ -141,7 +165,11 @@ from judged group by window_start
 
 
 def stream_word_count_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep running word totals in which a message counts once, however often it is delivered."""
+    """Keep running word totals that are right even though the queue delivers messages again.
+
+    Each ``line_id`` counts once. A word has its occurrences, the number of lines with it and the
+    event time of the latest.
+    """
     lines, location = read_table(spark, data_dir, "line_stream"), scratch_folder(spark, "stream")
     replay_lines(lines, word_tables.count_each_message_once, location)
     return word_tables.running_totals(TableStore(spark, location))
@@ -156,7 +184,12 @@ group by word
 
 
 def stream_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a copy of the snapshot current as the batches land; mark the rows ever written."""
+    """Keep the snapshot current as batch folders land, instead of waiting for a scheduled run.
+
+    Every delivery is upserted into a copy of the snapshot, with its quarantine, audit rows and
+    change summary. The result is that snapshot, with ``changed`` marking the rows that were ever
+    written.
+    """
     location = stored_copies(spark, data_dir, SNAPSHOT)
     records = read_table(spark, data_dir, "shipment_landing")
     replay_batches(records, shipments.keep_snapshot_current, location)
@@ -187,7 +220,11 @@ qualify row_number() over (partition by shipment_id
 
 
 def stream_landing_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route each landing record once to a valid or an invalid table, and count both."""
+    """Validate records as they land, storing each once as either valid or quarantined.
+
+    The result is read from both tables: the records of each batch and ``outcome``, with the latest
+    modified time of the valid ones.
+    """
     location = scratch_folder(spark, "stream")
     records = read_table(spark, data_dir, "shipment_landing")
     replay_batches(records, shipments.route_by_validity, location)
@@ -206,7 +243,11 @@ from landed group by all
 
 
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed of status changes that results from landing all batches in order."""
+    """Feed other systems an event whenever a landed batch changes a shipment's status.
+
+    Stale records raise no event, and a shipment's first status always does. The result is the
+    stored feed, with the old and the new status.
+    """
     location = scratch_folder(spark, "stream")
     records = read_table(spark, data_dir, "shipment_landing").select(*shipments.STATUS_COLUMNS)
     replay_batches(records, shipments.emit_status_changes, location)
@@ -230,7 +271,12 @@ qualify is_first or old_status is distinct from new_status
 
 
 def stream_silent_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts, after all batches, for unfinished shipments that were silent over 48 hours."""
+    """Alert on unfinished shipments that go more than 48 hours without a new version.
+
+    Silence is measured in event time, and a late record that fills the gap withdraws its alert.
+    The result is the alert table after all batches; ``resumed_at`` is null while the silence
+    lasts.
+    """
     location = scratch_folder(spark, "stream")
     records = read_table(spark, data_dir, "shipment_landing").select(*shipments.STATUS_COLUMNS)
     replay_batches(records, shipments.watch_for_silence, location)

@@ -20,12 +20,20 @@ FIRST_COUNT_AT = datetime(2025, 1, 4, tzinfo=UTC)
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every word of texts that are already in a table, without writing anything."""
+    """Count every word of texts that are already in a table.
+
+    This is the core step on its own, with nothing written. It gives one row per ``word`` with its
+    number of occurrences, ``n``. Case and punctuation are part of a word.
+    """
     return count_words(read_table(spark, data_dir, "text_files"), "body")
 
 
 def word_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the texts out as files, and run the word count from input path to output prefix."""
+    """Count the words of a folder of text files and write the counts as text.
+
+    The stored texts are first written out as UTF-8 files, so that the whole job runs from input
+    path to output prefix. The result is the written ``word, n`` pairs, read back.
+    """
     with temporary_folder(spark, "texts") as input_path:
         write_texts(read_table(spark, data_dir, "text_files"), "body", input_path)
         return text_jobs.count_text_files(spark, input_path, scratch_folder(spark, "word-counts"))
@@ -35,7 +43,11 @@ WORD_COUNT_SQL = f"with {FILE_WORDS} select word, count(*) as n from file_words
 
 
 def text_lines_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the texts out as files, copy their lines to an output prefix and read them back."""
+    """Copy every line of a folder of text files to an output prefix, ended by LF.
+
+    This evens out mixed line ends and leaves the content alone. The result has one ``line`` for
+    each line written, empty and repeated ones too.
+    """
     with temporary_folder(spark, "texts") as input_path:
         write_texts(read_table(spark, data_dir, "text_files"), "body", input_path)
         return text_jobs.copy_lines(spark, input_path, scratch_folder(spark, "lines"))
@@ -45,7 +57,11 @@ ALL_LINES_SQL = f"with {FILE_LINES} select line from file_lines"
 
 
 def words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines, blank lines, words, distinct words and longest word of every file."""
+    """Measure every file, to spot those that are empty, huge or not prose.
+
+    Each ``file_id`` gets its numbers of ``lines``, ``blank_lines``, ``words`` and
+    ``distinct_words``, and the length of its ``longest_word``. A file without text has zeros.
+    """
     return word_stats.file_statistics(read_table(spark, data_dir, "text_files"))
 
 
@@ -65,7 +81,10 @@ from text_files left join by_line using (file_id) left join by_word using (file_
 
 
 def line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each distinct line, and the files that hold it."""
+    """Count whole lines, which shows the boilerplate that many files share.
+
+    Each distinct ``line``, compared exactly, occurs ``n`` times in a number of ``files``.
+    """
     text_files = read_table(spark, data_dir, "text_files")
     return count_with_holders(text_files, lines("body"), name="line", holders="files")
 
@@ -77,7 +96,11 @@ select line, count(*) as n, count(distinct file_id) as files from file_lines gro
 
 
 def word_count_custom_splitter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count words regardless of punctuation, case and the way accents are encoded."""
+    """Count words regardless of punctuation, case and the way accents are encoded.
+
+    It is the ordinary count with a splitter and a mapping passed in, as any caller can do.
+    ``spellings`` tells how many written forms were counted as one ``word``.
+    """
     text_files = read_table(spark, data_dir, "text_files")
     return count_words(text_files, "body", split=letter_runs, mapping=fold_spelling)
 
@@ -94,7 +117,11 @@ from spelled group by all
 
 
 def word_counts_files_and_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the words of the files and of the queued lines side by side."""
+    """Compare the vocabulary of the files with that of the queued lines.
+
+    The same splitting step serves both. Every ``word`` has its count in each, ``n_files`` and
+    ``n_stream``, and their sum ``n``.
+    """
     return compare_word_counts(
         {
             "files": read_table(spark, data_dir, "text_files").withColumnRenamed("body", "line"),
@@ -112,7 +139,11 @@ full join (select word, count(*) as n from stream_words group by word) s using (
 
 
 def word_count_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep stored totals over three runs: on the early files, on all files, and on all again."""
+    """Keep stored word totals current by counting only the files that are new.
+
+    Run 1 sees the files added before ``FIRST_COUNT_AT``, run 2 sees all, and run 3 finds nothing
+    left to do. The result is the stored table, with the first and last run that added to a word.
+    """
     text_files = read_table(spark, data_dir, "text_files")
     early_files = text_files.where(F.col("added_at") < FIRST_COUNT_AT)
     location = scratch_folder(spark, "word-totals")
@@ -134,7 +165,11 @@ def _counts_per_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_words_per_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 most frequent words of each folder, with their share of its text."""
+    """Show what each folder is about by its 20 most frequent words.
+
+    ``position`` starts at 1, with ties in code point order, and ``share`` is the word's part of
+    all words in the folder. Files at the top level form a folder of their own.
+    """
     return word_stats.top_words(_counts_per_folder(spark, data_dir), "folder", limit=20)
 
 
@@ -148,7 +183,11 @@ qualify position <= 20
 
 
 def word_frequency_law_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A power law fitted to each folder's word counts; a higher exponent means fewer words rule."""
+    """Compare how concentrated the folders' vocabularies are, by a power law for each.
+
+    A higher ``exponent`` means that fewer words make up the text, and ``r_squared`` tells how well
+    the law holds. A folder whose words are all equally frequent has no fit.
+    """
     return word_stats.power_law_fit(_counts_per_folder(spark, data_dir), "folder")
 
 
@@ -166,7 +205,11 @@ from points group by folder
 
 
 def word_rank_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole vocabulary by rank, with the share of the text that is covered up to each."""
+    """Rank the whole vocabulary, to tell how many words cover a given part of the text.
+
+    Every word has a ``position`` of its own. ``running_n`` counts the occurrences up to it, and
+    ``coverage`` is their part of all.
+    """
     return word_stats.rank_coverage(word_count(spark, data_dir))
 
 
@@ -178,7 +221,11 @@ from ({WORD_COUNT_SQL}) window ranks as (order by n desc, word)
 
 
 def word_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the pairs of neighbouring words within lines."""
+    """Count which word follows which within a line.
+
+    Each ordered pair has its count ``n`` and its ``share`` among the pairs with the same first
+    word, that is, how likely the second word is to come next.
+    """
     return word_stats.neighbour_pairs(read_table(spark, data_dir, "text_files"), "body")
 
 
@@ -193,7 +240,11 @@ from (select first_word, second_word, count(*) as n from pairs group by all)
 
 
 def daily_rising_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day, the 20 words that rose most against the day before. Messages count once."""
+    """Find each day's trending words: the 20 that rose most against the day before.
+
+    A message that was delivered twice counts once. Days are UTC days of event time, and ``growth``
+    is ``(n + 1) / (n_before + 1)``.
+    """
     messages = (
         read_table(spark, data_dir, "line_stream")
         .where("event_time is not null")

@@ -18,7 +18,8 @@ SKIP = "SKIP"
 RESTORE = "RESTORE"
 DELETE = "DELETE"
 
-# Statuses after which no further version of a shipment is expected.
+# The statuses of a shipment on its way, and those after which no further version is expected.
+OPEN_STATUSES = ("CREATED", "PICKED_UP", "IN_TRANSIT", "EXCEPTION", "OUT_FOR_DELIVERY")
 FINAL_STATUSES = ("DELIVERED", "RETURNED", "CANCELLED")
 
 # The columns inside a landed file. The batch id is the name of its folder.

@@ -52,6 +52,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A path in the escaped form in which a scan's ``_metadata.file_path`` gives it."""
+    _, location = _resolve(spark, qualified(spark, path))
+    return location.toUri().toString()
+
+
 def matching(spark: SparkSession, pattern: str, reverse: bool = False) -> Iterator[Entry]:
     """The entries that match a path or glob pattern, in order of their paths."""
     system, location = _resolve(spark, pattern)

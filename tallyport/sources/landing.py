@@ -6,7 +6,7 @@ Batches may differ in their columns and in how they store the modified time.
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
 from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException
@@ -14,14 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyport.functions.time import format_time
+from tallyport.functions.records import modified_text
 from tallyport.schema import LANDED_FILE_SCHEMA, LAST_MODIFIED
 from tallyport.session import concurrently
 from tallyport.sources import files
+from tallyport.sources.memory import no_rows
+from tallyport.sources.tables import grouped_for_folders, union_by_name
 
 _PREFIX = "batch_id="
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 _RETIRED_MARKER = "_RETIRED"
+_FILE_PATH = "_metadata.file_path"
 _PARQUET_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
 
 
@@ -53,15 +56,12 @@ def require_parquet(spark: SparkSession, pattern: str) -> bool:
 
 
 def write_batches(records: DataFrame, landing_path: str) -> None:
-    """Create a landing area with one folder per ``batch_id``.
-
-    Rebalancing gives files of an even size and spreads a large batch over many tasks.
-    """
-    records.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(landing_path)
+    """Create a landing area with one folder per ``batch_id``."""
+    grouped_for_folders(records, "batch_id").write.partitionBy("batch_id").parquet(landing_path)
 
 
 def mark_exported(spark: SparkSession, landing_path: str, batch_ids: Iterable[str]) -> None:
-    """Put a ``_SUCCESS`` marker in every batch folder, creating those of ``batch_ids`` if absent."""
+    """Put a ``_SUCCESS`` marker in every batch folder, and make one for each of ``batch_ids``."""
     folders = {b: f"{landing_path}/{_PREFIX}{quote(b, safe='') or _EMPTY_NAME}" for b in batch_ids}
     folders |= LandingArea(spark, landing_path).folders
     markers = [f"{folder}/_SUCCESS" for folder in folders.values()]
@@ -74,26 +74,37 @@ def _batch_id(folder_name: str) -> str:
     return unquote(folder_name.removeprefix(_PREFIX).replace(_EMPTY_NAME, ""))
 
 
-def _batch_id_in(file_path: str, depth: int) -> Column:
-    """``_batch_id`` for the folder that follows ``depth`` slashes in a column of file URIs."""
+def _batch_id_below(spark: SparkSession, parent: str, file_path: str) -> Column:
+    """``_batch_id`` of the folder directly below ``parent``, for a column of file URIs.
+
+    This runs for every row, so the parent is skipped by its length and a name is decoded only if
+    it holds an escape. A ``batch_id=`` value is escaped twice: in the name, and again in the URI.
+    """
 
     def decoded(text: str) -> str:
         return f"url_decode(replace({text}, '+', '%2B'))"
 
-    name = f"substring_index(substring_index({file_path}, '/', {depth + 1}), '/', -1)"
-    value = f"replace(substring({name}, {len(_PREFIX) + 1}), '{_EMPTY_NAME}')"
-    return F.expr(f"if({name} like '{_PREFIX}%', {decoded(decoded(value))}, {decoded(name)})")
+    start = len(files.as_uri(spark, parent).rstrip("/").encode()) + 2
+    name = f"substring_index(string(substring(binary({file_path}), {start})), '/', 1)"
+    value = f"substring({name}, {len(_PREFIX) + 1})"
+    return F.expr(
+        f"""case when not startswith({name}, '{_PREFIX}')
+                     then if(contains({name}, '%'), {decoded(name)}, {name})
+                 when contains({name}, '%') then {decoded(decoded(value))}
+                 when {name} = '{_PREFIX}{_EMPTY_NAME}' then ''
+                 else {value} end"""
+    )
 
 
-def time_as_text(records: DataFrame) -> DataFrame:
-    """Bring a modified time that was landed as a timestamp into the export's text format."""
-    if dict(records.dtypes).get(LAST_MODIFIED) != "timestamp":
-        return records
-    return records.withColumn(LAST_MODIFIED, format_time(LAST_MODIFIED))
+def _parent(path: str) -> str:
+    return path.rsplit("/", 1)[0] + "/"
 
 
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+def time_as_text(records: DataFrame) -> DataFrame:
+    """The records with their modified time, if they have one, in the export's text format."""
+    if LAST_MODIFIED not in records.columns:
+        return records
+    return records.withColumn(LAST_MODIFIED, modified_text(records))
 
 
 class LandingArea:
@@ -101,21 +112,23 @@ class LandingArea:
 
     Only the top level is listed up front, so the cost of a run depends on the batches that it
     reads and not on all that ever landed. A Parquet file on that level is a batch of its own.
+    Folders that were retired to the archive are left out, unless ``include_retired`` is set.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, include_retired: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.include_retired = include_retired
         self._layouts: dict[str, StructType | None] = {}
 
     @cached_property
     def folders(self) -> dict[str, str]:
-        """The path of every batch that has not been retired, by batch id."""
+        """The path of every batch, by batch id."""
         pattern = self.path if files.is_pattern(self.path) else f"{self.path}/*"
         markers = {m.path for m in files.matching(self.spark, f"{pattern}/{_RETIRED_MARKER}")}
         found: dict[str, str] = {}
         for entry in filter(_may_hold_data, files.matching(self.spark, pattern)):
-            if f"{entry.path}/{_RETIRED_MARKER}" in markers:
+            if f"{entry.path}/{_RETIRED_MARKER}" in markers and not self.include_retired:
                 continue
             first = found.setdefault(_batch_id(entry.name), entry.path)
             if first != entry.path:
@@ -159,7 +172,8 @@ class LandingArea:
 
         Batches with equal columns share a scan. The scans are combined by column name, absent
         columns being null, after ``prepare`` has been applied to each. Without ``prepare``, a
-        modified time on whose type the batches disagree is given as text.
+        modified time on whose type the batches disagree is given as text. A filter on
+        ``batch_id`` keeps Spark from opening the files of other batches.
         """
         if batch_ids is None:
             self.check()
@@ -167,34 +181,35 @@ class LandingArea:
         groups = defaultdict(list)
         for batch in self.with_data(batch_ids):
             path = self.folders[batch]
-            groups[self.layout(batch), path.count("/")].append(files.literal(path))
+            groups[self.layout(batch), _parent(path)].append(files.literal(path))
         if not groups:
             raise LandingError(f"none of the requested batches in {self.path} holds data")
         scans = [
             self.spark.read.schema(schema)
             .options(**_PARQUET_FILES)
             .parquet(*paths)
-            .withColumn("batch_id", _batch_id_in("_metadata.file_path", depth))
-            for (schema, depth), paths in groups.items()
+            .withColumn("batch_id", _batch_id_below(self.spark, parent, _FILE_PATH))
+            for (schema, parent), paths in groups.items()
         ]
         if prepare is None and len({dict(scan.dtypes).get(LAST_MODIFIED) for scan in scans}) > 1:
             prepare = time_as_text
-        return _union(map(prepare, scans) if prepare else scans)
+        return union_by_name(map(prepare, scans) if prepare else scans)
 
     def sizes(self) -> DataFrame:
-        """``batch_id, row_count, file_count`` of the batches that hold data, from metadata alone."""
-        by_depth = defaultdict(list)
+        """``batch_id, row_count, file_count`` of the batches with data, from metadata alone."""
+        by_parent = defaultdict(list)
         for path in self.folders.values():
-            by_depth[path.count("/")].append(files.literal(path))
-        counts = []
-        for depth, paths in by_depth.items():
+            by_parent[_parent(path)].append(files.literal(path))
+        counts = [no_rows(self.spark, "batch_id string, row_count bigint, file_count bigint")]
+        for parent, paths in by_parent.items():
+            batch_id = _batch_id_below(self.spark, parent, "file_path")
             listing = self.spark.read.format("binaryFile").options(**_PARQUET_FILES).load(paths)
             rows = self.spark.read.schema("_none int").options(**_PARQUET_FILES).parquet(*paths)
             for scan, measure in ((listing, "file_count"), (rows, "row_count")):
                 per_file = scan.groupBy("_metadata.file_path").agg(F.count("*").alias(measure))
-                counts.append(per_file.withColumn("batch_id", _batch_id_in("file_path", depth)))
+                counts.append(per_file.withColumn("batch_id", batch_id))
         return (
-            _union(counts)
+            union_by_name(counts)
             .groupBy("batch_id")
             .agg(
                 F.zeroifnull(F.sum("row_count")).alias("row_count"),
@@ -239,6 +254,7 @@ def watch_batches(
     spark: SparkSession, landing_path: str, schema: StructType | str = LANDED_FILE_SCHEMA
 ) -> DataFrame:
     """The records below a base path as a stream that grows as batch folders appear."""
-    depth = files.qualified(spark, landing_path).rstrip("/").count("/") + 1
+    if files.is_pattern(landing_path):
+        raise LandingError(f"{landing_path} is a pattern, but a stream needs the base path itself")
     stream = spark.readStream.schema(schema).options(**_PARQUET_FILES).parquet(landing_path)
-    return stream.withColumn("batch_id", _batch_id_in("_metadata.file_path", depth))
+    return stream.withColumn("batch_id", _batch_id_below(spark, landing_path, _FILE_PATH))

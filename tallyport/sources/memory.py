@@ -21,6 +21,11 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Dat
     return spark.createDataFrame(pa.table(columns, names=fields.names), fields)
 
 
+def from_texts(spark: SparkSession, texts: Iterable[str], column: str) -> DataFrame:
+    """A DataFrame with one text column."""
+    return from_rows(spark, ((text,) for text in texts), f"{column} string")
+
+
 def from_lines(spark: SparkSession, lines: Iterable[str]) -> DataFrame:
     """Lines of text in the shape that ``text.read_lines`` gives, without reading a file."""
-    return from_rows(spark, ((line,) for line in lines), "line string")
+    return from_texts(spark, lines, "line")

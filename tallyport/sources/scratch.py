@@ -1,22 +1,27 @@
 """Working folders on storage that every executor shares and that outlives any one of them."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyport.sources.files import OwnFolder
+from tallyport.sources.files import OwnFolder, literal
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The folder that the cluster names. A local session without one gets its own until exit."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyport-"))
+    own_root = tempfile.mkdtemp(prefix="tallyport-")
+    atexit.register(shutil.rmtree, own_root, ignore_errors=True)
+    context.setCheckpointDir(own_root)
     return context.getCheckpointDir()
 
 
@@ -44,4 +49,4 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "stage")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal(path))

@@ -9,6 +9,10 @@ folders that make up each table::
 
 What a job wrote before it failed is in no commit file and is never read. A retry therefore
 starts from the same state and cannot lose or double a row.
+
+An upsert does not rewrite its table. The changed rows go to a folder of their own, a *patch*,
+which a join applies on reading, and patches are folded into the table once they add up. All rows
+are read, merged and written by ordinary DataFrame operations; this module only keeps the lists.
 """
 
 import json
@@ -63,7 +67,8 @@ class TableStore:
 
     The object sees the latest commit at the time it was opened, plus its own writes. Others see
     those writes after ``commit``. ``marks`` holds small JSON values, such as a watermark, that
-    are committed together with the tables. One job at a time may write to a location.
+    are committed together with the tables. One job at a time may write to a location; within it,
+    different tables may be written side by side.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -72,8 +77,8 @@ class TableStore:
         self.version = 0
         self.marks: dict[str, Any] = {}
         self._tables: dict[str, _Table] = {}
-        latest = next(files.matching(spark, f"{self.location}/_commits/*.json", reverse=True), None)
-        if latest:
+        commits = f"{files.literal(self.location)}/_commits/*.json"
+        if latest := next(files.matching(spark, commits, reverse=True), None):
             state = json.loads(files.read_text(spark, latest.path))
             self.version = int(latest.name.removesuffix(".json"))
             self.marks = state["marks"]
@@ -104,7 +109,8 @@ class TableStore:
         Those of a transaction that could still commit are left out.
         """
         used = {files.qualified(self.spark, path) for name in self for path in self.folders(name)}
-        written = files.matching(self.spark, f"{self.location}/[^_]*/{'[0-9]' * 12}-*")
+        pattern = f"{files.literal(self.location)}/[^_]*/{'[0-9]' * 12}-*"
+        written = files.matching(self.spark, pattern)
         return [e.path for e in written if e.path not in used and int(e.name[:12]) <= self.version]
 
     def read(self, name: str, if_absent: StructType | str | None = None) -> DataFrame:
@@ -114,13 +120,10 @@ class TableStore:
                 raise KeyError(f"there is no table {name} in {self.location}")
             return no_rows(self.spark, if_absent)
         table, schema = self._tables[name], self.schema(name)
-        rows = self._scan(name, table.parts, schema)
         if not table.patches:
-            return rows
-        untouched = rows.join(self._patches(name).select(*table.key), table.key, "left_anti")
-        patched = self._newest_patches(name).where(~F.col(_DELETED))
-        columns = [quoted(column) for column in schema.names]
-        return untouched.select(*columns).union(patched.select(*columns))
+            return self._scan(name, table.parts, schema)
+        current = self._unreplaced(name, table.parts + table.patches)
+        return current.where(f"{_DELETED} is not true").selectExpr(*map(quoted, schema.names))
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as stored."""
@@ -165,11 +168,11 @@ class TableStore:
         lacks_key = F.expr(" or ".join(f"{quoted(column)} is null" for column in key))
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         checked = F.when(lacks_key, F.raise_error(f"null key in {name}")).otherwise(deleted)
-        patch = rows.withColumns({_PATCH_NO: F.lit(len(table.patches)), _DELETED: checked})
-        folder = self._write(name, patch)
+        is_first_load = not table.parts and not table.patches and delete_where is None
+        number = 0 if is_first_load else len(table.patches) + 1
+        folder = self._write(name, rows.withColumns({_PATCH_NO: F.lit(number), _DELETED: checked}))
         table.schema = rows.drop(*remarks).schema.jsonValue()
         table.key, table.is_log = list(key), False
-        is_first_load = not table.parts and not table.patches and delete_where is None
         (table.parts if is_first_load else table.patches).append(folder)
         self._tables[name] = table
         if len(table.patches) > MAX_PATCHES:
@@ -210,19 +213,24 @@ class TableStore:
     def _scan(self, name: str, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(self._path(name, f) for f in folders))
+        paths = [files.literal(self._path(name, folder)) for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _patches(self, name: str) -> DataFrame:
-        schema = self.schema(name).add(_PATCH_NO, "integer").add(_DELETED, "boolean")
-        return self._scan(name, self._tables[name].patches, schema)
+    def _unreplaced(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """The rows in ``folders`` whose key no later patch has.
 
-    def _newest_patches(self, name: str) -> DataFrame:
-        """For each patched key, its rows in the last patch that has it."""
-        table, patches = self._tables[name], self._patches(name)
-        if len(table.patches) == 1:
-            return patches
-        newest = self._patches(name).groupBy(*table.key).agg(F.max(_PATCH_NO).alias(_PATCH_NO))
-        return patches.join(newest, [*table.key, _PATCH_NO], "left_semi")
+        This is a single join, so a further join on the key needs no shuffle of its own.
+        """
+        table = self._tables[name]
+        schema = self.schema(name).add(_PATCH_NO, "integer").add(_DELETED, "boolean")
+        patches = self._scan(name, table.patches, schema)
+        newest = patches.groupBy(*table.key).agg(F.max(_PATCH_NO).alias("_newest"))
+        return (
+            self._scan(name, folders, schema)
+            .join(newest, table.key, "left")
+            .where(f"_newest is null or _newest = {_PATCH_NO}")
+            .drop("_newest")
+        )
 
     def _widened(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` with the columns of both sides. Stored files must stay readable as that."""
@@ -249,5 +257,5 @@ class TableStore:
         if self._size(name, *table.patches) >= LARGE_PATCH_SHARE * self._size(name, *table.parts):
             self.compact(name)
         else:
-            merged = self._newest_patches(name).withColumn(_PATCH_NO, F.lit(0))
+            merged = self._unreplaced(name, table.patches).withColumn(_PATCH_NO, F.lit(1))
             table.patches = [self._write(name, merged)]

@@ -1,10 +1,16 @@
-"""Named input tables in a data folder."""
+"""Plain Parquet tables: reading and combining them, and arranging rows for a partitioned write."""
+
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyport.sources import files
 from tallyport.sources.memory import no_rows
 
+_SALTS_PER_FOLDER = 8
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
@@ -17,3 +23,18 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str, schema: s
     if not files.exists(spark, path):
         return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of several tables, with columns matched by name and null where a table lacks one."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def grouped_for_folders(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle rows so that a write partitioned by ``columns`` gives few files of an even size.
+
+    A salt shares every folder among several tasks, and rebalancing then merges the small tasks
+    and splits those that are still large. So one folder may take most of the rows.
+    """
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS_PER_FOLDER)
+    return salted.hint("rebalance", *columns, "_salt").drop("_salt")

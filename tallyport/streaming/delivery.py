@@ -52,13 +52,20 @@ def for_each_delivery(
     """Call ``apply(rows, store)`` for each delivery, as one transaction on the store.
 
     Spark repeats the last delivery after a failure. Its number is committed together with its
-    writes, so a repeat is recognised and every delivery takes effect exactly once.
+    writes, so a repeat is recognised and every delivery takes effect exactly once. A number
+    before that means that the checkpoint was lost, and stops the job rather than skip new rows.
     """
     mark = f"{name}_last_delivery"
 
     def apply_once(rows: DataFrame, delivery: int) -> None:
         store = TableStore(rows.sparkSession, location)
-        if delivery <= store.marks.get(mark, -1):
+        last_applied = store.marks.get(mark, -1)
+        if delivery < last_applied:
+            raise RuntimeError(
+                f"the checkpoint of {name} is at delivery {delivery}, but the tables in {location} "
+                f"already hold delivery {last_applied}; restore it or start in a new location"
+            )
+        if delivery == last_applied:
             # Stateful steps upstream save their state only if their output is consumed.
             rows.write.format("noop").mode("append").save()
             return

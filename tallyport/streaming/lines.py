@@ -1,10 +1,15 @@
 """The stream of text lines: its sources, its clock and its end."""
 
+import secrets
+from collections.abc import Iterable
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyport.functions.time import DAY
 from tallyport.schema import LINE_SCHEMA
+from tallyport.sources.memory import from_rows
 
 # Spark's watermark starts at 1970 and would drop anything older, so windows run on a clock that
 # is ahead of event time by whole days, about two thousand years' worth.
@@ -17,14 +22,37 @@ def watch_lines(spark: SparkSession, inbox: str) -> DataFrame:
     return spark.readStream.schema(LINE_SCHEMA).parquet(inbox, recursiveFileLookup=True)
 
 
+def _send(spark: SparkSession, inbox: str, messages: list[tuple], schema: str) -> None:
+    """Write messages as one file, so that they arrive together, in a folder of their own."""
+    from_rows(spark, messages, schema).coalesce(1).write.parquet(f"{inbox}/{secrets.token_hex(16)}")
+
+
+def send_lines(
+    spark: SparkSession,
+    inbox: str,
+    texts: Iterable[str],
+    start: datetime | None = None,
+    source_id: int | None = None,
+) -> None:
+    """Put lines that are held in memory on the stream, each with a random message id.
+
+    Their event times are one second apart, from ``start`` or else from now.
+    """
+    now = datetime.now(UTC)
+    messages = [
+        (secrets.randbits(63), source_id, (start or now) + timedelta(seconds=n), now, text, None)
+        for n, text in enumerate(texts)
+    ]
+    _send(spark, inbox, messages, LINE_SCHEMA)
+
+
 def close_stream(spark: SparkSession, inbox: str) -> None:
     """Announce that no more lines will come.
 
     The message moves the watermark to the end of time, so that every open window fires. Lines in
-    a later delivery than this message are late.
+    a later delivery than this message are late. Announcing the end again does no harm.
     """
-    message = spark.range(1, numPartitions=1).select(F.lit(True).alias("end_of_stream"))
-    message.write.parquet(f"{inbox}/end_of_stream")
+    _send(spark, inbox, [(True,)], "end_of_stream boolean")
 
 
 def _with_clock(lines: DataFrame, micros: Column, lateness_seconds: int) -> DataFrame:

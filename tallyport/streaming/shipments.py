@@ -34,7 +34,7 @@ _CLOCK = "silence_clock_seconds"
 def keep_snapshot_current(
     records: DataFrame, location: str, target_table: str = SNAPSHOT
 ) -> DataStreamWriter:
-    """Upsert each delivery into the snapshot, with its quarantine, audit rows and change summary."""
+    """Upsert each delivery into the snapshot, with quarantine, audit rows and change summary."""
 
     def upsert(delivery: DataFrame, store: TableStore) -> None:
         update = SnapshotUpdate(store, target_table)
@@ -57,15 +57,14 @@ def route_by_validity(records: DataFrame, location: str) -> DataStreamWriter:
     """
 
     def route(delivery: DataFrame, store: TableStore) -> None:
+        first, last = delivery.agg(F.min("batch_id"), F.max("batch_id")).first()
+
         def append_new(table: str, rows: DataFrame) -> None:
-            fresh = rows.dropDuplicates(["record_id"])
-            if table in store:
-                fresh = without_known(fresh, store.read(table).where(in_delivery), "record_id")
-            store.append(table, fresh)
-
-        if ROUTED_VALID in store:
-            first, last = delivery.agg(F.min("batch_id"), F.max("batch_id")).first()
-            in_delivery = F.col("batch_id").between(first, last)
+            stored = store.read(table, if_absent=rows.schema)
+            known = stored.where(F.col("batch_id").between(first, last))
+            distinct = rows.dropDuplicates(["record_id"])
+            store.append(table, without_known(distinct, known, "record_id"))
+
         invalid = rejected_records(delivery).withColumnRenamed("reason", "outcome")
         concurrently(
             store.spark,
@@ -172,6 +171,7 @@ def watch_for_silence(
             & F.col("last_at").between(clock_before - limit_seconds, clock - limit_seconds - 1)
         )
         affected = arrived.select("shipment_id").union(overdue.select("shipment_id"))
+        is_too_long = f"coalesce(next_at, {clock}) - last_at > {limit_seconds}"
         silences = (
             _merge_periods(store.read(ACTIVITY).join(affected, "shipment_id", "left_semi"))
             .withColumn("next_at", F.lead("first_at").over(periods))
@@ -180,7 +180,7 @@ def watch_for_silence(
                 "timestamp_seconds(last_at) as silent_since",
                 "timestamp_seconds(next_at) as resumed_at",
                 "record_id",
-                f"is_unfinished and coalesce(next_at, {clock}) - last_at > {limit_seconds} as alerts",
+                f"is_unfinished and {is_too_long} as alerts",
             )
         )
         # A shipment's last period is always passed on, so that one without alerts is cleared.

@@ -50,7 +50,8 @@ def count_to_the_end(lines: DataFrame, location: str) -> DataStreamWriter:
 def _windowed_counts(
     lines: DataFrame, lateness_seconds: int, length: str, slide: str | None = None
 ) -> DataFrame:
-    counts = count_words(on_event_time(lines, lateness_seconds), by=[F.window("clock", length, slide)])
+    window = F.window("clock", length, slide)
+    counts = count_words(on_event_time(lines, lateness_seconds), by=[window])
     return counts.select(as_event_time("window.start").alias("window_start"), "word", "n")
 
 

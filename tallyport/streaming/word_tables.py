@@ -153,10 +153,13 @@ def track_frequent_words(lines: DataFrame, location: str, capacity: int = 1000)
     """
     kept_rows = capacity + 2
     order = [F.desc("n"), F.asc_nulls_first("word")]
-    all_kept = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    all_kept = Window.orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
 
     def merge(delivery: DataFrame, store: TableStore) -> None:
-        # The position of a null put after the words of a line is the number of those words.
+        # The total comes from the same pass over the text: a null is put after the words of each
+        # line, and its position is the number of those words.
         weighted = delivery.select(
             F.posexplode(F.array_append(words("line"), None)).alias("place", "word")
         ).selectExpr("word", "bigint(if(word is null, place, 1)) as n")

@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. All content, the corrupted text too, is made up for the tests."""
+"""Small tables full of edge cases. All content, corrupted text too, is made up for the tests."""
 
 import random
 from datetime import UTC, datetime, timedelta, timezone
@@ -34,7 +34,8 @@ ODD_TIMES = [
     *["2025-01-01T00:00:00+0000\n", "\t2025-01-01T00:00:00+0000", "2025-01-01  00:00:00+0000"],
     *["2025-02-30T00:00:00+0000", "2025-01-01T24:00:00+0000", "2025-01-01T23:59:60+0000"],
     *["2025-01-01T00:00:00+1801", "2025-01-01T00:00:00+0060", "0000-01-01T00:00:00+0000"],
-    *["\uff12\uff10\uff12\uff15-01-01T00:00:00+0000", "2025-02-30T00:00:00Z", "2025-01-01T00:00:00-0000"],
+    *["\uff12\uff10\uff12\uff15-01-01T00:00:00+0000", "2025-02-30T00:00:00Z"],
+    "2025-01-01T00:00:00-0000",
     *["1970-01-01T00:00:00+0000", "1969-12-31T23:59:59+0000", "0001-01-02T00:00:00+1800"],
     *["1582-10-10T12:00:00+0000", "2024-02-29T12:00:00+0000"],
 ]
@@ -89,8 +90,11 @@ class _Maker(random.Random):
         pick, nan = self.choice, float("nan")
         created = self.instant() - timedelta(days=10)
 
+        def entry() -> tuple:
+            return pick(["K-1", None]), pick([1, None]), pick([2.5, nan])
+
         def package() -> tuple:
-            contents = self.list_of(lambda: (pick(["K-1", None]), pick([1, None]), pick([2.5, nan])))
+            contents = self.list_of(entry)
             return pick(["PK1", "PK2", None]), pick([1.5, nan, None]), contents
 
         def scan() -> tuple:
@@ -190,7 +194,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         records = [row if isinstance(row, dict) else dict(zip(columns, row)) for row in rows]
         if shuffle:
             make.shuffle(records)
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
 
     write("shipment_landing", KEYS | {MODIFIED: TEXT} | PAYLOAD, _landing(make))
     write("shipment_snapshot", KEYS | {MODIFIED: INSTANT} | PAYLOAD, _snapshot(make))

@@ -7,8 +7,9 @@ import pytest
 
 from tallyport.cli import EXIT_BATCHES_REFUSED, EXIT_FAILED, main
 from tallyport.plans.snapshot import SNAPSHOT
+from tallyport.schema import LAST_MODIFIED
 from tallyport.sources.store import TableStore
-from tests.rows import at, land, write_file
+from tests.rows import at, bag, land, these, write_file
 
 
 @pytest.fixture
@@ -41,6 +42,32 @@ def test_snapshot_commands(spark, run, tmp_path):
     assert spark.table(f"from_command_line.{SNAPSHOT}").first().status == "B"
 
 
+def test_an_existing_snapshot_is_adopted_repaired_and_exported(spark, run, tmp_path):
+    location = f"--location {tmp_path}/store"
+    where = f"--landing {tmp_path}/landing {location}"
+    stored = {"shipment_id": pa.int64(), LAST_MODIFIED: pa.timestamp("us", "UTC")}
+    write_file(tmp_path / "old.parquet", [(1, None)], stored)
+    logged = {"batch_id": pa.string(), "status": pa.string()}
+    write_file(tmp_path / "log.parquet", [("b1", "SUCCESS")], logged)
+    run(f"adopt {location} --snapshot {tmp_path}/old.parquet --batch-log {tmp_path}/log.parquet")
+    land(tmp_path / "landing/b1", (1, 5, at(1), "done before"))
+    land(tmp_path / "landing/b2", (2, 2, "2025-01-02T00:00:00Z", "A"))
+    assert json.loads(run(f"pending {where}")[1]) == ["b2"]
+    assert json.loads(run(f"ingest {where}")[1])["rows_invalid"] == 1
+    assert "|INSERT|1|" in run(f"repair {location}")[1]
+    exported = spark.read.parquet(run(f"export {location} --output {tmp_path}/out")[1].strip())
+    assert bag(exported, "shipment_id", "day") == these((1, 0), (2, 2))
+    assert json.loads(run(f"unused-folders {location}")[1]) == []
+
+
+def test_queries_are_listed_and_run_by_name(spark, run, awkward_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "pending_batches: List the backlog" in capsys.readouterr().out
+    assert run(f"query pending_batches --data {awkward_dir} --output {tmp_path}/out")[0] == 0
+    assert "failed_attempts" in spark.read.parquet(f"{tmp_path}/out").columns
+
+
 def test_stream_commands(spark, run, tmp_path):
     write_file(tmp_path / "inbox/1.parquet", [("tick tick",)], {"line": pa.string()})
     where = f"--inbox {tmp_path}/inbox --location {tmp_path}/words"

@@ -45,7 +45,8 @@ def test_word_sketches_can_be_fed_in_portions(spark, sample_dir, tmp_path):
 
 def test_active_shipments_are_within_five_percent(spark, data_dir):
     result = estimates.approx_active_shipments(spark, data_dir)
-    for row, exact in paired(result, estimates.EXACT_ACTIVE_SHIPMENTS_SQL, data_dir, "carrier", "day"):
+    sql = estimates.EXACT_ACTIVE_SHIPMENTS_SQL
+    for row, exact in paired(result, sql, data_dir, "carrier", "day"):
         assert row["row_count"] == exact["row_count"]
         assert row["shipments"] == close_to(exact["shipments"])
         assert row["shipments_7d"] == close_to(exact["shipments_7d"])
@@ -66,7 +67,8 @@ def test_lag_quantiles_are_real_lags_near_their_positions(spark, data_dir):
         lags, n = exact["lags"], len(exact["lags"])
         assert (row["n"], row["max_lag"]) == (n, lags[-1])
         for name, share in (("p50", 0.5), ("p95", 0.95), ("p99", 0.99)):
-            near = [lag for place, lag in enumerate(lags, 1) if abs(place - share * n) <= n / 200 + 1]
+            slack = n / 200 + 1
+            near = [lag for place, lag in enumerate(lags, 1) if abs(place - share * n) <= slack]
             assert row[name] in near
 
 
@@ -82,7 +84,8 @@ def test_a_stored_shipment_is_never_called_new(spark, data_dir):
 def test_the_key_filter_is_small_and_rarely_wrong(spark, tmp_path):
     keys = 400_000
     summaries.store_key_filter(spark.range(keys).toDF("shipment_id"), str(tmp_path))
-    marked = summaries.mark_possibly_stored(spark.range(2 * keys).toDF("shipment_id"), str(tmp_path))
+    asked = spark.range(2 * keys).toDF("shipment_id")
+    marked = summaries.mark_possibly_stored(asked, str(tmp_path))
     hits = dict(marked.where("maybe_stored").groupBy(F.col("shipment_id") < keys).count().collect())
     assert hits[True] == keys and hits[False] < 0.005 * keys
     assert files.total_size(spark, str(tmp_path)) * 8 < 24 * keys

@@ -50,7 +50,8 @@ def test_nested_records_can_be_rebuilt_from_their_flat_tables(spark, awkward_dir
         return {name: row[name] for name in ("sku", "quantity", "unit_price")}
 
     def package(row):
-        contents = listed(entries, (row["_row_id"], row["packages_no"]), row["contents_count"], entry)
+        key = row["_row_id"], row["packages_no"]
+        contents = listed(entries, key, row["contents_count"], entry)
         return {"barcode": row["barcode"], "weight_kg": row["weight_kg"], "contents": contents}
 
     def record(row):

@@ -58,7 +58,12 @@ def test_repair_guesses_nothing(spark):
 
 
 def test_fingerprint_keeps_nulls_and_separators_apart(spark):
-    joined = {("a|", "b"): r"a\||b", ("a", "|b"): r"a|\|b", (None, ""): r"\N|", (r"\N", ""): r"\\N|"}
+    joined = {
+        ("a|", "b"): r"a\||b",
+        ("a", "|b"): r"a|\|b",
+        (None, ""): r"\N|",
+        (r"\N", ""): r"\\N|",
+    }
     rows = from_rows(spark, joined, "x string, y string").withColumn("f", fingerprint(["x", "y"]))
     digests = [(*pair, hashlib.sha256(line.encode()).hexdigest()) for pair, line in joined.items()]
     assert bag(rows) == these(*digests)

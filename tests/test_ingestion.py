@@ -8,7 +8,7 @@ import pytest
 
 from tallyport.operators.changes import changes, latest_records
 from tallyport.operators.validation import valid_records
-from tallyport.plans import corrections, derived
+from tallyport.plans import corrections, derived, housekeeping
 from tallyport.plans.ingestion import IngestionError, ingest, ingest_and_publish
 from tallyport.plans.snapshot import AUDIT_TRAIL, BATCH_LOG, CHANGE_LOG, QUARANTINE, read_log
 from tallyport.schema import LAST_MODIFIED
@@ -95,13 +95,23 @@ def test_with_nothing_pending_nothing_is_read_or_written(site):
     assert site.store().version == version
 
 
+def test_a_run_applies_exactly_the_files_that_it_validated(site):
+    def land_another_file(step):
+        if step == "validate":
+            land(site.landing / "b1/straggler", (9, 9, at(1), "unchecked"))
+
+    run = site.ingest(strict=True, after_step=land_another_file).check()
+    assert run.rows_read == run.records_added == site.snapshot().total() == 3
+
+
 def test_a_missing_landing_path_fails_the_run(spark, tmp_path):
     run = Site(spark, tmp_path).ingest()
     assert run.status == "FAILED" and "does not exist" in run.error
 
 
 def test_unusable_batches_are_refused_alone_and_taken_once_mended(site):
-    land(site.landing / "no time", (9, 9), columns={"record_id": pa.int64(), "shipment_id": pa.int64()})
+    only_ids = {"record_id": pa.int64(), "shipment_id": pa.int64()}
+    land(site.landing / "no time", (9, 9), columns=only_ids)
     (site.landing / "torn").mkdir()
     (site.landing / "torn/part-0.parquet").write_bytes(b"PAR1 and nothing more")
     run = site.ingest()
@@ -143,7 +153,8 @@ def test_a_batch_with_other_columns_widens_the_snapshot(site):
 def test_without_record_ids_ties_do_not_depend_on_row_order(spark):
     rows = [(1, at(1), status) for status in ("A", None, "C", "D")]
     schema = f"shipment_id long, {LAST_MODIFIED} string, status string"
-    kept = [bag(latest_records(valid_records(from_rows(spark, r, schema)))) for r in (rows, rows[::-1])]
+    both_orders = [from_rows(spark, ordered, schema) for ordered in (rows, rows[::-1])]
+    kept = [bag(latest_records(valid_records(records))) for records in both_orders]
     assert kept[0] == kept[1] and kept[0].total() == 1
 
 
@@ -173,13 +184,53 @@ def test_a_withdrawn_batch_is_never_restored_from(site):
     land(site.landing / "b2", (4, 1, at(3), "bad"), (5, 4, at(3), "bad"))
     land(site.landing / "b3", (6, 1, at(4), "worse"))
     site.ingest().check()
-    undone = [corrections.withdraw_batch(site.records(), TABLE, site.location, b) for b in ("b2", "b3")]
+    withdraw = partial(corrections.withdraw_batch, site.records(), TABLE, site.location)
+    undone = [withdraw("b2"), withdraw("b3")]
     assert list(map(bag, undone)) == [these((4, "DELETE")), these((1, "RESTORE"))]
     assert site.snapshot() == these((1, "A"), (2, "A"), (3, "A"))
     audit = site.log(AUDIT_TRAIL, "shipment_id", "operation_type", "batch_id")
     assert audit >= these((4, "DELETE", "b2"), (1, "RESTORE", "b1")) and audit.total() == 6
 
 
+@pytest.mark.parametrize("from_archive", [False, True], ids=["retired folders", "archive"])
+def test_a_withdrawal_restores_from_archived_batches(spark, site, tmp_path, from_archive):
+    landing_path, archive_path = str(site.landing), str(tmp_path / "archive")
+    site.ingest().check()
+    batch_log = read_log(site.store(), BATCH_LOG)
+    housekeeping.archive_processed(LandingArea(spark, landing_path), archive_path, batch_log)
+    land(site.landing / "b2", (4, 1, at(3), "bad"))
+    site.ingest().check()
+    records = housekeeping.all_records(spark, landing_path, archive_path if from_archive else None)
+    corrections.withdraw_batch(records, TABLE, site.location, "b2")
+    assert site.snapshot() == these((1, "A"), (2, "A"), (3, "A"))
+
+
+def test_a_backfill_reads_retired_folders_too(spark, site):
+    LandingArea(spark, str(site.landing)).retire(["b1"])
+    assert corrections.backfill(*site.arguments, "b1", "b1").count() == 3
+
+
+def test_repairs_are_applied_once_and_never_from_a_withdrawn_batch(spark, site):
+    repair = partial(corrections.apply_repairs, spark, TABLE, site.location)
+    assert repair().isEmpty()
+    land(
+        site.landing / "b2",
+        (4, 1, "2025-01-03 00:00:00Z", "later"),
+        (5, 2, "2025-01-01T00:00:00Z", "overtaken"),
+        (6, 3, "2025-01-03T00:00:00", "ambiguous"),
+        (7, None, "2025-01-03T00:00:00Z", "no id"),
+    )
+    land(site.landing / "b3", (8, 5, "2025-01-03T00:00:00Z", "withdrawn"))
+    site.ingest().check()
+    corrections.withdraw_batch(site.records(), TABLE, site.location, "b3")
+    columns = site.store().schema(TABLE).names
+    assert bag(repair()) == these((1, "UPDATE"))
+    assert repair().isEmpty()
+    assert site.snapshot() == these((1, "later"), (2, "A"), (3, "A"))
+    assert site.store().schema(TABLE).names == columns
+    assert site.log(AUDIT_TRAIL, "batch_id") == these(*[("b1",)] * 3, ("b2",))
+
+
 def test_derived_tables_take_the_same_changes_only_once(spark, awkward_dir, tmp_path):
     snapshot = spark.read.parquet(f"{awkward_dir}/shipment_snapshot.parquet")
     valid = valid_records(spark.read.parquet(f"{awkward_dir}/shipment_landing.parquet"))

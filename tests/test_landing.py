@@ -8,7 +8,7 @@ import pytest
 from tallyport.operators.validation import ValidationError, require_valid, with_modified_at
 from tallyport.plans import housekeeping
 from tallyport.plans.snapshot import BATCH_LOG_SCHEMA
-from tallyport.queries.landing import read_batch_log
+from tallyport.queries.inputs import read_batch_log
 from tallyport.schema import LAST_MODIFIED
 from tallyport.sources.landing import LandingArea, LandingError, require_parquet, write_batches
 from tallyport.sources.memory import from_rows
@@ -49,6 +49,21 @@ def test_any_batch_id_survives_the_folder_layout(spark, tmp_path):
     assert bag(landing.read()) == these(*enumerate(ids))
 
 
+def test_the_base_path_may_hold_any_characters(spark, tmp_path):
+    base = tmp_path / "läng 100% \U0001d433+"
+    land(base / "batch_id=b1", (1, 1, at(1), "A"))
+    assert bag(LandingArea(spark, f"{base}/").read(), "batch_id") == these(("b1",))
+
+
+def test_a_filter_on_the_batch_opens_no_other_file(spark, tmp_path):
+    land(tmp_path / "b1", (1, 1, at(1), "A"))
+    land(tmp_path / "b2", (2, 1, at(1), "A"))
+    records = LandingArea(spark, str(tmp_path)).read(prepare=with_modified_at)
+    # Corrupt on purpose: opening this file would fail the read.
+    (tmp_path / "b2/part-0.parquet").write_bytes(b"made up for the test")
+    assert bag(records.where("batch_id <> 'b2'"), "record_id") == these((1,))
+
+
 def test_two_folders_for_one_batch_are_an_error(spark, tmp_path):
     land(tmp_path / "7", (1, 1, at(1), "A"))
     land(tmp_path / "batch_id=7", (2, 1, at(1), "A"))
@@ -57,7 +72,8 @@ def test_two_folders_for_one_batch_are_an_error(spark, tmp_path):
 
 
 def test_layouts_are_combined_by_name(spark, tmp_path):
-    typed = {"flag": pa.bool_(), LAST_MODIFIED: pa.timestamp("us", "UTC"), "shipment_id": pa.int32()}
+    instant = pa.timestamp("us", "UTC")
+    typed = {"flag": pa.bool_(), LAST_MODIFIED: instant, "shipment_id": pa.int32()}
     land(tmp_path / "old", (1, 1, at(1), "A"), (2, 2, "bad", "B"))
     land(tmp_path / "new", (True, datetime(2025, 1, 1, 0, 0, 0, 5, UTC), 3), columns=typed)
     landing, new_year = LandingArea(spark, str(tmp_path)), 1_735_689_600_000_000

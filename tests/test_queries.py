@@ -34,6 +34,7 @@ EXPECTED = {
     landing.required_fields_report: landing.REQUIRED_FIELDS_SQL,
     landing.quarantine_invalid_records: landing.INVALID_RECORDS_SQL,
     landing.quarantine_repair: landing.REPAIRED_RECORDS_SQL,
+    landing.payload_rule_violations: landing.RULE_VIOLATIONS_SQL,
     landing.landing_column_profile: landing.COLUMN_PROFILE_SQL,
     landing.landing_archive: landing.STOCK_AFTER_ARCHIVING_SQL,
     ingestion.snapshot_ingest: ingestion.INGESTED_SNAPSHOT_SQL,
@@ -45,6 +46,7 @@ EXPECTED = {
     ingestion.record_outcomes_by_batch: ingestion.RECORD_OUTCOMES_SQL,
     ingestion.snapshot_version_diff: ingestion.FIELD_DIFFERENCES_SQL,
     maintenance.snapshot_backfill: maintenance.BACKFILLED_SNAPSHOT_SQL,
+    maintenance.snapshot_apply_repairs: maintenance.SNAPSHOT_WITH_REPAIRS_SQL,
     maintenance.snapshot_withdraw_batch: maintenance.SNAPSHOT_WITHOUT_BATCH_SQL,
     maintenance.snapshot_replace_upsert: maintenance.REPLACED_SNAPSHOT_SQL,
     maintenance.package_table_sync: maintenance.SYNCED_PACKAGES_SQL,
@@ -62,6 +64,7 @@ EXPECTED = {
     audits.unchanged_updates: audits.UNCHANGED_VERSIONS_SQL,
     audits.same_time_conflicts: audits.CONFLICTING_INSTANTS_SQL,
     audits.out_of_order_records: audits.LATE_RECORDS_SQL,
+    audits.future_dated_shipments: audits.FUTURE_DATED_WINNERS_SQL,
     audits.busiest_shipments: audits.BUSIEST_SHIPMENTS_SQL,
     audits.snapshot_drift_check: audits.SNAPSHOT_DRIFT_SQL,
     audits.audit_trail_check: audits.AUDIT_FINDINGS_SQL,
@@ -100,7 +103,8 @@ def test_strict_ingestion_logs_every_pending_batch(spark, data_dir):
 
 
 def test_catching_up_logs_every_batch(spark, data_dir):
-    result, stamp = ingestion.snapshot_catch_up_by_batch(spark, data_dir), "batch_processed_timestamp"
+    result = ingestion.snapshot_catch_up_by_batch(spark, data_dir)
+    stamp = "batch_processed_timestamp"
     rows = assert_matches(result, ingestion.CHANGES_PER_BATCH_SQL, data_dir, [stamp])
     assert rows and all(row[stamp] for row in rows)
 
@@ -117,7 +121,8 @@ def test_flat_tables_hold_every_list_element(spark, data_dir):
     manifest = exports.flatten_any_schema(spark, data_dir).collect()
     sizes = """
         select count(*) as shipment, sum(len(packages))::bigint as shipment_packages,
-            sum(list_sum([len(p.contents) for p in packages]))::bigint as shipment_packages_contents,
+            sum(list_sum([len(p.contents) for p in packages]))::bigint
+                as shipment_packages_contents,
             sum(len(scans))::bigint as shipment_scans
         from shipment_landing"""
     assert [{t.table_name: t.row_count for t in manifest}] == run_sql(sizes, data_dir).to_pylist()

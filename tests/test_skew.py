@@ -11,7 +11,7 @@ from tallyport.operators import skew, word_stats
 from tallyport.operators.chains import trace_replacements
 from tallyport.operators.ranking import median_of_histogram
 from tallyport.queries import audits, exports, history, ingestion, maintenance, text
-from tallyport.sources.memory import from_rows
+from tallyport.sources.memory import from_lines, from_rows
 from tests.compare import assert_matches
 from tests.rows import bag, these
 
@@ -24,6 +24,53 @@ def test_only_crowded_keys_are_named(spark, monkeypatch):
     assert rows.where(skew.crowded_keys(rows, "key")).count() == 300_000
 
 
+@pytest.fixture
+def at_scale(spark):
+    """A session in which, as with very large tables, Spark broadcasts and merges nothing."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    return session
+
+
+def share_of_busiest_task(rows) -> float:
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_gives_the_same_rows_in_even_tasks(at_scale, how):
+    rows = at_scale.range(120_000).selectExpr("if(id % 2 = 0, 7, nullif(id % 999, 5)) as key", "id")
+    lookup = at_scale.range(900).selectExpr("int(id) as key", "-id as value")
+    salted = skew.salted_join(rows, lookup, ["key"], how, spread_by=["id"])
+    plain = rows.join(lookup, "key", how)
+    assert bag(salted) == bag(plain)
+    assert share_of_busiest_task(salted) < 0.1 < 0.5 < share_of_busiest_task(plain)
+
+
+def test_identical_copies_are_spread_as_well(at_scale):
+    copies = at_scale.range(100_000, numPartitions=64).selectExpr("id div 1000000 as key")
+    joined = skew.salted_join(copies, at_scale.range(3).toDF("key"), ["key"])
+    assert share_of_busiest_task(joined) < 0.2
+
+
+def test_a_heavy_group_gets_its_total_without_being_gathered(at_scale):
+    rows = at_scale.range(60_000).selectExpr("if(id < 30000, -1, id div 3) as key", "id", "2L as n")
+    totalled = skew.with_group_total(rows, "key", weight="n", member="id")
+    assert bag(totalled, "total") == {(60_000,): 30_000, (6,): 30_000}
+    assert share_of_busiest_task(totalled.where("total > 0")) < 0.1
+
+
+@pytest.mark.parametrize("limit", [0, 100], ids=["joined", "listed"])
+@pytest.mark.parametrize("values", [[], ["a", "a", None, "z"]], ids=["none", "some"])
+def test_a_null_key_is_never_listed(spark, monkeypatch, limit, values):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", limit)
+    rows, listed = from_lines(spark, ["a", "b", None]), from_lines(spark, values)
+    flagged = skew.flag_listed(rows, listed, "is_listed")
+    assert bag(flagged) == these(("a", bool(values)), ("b", False), (None, False))
+
+
 @pytest.mark.parametrize("crowded", [None, "key = 0", "true"])
 def test_cutting_groups_into_pieces_changes_no_result(spark, crowded):
     chance, expected = random.Random(2), []
@@ -49,6 +96,9 @@ def test_cutting_groups_into_pieces_changes_no_result(spark, crowded):
         (history.scan_history_merge, history.MERGED_SCANS_SQL, []),
         (audits.unchanged_updates, audits.UNCHANGED_VERSIONS_SQL, []),
         (audits.same_time_conflicts, audits.CONFLICTING_INSTANTS_SQL, []),
+        (audits.out_of_order_records, audits.LATE_RECORDS_SQL, []),
+        (audits.future_dated_shipments, audits.FUTURE_DATED_WINNERS_SQL, []),
+        (text.word_pair_counts, text.WORD_PAIR_COUNTS_SQL, []),
         (exports.landing_row_ids, exports.LINKED_ROWS_SQL, ["row_id"]),
         (maintenance.snapshot_withdraw_batch, maintenance.SNAPSHOT_WITHOUT_BATCH_SQL, []),
         (text.word_frequency_law_fit, text.POWER_LAW_FIT_SQL, []),
@@ -64,16 +114,38 @@ def test_results_hold_beyond_every_size_limit(
     assert_matches(query(spark, awkward_dir), sql, awkward_dir, open_columns)
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (ingestion.records_to_update, ingestion.RECORDS_TO_UPDATE_SQL),
+        (history.snapshot_as_of, history.STATE_AS_OF_SQL),
+        (history.reshipment_chains, history.RESHIPMENT_CHAINS_SQL),
+        (audits.audit_trail_check, audits.AUDIT_FINDINGS_SQL),
+        (audits.busiest_shipments, audits.BUSIEST_SHIPMENTS_SQL),
+        (text.word_pair_counts, text.WORD_PAIR_COUNTS_SQL),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_results_hold_when_the_keys_are_too_many_to_list(
+    spark, awkward_dir, monkeypatch, query, sql
+):
+    monkeypatch.setattr(skew, "CROWDED_GROUP_ROWS", 2)
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 2)
+    assert_matches(query(spark, awkward_dir), sql, awkward_dir)
+
+
 def test_ranks_run_on_across_many_ranges(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    assert_matches(text.word_rank_coverage(session, sample_dir), text.WORD_RANK_COVERAGE_SQL, sample_dir)
+    ranked = text.word_rank_coverage(session, sample_dir)
+    assert_matches(ranked, text.WORD_RANK_COVERAGE_SQL, sample_dir)
 
 
 def test_medians_are_exact(spark):
     chance, rows, expected = random.Random(3), [], []
     for key, size in enumerate([1, 2, 2, 7, 200]):
-        counts = {value: chance.randint(1, 3) for value in chance.sample(range(-9000, 30_000), size)}
+        distinct = chance.sample(range(-9000, 30_000), size)
+        counts = {value: chance.randint(1, 3) for value in distinct}
         values = [value for value, n in counts.items() for _ in range(n)]
         rows += [(key, *item) for item in counts.items()]
         expected.append((key, len(values), median_low(values), max(values)))
@@ -118,5 +190,15 @@ def test_the_comparison_reads_no_payload(spark, sample_dir, capsys):
     assert "packages" not in plan and "partial_max_by" in plan
 
 
+@pytest.mark.parametrize(
+    "query",
+    [ingestion.records_to_update, audits.snapshot_drift_check, history.snapshot_as_of],
+    ids=lambda query: query.__name__,
+)
+def test_records_are_never_shuffled_by_batch_and_parsed_once(at_scale, sample_dir, capsys, query):
+    plan = plan_of(query(at_scale, sample_dir), capsys)
+    assert "hashpartitioning(batch_id" not in plan and plan.count("RLIKE") == 1
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, capsys):
     assert "20, Partial" in plan_of(text.top_words_per_folder(spark, sample_dir), capsys)

@@ -65,7 +65,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(store, pairs):
 
 
 @pytest.mark.parametrize("large_share", [0, 1000], ids=["into the table", "with each other"])
-def test_upserts_match_a_dictionary_while_patches_are_merged(store, pairs, monkeypatch, large_share):
+def test_upserts_match_a_dictionary_while_patches_are_merged(
+    store, pairs, monkeypatch, large_share
+):
     monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
     monkeypatch.setattr(store_module, "LARGE_PATCH_SHARE", large_share)
     chance, expected = random.Random(5), {key: ["old"] for key in range(8)}
@@ -87,6 +89,14 @@ def test_an_upsert_does_not_rewrite_the_table(store, pairs):
     assert store.folders("t")[:1] == before
 
 
+def test_a_location_may_look_like_a_pattern(spark, tmp_path, pairs):
+    store = TableStore(spark, str(tmp_path / "[old] {a,b}*"))
+    for value in ("first", "second"):
+        store.upsert("t", pairs((1, value)), ["k"])
+        store.commit()
+    assert bag(reopened(store).read("t")) == these((1, "second"))
+
+
 def test_a_long_log_is_kept_in_few_folders(store, pairs, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PARTS", 3)
     for key in range(6):
@@ -139,5 +149,6 @@ def test_scratch_folders_lie_in_the_shared_folder_and_only_temporary_ones_go(spa
     materialize(pairs((1, "x")), kept)
     with temporary_folder(spark, "gone") as temporary:
         materialize(pairs((1, "x")), temporary)
-    assert Path(kept).parent == Path(temporary).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    assert Path(kept).parent == Path(temporary).parent == shared
     assert Path(kept).exists() and not Path(temporary).exists()

@@ -14,7 +14,7 @@ from tallyport.sources.landing import watch_batches
 from tallyport.sources.store import TableStore
 from tallyport.streaming import shipments, windows, word_tables
 from tallyport.streaming.delivery import checkpointed, drain
-from tallyport.streaming.lines import close_stream, watch_lines
+from tallyport.streaming.lines import close_stream, send_lines, watch_lines
 from tests.rows import at, bag, land, these, write_file
 
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
@@ -81,6 +81,15 @@ def test_the_global_window_fires_once_at_the_end(feed):
     assert stream.emitted(windows.TOTALS) == these(("tick", 3), ("tock", 1))
 
 
+def test_lines_from_memory_are_sent_one_second_apart(spark, feed):
+    stream = feed(partial(windows.count_per_window, lateness_seconds=0))
+    send_lines(spark, str(stream.inbox), ["a", "a b", "a"], start=NEW_YEAR - timedelta(seconds=2))
+    stream.close()
+    stream.close()
+    days = stream.emitted(windows.WINDOW_COUNTS, HOUR_OF("window_start"), "word", "n")
+    assert days == these((-24, "a", 2), (-24, "b", 1), (0, "a", 1))
+
+
 def test_a_day_is_emitted_when_the_watermark_passes_and_later_lines_are_dropped(feed):
     stream = feed(partial(windows.count_per_window, lateness_seconds=3600))
     days = partial(stream.emitted, windows.WINDOW_COUNTS, HOUR_OF("window_start"), "word", "n")
@@ -131,6 +140,15 @@ def test_a_delivery_that_crashed_counts_once(feed, monkeypatch, job, read, expec
     assert bag(read(stream.store()), "word", "n") == these(*expected)
 
 
+def test_a_lost_checkpoint_stops_the_job_instead_of_skipping_lines(spark, feed, tmp_path):
+    stream = feed(word_tables.fire_panes)
+    stream.lines((1, 0, "a"))
+    stream.lines((2, 0, "b"))
+    job = word_tables.fire_panes(watch_lines(spark, str(stream.inbox)), stream.location)
+    with pytest.raises(StreamingQueryException, match="already hold delivery 1"):
+        drain(spark, job.option("checkpointLocation", str(tmp_path / "blank")))
+
+
 def test_late_lines_are_kept_whole(feed):
     stream = feed(word_tables.divert_late_lines)
     stream.lines((1, 5, "first"), (2, 1, "not late yet"))
@@ -145,7 +163,8 @@ def test_a_message_delivered_again_much_later_changes_nothing(feed):
     stream.lines((1, 0, "a a"), (1, 0, "a a"))
     stream.lines((9, 5000, "a a"))
     stream.lines((1, 0, "a a"))
-    assert bag(word_tables.running_totals(stream.store()), "word", "n", "lines") == these(("a", 4, 2))
+    totals = word_tables.running_totals(stream.store())
+    assert bag(totals, "word", "n", "lines") == these(("a", 4, 2))
 
 
 def test_few_counters_find_a_word_that_leads_no_delivery(feed):
