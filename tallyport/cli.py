@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -22,6 +23,8 @@ from tallyport.sources.store import TableStore
 from tallyport.sources.text import read_lines
 from tallyport.streaming import delivery, lines, shipments, windows
 
+log = logging.getLogger(__name__)
+
 EXIT_FAILED = 1
 EXIT_BATCHES_REFUSED = 3
 
@@ -230,4 +233,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tallyport").setLevel(args.log_level)
     builder = SparkSession.builder.appName("tallyport").config("spark.ui.enabled", args.spark_ui)
     spark = builder.getOrCreate()
-    return args.run(spark, args) or 0
+    try:
+        return args.run(spark, args) or 0
+    except (ValueError, KeyError, AnalysisException) as error:
+        # A wrong path, name or column: the message says it all, unless one is debugging.
+        log.error("%s", error, exc_info=log.isEnabledFor(logging.DEBUG))
+        return EXIT_FAILED

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.operators.skew import salted_join
+from tallyport.operators.skew import can_be_crowded, salted_join
 from tallyport.sources.scratch import materialize
 
 # A walk has followed ``depth`` links from ``shipment_id`` to the stored shipment ``reached_id``.
@@ -25,10 +25,14 @@ def _first_step(links: DataFrame) -> DataFrame:
     )
 
 
-def _jump(open_walks: DataFrame, all_walks: DataFrame) -> DataFrame:
+def _jump(open_walks: DataFrame, open_count: int, all_walks: DataFrame) -> DataFrame:
     """Extend every open walk by the whole walk of the shipment that it has reached."""
     onward = all_walks.selectExpr("shipment_id as reached_id", "struct(*) as onward")
-    return salted_join(open_walks, onward, ["reached_id"], spread_by=["shipment_id"]).selectExpr(
+    if can_be_crowded(open_count):
+        joined = salted_join(open_walks, onward, ["reached_id"], spread_by=["shipment_id"])
+    else:
+        joined = open_walks.join(onward, "reached_id")
+    return joined.selectExpr(
         "shipment_id", "onward.outcome", "onward.reached_id", "depth + onward.depth as depth"
     )
 
@@ -53,7 +57,7 @@ def trace_replacements(snapshot: DataFrame) -> DataFrame:
         if ended in (0, extended):
             break
         closed.append(walks.where("outcome is not null"))
-        walks = materialize(_jump(walks.where("outcome is null"), all_walks))
+        walks = materialize(_jump(walks.where("outcome is null"), extended - ended, all_walks))
 
     re_shipments = all_walks.selectExpr(
         "shipment_id",

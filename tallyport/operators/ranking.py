@@ -41,6 +41,17 @@ def first_per_key(
     return _one_per_key(rows, keys, order, F.min_by, aggregates)
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each ``key``, where rows with the same key are equal in all columns.
+
+    This is ``dropDuplicates``, but it carries the row as one value, which is faster for wide rows.
+    """
+    whole = F.struct(*map(quoted, rows.columns))
+    kept = rows.groupBy(key).agg(F.first(whole).alias("_row"))
+    columns = [key if name == key else f"_row.{quoted(name)}" for name in rows.columns]
+    return kept.selectExpr(*columns)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from tallyport.sources.scratch import materialize
 CROWDED_GROUP_ROWS = 20_000
 # The most keys that are ever collected to be listed in a filter.
 MAX_LISTED_KEYS = 10_000
-# The most rows of fixed-width keys that are ever broadcast: some tens of megabytes.
+# The most key hashes, of 8 bytes each, that are ever broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
 # The most tasks that share one crowded key in a join.
 JOIN_SALTS = 1024
@@ -25,6 +25,11 @@ JOIN_SALTS = 1024
 _SAMPLED_ROWS_PER_CROWDED_GROUP = 25
 
 
+def _hash_as_in(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """The hash that a key has in ``rows``, even where it is held as another type of integer."""
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+
+
 def _crowded_hashes(rows: DataFrame, keys: Sequence[str], limit: int) -> list[int]:
     """The hashes of at most ``limit`` crowded keys, largest first, from a sample of the keys."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_CROWDED_GROUP / CROWDED_GROUP_ROWS)
@@ -39,6 +44,11 @@ def _crowded_hashes(rows: DataFrame, keys: Sequence[str], limit: int) -> list[in
     return [row.hash for row in largest.collect()]
 
 
+def can_be_crowded(row_count: int) -> bool:
+    """Whether it is worth looking for crowded keys among so many rows."""
+    return row_count >= CROWDED_GROUP_ROWS
+
+
 def crowded_keys(rows: DataFrame, key: str) -> Column | None:
     """A condition that holds for the keys with very many rows, or None if there is none.
 
@@ -72,8 +82,7 @@ def salted_join(
     hashes = _crowded_hashes(rows if sample_from is None else sample_from, keys, MAX_LISTED_KEYS)
     if not hashes:
         return rows.join(lookup, list(keys), how)
-    # Both sides must hash a key alike, whatever type each of them has for it.
-    crowded = F.xxhash64(*(F.col(k).try_cast(rows.schema[k].dataType) for k in keys)).isin(hashes)
+    crowded = _hash_as_in(rows, keys).isin(hashes)
     salt = F.pmod(F.hash(F.spark_partition_id(), *spread_by), F.lit(JOIN_SALTS))
     salts = F.sequence(F.lit(0), F.when(crowded, JOIN_SALTS - 1).otherwise(0))
     return (
@@ -130,15 +139,16 @@ def without_listed(rows: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows that match none of ``keys``, provided that this needs no shuffle.
+    """Drop rows that match none of ``keys``, as far as that is possible without a shuffle.
 
-    ``keys`` is counted first and broadcast only if it is small. Otherwise ``rows`` comes back
-    whole, since a shuffle join would cost more than it saves. Use it to spare work ahead of an
-    aggregation whose result is filtered properly afterwards.
+    ``keys`` is counted first, and their hashes are broadcast only if they are few. Otherwise
+    ``rows`` comes back whole. Use it to spare work ahead of a step that matches rows properly.
     """
     if keys.count() > MAX_BROADCAST_KEYS:
         return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    key_hash = _hash_as_in(rows, keys.columns)
+    wanted = F.broadcast(keys.select(key_hash.alias("_wanted")))
+    return rows.join(wanted, key_hash == F.col("_wanted"), "left_semi")
 
 
 def without_known(distinct_rows: DataFrame, known: DataFrame, key: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyport.operators.batches import only_processed
 from tallyport.operators.profile import log_schema, schema_inventory
+from tallyport.operators.ranking import without_copies
 from tallyport.operators.skew import without_known
 from tallyport.sources import files
 from tallyport.sources.landing import LandingArea, time_as_text
@@ -70,12 +71,13 @@ def archive_processed(landing: LandingArea, archive_path: str, batch_log: DataFr
         days = sorted({batch[:_DAY_DIGITS] for batch in filled})
         archived = _archived(landing.spark, archive_path)
         present = archived.where(F.coalesce("archive_day", F.lit("")).isin(days))
-        distinct = landing.read(filled, time_as_text).dropDuplicates(["record_id"])
+        distinct = without_copies(landing.read(filled, time_as_text), "record_id")
         fresh = without_known(distinct, present, "record_id").withColumn(
             "archive_day", F.substring("batch_id", 1, _DAY_DIGITS)
         )
-        writer = grouped_for_folders(fresh, "archive_day").write
-        writer.parquet(archive_path, mode="append", partitionBy="archive_day")
+        if len(days) > 1:
+            fresh = grouped_for_folders(fresh, "archive_day")
+        fresh.write.parquet(archive_path, mode="append", partitionBy="archive_day")
     landing.retire(done)
     return done
 

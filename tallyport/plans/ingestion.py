@@ -27,12 +27,7 @@ from pyspark.sql import functions as F
 
 from tallyport.operators import changes
 from tallyport.operators.batches import only_pending
-from tallyport.operators.validation import (
-    missing_columns,
-    required_fields_report,
-    valid_records,
-    with_modified_at,
-)
+from tallyport.operators.validation import required_fields_report, valid_records, with_modified_at
 from tallyport.plans.snapshot import BATCH_LOG, BatchOutcome, SnapshotUpdate, read_log
 from tallyport.schema import FAILED, SUCCESS
 from tallyport.session import concurrently
@@ -201,8 +196,8 @@ class _Run:
             return BatchOutcome(batch_id, FAILED, reason=f"unreadable: {_headline(error)}")
         if layout is None:
             return None
-        if missing := missing_columns(layout.names):
-            return BatchOutcome(batch_id, FAILED, reason=f"lacks {', '.join(missing)}")
+        if objections := self.update.objections(layout):
+            return BatchOutcome(batch_id, FAILED, reason="; ".join(objections))
         return BatchOutcome(batch_id)
 
     def _validate(self, pending: list[str]) -> list[BatchOutcome]:

@@ -18,6 +18,8 @@ _HASH_BUCKETS = 1024
 # The pull of every coefficient towards zero, as a number of rows: rare categories count for less.
 _PRIOR_ROWS_REGRESSION = 5.0
 _PRIOR_ROWS_CLASSIFIER = 4.0
+# Each task's normal equations take 4 MB, so they are added up on the executors in several steps.
+_SUMMING_LEVELS = 3
 
 
 def actual_hours() -> Column:
@@ -64,7 +66,10 @@ def train_transit_time(shipments: DataFrame, model_path: str) -> bool:
     examples, count = _examples(shipments, F.log(actual_hours()))
     if count:
         ridge = LinearRegression(
-            solver="normal", regParam=_PRIOR_ROWS_REGRESSION / count, standardization=False
+            solver="normal",
+            regParam=_PRIOR_ROWS_REGRESSION / count,
+            standardization=False,
+            aggregationDepth=_SUMMING_LEVELS,
         )
         ridge.fit(examples).save(model_path)
     return count > 0

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyport.operators.changes import operation_counts
-from tallyport.operators.validation import rejected_records, with_typed_time
-from tallyport.schema import DELETE, SUCCESS
+from tallyport.operators.validation import missing_columns, rejected_records, with_typed_time
+from tallyport.schema import DELETE, LAST_MODIFIED, RESERVED_COLUMNS, SUCCESS
 from tallyport.session import concurrently
+from tallyport.sources.layouts import type_conflicts
 from tallyport.sources.memory import from_rows
 from tallyport.sources.store import TableStore
 
@@ -82,8 +83,19 @@ class SnapshotUpdate:
         self.run_id = run_id or uuid.uuid4().hex
 
     def snapshot(self, valid: DataFrame) -> DataFrame:
-        """The stored snapshot, or an empty one with the columns of ``valid`` if there is none."""
-        return self.store.read(self.table, if_absent=with_typed_time(valid).schema)
+        """The stored rows to compare ``valid`` with. A snapshot that is absent has none."""
+        shipments = valid.select("shipment_id")
+        return self.store.read_for(self.table, shipments, if_absent=with_typed_time(valid).schema)
+
+    def objections(self, layout: StructType) -> list[str]:
+        """The reasons, if any, why landed files with these columns cannot go into the snapshot."""
+        found = [f"lacks {name}" for name in missing_columns(layout.names)]
+        found += [f"{name} is a reserved name" for name in layout.names if name in RESERVED_COLUMNS]
+        if self.table in self.store:
+            # The time is parsed and the batch id is the folder's, whatever types they landed in.
+            copied = [field for field in layout if field.name not in (LAST_MODIFIED, "batch_id")]
+            found += type_conflicts(StructType(copied), self.store.schema(self.table))
+        return found
 
     def quarantine(self, records: DataFrame) -> None:
         """Set the invalid rows among ``records`` aside, each with its reason."""

@@ -58,7 +58,8 @@ def update_word_totals(text_files: DataFrame, location: str, run_no: int) -> int
     if recent.count() > number:
         recent = recent.join(new_files, "file_id", "left_semi")
     added = count_words(recent, "body")
-    before = word_totals(store).selectExpr("word", "n as n_before", "first_run")
+    stored = store.read_for(WORD_TOTALS, added.select("word"), if_absent=_TOTALS_SCHEMA)
+    before = stored.selectExpr("word", "n as n_before", "first_run")
     changed = added.join(before, "word", "left").select(
         "word",
         F.expr("n + coalesce(n_before, 0) as n"),

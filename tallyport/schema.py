@@ -7,6 +7,9 @@ REQUIRED_COLUMNS = ("shipment_id", LAST_MODIFIED)
 # Columns that identify a record or say where it came from. All others are its payload.
 BOOKKEEPING_COLUMNS = ("record_id", "batch_id", "shipment_id", LAST_MODIFIED, "modified_at")
 
+# Columns that the jobs add to landed records, which an export must therefore not have itself.
+RESERVED_COLUMNS = ("modified_at", "stored_modified_at", "operation_type", "reason", "run_id")
+
 # Outcomes in the batch log and in run summaries.
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"

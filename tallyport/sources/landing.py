@@ -251,10 +251,18 @@ class LandingTable:
 
 
 def watch_batches(
-    spark: SparkSession, landing_path: str, schema: StructType | str = LANDED_FILE_SCHEMA
+    spark: SparkSession,
+    landing_path: str,
+    schema: StructType | str = LANDED_FILE_SCHEMA,
+    **options: str | int,
 ) -> DataFrame:
-    """The records below a base path as a stream that grows as batch folders appear."""
+    """The records below a base path as a stream that grows as batch folders appear.
+
+    ``options`` go to Spark's file source. A limit such as ``maxBytesPerTrigger`` may divide a
+    batch between deliveries, so do not set one for a job that needs whole batches.
+    """
     if files.is_pattern(landing_path):
         raise LandingError(f"{landing_path} is a pattern, but a stream needs the base path itself")
-    stream = spark.readStream.schema(schema).options(**_PARQUET_FILES).parquet(landing_path)
-    return stream.withColumn("batch_id", _batch_id_below(spark, landing_path, _FILE_PATH))
+    reader = spark.readStream.schema(schema).options(**_PARQUET_FILES, **options)
+    batch_id = _batch_id_below(spark, landing_path, _FILE_PATH)
+    return reader.parquet(landing_path).withColumn("batch_id", batch_id)

@@ -23,10 +23,12 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import StructType
 
 from tallyport.functions.columns import quoted
+from tallyport.operators.skew import narrowed_to
 from tallyport.sources import files
+from tallyport.sources.layouts import type_conflicts
 from tallyport.sources.memory import no_rows
 
 # Beyond this many folders, the smaller half of an appended table is rewritten as one.
@@ -34,6 +36,8 @@ MAX_PARTS = 64
 # Beyond this many patches, they are merged with each other or, if they are large, with the table.
 MAX_PATCHES = 8
 LARGE_PATCH_SHARE = 0.2
+# From this size on, a table is worth narrowing down before it is joined with a change.
+LARGE_TABLE_BYTES = 2**30
 
 _PATCH_NO = "_patch_no"
 _DELETED = "_deleted"
@@ -52,16 +56,6 @@ class _Table:
     is_log: bool = False
 
 
-def _leaf_types(data_type: DataType, path: str = "") -> Iterator[tuple[str, str]]:
-    if isinstance(data_type, StructType):
-        for child in data_type:
-            yield from _leaf_types(child.dataType, f"{path}.{child.name}")
-    elif isinstance(data_type, ArrayType):
-        yield from _leaf_types(data_type.elementType, f"{path}[]")
-    else:
-        yield path.removeprefix("."), data_type.simpleString()
-
-
 class TableStore:
     """One transaction on the tables in ``location``.
 
@@ -119,11 +113,19 @@ class TableStore:
             if if_absent is None:
                 raise KeyError(f"there is no table {name} in {self.location}")
             return no_rows(self.spark, if_absent)
-        table, schema = self._tables[name], self.schema(name)
-        if not table.patches:
-            return self._scan(name, table.parts, schema)
-        current = self._unreplaced(name, table.parts + table.patches)
-        return current.where(f"{_DELETED} is not true").selectExpr(*map(quoted, schema.names))
+        return self._current(name)
+
+    def read_for(
+        self, name: str, keys: DataFrame, if_absent: StructType | str | None = None
+    ) -> DataFrame:
+        """Like ``read``, for a join with ``keys``: rows that match none of them may be left out.
+
+        This is what keeps a small change from shuffling a large table.
+        """
+        table = self._tables.get(name)
+        if table and self._size(name, *table.parts, *table.patches) >= LARGE_TABLE_BYTES:
+            return self._current(name, keys)
+        return self.read(name, if_absent)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as stored."""
@@ -216,21 +218,30 @@ class TableStore:
         paths = [files.literal(self._path(name, folder)) for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _unreplaced(self, name: str, folders: Sequence[str]) -> DataFrame:
-        """The rows in ``folders`` whose key no later patch has.
+    def _patch_schema(self, name: str) -> StructType:
+        return self.schema(name).add(_PATCH_NO, "integer").add(_DELETED, "boolean")
+
+    def _patches(self, name: str) -> DataFrame:
+        return self._scan(name, self._tables[name].patches, self._patch_schema(name))
+
+    def _current(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        table = self._tables[name]
+        rows = self._scan(name, table.parts + table.patches, self._patch_schema(name))
+        if keys is not None:
+            rows = narrowed_to(rows, keys)
+        if table.patches:
+            rows = self._unreplaced(name, rows).where(f"{_DELETED} is not true")
+        return rows.selectExpr(*map(quoted, self.schema(name).names))
+
+    def _unreplaced(self, name: str, rows: DataFrame) -> DataFrame:
+        """Those stored ``rows`` whose key no later patch has.
 
         This is a single join, so a further join on the key needs no shuffle of its own.
         """
-        table = self._tables[name]
-        schema = self.schema(name).add(_PATCH_NO, "integer").add(_DELETED, "boolean")
-        patches = self._scan(name, table.patches, schema)
-        newest = patches.groupBy(*table.key).agg(F.max(_PATCH_NO).alias("_newest"))
-        return (
-            self._scan(name, folders, schema)
-            .join(newest, table.key, "left")
-            .where(f"_newest is null or _newest = {_PATCH_NO}")
-            .drop("_newest")
-        )
+        key = self._tables[name].key
+        newest = self._patches(name).groupBy(*key).agg(F.max(_PATCH_NO).alias("_newest"))
+        is_newest = f"_newest is null or _newest = {_PATCH_NO}"
+        return rows.join(newest, key, "left").where(is_newest).drop("_newest")
 
     def _widened(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` with the columns of both sides. Stored files must stay readable as that."""
@@ -239,11 +250,9 @@ class TableStore:
         stored = self.schema(name)
         if stored.simpleString() == rows.schema.simpleString():
             return rows
-        widened = no_rows(self.spark, stored).unionByName(rows, allowMissingColumns=True)
-        retyped = dict(set(_leaf_types(stored)) - set(_leaf_types(widened.schema)))
-        if retyped:
-            raise ValueError(f"new rows of {name} do not fit the stored types {retyped}")
-        return widened
+        if conflicts := type_conflicts(rows.schema, stored):
+            raise ValueError(f"new rows do not fit {name}: {'; '.join(conflicts)}")
+        return no_rows(self.spark, stored).unionByName(rows, allowMissingColumns=True)
 
     def _merge_small_parts(self, name: str) -> None:
         table = self._tables[name]
@@ -257,5 +266,5 @@ class TableStore:
         if self._size(name, *table.patches) >= LARGE_PATCH_SHARE * self._size(name, *table.parts):
             self.compact(name)
         else:
-            merged = self._unreplaced(name, table.patches).withColumn(_PATCH_NO, F.lit(1))
+            merged = self._unreplaced(name, self._patches(name)).withColumn(_PATCH_NO, F.lit(1))
             table.patches = [self._write(name, merged)]

@@ -17,9 +17,13 @@ _CLOCK_LEAD_MICROS = 730_000 * DAY * 1_000_000
 _END_OF_TIME_MICROS = 40 * _CLOCK_LEAD_MICROS
 
 
-def watch_lines(spark: SparkSession, inbox: str) -> DataFrame:
-    """The Parquet files of messages below a folder as a stream."""
-    return spark.readStream.schema(LINE_SCHEMA).parquet(inbox, recursiveFileLookup=True)
+def watch_lines(spark: SparkSession, inbox: str, **options: str | int) -> DataFrame:
+    """The Parquet files of messages below a folder as a stream.
+
+    ``options`` go to Spark's file source: ``maxBytesPerTrigger``, for one, limits a delivery.
+    """
+    reader = spark.readStream.schema(LINE_SCHEMA).options(**options)
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def _send(spark: SparkSession, inbox: str, messages: list[tuple], schema: str) -> None:

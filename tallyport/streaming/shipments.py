@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyport.functions.records import tidy_status
 from tallyport.functions.time import HOUR, period_number
 from tallyport.operators import changes
+from tallyport.operators.ranking import without_copies
 from tallyport.operators.skew import without_known
 from tallyport.operators.validation import rejected_records, valid_records, with_typed_time
 from tallyport.plans.snapshot import SNAPSHOT, SnapshotUpdate
@@ -62,7 +63,7 @@ def route_by_validity(records: DataFrame, location: str) -> DataStreamWriter:
         def append_new(table: str, rows: DataFrame) -> None:
             stored = store.read(table, if_absent=rows.schema)
             known = stored.where(F.col("batch_id").between(first, last))
-            distinct = rows.dropDuplicates(["record_id"])
+            distinct = without_copies(rows, "record_id")
             store.append(table, without_known(distinct, known, "record_id"))
 
         invalid = rejected_records(delivery).withColumnRenamed("reason", "outcome")
@@ -98,13 +99,14 @@ def emit_status_changes(records: DataFrame, location: str) -> DataStreamWriter:
     """Append an event whenever a batch brings a shipment's first status or a different one.
 
     A record that is no later than the held one is stale and ignored. The batches of a delivery
-    take effect in ascending order, so the feed does not depend on how many come together.
+    take effect in ascending order, so the feed does not depend on how many come together. Each
+    batch must arrive whole.
     """
     held_schema = f"shipment_id bigint, status string, {LAST_MODIFIED} timestamp"
     batches = Window.partitionBy("shipment_id").orderBy("batch_id")
 
     def emit(delivery: DataFrame, store: TableStore) -> None:
-        held = store.read(HELD_STATUS, if_absent=held_schema)
+        held = store.read_for(HELD_STATUS, delivery.select("shipment_id"), if_absent=held_schema)
         newer = changes.without_skips(changes.classify_batch_by_batch(delivery, held, ["status"]))
         neighbours = {
             "earlier": F.lag(F.struct("status")).over(batches),
@@ -171,9 +173,10 @@ def watch_for_silence(
             & F.col("last_at").between(clock_before - limit_seconds, clock - limit_seconds - 1)
         )
         affected = arrived.select("shipment_id").union(overdue.select("shipment_id"))
+        pasts = store.read_for(ACTIVITY, affected).join(affected, "shipment_id", "left_semi")
         is_too_long = f"coalesce(next_at, {clock}) - last_at > {limit_seconds}"
         silences = (
-            _merge_periods(store.read(ACTIVITY).join(affected, "shipment_id", "left_semi"))
+            _merge_periods(pasts)
             .withColumn("next_at", F.lead("first_at").over(periods))
             .selectExpr(
                 "shipment_id",

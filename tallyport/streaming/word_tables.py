@@ -23,6 +23,7 @@ RUNNING_TOTALS = "running_word_totals"
 COUNTERS = "frequent_word_counters"
 
 _WATERMARK = "watermark_micros"
+_TOTALS_SCHEMA = "word string, n bigint, lines bigint, last_event_at timestamp"
 
 
 def panes(store: TableStore) -> DataFrame:
@@ -89,8 +90,7 @@ def divert_late_lines(
 
 def running_totals(store: TableStore) -> DataFrame:
     """The table kept by ``count_each_message_once``."""
-    schema = "word string, n bigint, lines bigint, last_event_at timestamp"
-    return store.read(RUNNING_TOTALS, if_absent=schema)
+    return store.read(RUNNING_TOTALS, if_absent=_TOTALS_SCHEMA)
 
 
 def count_each_message_once(lines: DataFrame, location: str) -> DataStreamWriter:
@@ -111,7 +111,8 @@ def count_each_message_once(lines: DataFrame, location: str) -> DataStreamWriter
             added = count_with_holders(
                 fresh, words("line"), "word", "lines", last_event_at=F.max("event_time")
             )
-            before = running_totals(store).selectExpr("word", "struct(* except (word)) as before")
+            stored = store.read_for(RUNNING_TOTALS, added.select("word"), _TOTALS_SCHEMA)
+            before = stored.selectExpr("word", "struct(* except (word)) as before")
             changed = added.join(before, "word", "left").selectExpr(
                 "word",
                 "n + coalesce(before.n, 0) as n",

@@ -26,6 +26,11 @@ def test_text_commands(run, tmp_path):
     assert "|tick|2|\n|tock|1|" in run(f"word-count --input {tmp_path}/copy")[1]
 
 
+def test_a_wrong_path_is_reported_in_one_line(run, tmp_path, caplog):
+    assert run(f"inspect --landing {tmp_path}/absent")[0] == EXIT_FAILED
+    assert "absent does not exist" in caplog.text and "Traceback" not in caplog.text
+
+
 def test_snapshot_commands(spark, run, tmp_path):
     where = f"--landing {tmp_path}/landing --location {tmp_path}/store"
     assert run(f"ingest {where}")[0] == EXIT_FAILED

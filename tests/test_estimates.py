@@ -109,6 +109,29 @@ def test_late_shipments_score_higher_than_punctual_ones(spark, sample_dir):
     assert fmean((a > b) + (a == b) / 2 for a in late for b in punctual) >= 0.75
 
 
+def test_models_find_a_planted_rule_despite_odd_values(spark, tmp_path):
+    """Carrier 0 takes 20 hours and carrier 1 takes 60, against a promise of 36."""
+    shipments = spark.range(600).selectExpr(
+        "id",
+        "string(id % 2) as carrier",
+        "array('EXPRESS', '', null)[int(id % 3)] as service_level",
+        "if(id < 500, string(id % 7), 'never seen') as origin_depot",
+        "if(id % 11 = 0, null, named_struct('depot', 'Q1')) as destination",
+        "double(array('2.5', '0', '-1', 'NaN', null)[int(id % 5)]) as weight_kg",
+        "timestamp_seconds(id * 3600) as created_at",
+        "timestamp_seconds((id + 36) * 3600) as promised_at",
+        "timestamp_seconds((id + 20 + id % 2 * 40) * 3600) as delivered_at",
+    )
+    earlier, later = shipments.where("id < 400"), shipments.where("id >= 400")
+    assert models.train_transit_time(earlier, f"{tmp_path}/hours")
+    assert models.train_late_risk(earlier, f"{tmp_path}/risk")
+    predicted = models.predict_transit_time(later, f"{tmp_path}/hours")
+    for row in models.score_late_risk(predicted, f"{tmp_path}/risk").collect():
+        is_slow = row.carrier == "1"
+        assert row.predicted_hours == pytest.approx(60 if is_slow else 20, rel=0.1)
+        assert row.risk == pytest.approx(float(is_slow), abs=0.1)
+
+
 def test_every_later_shipment_gets_a_prediction(spark, awkward_dir):
     later = outcomes("not is_training"), awkward_dir, "shipment_id"
     for row, exact in paired(estimates.transit_time_model(spark, awkward_dir), *later):

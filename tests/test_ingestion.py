@@ -1,7 +1,10 @@
 """What a run writes, and what is left when it fails. The corrupt file is made up for the test."""
 
+import random
 import uuid
+from collections import Counter
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 import pytest
@@ -12,6 +15,7 @@ from tallyport.plans import corrections, derived, housekeeping
 from tallyport.plans.ingestion import IngestionError, ingest, ingest_and_publish
 from tallyport.plans.snapshot import AUDIT_TRAIL, BATCH_LOG, CHANGE_LOG, QUARANTINE, read_log
 from tallyport.schema import LAST_MODIFIED
+from tallyport.sources import store as store_module
 from tallyport.sources.landing import LandingArea
 from tallyport.sources.memory import from_rows
 from tallyport.sources.store import TableStore
@@ -86,6 +90,30 @@ def test_a_run_stopped_after_any_step_leaves_only_failures_and_the_retry_is_comp
     assert bag(site.store().read(QUARANTINE), "record_id", "reason") == these((8, "NULL_ID"))
 
 
+def test_a_series_of_random_runs_matches_a_dictionary(site, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
+    monkeypatch.setattr(store_module, "LARGE_TABLE_BYTES", 0)
+    site.ingest().check()
+    chance, stored = random.Random(8), {n: (at(2), "A") for n in (1, 2, 3)}
+    record_ids = iter(chance.sample(range(10, 1000), 200))
+    for number in range(2, 7):
+        rows = [
+            (record, chance.randrange(6 * number), at(chance.randint(1, number)), f"v{record}")
+            for record in islice(record_ids, 30)
+        ]
+        land(site.landing / f"b{number}", *chance.sample(rows * 2, len(rows) * 2))
+        winners = {row[1]: row[2:] for row in sorted(rows, key=lambda row: (row[2], row[0]))}
+        written = {s: row for s, row in winners.items() if s not in stored or stored[s][0] < row[0]}
+        operations = {s: "UPDATE" if s in stored else "INSERT" for s in written}
+        stored |= written
+
+        run, counts = site.ingest().check(), Counter(operations.values())
+        assert (run.records_added, run.records_updated) == (counts["INSERT"], counts["UPDATE"])
+        assert site.snapshot() == these(*((s, status) for s, (_, status) in stored.items()))
+        audit = site.log(AUDIT_TRAIL, "shipment_id", "operation_type", run=run)
+        assert audit == these(*operations.items())
+
+
 def test_with_nothing_pending_nothing_is_read_or_written(site):
     site.ingest().check()
     (site.landing / "b1/part-0.parquet").write_bytes(b"no longer Parquet")
@@ -121,6 +149,22 @@ def test_unusable_batches_are_refused_alone_and_taken_once_mended(site):
     assert site.ingest().records_added == 1
 
 
+def test_a_batch_that_does_not_fit_the_snapshot_holds_up_no_other(site):
+    site.ingest().check()
+    layouts = {
+        "narrow": ({"shipment_id": pa.int32()}, (4, 4, at(3), "B")),
+        "retyped": ({"status": pa.list_(pa.string())}, (5, 5, at(3), ["B"])),
+        "reserved": ({"modified_at": pa.string()}, (6, 6, at(3), "B", "some day")),
+    }
+    for batch, (columns, row) in layouts.items():
+        land(site.landing / batch, row, columns=RECORD_COLUMNS | columns)
+    assert site.ingest().refused == {
+        "retyped": "status is array, not string",
+        "reserved": "modified_at is a reserved name",
+    }
+    assert site.snapshot() == these((1, "A"), (2, "A"), (3, "A"), (4, "B"))
+
+
 def test_a_strict_run_writes_nothing_from_a_flawed_batch(site):
     land(site.landing / "b2", (4, 1, at(9), "fine"), (5, 5, "bad", "flawed"))
     land(site.landing / "b3")

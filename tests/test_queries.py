@@ -1,9 +1,12 @@
 """Every exact query against its SQL, on the sample tables and on the awkward ones."""
 
+from pathlib import Path
+
 import pytest
 
 from tallyport.queries import (
     audits,
+    by_name,
     exports,
     history,
     ingestion,
@@ -88,6 +91,12 @@ def test_query_matches_its_sql(spark, data_dir, query):
     assert assert_matches(query(spark, data_dir), EXPECTED[query], data_dir)
 
 
+def test_the_readme_gives_the_purpose_of_every_query():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    for name, query in by_name().items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in readme
+
+
 def test_path_check_counts_files_only_where_there_is_data(spark, data_dir):
     result = landing.landing_path_check(spark, data_dir)
     rows = assert_matches(result, landing.PATH_STATES_SQL, data_dir, ["file_count"])

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyport.operators import skew, word_stats
 from tallyport.operators.chains import trace_replacements
 from tallyport.operators.ranking import median_of_histogram
-from tallyport.queries import audits, exports, history, ingestion, maintenance, text
+from tallyport.queries import audits, exports, history, ingestion, maintenance, streams, text
+from tallyport.sources import store
 from tallyport.sources.memory import from_lines, from_rows
 from tests.compare import assert_matches
 from tests.rows import bag, these
@@ -134,6 +135,22 @@ def test_results_hold_when_the_keys_are_too_many_to_list(
     assert_matches(query(spark, awkward_dir), sql, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (text.word_count_incremental, text.WORD_TOTALS_BY_RUN_SQL),
+        (streams.stream_word_count_once, streams.WORDS_OF_DISTINCT_MESSAGES_SQL),
+        (streams.stream_status_changes, streams.STATUS_CHANGES_SQL),
+        (streams.stream_silent_shipments, streams.SILENCES_SQL),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_results_hold_when_stored_tables_are_large(spark, awkward_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(store, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(store, "MAX_PATCHES", 1)
+    assert_matches(query(spark, awkward_dir), sql, awkward_dir)
+
+
 def test_ranks_run_on_across_many_ranges(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallyport.operators import skew
 from tallyport.sources import store as store_module
 from tallyport.sources.catalog import publish, store_behind
 from tallyport.sources.memory import from_rows
@@ -82,6 +83,18 @@ def test_upserts_match_a_dictionary_while_patches_are_merged(
         assert len(store.folders("t")) <= 3
 
 
+def test_a_large_table_is_narrowed_to_few_keys_only(store, pairs, monkeypatch):
+    store.replace("t", pairs((1, "a"), (2, "b"), (3, "c"), (4, "d")))
+    store.upsert("t", pairs((2, "new"), (3, None)), ["k"], delete_where=F.isnull("v"))
+    keys = store.spark.range(1, 4).selectExpr("int(id) as k")
+    everything = these((1, "a"), (2, "new"), (4, "d"))
+    assert bag(store.read_for("t", keys)) == everything
+    monkeypatch.setattr(store_module, "LARGE_TABLE_BYTES", 0)
+    assert bag(store.read_for("t", keys)) == these((1, "a"), (2, "new"))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 2)
+    assert bag(store.read_for("t", keys)) == everything
+
+
 def test_an_upsert_does_not_rewrite_the_table(store, pairs):
     store.replace("t", pairs((1, "a"), (2, "b")))
     before = store.folders("t")

@@ -81,6 +81,15 @@ def test_the_global_window_fires_once_at_the_end(feed):
     assert stream.emitted(windows.TOTALS) == these(("tick", 3), ("tock", 1))
 
 
+def test_a_backlog_can_be_worked_off_one_file_at_a_time(spark, feed):
+    stream = feed(word_tables.fire_panes, partial(watch_lines, maxFilesPerTrigger=1))
+    for line in ("tick tock", "tick tick"):
+        send_lines(spark, str(stream.inbox), [line])
+    stream.run()
+    panes = word_tables.panes(stream.store())
+    assert bag(panes, "word", "n") == these(("tick", 1), ("tock", 1), ("tick", 2))
+
+
 def test_lines_from_memory_are_sent_one_second_apart(spark, feed):
     stream = feed(partial(windows.count_per_window, lateness_seconds=0))
     send_lines(spark, str(stream.inbox), ["a", "a b", "a"], start=NEW_YEAR - timedelta(seconds=2))
