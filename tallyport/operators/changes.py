@@ -14,7 +14,8 @@ from tallyport.operators.ranking import first_per_key, last_per_key
 from tallyport.operators.validation import is_valid, valid_records, with_modified_at
 from tallyport.schema import INSERT, LAST_MODIFIED, SKIP, UPDATE
 
-# The fields shown in a version diff, with the SQL expression that reads each from a row.
+# The fields shown in a version diff, with the SQL expression that reads each from a row. A list is
+# measured by one of its fields, so that the others are not read.
 DIFF_FIELDS = {
     "status": "status",
     "carrier": "carrier",
@@ -22,8 +23,8 @@ DIFF_FIELDS = {
     "destination.city": "destination.city",
     "destination.postcode": "destination.postcode",
     "notes": "notes",
-    "package_count": "array_size(packages)",
-    "scan_count": "array_size(scans)",
+    "package_count": "array_size(packages.weight_kg)",
+    "scan_count": "array_size(scans.code)",
 }
 
 
@@ -156,7 +157,7 @@ def field_differences(
 ) -> DataFrame:
     """One row ``shipment_id, field, old_value, new_value`` per field that an update changes."""
     values = F.expr(f"array({', '.join(f'string({field})' for field in fields.values())})")
-    valid = valid_records(records, "record_id", values.alias("fields"))
+    valid = valid_records(records.withColumn("fields", values), "record_id", "fields")
     changed = changes(valid, snapshot.withColumn("fields", values), ["fields"])
     side_by_side = F.arrays_zip(
         F.lit(list(fields)).alias("field"),

@@ -90,12 +90,12 @@ def _through_structs(path: tuple[str, ...], value: Column, data_type: DataType)
             yield from _through_structs((*path, child.name), value[child.name], child.dataType)
 
 
-def flat_tables(rows: DataFrame, name: str, key: str) -> list[FlatTable]:
+def flat_tables(rows: DataFrame, name: str, *key: str) -> list[FlatTable]:
     """Split rows of any schema into one flat table for them and one for each list or map level.
 
-    ``key`` must identify a row and stay the same each time ``rows`` is read. Struct fields become
-    columns. Nothing is lost: ``<struct>_present`` tells a null struct from one full of nulls, and
-    ``<list>_count`` tells a null list from an empty one.
+    The ``key`` columns must identify a row and stay the same each time ``rows`` is read. Struct
+    fields become columns. Nothing is lost: ``<struct>_present`` tells a null struct from one full
+    of nulls, and ``<list>_count`` tells a null list from an empty one.
     """
     table_names = _Names()
 
@@ -121,4 +121,4 @@ def flat_tables(rows: DataFrame, name: str, key: str) -> list[FlatTable]:
             numbered = elements.withColumn(number, F.col(number) + 1)
             yield from split(numbered, table_names.claim(table, *path), table, (*keys, number))
 
-    return list(split(rows, table_names.claim(name), None, (key,)))
+    return list(split(rows, table_names.claim(name), None, key))

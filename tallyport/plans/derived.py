@@ -18,6 +18,11 @@ TOTALS_KEY = ("account_id", "status")
 _MERGED_RUNS = "runs_in_status_totals"
 
 
+def without_contents(records: DataFrame) -> DataFrame:
+    """The records with only what the package table keeps of a package, so that no more is read."""
+    return records.withColumn("packages", F.arrays_zip("packages.barcode", "packages.weight_kg"))
+
+
 def _packages(shipments: DataFrame, keep_empty: bool = False) -> DataFrame:
     rows = package_rows(shipments, "shipment_id", "record_id", keep_empty=keep_empty)
     return rows.select("shipment_id", "package_no", "barcode", "weight_kg", "record_id")
@@ -25,7 +30,7 @@ def _packages(shipments: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 def create_package_table(store: TableStore, snapshot: DataFrame) -> None:
     """Store one row for every package of the snapshot."""
-    store.replace(PACKAGES, _packages(snapshot))
+    store.replace(PACKAGES, _packages(without_contents(snapshot)))
 
 
 def sync_package_table(store: TableStore, changed: DataFrame) -> None:

@@ -4,6 +4,7 @@ Each export is one transaction on a table store. Repeating it replaces the earli
 whole, and its tables always belong together.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,8 @@ RECORDS = "records"
 RECORD_PACKAGES = "record_packages"
 
 _DAY_FOLDERS = ("year", "month", "day")
-_ROW_IDS_PER_PIECE_BITS = 14
+# The copies of a record are numbered in pieces of up to about a million neighbouring rows.
+_ROW_IDS_PER_PIECE_BITS = 20
 _FLAT_MANIFEST_SCHEMA = """
     table_name string, parent_table string, key_columns string, columns string, row_count bigint
 """
@@ -100,12 +102,7 @@ def linked_rows(store: TableStore) -> DataFrame:
     )
 
 
-def export_flat(rows: DataFrame, name: str, location: str) -> DataFrame:
-    """Store rows of any nested schema as linked flat tables, one for each list level.
-
-    Every table has the generated ``_row_id`` of its source row, and a child table adds its list
-    positions. Returns a manifest with each table's parent, key, columns and number of rows.
-    """
+def _store_flat(rows: DataFrame, key: Sequence[str], name: str, location: str) -> DataFrame:
     spark = rows.sparkSession
     store = TableStore(spark, location)
 
@@ -114,9 +111,28 @@ def export_flat(rows: DataFrame, name: str, location: str) -> DataFrame:
         keys, columns = ", ".join(table.keys), ", ".join(written.columns)
         return table.name, table.parent, keys, columns, written.count()
 
-    with temporary_folder(spark, "numbered") as folder:
-        numbered = materialize(rows.withColumn("_row_id", F.monotonically_increasing_id()), folder)
-        tables = flat_tables(numbered, name, "_row_id")
-        manifest = concurrently(spark, *(partial(write, table) for table in tables))
+    tables = flat_tables(rows, name, *key)
+    manifest = concurrently(spark, *(partial(write, table) for table in tables))
     store.commit()
     return from_rows(spark, manifest, _FLAT_MANIFEST_SCHEMA)
+
+
+def export_flat(rows: DataFrame, name: str, location: str) -> DataFrame:
+    """Store rows of any nested schema as linked flat tables, one for each list level.
+
+    Every table has the generated ``_row_id`` of its source row, and a child table adds its list
+    positions. Returns a manifest with each table's parent, key, columns and number of rows.
+    """
+    with temporary_folder(rows.sparkSession, "numbered") as folder:
+        numbered = materialize(rows.withColumn("_row_id", F.monotonically_increasing_id()), folder)
+        return _store_flat(numbered, ["_row_id"], name, location)
+
+
+def export_files_flat(scan: DataFrame, name: str, location: str) -> DataFrame:
+    """Like ``export_flat``, for rows straight from Parquet files, which then need no copy.
+
+    A row is identified by its place in those files: ``_source_file`` and ``_source_row``.
+    """
+    place = {"_source_file": "_metadata.file_path", "_source_row": "_metadata.row_index"}
+    located = scan.withColumns({column: F.col(field) for column, field in place.items()})
+    return _store_flat(located, list(place), name, location)

@@ -58,7 +58,7 @@ def flatten_any_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest of the stored tables, with each one's parent, key, columns and number of rows.
     """
     records = read_table(spark, data_dir, "shipment_landing")
-    return exports.export_flat(records, "shipment", scratch_folder(spark, "flat"))
+    return exports.export_files_flat(records, "shipment", scratch_folder(spark, "flat"))
 
 
 def record_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ def snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     with folders_and_store(spark, data_dir, SNAPSHOT, BATCH_LOG) as (landing_path, location):
         ingest(spark, landing_path, SNAPSHOT, location).check()
     snapshot = TableStore(spark, location).read(SNAPSHOT)
-    return snapshot.selectExpr(*SNAPSHOT_COLUMNS, "array_size(packages) as package_count")
+    package_count = changes.DIFF_FIELDS["package_count"]
+    return snapshot.selectExpr(*SNAPSHOT_COLUMNS, f"{package_count} as package_count")
 
 
 INGESTED_SNAPSHOT_SQL = f"""
@@ -119,12 +120,13 @@ def snapshot_ingest_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     knows only what the first one stored, and finds nothing to do.
     """
     counts = ("batches", "rows_read", "rows_invalid", "records_added", "records_updated")
+    location = stored_copies(spark, data_dir, SNAPSHOT, BATCH_LOG)
+    records = read_table(spark, data_dir, "shipment_landing")
     summaries = []
-    with folders_and_store(spark, data_dir, SNAPSHOT, BATCH_LOG) as (landing_path, location):
-        for run_no in (1, 2):
-            run = ingest(spark, landing_path, SNAPSHOT, location).check()
-            snapshot_rows = TableStore(spark, location).read(SNAPSHOT).count()
-            summaries.append((run_no, run.status, *attrgetter(*counts)(run), snapshot_rows))
+    for run_no in (1, 2):
+        run = ingest(spark, records, SNAPSHOT, location).check()
+        snapshot_rows = TableStore(spark, location).read(SNAPSHOT).count()
+        summaries.append((run_no, run.status, *attrgetter(*counts)(run), snapshot_rows))
     count_columns = ", ".join(f"{name} bigint" for name in (*counts, "snapshot_rows"))
     return from_rows(spark, summaries, f"run_no int, status string, {count_columns}")
 

@@ -150,7 +150,8 @@ def package_table_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, scratch_folder(spark, "packages"))
     derived.create_package_table(store, snapshot)
     store.commit()
-    valid = valid_records(pending_records(spark, data_dir), "record_id", "packages")
+    pending = derived.without_contents(pending_records(spark, data_dir))
+    valid = valid_records(pending, "record_id", "packages")
     derived.sync_package_table(store, changes(valid, snapshot))
     store.commit()
     return store.read(derived.PACKAGES)

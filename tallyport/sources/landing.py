@@ -19,7 +19,7 @@ from tallyport.schema import LANDED_FILE_SCHEMA, LAST_MODIFIED
 from tallyport.session import concurrently
 from tallyport.sources import files
 from tallyport.sources.memory import no_rows
-from tallyport.sources.tables import grouped_for_folders, union_by_name
+from tallyport.sources.tables import grouped_for_folders, is_in_folder_order, union_by_name
 
 _PREFIX = "batch_id="
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
@@ -57,7 +57,9 @@ def require_parquet(spark: SparkSession, pattern: str) -> bool:
 
 def write_batches(records: DataFrame, landing_path: str) -> None:
     """Create a landing area with one folder per ``batch_id``."""
-    grouped_for_folders(records, "batch_id").write.partitionBy("batch_id").parquet(landing_path)
+    if not is_in_folder_order(records, "batch_id"):
+        records = grouped_for_folders(records, "batch_id")
+    records.write.partitionBy("batch_id").parquet(landing_path)
 
 
 def mark_exported(spark: SparkSession, landing_path: str, batch_ids: Iterable[str]) -> None:

@@ -10,6 +10,7 @@ from tallyport.sources import files
 from tallyport.sources.memory import no_rows
 
 _SALTS_PER_FOLDER = 8
+_MIN_WRITING_TASKS = 4
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +31,20 @@ def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def is_in_folder_order(scan: DataFrame, column: str) -> bool:
+    """Whether a scan can be written into a folder per value of ``column`` without a shuffle.
+
+    That takes several tasks, each of which meets only a few of the values, as in a table that was
+    appended to batch by batch. Otherwise the write would be slow or give very many small files.
+    """
+    if scan.rdd.getNumPartitions() < _MIN_WRITING_TASKS:
+        return False
+    to_write = scan.select(F.spark_partition_id().alias("_task"), column).distinct()
+    counts = to_write.agg(F.count("*"), F.count_distinct("_task"), F.count_distinct(column))
+    file_count, tasks, folders = counts.first()
+    return tasks >= _MIN_WRITING_TASKS and file_count <= 2 * (tasks + folders)
+
+
 def grouped_for_folders(rows: DataFrame, *columns: str) -> DataFrame:
     """Shuffle rows so that a write partitioned by ``columns`` gives few files of an even size.
 

@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pytest
+
 from tallyport.operators.flatten import flat_tables
 from tallyport.plans import exports
 from tallyport.schema import LAST_MODIFIED
@@ -32,14 +34,21 @@ def test_every_row_is_either_validated_or_rejected(spark, awkward_dir, tmp_path)
     assert dict(rejected.dtypes) == dict(records.dtypes) | {"reason": "string"}
 
 
-def test_nested_records_can_be_rebuilt_from_their_flat_tables(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("export", "link"),
+    [(exports.export_flat, "_row_id"), (exports.export_files_flat, "_source_row")],
+    ids=["generated ids", "places in the file"],
+)
+def test_nested_records_can_be_rebuilt_from_their_flat_tables(
+    spark, awkward_dir, tmp_path, export, link
+):
     records = read_table(spark, awkward_dir, "shipment_landing").select("destination", "packages")
-    exports.export_flat(records, "r", str(tmp_path))
+    export(records, "r", str(tmp_path))
     store = TableStore(spark, str(tmp_path))
     rows = {name: records_of(store.read(name).toArrow()) for name in store}
-    packages = {(p["_row_id"], p["packages_no"]): p for p in rows["r_packages"]}
+    packages = {(p[link], p["packages_no"]): p for p in rows["r_packages"]}
     entries = {
-        (e["_row_id"], e["packages_no"], e["contents_no"]): e for e in rows["r_packages_contents"]
+        (e[link], e["packages_no"], e["contents_no"]): e for e in rows["r_packages_contents"]
     }
 
     def listed(table, key, length, build):
@@ -50,7 +59,7 @@ def test_nested_records_can_be_rebuilt_from_their_flat_tables(spark, awkward_dir
         return {name: row[name] for name in ("sku", "quantity", "unit_price")}
 
     def package(row):
-        key = row["_row_id"], row["packages_no"]
+        key = row[link], row["packages_no"]
         contents = listed(entries, key, row["contents_count"], entry)
         return {"barcode": row["barcode"], "weight_kg": row["weight_kg"], "contents": contents}
 
@@ -58,7 +67,7 @@ def test_nested_records_can_be_rebuilt_from_their_flat_tables(spark, awkward_dir
         place = {name: row[f"destination_{name}"] for name in ("depot", "city", "postcode")}
         return {
             "destination": place if row["destination_present"] else None,
-            "packages": listed(packages, (row["_row_id"],), row["packages_count"], package),
+            "packages": listed(packages, (row[link],), row["packages_count"], package),
         }
 
     rebuilt = [record(row) for row in rows["r"]]

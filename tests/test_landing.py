@@ -12,6 +12,7 @@ from tallyport.queries.inputs import read_batch_log
 from tallyport.schema import LAST_MODIFIED
 from tallyport.sources.landing import LandingArea, LandingError, require_parquet, write_batches
 from tallyport.sources.memory import from_rows
+from tallyport.sources.tables import is_in_folder_order
 from tests.rows import RECORD_COLUMNS, at, bag, land, these, write_file
 
 
@@ -49,6 +50,17 @@ def test_any_batch_id_survives_the_folder_layout(spark, tmp_path):
     assert bag(landing.read()) == these(*enumerate(ids))
 
 
+@pytest.mark.parametrize(("batch", "is_ordered"), [("id div 100", True), ("id % 12", False)])
+def test_records_are_shuffled_into_folders_only_if_they_are_mixed(
+    spark, tmp_path, batch, is_ordered
+):
+    records = spark.range(1200, numPartitions=32).selectExpr("id", f"string({batch}) as batch_id")
+    assert is_in_folder_order(records, "batch_id") == is_ordered
+    write_batches(records, str(tmp_path / "l"))
+    assert bag(LandingArea(spark, str(tmp_path / "l")).read()) == bag(records)
+    assert len(list(tmp_path.glob("l/*/*.parquet"))) <= 12 * 8
+
+
 def test_the_base_path_may_hold_any_characters(spark, tmp_path):
     base = tmp_path / "läng 100% \U0001d433+"
     land(base / "batch_id=b1", (1, 1, at(1), "A"))

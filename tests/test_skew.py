@@ -112,6 +112,7 @@ def test_results_hold_beyond_every_size_limit(
     monkeypatch.setattr(skew, "CROWDED_GROUP_ROWS", 15)
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
     monkeypatch.setattr(word_stats, "_RANKS_PER_CHUNK", 2)
+    monkeypatch.setattr("tallyport.plans.exports._ROW_IDS_PER_PIECE_BITS", 5)
     assert_matches(query(spark, awkward_dir), sql, awkward_dir, open_columns)
 
 
