@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyport.sources import files
 from tallyport.sources.memory import no_rows
 
-_SALTS_PER_FOLDER = 8
+_SALTS_PER_FOLDER = 4
 _MIN_WRITING_TASKS = 4
 
 

@@ -58,7 +58,7 @@ def test_records_are_shuffled_into_folders_only_if_they_are_mixed(
     assert is_in_folder_order(records, "batch_id") == is_ordered
     write_batches(records, str(tmp_path / "l"))
     assert bag(LandingArea(spark, str(tmp_path / "l")).read()) == bag(records)
-    assert len(list(tmp_path.glob("l/*/*.parquet"))) <= 12 * 8
+    assert len(list(tmp_path.glob("l/*/*.parquet"))) <= 12 * 4
 
 
 def test_the_base_path_may_hold_any_characters(spark, tmp_path):
