@@ -34,7 +34,8 @@ def check_paths(landing: LandingArea, expected: DataFrame) -> DataFrame:
     """Judge from the file system each ``batch_id`` that is ``expected`` or has a folder.
 
     ``state`` is MISSING without a folder, EMPTY without a Parquet file and OK otherwise. Marker
-    files are not data. Files are listed and rows counted by Spark, from metadata only.
+    files are not data. Files are listed and rows counted by Spark, from metadata only. To check
+    a single path or pattern and raise an error, use ``landing.require_parquet``.
     """
     return (
         expected.select("batch_id")

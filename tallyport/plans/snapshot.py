@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyport.operators.changes import operation_counts
-from tallyport.operators.validation import missing_columns, rejected_records, with_typed_time
+from tallyport.operators.validation import (
+    missing_columns,
+    rejected_records,
+    required_fields_report,
+    with_typed_time,
+)
 from tallyport.schema import DELETE, LAST_MODIFIED, RESERVED_COLUMNS, SUCCESS
 from tallyport.session import concurrently
 from tallyport.sources.layouts import type_conflicts
@@ -50,12 +55,14 @@ class BatchOutcome:
 
 
 def read_log(store: TableStore, name: str, run_id: str | None = None) -> DataFrame:
-    """The batch log, audit trail or change log in its fixed schema: whole, or for one run.
+    """The batch log, audit trail or change log with its fixed columns: whole, or for one run.
 
     A log that does not exist yet is empty, and a column that its rows lack is null.
     """
     schema = StructType.fromDDL(f"{_LOG_SCHEMAS[name]}, run_id string")
-    rows = store.read(name, if_absent=schema).to(schema)
+    stored = store.read(name, if_absent=schema)
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in stored.columns}
+    rows = stored.withColumns(absent).select(*schema.names)
     return rows.where(F.col("run_id") == run_id) if run_id else rows
 
 
@@ -147,5 +154,16 @@ class SnapshotUpdate:
         entries = from_rows(self.store.spark, rows, schema).coalesce(1)
         self._append(BATCH_LOG, entries.withColumn("processed_timestamp", F.now()))
 
+    def log_applied(self, records: DataFrame) -> None:
+        """Add a SUCCESS row to the batch log for every batch among ``records``."""
+        entries = required_fields_report(records).selectExpr(
+            "batch_id",
+            f"'{SUCCESS}' as status",
+            "row_count as rows_read",
+            "row_count - valid_rows as rows_invalid",
+            "current_timestamp() as processed_timestamp",
+        )
+        self._append(BATCH_LOG, entries)
+
     def _append(self, table: str, rows: DataFrame) -> None:
         self.store.append(table, rows.withColumn("run_id", F.lit(self.run_id)))

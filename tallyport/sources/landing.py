@@ -19,7 +19,12 @@ from tallyport.schema import LANDED_FILE_SCHEMA, LAST_MODIFIED
 from tallyport.session import concurrently
 from tallyport.sources import files
 from tallyport.sources.memory import no_rows
-from tallyport.sources.tables import grouped_for_folders, is_in_folder_order, union_by_name
+from tallyport.sources.tables import (
+    grouped_for_folders,
+    is_in_folder_order,
+    union_by_name,
+    watch_folder,
+)
 
 _PREFIX = "batch_id="
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
@@ -265,6 +270,5 @@ def watch_batches(
     """
     if files.is_pattern(landing_path):
         raise LandingError(f"{landing_path} is a pattern, but a stream needs the base path itself")
-    reader = spark.readStream.schema(schema).options(**_PARQUET_FILES, **options)
-    batch_id = _batch_id_below(spark, landing_path, _FILE_PATH)
-    return reader.parquet(landing_path).withColumn("batch_id", batch_id)
+    records = watch_folder(spark, landing_path, schema, **_PARQUET_FILES, **options)
+    return records.withColumn("batch_id", _batch_id_below(spark, landing_path, _FILE_PATH))

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyport.sources import files
 from tallyport.sources.memory import no_rows
@@ -26,6 +27,18 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str, schema: s
     return spark.read.schema(schema).parquet(path)
 
 
+def watch_folder(
+    spark: SparkSession, path: str, schema: StructType | str, **options: str | int
+) -> DataFrame:
+    """The Parquet files at any depth below a folder as a stream, with options for the file source.
+
+    Every new file counts, however old it is. By default Spark would silently skip one that was
+    written more than a week before the newest, such as an export that was held up.
+    """
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d", **options}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
+
+
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of several tables, with columns matched by name and null where a table lacks one."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

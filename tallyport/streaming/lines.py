@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyport.functions.time import DAY
 from tallyport.schema import LINE_SCHEMA
 from tallyport.sources.memory import from_rows
+from tallyport.sources.tables import watch_folder
 
 # Spark's watermark starts at 1970 and would drop anything older, so windows run on a clock that
 # is ahead of event time by whole days, about two thousand years' worth.
@@ -22,8 +23,7 @@ def watch_lines(spark: SparkSession, inbox: str, **options: str | int) -> DataFr
 
     ``options`` go to Spark's file source: ``maxBytesPerTrigger``, for one, limits a delivery.
     """
-    reader = spark.readStream.schema(LINE_SCHEMA).options(**options)
-    return reader.parquet(inbox, recursiveFileLookup=True)
+    return watch_folder(spark, inbox, LINE_SCHEMA, **options)
 
 
 def _send(spark: SparkSession, inbox: str, messages: list[tuple], schema: str) -> None:

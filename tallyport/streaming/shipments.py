@@ -35,7 +35,10 @@ _CLOCK = "silence_clock_seconds"
 def keep_snapshot_current(
     records: DataFrame, location: str, target_table: str = SNAPSHOT
 ) -> DataStreamWriter:
-    """Upsert each delivery into the snapshot, with quarantine, audit rows and change summary."""
+    """Upsert each delivery into the snapshot, with quarantine, audit rows and change summary.
+
+    Its batches are logged as done, so that they can be archived or withdrawn like any other.
+    """
 
     def upsert(delivery: DataFrame, store: TableStore) -> None:
         update = SnapshotUpdate(store, target_table)
@@ -44,6 +47,7 @@ def keep_snapshot_current(
         concurrently(
             store.spark,
             partial(update.quarantine, delivery),
+            partial(update.log_applied, delivery),
             lambda: update.log_written(update.upsert(changes.without_skips(winners))),
         )
 

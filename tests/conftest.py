@@ -10,10 +10,13 @@ from tests.awkward import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its time zone is far from UTC, since no result may depend on it."""
+    """A local session that, like a cluster, tries a failed task again.
+
+    Its time zone is far from UTC, since no result may depend on it.
+    """
     folder = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.driver.memory", "4g")

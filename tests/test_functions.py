@@ -1,8 +1,9 @@
 """Column expressions against plain Python. The malformed texts are made up for the tests."""
 
 import hashlib
+import re
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -47,6 +48,29 @@ def test_only_the_export_format_parses(spark):
     assert parsed == expected | dict.fromkeys(bad)
 
 
+def strictly_parsed(time_text: str) -> float | None:
+    if not re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\d[+-]\d\d[0-5]\d", time_text, re.ASCII):
+        return None
+    try:
+        parsed = datetime.strptime(time_text, "%Y-%m-%dT%H:%M:%S%z")
+    except ValueError:
+        return None
+    return parsed.timestamp() if abs(parsed.utcoffset()) <= timedelta(hours=18) else None
+
+
+def test_every_small_corruption_of_a_time_is_judged_as_python_does(spark):
+    times = ["2024-02-29T23:59:59+1800", "0001-01-01T00:00:00-0000", "1900-02-28T14:50:00-0945"]
+    corrupted = {
+        good[:place] + insertion + good[place + dropped :]
+        for good in times
+        for place in range(len(good) + 1)
+        for insertion in ["", *"0123456789+-:.TtZ \n\u0663"]
+        for dropped in (0, 1)
+    }
+    parsed = applied(spark, corrupted, lambda column: F.unix_seconds(time.parse_time(column)))
+    assert parsed == {time_text: strictly_parsed(time_text) for time_text in corrupted}
+
+
 def test_repair_guesses_nothing(spark):
     expected = {
         " 2025-01-01 10:00:00.75Z ": "2025-01-01T10:00:00+0000",

@@ -1,4 +1,7 @@
-"""What a run writes, and what is left when it fails. The corrupt file is made up for the test."""
+"""What a run writes, and what is left when it fails.
+
+All records, ill-formed times and corrupt files here are made up for the tests.
+"""
 
 import random
 import uuid
@@ -194,6 +197,16 @@ def test_a_batch_with_other_columns_widens_the_snapshot(site):
     )
 
 
+def test_the_two_required_columns_are_enough_and_ids_may_be_text(spark, tmp_path):
+    site, columns = Site(spark, tmp_path), {"shipment_id": pa.string(), LAST_MODIFIED: pa.string()}
+    for batch, day in (("b1", 1), ("b2", 2)):
+        land(site.landing / batch, ("S-1", at(day)), ("S-2", at(1)), columns=columns)
+        site.ingest().check()
+    assert site.log(AUDIT_TRAIL, "shipment_id", "operation_type") == these(
+        ("S-1", "INSERT"), ("S-2", "INSERT"), ("S-1", "UPDATE")
+    )
+
+
 def test_without_record_ids_ties_do_not_depend_on_row_order(spark):
     rows = [(1, at(1), status) for status in ("A", None, "C", "D")]
     schema = f"shipment_id long, {LAST_MODIFIED} string, status string"

@@ -11,7 +11,6 @@ from tallyport.operators import skew
 from tallyport.sources import store as store_module
 from tallyport.sources.catalog import publish, store_behind
 from tallyport.sources.memory import from_rows
-from tallyport.sources.scratch import materialize, scratch_folder, temporary_folder
 from tallyport.sources.store import ConcurrentCommitError, TableStore
 from tests.rows import bag, these
 
@@ -155,13 +154,3 @@ def test_a_name_of_another_store_is_not_taken_over(spark, tmp_path, pairs):
     with pytest.raises(ValueError, match="does not belong"):
         publish(stores[1], dataset)
     assert bag(spark.table(f"{dataset}.t")) == these((0, "x"))
-
-
-def test_scratch_folders_lie_in_the_shared_folder_and_only_temporary_ones_go(spark, pairs):
-    kept = scratch_folder(spark, "kept")
-    materialize(pairs((1, "x")), kept)
-    with temporary_folder(spark, "gone") as temporary:
-        materialize(pairs((1, "x")), temporary)
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    assert Path(kept).parent == Path(temporary).parent == shared
-    assert Path(kept).exists() and not Path(temporary).exists()

@@ -1,5 +1,6 @@
 """Streaming jobs delivery by delivery: when results appear, and what a crash leaves behind."""
 
+import os
 from datetime import UTC, datetime, timedelta
 from functools import partial
 from itertools import count
@@ -9,8 +10,10 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tallyport.operators.words import count_words
+from tallyport.plans.corrections import withdraw_batch
+from tallyport.plans.ingestion import ingest
 from tallyport.plans.snapshot import AUDIT_TRAIL, CHANGE_LOG, QUARANTINE, SNAPSHOT
-from tallyport.sources.landing import watch_batches
+from tallyport.sources.landing import LandingArea, watch_batches
 from tallyport.sources.store import TableStore
 from tallyport.streaming import shipments, windows, word_tables
 from tallyport.streaming.delivery import checkpointed, drain
@@ -200,6 +203,25 @@ def test_each_delivery_is_upserted_and_logged_once(feed):
     assert bag(read(QUARANTINE), "record_id", "reason") == these((2, "BAD_TIME"))
 
 
+def test_a_batch_written_long_before_it_lands_is_not_skipped(feed):
+    stream = feed(shipments.emit_status_changes, watch_batches)
+    stream.batch("b2", (1, 1, at(2), "A"))
+    land(stream.inbox / "b1", (2, 2, at(1), "A"))
+    written = (datetime.now(UTC) - timedelta(days=400)).timestamp()
+    os.utime(stream.inbox / "b1/part-0.parquet", (written, written))
+    stream.run()
+    assert bag(shipments.status_feed(stream.store()), "shipment_id") == these((1,), (2,))
+
+
+def test_streamed_batches_are_done_for_the_batch_jobs_too(spark, feed):
+    stream = feed(shipments.keep_snapshot_current, watch_batches)
+    stream.batch("b1", (1, 1, at(1), "A"), (2, None, at(1), "A"))
+    stream.batch("b2", (3, 1, at(2), "bad"))
+    assert ingest(spark, str(stream.inbox), SNAPSHOT, stream.location).check().batches == 0
+    records = LandingArea(spark, str(stream.inbox)).read()
+    assert bag(withdraw_batch(records, SNAPSHOT, stream.location, "b2")) == these((1, "RESTORE"))
+
+
 def test_a_file_sent_again_is_not_routed_again(feed):
     stream = feed(shipments.route_by_validity, watch_batches)
     records = [(1, 1, at(1), "A"), (2, 1, None, "A")]
