@@ -50,9 +50,9 @@ def backfill(
 ) -> DataFrame:
     """Apply the batches from ``first_batch`` to ``last_batch`` again, whatever the log says.
 
-    Only folders in that range are opened, retired ones too. Only new or later records are written,
-    so lost writes are repaired, newer ones stay, and a repeat changes nothing. The batch log and
-    the quarantine are left to the regular run.
+    Only folders in that range are opened, but all of them: retired and withdrawn ones too. Only
+    new or later records are written, so lost writes are repaired, newer ones stay, and a repeat
+    changes nothing. The batch log and the quarantine are left to the regular run.
     """
     landing = LandingArea(spark, landing_path, include_retired=True)
     landing.check()

@@ -30,7 +30,7 @@ from tallyport.operators.batches import only_pending
 from tallyport.operators.validation import required_fields_report, valid_records, with_modified_at
 from tallyport.plans.snapshot import BATCH_LOG, BatchOutcome, SnapshotUpdate, read_log
 from tallyport.schema import FAILED, SUCCESS
-from tallyport.session import concurrently
+from tallyport.session import concurrently, labelled
 from tallyport.sources.catalog import DEFAULT_DATASET, publish
 from tallyport.sources.landing import LandingArea, LandingTable
 from tallyport.sources.memory import from_texts
@@ -171,7 +171,8 @@ class _Run:
 
     def _step(self, name: str, action: Callable):
         try:
-            result = action()
+            with labelled(self.spark, f"ingestion {self.update.run_id}: {name}"):
+                result = action()
             log.info("run %s finished step %s", self.update.run_id, name)
             if self.after_step:
                 self.after_step(name)

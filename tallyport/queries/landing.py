@@ -137,6 +137,20 @@ from landed group by batch_id
 """
 
 
+def validated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the landed rows that pass validation, with their modified time as an instant.
+
+    These are the rows that all later steps work on. Copies are still there; nothing is written.
+    """
+    valid = validation.valid_records(read_table(spark, data_dir, "shipment_landing"))
+    return valid.select("record_id", "batch_id", "shipment_id", "modified_at", "status")
+
+
+VALID_RECORDS_SQL = f"""
+with {VALID} select record_id, batch_id, shipment_id, modified_at, status from valid
+"""
+
+
 def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid and invalid rows apart, so that a bad row neither stops a job nor gets lost.
 

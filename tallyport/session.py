@@ -24,6 +24,18 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+@contextmanager
+def labelled(spark: SparkSession, description: str) -> Iterator[None]:
+    """Name the Spark jobs that this thread starts in a block, for the event log and monitoring."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty("spark.job.description")
+    context.setJobDescription(description)
+    try:
+        yield
+    finally:
+        context.setJobDescription(outer)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block. Lineage is kept, so a lost executor only costs recomputation."""

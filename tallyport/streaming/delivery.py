@@ -1,5 +1,6 @@
 """Starting streaming jobs, and applying each delivery (micro-batch) to stored tables once."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyport.session import session_defaults
 from tallyport.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 # State lives on local disk instead of the heap, and only its changes are uploaded at a commit.
 # Sessions are merged in each task before the shuffle, so a busy sender arrives as a few rows.
 _STATE_SETTINGS = {
@@ -26,6 +29,13 @@ def start(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
         return job.start()
 
 
+def _log_progress(query: StreamingQuery) -> None:
+    for progress in query.recentProgress:
+        log.info("%s: delivery %d took %d ms", query.name, progress.batchId, progress.batchDuration)
+        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            log.warning("%s: delivery %d dropped late lines", query.name, progress.batchId)
+
+
 def drain(spark: SparkSession, job: DataStreamWriter, flush: bool = True) -> None:
     """Let a job process all that has arrived, and stop it.
 
@@ -39,11 +49,13 @@ def drain(spark: SparkSession, job: DataStreamWriter, flush: bool = True) -> Non
         query.awaitTermination()
     finally:
         query.stop()
+    _log_progress(query)
 
 
 def checkpointed(stream: DataFrame, location: str, name: str) -> DataStreamWriter:
     """A writer for ``stream`` that keeps its progress in ``location`` under ``name``."""
-    return stream.writeStream.option("checkpointLocation", f"{location}/_checkpoints/{name}")
+    writer = stream.writeStream.queryName(f"{name} in {location}")
+    return writer.option("checkpointLocation", f"{location}/_checkpoints/{name}")
 
 
 def for_each_delivery(

@@ -105,8 +105,9 @@ def count_each_message_once(lines: DataFrame, location: str) -> DataStreamWriter
         fresh = delivery.dropDuplicates(["line_id"])
         if SEEN_LINES in store:
             lowest, highest = delivery.agg(F.min("line_id"), F.max("line_id")).first()
-            seen = store.read(SEEN_LINES).where(F.col("line_id").between(lowest, highest))
-            fresh = without_known(fresh, seen, "line_id")
+            seen = store.read_for(SEEN_LINES, delivery.select("line_id"))
+            in_range = seen.where(F.col("line_id").between(lowest, highest))
+            fresh = without_known(fresh, in_range, "line_id")
         with cached(fresh):
             added = count_with_holders(
                 fresh, words("line"), "word", "lines", last_event_at=F.max("event_time")

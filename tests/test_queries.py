@@ -35,6 +35,7 @@ EXPECTED = {
     landing.pending_batches: landing.PENDING_BATCHES_SQL,
     landing.batch_volume_alerts: landing.VOLUME_ALERTS_SQL,
     landing.required_fields_report: landing.REQUIRED_FIELDS_SQL,
+    landing.validated_records: landing.VALID_RECORDS_SQL,
     landing.quarantine_invalid_records: landing.INVALID_RECORDS_SQL,
     landing.quarantine_repair: landing.REPAIRED_RECORDS_SQL,
     landing.payload_rule_violations: landing.RULE_VIOLATIONS_SQL,

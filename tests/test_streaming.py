@@ -102,14 +102,16 @@ def test_lines_from_memory_are_sent_one_second_apart(spark, feed):
     assert days == these((-24, "a", 2), (-24, "b", 1), (0, "a", 1))
 
 
-def test_a_day_is_emitted_when_the_watermark_passes_and_later_lines_are_dropped(feed):
+def test_a_day_is_emitted_when_the_watermark_passes_and_later_lines_are_dropped(feed, caplog):
     stream = feed(partial(windows.count_per_window, lateness_seconds=3600))
     days = partial(stream.emitted, windows.WINDOW_COUNTS, HOUR_OF("window_start"), "word", "n")
     stream.lines((1, 23, "a"), (2, 24.5, "b"))
     assert not days()
     stream.lines((3, 23, "a"), (4, 26, "b"))
     assert days() == these((0, "a", 2))
+    assert "dropped late lines" not in caplog.text
     stream.lines((5, 23, "late"))
+    assert "dropped late lines" in caplog.text
     stream.close()
     assert days() == these((0, "a", 2), (24, "b", 2))
 
