@@ -140,6 +140,14 @@ def stream_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     _run_stream(spark, job, args.every)
 
 
+def send(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put lines on the stream of messages, or end it, whether or not a job is reading it."""
+    if args.lines:
+        lines.send_lines(spark, args.inbox, args.lines)
+    if args.close:
+        lines.close_stream(spark, args.inbox)
+
+
 def stream_word_count(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the words of newly arrived messages; the totals come out when the stream is closed."""
     if args.close:
@@ -162,6 +170,8 @@ _SHARED_OPTIONS = {
     "input": {"required": True, "help": "a text file, a folder or a glob pattern"},
     "landing": {"required": True, "help": "the base path of the batch folders"},
     "location": {"required": True, "help": "the folder of the stored tables, logs and checkpoints"},
+    "inbox": {"required": True, "help": "the folder in which messages arrive"},
+    "close": {"action": "store_true", "help": "end the stream"},
     "table": {"default": SNAPSHOT, "help": "the name of the snapshot table"},
     "show": {"type": int, "default": 50, "help": "how many result rows to print"},
     "every": {"type": int, "metavar": "SECONDS", "help": "keep running, at this interval"},
@@ -214,9 +224,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--output", required=True, help="the folder that keeps the exports")
     add("unused-folders", unused_folders, "location")
     add("stream-ingest", stream_ingest, "landing", "location", "table", "every")
-    command = add("stream-word-count", stream_word_count, "location", "show", "every")
-    command.add_argument("--inbox", required=True, help="the folder in which messages arrive")
-    command.add_argument("--close", action="store_true", help="end the stream")
+    command = add("send", send, "inbox", "close")
+    command.add_argument("lines", nargs="*", metavar="line")
+    add("stream-word-count", stream_word_count, "inbox", "close", "location", "show", "every")
     command = add("query", query, "show")
     command.epilog = _query_overview()
     command.formatter_class = argparse.RawDescriptionHelpFormatter

@@ -29,6 +29,8 @@ _LOSSLESS_JSON = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# In JSON, only the end of a field name puts a bare quote between a word character and a colon.
+_NEGATIVE_ZERO_FIELD = r'":-0\.0(?<=\w":-0\.0)(?=[,}])'
 
 
 def modified_instant(records: DataFrame) -> Column:
@@ -66,8 +68,9 @@ def fingerprint(fields: Sequence[str] = BUSINESS_FIELDS) -> Column:
 def payload_digest(records: DataFrame) -> Column:
     """A 32-byte SHA-256 of a record's payload, to compare wide rows without shuffling them.
 
-    It covers every level: list order matters, null differs from empty, NaN equals NaN and the
-    sign of a zero is kept.
+    It covers every level: list order matters, null differs from empty, NaN equals NaN and a
+    field that holds -0.0 equals one that holds 0.0.
     """
     payload = [quoted(name) for name in records.columns if name not in BOOKKEEPING_COLUMNS]
-    return F.unhex(F.sha2(F.to_json(F.struct(*payload), _LOSSLESS_JSON), 256))
+    text = F.to_json(F.struct(*payload), _LOSSLESS_JSON)
+    return F.unhex(F.sha2(F.regexp_replace(text, _NEGATIVE_ZERO_FIELD, '":0.0'), 256))

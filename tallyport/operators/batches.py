@@ -77,6 +77,7 @@ def volume_alerts(
         .join(_row_counts(records), "batch_id", "left")
         .fillna(0, ["row_count"])
     )
+    # Each filled batch gets the median up to itself, and every batch takes the last one before it.
     has_rows = F.col("row_count") > 0
     recent = Window.partitionBy(has_rows).orderBy("batch_id").rowsBetween(1 - history, 0)
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)

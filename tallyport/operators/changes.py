@@ -47,6 +47,7 @@ def latest_in_batch_order(valid: DataFrame) -> DataFrame:
 
     An equal time never updates, so among records of the latest instant the earliest batch wins.
     """
+    # Negating the time and inverting the tie breaker make both of them sort downwards.
     order = [-F.unix_micros("modified_at"), "batch_id", F.bitwise_not(_tie_breaker(valid))]
     return first_per_key(valid, ["shipment_id"], order)
 

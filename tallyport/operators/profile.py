@@ -37,7 +37,8 @@ def schema_inventory(rows: DataFrame) -> DataFrame:
 def column_profile(records: DataFrame, fields: Sequence[str] = BUSINESS_FIELDS) -> DataFrame:
     """Nulls, exact distinct values and the most frequent value of each field in each batch.
 
-    All figures come from one count per value, so the records are read and shuffled once.
+    All figures come from one count per value, so the records are read and shuffled once. Among
+    equally frequent values, the first in code point order is taken.
     """
     stacked = ", ".join(f"'{name}', string({name})" for name in fields)
     return (

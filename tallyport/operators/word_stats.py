@@ -17,10 +17,12 @@ def file_statistics(text_files: DataFrame) -> DataFrame:
     body = F.coalesce("body", F.lit(""))
     line_ends = F.octet_length(body) - F.octet_length(F.replace(body, F.lit("\n")))
     has_open_line = (body != "") & ~body.endswith("\n")
+    # From a line's first word to its end. The flag (?d) lets only LF end a line.
+    line_with_words = F.lit(f"(?d){WORD_CHARACTER}.*")
     return text_files.select(
         "file_id",
         (line_ends.cast("long") + has_open_line.cast("long")).alias("lines"),
-        F.regexp_count(body, F.lit(f"(?d){WORD_CHARACTER}.*")).alias("lines_with_words"),
+        F.regexp_count(body, line_with_words).alias("lines_with_words"),
         words(body).alias("found"),
     ).selectExpr(
         "file_id",
@@ -104,12 +106,14 @@ def power_law_fit(counts: DataFrame, group: str) -> DataFrame:
     """
     most_first = Window.partitionBy(group).orderBy(F.desc("n"))
     chunk_starts = F.expr(f"sequence(last - tied + 1, last, {_RANKS_PER_CHUNK})")
+    # A fixed number of tasks, since Spark would merge the chunks by their size before expansion.
+    tasks = counts.sparkSession.sparkContext.defaultParallelism
     points = (
         counts.groupBy(group, "n")
         .agg(F.count("*").alias("tied"))
         .withColumn("last", F.sum("tied").over(most_first))
         .withColumn("start", F.explode(chunk_starts))
-        .repartition(group, "start")
+        .repartition(tasks, group, "start")
         .withColumn("stop", F.expr(f"least(start + {_RANKS_PER_CHUNK - 1}, last)"))
         .selectExpr(group, "n", "explode(sequence(start, stop)) as rank")
     )

@@ -38,8 +38,13 @@ def labelled(spark: SparkSession, description: str) -> Iterator[None]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for a block. Lineage is kept, so a lost executor only costs recomputation."""
-    rows.persist()
+    """Cache ``rows`` for a block. Lineage is kept, so a lost executor only costs recomputation.
+
+    Small partitions are merged first, or else a few rows would be written as many files.
+    """
+    may_merge = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_defaults(rows.sparkSession, may_merge):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyport.functions.time import DAY, period_number
+from tallyport.session import session_defaults
 from tallyport.sources import files
 from tallyport.sources.landing import LandingArea, watch_batches, write_batches
 from tallyport.sources.scratch import temporary_folder
@@ -48,12 +49,16 @@ def replay_lines(
         groups = _grouped(sorted(days, key=lambda path: int(path.rsplit("=", 1)[1])), deliveries)
         files.make_folder(spark, inbox)
         writer = job(watch_lines(spark, inbox), location)
+        # Spark cannot adapt the partitions of state as it goes, so unless the user has chosen
+        # their number, there is one for each core.
+        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
         for group in groups:
             _deliver(spark, group, inbox)
             is_end = close and group is groups[-1]
             if is_end:
                 close_stream(spark, inbox)
-            drain(spark, writer, flush=is_end)
+            with session_defaults(spark, one_per_core):
+                drain(spark, writer, flush=is_end)
 
 
 def replay_batches(records: DataFrame, job: Job, location: str, deliveries: int | None = 3) -> None:

@@ -76,7 +76,8 @@ def test_queries_are_listed_and_run_by_name(spark, run, awkward_dir, tmp_path, c
 def test_stream_commands(spark, run, tmp_path):
     write_file(tmp_path / "inbox/1.parquet", [("tick tick",)], {"line": pa.string()})
     where = f"--inbox {tmp_path}/inbox --location {tmp_path}/words"
-    assert "|tick|2|" in run(f"stream-word-count {where} --close")[1]
+    run(f"send --inbox {tmp_path}/inbox tock")
+    assert "|tick|2|\n|tock|1|" in run(f"stream-word-count {where} --close")[1]
     land(tmp_path / "landing/b1", (1, 1, at(1), "A"))
     run(f"stream-ingest --landing {tmp_path}/landing --location {tmp_path}/store")
     assert TableStore(spark, f"{tmp_path}/store").read(SNAPSHOT).count() == 1

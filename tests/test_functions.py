@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from tallyport.functions import text, time
-from tallyport.functions.records import fingerprint
+from tallyport.functions.records import fingerprint, payload_digest
 from tallyport.operators.words import count_words, look_up_words, tokenize
 from tallyport.sources.memory import from_lines, from_rows
 from tests.rows import bag, these
@@ -93,6 +93,16 @@ def test_fingerprint_keeps_nulls_and_separators_apart(spark):
     assert bag(rows) == these(*digests)
 
 
+def test_the_sign_of_a_zero_changes_a_payload_only_within_text(spark):
+    def digests(*payloads):
+        rows = from_rows(spark, payloads, "weight_kg double, notes string")
+        return rows.select(payload_digest(rows)).distinct().count()
+
+    assert digests((0.0, None), (-0.0, None)) == 1
+    assert digests((0.05, None), (-0.05, None)) == 2
+    assert digests(*((1.0, f"{lead}:{sign}0.0,") for lead in ("", 'a"') for sign in ("", "-"))) == 4
+
+
 def test_tokenize_is_a_reusable_step_that_keeps_other_columns(spark):
     rows = from_rows(spark, [(1, " b a  b"), (2, None), (3, "")], "id int, line string")
     assert bag(rows.transform(tokenize)) == these((1, "b"), (1, "a"), (1, "b"))

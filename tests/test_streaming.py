@@ -181,6 +181,14 @@ def test_a_message_delivered_again_much_later_changes_nothing(feed):
     assert bag(totals, "word", "n", "lines") == these(("a", 4, 2))
 
 
+def test_a_small_delivery_is_written_as_few_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "100")
+    stream = Feed(session, tmp_path, word_tables.count_each_message_once)
+    stream.lines(*((n, 0, "a") for n in range(300)))
+    assert len(stream.store().read(word_tables.SEEN_LINES).inputFiles()) == 1
+
+
 def test_few_counters_find_a_word_that_leads_no_delivery(feed):
     capacity = 4
     stream = feed(partial(word_tables.track_frequent_words, capacity=capacity))
