@@ -19,7 +19,7 @@ from tallyport.session import concurrently
 from tallyport.sources.memory import from_rows
 from tallyport.sources.scratch import materialize, temporary_folder
 from tallyport.sources.store import TableStore
-from tallyport.sources.tables import grouped_for_folders
+from tallyport.sources.tables import grouped_for_folders, in_few_files
 
 # Table names in the store.
 DAILY_EXPORT = "snapshot_by_day"
@@ -66,7 +66,7 @@ def split_by_validity(records: DataFrame, location: str) -> TableStore:
     concurrently(
         store.spark,
         partial(store.replace, VALIDATED, with_typed_time(valid_records(records))),
-        partial(store.replace, REJECTED, rejected_records(records).hint("rebalance")),
+        partial(store.replace, REJECTED, in_few_files(rejected_records(records))),
     )
     store.commit()
     return store

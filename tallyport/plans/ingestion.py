@@ -186,8 +186,11 @@ class _Run:
         return concurrently(self.spark, *(partial(self._step, *step) for step in actions.items()))
 
     def _find_pending(self) -> list[str]:
-        self.landing.check()
-        return find_pending(self.landing, self.update.store)
+        pending = find_pending(self.landing, self.update.store)
+        # A strict run refuses empty batches one by one, even if there are no others.
+        if not (self.strict and pending):
+            self.landing.check()
+        return pending
 
     def _inspect(self, batch_id: str) -> BatchOutcome | None:
         """Refuse a batch whose files cannot be used; None if it has no file at all."""

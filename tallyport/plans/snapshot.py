@@ -24,6 +24,7 @@ from tallyport.session import concurrently
 from tallyport.sources.layouts import type_conflicts
 from tallyport.sources.memory import from_rows
 from tallyport.sources.store import TableStore
+from tallyport.sources.tables import in_few_files
 
 # Table names in the store.
 SNAPSHOT = "shipment_snapshot"
@@ -106,7 +107,7 @@ class SnapshotUpdate:
 
     def quarantine(self, records: DataFrame) -> None:
         """Set the invalid rows among ``records`` aside, each with its reason."""
-        self._append(QUARANTINE, rejected_records(records))
+        self._append(QUARANTINE, in_few_files(rejected_records(records)))
 
     def upsert(self, changed: DataFrame, deletes: bool = False) -> DataFrame:
         """Store classified rows whole, one per shipment, without comparing them again.
@@ -127,7 +128,7 @@ class SnapshotUpdate:
         entries = written.selectExpr(
             "shipment_id", "operation_type", "batch_id", "current_timestamp() as logged_at"
         )
-        self._append(AUDIT_TRAIL, entries)
+        self._append(AUDIT_TRAIL, in_few_files(entries))
 
     def log_changes(self, counts: DataFrame) -> None:
         """Add rows of ``operation_counts`` to the change log."""

@@ -1,5 +1,6 @@
 """Helpers around the Spark session."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,18 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 16
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 @contextmanager
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those ``settings`` that the user has not set."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def session_settings(
+    spark: SparkSession, settings: Mapping[str, str], override: bool = False
+) -> Iterator[None]:
+    """Apply ``settings`` for a block. What the user has set stays, unless ``override`` is on.
+
+    Such blocks take turns, so that no thread sees another's settings. Keep them short: start a
+    query in one, but do not wait for it there.
+    """
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        changed = [name for name in settings if override or before[name] is None]
+        try:
+            for name in changed:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in changed:
+                if before[name] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before[name])
 
 
 @contextmanager
@@ -43,7 +57,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     Small partitions are merged first, or else a few rows would be written as many files.
     """
     may_merge = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    with session_defaults(rows.sparkSession, may_merge):
+    with session_settings(rows.sparkSession, may_merge):
         rows.persist()
     try:
         yield rows

@@ -244,6 +244,7 @@ class LandingTable:
 
     def batch_ids(self) -> list[str]:
         """The ids of all batches in ascending order: one value per export, whatever its size."""
+        self.check()
         return sorted(row.batch_id for row in self._records.select("batch_id").distinct().collect())
 
     def layout(self, batch_id: str) -> StructType:

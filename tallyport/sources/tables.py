@@ -44,6 +44,11 @@ def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather a small part of a large input, which would else be written as a file per task."""
+    return rows.hint("rebalance")
+
+
 def is_in_folder_order(scan: DataFrame, column: str) -> bool:
     """Whether a scan can be written into a folder per value of ``column`` without a shuffle.
 

@@ -1,12 +1,12 @@
 """Starting streaming jobs, and applying each delivery (micro-batch) to stored tables once."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyport.session import session_defaults
+from tallyport.session import session_settings
 from tallyport.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ _STATE_SETTINGS = {
 
 def start(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
     """Start a job, or resume it from its checkpoint. RocksDB holds state unless set otherwise."""
-    with session_defaults(spark, _STATE_SETTINGS):
+    with session_settings(spark, _STATE_SETTINGS):
         return job.start()
 
 
@@ -36,14 +36,20 @@ def _log_progress(query: StreamingQuery) -> None:
             log.warning("%s: delivery %d dropped late lines", query.name, progress.batchId)
 
 
-def drain(spark: SparkSession, job: DataStreamWriter, flush: bool = True) -> None:
+def drain(
+    spark: SparkSession,
+    job: DataStreamWriter,
+    flush: bool = True,
+    defaults: Mapping[str, str] | None = None,
+) -> None:
     """Let a job process all that has arrived, and stop it.
 
     With ``flush``, windows that the new rows close are emitted right away, at the price of one
-    more pass over the state. Without it they come out with the next delivery.
+    more pass over the state. Without it they come out with the next delivery. ``defaults``
+    are settings for the job where the session has none.
     """
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(flush).lower()}
-    with session_defaults(spark, settings):
+    flushing = {"spark.sql.streaming.noDataMicroBatches.enabled": str(flush).lower()}
+    with session_settings(spark, defaults or {}), session_settings(spark, flushing, override=True):
         query = start(spark, job.trigger(availableNow=True))
     try:
         query.awaitTermination()

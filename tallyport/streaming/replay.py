@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyport.functions.time import DAY, period_number
-from tallyport.session import session_defaults
 from tallyport.sources import files
 from tallyport.sources.landing import LandingArea, watch_batches, write_batches
 from tallyport.sources.scratch import temporary_folder
@@ -57,8 +56,7 @@ def replay_lines(
             is_end = close and group is groups[-1]
             if is_end:
                 close_stream(spark, inbox)
-            with session_defaults(spark, one_per_core):
-                drain(spark, writer, flush=is_end)
+            drain(spark, writer, flush=is_end, defaults=one_per_core)
 
 
 def replay_batches(records: DataFrame, job: Job, location: str, deliveries: int | None = 3) -> None:

@@ -12,6 +12,7 @@ from tallyport.operators.skew import without_known
 from tallyport.operators.words import count_with_holders, count_words
 from tallyport.session import cached, concurrently
 from tallyport.sources.store import TableStore
+from tallyport.sources.tables import in_few_files
 from tallyport.streaming.delivery import for_each_delivery
 
 # Table names in the store.
@@ -72,13 +73,15 @@ def divert_late_lines(
             F.sum(F.when(F.col("is_late"), 0).otherwise(word_total("line"))).alias("on_time_words"),
             F.expr("count_if(is_late) as late_lines"),
         )
+        late = in_few_files(judged.where("is_late").drop("is_late"))
         newest = delivery.agg(F.greatest(F.max(F.unix_micros("event_time")), watermark))
-        *_, (store.marks[_WATERMARK],) = concurrently(
+        _, _, newest_row = concurrently(
             store.spark,
             partial(store.append, WINDOW_TALLIES, tallies),
-            partial(store.append, LATE_LINES, judged.where("is_late").drop("is_late")),
+            partial(store.append, LATE_LINES, late),
             newest.first,
         )
+        store.marks[_WATERMARK] = newest_row[0]
 
     windowed = (
         lines.drop("end_of_stream")

@@ -140,6 +140,13 @@ def test_a_missing_landing_path_fails_the_run(spark, tmp_path):
     assert run.status == "FAILED" and "does not exist" in run.error
 
 
+def test_a_landing_area_with_only_empty_batches_is_never_taken_for_done(spark, tmp_path):
+    site = Site(spark, tmp_path)
+    (site.landing / "b1").mkdir(parents=True)
+    assert "holds no Parquet file" in site.ingest().error
+    assert site.ingest(strict=True).refused == {"b1": "has no rows"}
+
+
 def test_unusable_batches_are_refused_alone_and_taken_once_mended(site):
     only_ids = {"record_id": pa.int64(), "shipment_id": pa.int64()}
     land(site.landing / "no time", (9, 9), columns=only_ids)

@@ -8,16 +8,21 @@ from itertools import count
 import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyport.operators.words import count_words
 from tallyport.plans.corrections import withdraw_batch
 from tallyport.plans.ingestion import ingest
 from tallyport.plans.snapshot import AUDIT_TRAIL, CHANGE_LOG, QUARANTINE, SNAPSHOT
+from tallyport.queries.streams import SILENCES_SQL
 from tallyport.sources.landing import LandingArea, watch_batches
 from tallyport.sources.store import TableStore
+from tallyport.sources.tables import read_table
 from tallyport.streaming import shipments, windows, word_tables
 from tallyport.streaming.delivery import checkpointed, drain
 from tallyport.streaming.lines import close_stream, send_lines, watch_lines
+from tallyport.streaming.replay import replay_batches
+from tests.compare import assert_matches
 from tests.rows import at, bag, land, these, write_file
 
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
@@ -84,6 +89,16 @@ def test_the_global_window_fires_once_at_the_end(feed):
     assert stream.emitted(windows.TOTALS) == these(("tick", 3), ("tock", 1))
 
 
+def test_totals_come_out_whatever_the_session_says_and_leave_it_unchanged(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    before, stream = session.conf.getAll, Feed(session, tmp_path, windows.count_to_the_end)
+    send_lines(session, str(stream.inbox), ["tick tick"])
+    stream.close()
+    assert stream.emitted(windows.TOTALS) == these(("tick", 2))
+    assert session.conf.getAll == before
+
+
 def test_a_backlog_can_be_worked_off_one_file_at_a_time(spark, feed):
     stream = feed(word_tables.fire_panes, partial(watch_lines, maxFilesPerTrigger=1))
     for line in ("tick tock", "tick tick"):
@@ -255,3 +270,11 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_record(feed):
     assert alerts() == these((1, 72))
     stream.batch("b4", (6, 1, at(2), "IN_TRANSIT"))
     assert not alerts()
+
+
+def test_alerts_do_not_depend_on_how_records_are_dealt_into_deliveries(spark, sample_dir, tmp_path):
+    records = read_table(spark, sample_dir, "shipment_landing").select(*shipments.STATUS_COLUMNS)
+    dealt = records.withColumn("batch_id", F.expr("string(pmod(hash(record_id), 5))"))
+    replay_batches(dealt, shipments.watch_for_silence, str(tmp_path), deliveries=None)
+    alerts = shipments.silence_alerts(TableStore(spark, str(tmp_path)))
+    assert assert_matches(alerts, SILENCES_SQL, sample_dir)
