@@ -81,6 +81,11 @@ def ingest_pending(spark: SparkSession, args: argparse.Namespace) -> int:
     return EXIT_BATCHES_REFUSED if summary.refused else 0
 
 
+def write_off(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Log batches as done without applying them, so that runs stop trying them."""
+    corrections.write_off(spark, args.location, args.batches, args.reason)
+
+
 def publish_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     """Give the stored tables names in the catalog."""
     publish(TableStore(spark, args.location), args.dataset)
@@ -209,6 +214,9 @@ def _parser() -> argparse.ArgumentParser:
     command = add("ingest", ingest_pending, "landing", "location", "table")
     command.add_argument("--strict", action="store_true", help="refuse empty and flawed batches")
     command.add_argument("--batch-by-batch", action="store_true", help="log each batch on its own")
+    command = add("write-off", write_off, "location")
+    command.add_argument("--reason", required=True, help="why, for the batch log")
+    command.add_argument("batches", nargs="+", metavar="batch")
     command = add("publish", publish_tables, "location")
     command.add_argument("--dataset", default=DEFAULT_DATASET, help="[catalog.]database")
     command = add("backfill", backfill, "landing", "location", "table")

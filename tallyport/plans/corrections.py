@@ -1,9 +1,11 @@
 """Changing the snapshot outside the regular run: backfills, repairs, withdrawals, forced writes.
 
-Each job is one transaction that also writes its audit rows, and returns the ``shipment_id`` and
-``operation_type`` of every change that it made.
+Each job is one transaction. One that changes shipments also writes their audit rows, and returns
+the ``shipment_id`` and ``operation_type`` of every change.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,11 @@ from tallyport.operators.batches import only_processed
 from tallyport.operators.changes import changes, classify, latest_records
 from tallyport.operators.skew import narrowed_to
 from tallyport.operators.validation import repaired_records, valid_records, with_modified_at
-from tallyport.plans.snapshot import BATCH_LOG, QUARANTINE, SnapshotUpdate, read_log
+from tallyport.plans.snapshot import BATCH_LOG, QUARANTINE, BatchOutcome, SnapshotUpdate, read_log
 from tallyport.schema import DELETE, RESTORE, SKIP, UPDATE
 from tallyport.sources.catalog import publish, store_behind
 from tallyport.sources.landing import LandingArea
-from tallyport.sources.memory import no_rows
+from tallyport.sources.memory import from_texts, no_rows
 from tallyport.sources.store import TableStore
 
 _WITHDRAWN = "withdrawn_batches"
@@ -26,6 +28,10 @@ def _operations(written: DataFrame) -> DataFrame:
     return written.select("shipment_id", "operation_type")
 
 
+def _mark_withdrawn(store: TableStore, batch_ids: Collection[str]) -> None:
+    store.marks[_WITHDRAWN] = sorted({*store.marks.get(_WITHDRAWN, []), *batch_ids})
+
+
 def _not_withdrawn(records: DataFrame, store: TableStore) -> DataFrame:
     return records.where(~F.col("batch_id").isin(store.marks.get(_WITHDRAWN, [])))
 
@@ -87,7 +93,7 @@ def withdraw_batch(
     one for a deletion.
     """
     store = TableStore(records.sparkSession, log_location)
-    store.marks[_WITHDRAWN] = sorted({*store.marks.get(_WITHDRAWN, []), batch_id})
+    _mark_withdrawn(store, [batch_id])
     affected = store.read(target_table).where(F.col("batch_id") == batch_id).select("shipment_id")
     trusted = _not_withdrawn(only_processed(records, read_log(store, BATCH_LOG)), store)
     substitutes = latest_records(valid_records(narrowed_to(trusted, affected)))
@@ -104,6 +110,23 @@ def withdraw_batch(
     return _operations(written)
 
 
+def write_off(
+    spark: SparkSession, log_location: str, batch_ids: Collection[str], reason: str
+) -> None:
+    """Log pending batches that will never be mended as done, without applying them.
+
+    Runs then stop trying them, and like a withdrawn batch they are never restored from.
+    """
+    store = TableStore(spark, log_location)
+    done = only_processed(from_texts(spark, batch_ids, "batch_id"), read_log(store, BATCH_LOG))
+    if applied := done.first():
+        raise ValueError(f"batch {applied.batch_id} is not pending; withdraw it instead")
+    _mark_withdrawn(store, batch_ids)
+    outcomes = [BatchOutcome(batch, reason=f"written off: {reason}") for batch in batch_ids]
+    SnapshotUpdate(store).log_batches(outcomes)
+    store.commit()
+
+
 def replace_rows(records: DataFrame, table_name: str) -> DataFrame:
     """Write each shipment's latest record into a published snapshot without comparing times.
 

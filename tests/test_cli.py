@@ -57,6 +57,8 @@ def test_an_existing_snapshot_is_adopted_repaired_and_exported(spark, run, tmp_p
     run(f"adopt {location} --snapshot {tmp_path}/old.parquet --batch-log {tmp_path}/log.parquet")
     land(tmp_path / "landing/b1", (1, 5, at(1), "done before"))
     land(tmp_path / "landing/b2", (2, 2, "2025-01-02T00:00:00Z", "A"))
+    (tmp_path / "landing/b3").mkdir()
+    assert run(f"write-off {location} --reason empty b3")[0] == 0
     assert json.loads(run(f"pending {where}")[1]) == ["b2"]
     assert json.loads(run(f"ingest {where}")[1])["rows_invalid"] == 1
     assert "|INSERT|1|" in run(f"repair {location}")[1]

@@ -269,6 +269,18 @@ def test_a_withdrawal_restores_from_archived_batches(spark, site, tmp_path, from
     assert site.snapshot() == these((1, "A"), (2, "A"), (3, "A"))
 
 
+def test_a_batch_that_is_written_off_is_neither_tried_again_nor_restored_from(spark, site):
+    land(site.landing / "b2", (4, 1, at(3), "doubtful"), (5, None, at(3), "flawed"))
+    land(site.landing / "b3", (6, 1, at(4), "bad"))
+    assert list(site.ingest(strict=True).refused) == ["b2"]
+    with pytest.raises(ValueError, match="b3 is not pending"):
+        corrections.write_off(spark, site.location, ["b2", "b3"], "never resent")
+    corrections.write_off(spark, site.location, ["b2"], "never resent")
+    assert site.ingest(strict=True).check().batches == 0
+    corrections.withdraw_batch(site.records(), TABLE, site.location, "b3")
+    assert site.snapshot() == these((1, "A"), (2, "A"), (3, "A"))
+
+
 def test_a_backfill_reads_retired_folders_too(spark, site):
     LandingArea(spark, str(site.landing)).retire(["b1"])
     assert corrections.backfill(*site.arguments, "b1", "b1").count() == 3
