@@ -90,7 +90,8 @@ def withdraw_batch(
     Each is replaced by its shipment's latest record among the other processed batches of
     ``records`` (RESTORE), or removed if there is none (DELETE). A batch that was withdrawn
     earlier is never restored from. An audit row names the batch restored from, or the withdrawn
-    one for a deletion.
+    one for a deletion. If the batch is still pending, ``write_off`` keeps the next run from
+    applying it again.
     """
     store = TableStore(records.sparkSession, log_location)
     _mark_withdrawn(store, [batch_id])
