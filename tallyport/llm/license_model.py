@@ -41,7 +41,8 @@ def _pairs(words: Sequence[str]) -> set[str]:
 def _variant(words: list[str], others: list[list[str]], chance: random.Random) -> list[str]:
     """A template as it might be found: in part, with a word missing, or amid other text."""
     if len(words) > 12:
-        words = words[chance.randrange(len(words) // 4) :]
+        length = chance.randint(max(12, len(words) // 3), len(words))
+        words = words[chance.choice([0, len(words) - length]) :][:length]
         del words[chance.randrange(len(words))]
     return words + (chance.choice(others) if chance.random() < 0.5 else [])
 

@@ -111,7 +111,7 @@ def _notice(paragraph: Column, number: Column, model: LicenseModel, min_overlap:
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel, min_overlap: float = 0.6) -> DataFrame:
-    """Add ``notices``, the confirmed ``families``, the main one as ``license``, and ``probability``.
+    """Add ``notices``, confirmed ``families``, the main one as ``license``, its ``probability``.
 
     A notice is a paragraph for which some family is more probable than "unknown". It is confirmed
     if it shares ``min_overlap`` of its word pairs with a template of that family. The most probable
