@@ -80,8 +80,12 @@ def write_shards(
             rows = rows.append_column("slot", [slot[part]]).append_column("shard", [shard[part]])
             yield from rows.to_batches()
 
+    # mapInArrow cannot take every column name, so the others travel under their numbers.
+    names = records.drop(scatter).columns
+    carried = records.toDF(*(n if n == "text" else f"_{i}" for i, n in enumerate(names)), scatter)
     added = StructType.fromDDL("slot long, shard int")
-    schema = StructType([*records.drop(scatter).schema, *added])
-    shuffled = records.repartitionById(buckets, bucket).mapInArrow(shuffle, schema)
-    shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-    return docs.sparkSession.read.schema(schema).parquet(files.literal(path))
+    schema = StructType([*carried.drop(scatter).schema, *added])
+    shuffled = carried.repartitionById(buckets, bucket).mapInArrow(shuffle, schema)
+    placed = shuffled.toDF(*names, *added.names).sortWithinPartitions("shard", "slot")
+    placed.write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(placed.schema).parquet(files.literal(path))
