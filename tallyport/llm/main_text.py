@@ -5,17 +5,21 @@ other text outside links, on average over the site. So a short article is still
 long notice or a long thread of comments.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Set
 from dataclasses import dataclass
 
 from tallyport.llm import wrappers
 from tallyport.llm.markup import FURNITURE, HEADINGS, PROSE, Block, tag_of
 from tallyport.llm.wrappers import GROUP, LINKS, MAX_WITNESSES, RUN, TEXT, Node
 
-# How much more text counts inside <article> or <main>, under a headline, and in a list of records.
-_LANDMARK_FACTOR, _HEADLINE_FACTOR, _RECORD_FACTOR = 1000, 8, 0.1
+# How much more the text of a part counts for each of these elements in it.
+_TAG_FACTORS = {"main": 1000, "article": 6, "h1": 8, "h2": 2}
+# How much less it counts in a list of records, such as comments or teasers.
+_RECORD_FACTOR = 0.1
 
 _RUNNING_TEXT = PROSE | {TEXT}
+_SECTION_TAGS = PROSE - {"h4", "h5", "h6", "address"} | {"table"}
 _CELLS = frozenset({"tr", "td", "th"})
 
 
@@ -80,17 +84,26 @@ def _parts(node: Node, guide: Node | None, parent: str = "") -> list[_Part]:
         return children
     part = _Part(label, children, [], sum(child.weight for child in children), {tag_of(label)})
     part.tags.update(*(child.tags for child in children))
-    fields = [child for child in node.children if child.label != RUN and child.text is None]
-    is_record = len(node.children) > 1 and bool(fields) and part.tag not in _CELLS | {"section"}
-    if repeated and is_record and "h1" not in part.tags:
+    if repeated and "h1" not in part.tags and _is_record(node):
         part.weight *= _RECORD_FACTOR
-        part.tags -= {"article"}
+        part.tags -= _TAG_FACTORS.keys()
         part.has_records = True
     part.repeated = repeated
     part.has_records |= any(child.has_records for child in children)
     return [part]
 
 
+def _is_record(node: Node) -> bool:
+    """Whether an element has fields, such as an author and a text, and is not just a section."""
+    fields = [
+        tag_of(field.label)
+        for child in node.children
+        for field in (child.children if child.label == RUN else [child])
+    ]
+    is_section = tag_of(node.label) in _CELLS | {"section"} or _SECTION_TAGS.issuperset(fields)
+    return len(fields) > 1 and not is_section
+
+
 def _wraps_article(node: Node) -> bool:
     """Whether an element holds the article although its name says otherwise, as layouts do."""
     tags = {tag_of(below.label) for below in node.walk()}
@@ -99,9 +112,9 @@ def _wraps_article(node: Node) -> bool:
 
 
 def _merit(part: _Part) -> float:
-    is_landmark = bool(part.tags & {"article", "main"})
-    has_headline = "h1" in part.tags and len(part.all_blocks()) > 1
-    return part.weight * _LANDMARK_FACTOR**is_landmark * _HEADLINE_FACTOR**has_headline
+    if part.tags <= HEADINGS | {"div", "header", TEXT, LINKS} and len(part.all_blocks()) == 1:
+        return part.weight
+    return part.weight * math.prod(_TAG_FACTORS.get(tag, 1) for tag in part.tags)
 
 
 def _path_to_body(root: _Part) -> list[_Part]:
@@ -122,41 +135,46 @@ def _path_to_body(root: _Part) -> list[_Part]:
     return path
 
 
-def _headline(part: _Part) -> list[Block]:
-    if part.tag == "h1":
+def _blocks_in(part: _Part, tags: Set[str]) -> list[Block]:
+    if part.tag in tags:
         return part.all_blocks()
-    return [block for child in part.children if "h1" in child.tags for block in _headline(child)]
+    return [block for child in part.children for block in _blocks_in(child, tags)]
 
 
-def _without_surroundings(body: _Part) -> list[_Part]:
-    """A body's children without the menus in it and the records, such as comments, after it."""
-    parts = [part for part in body.children if TEXT in part.tags or part.tag in HEADINGS | {"p"}]
-    prose = [i for i, part in enumerate(parts) if part.tag in _RUNNING_TEXT]
-    if not prose:
-        return parts
-    if body.tag == "body":
-        return parts[prose[0] : prose[-1] + 1]
-    after = parts[prose[-1] + 1 :]
-    appended = [p for p in after if not p.has_records and (LINKS not in p.tags or "p" in p.tags)]
-    tables = [part for part in after if part.tag == "table" and part not in appended]
-    return parts[: prose[-1] + 1] + appended + tables
+def _is_appendix(part: _Part) -> bool:
+    """Whether a part is a list of records, or only the heading of one that was dropped."""
+    is_bare = len(_blocks_in(part, HEADINGS)) == len(part.all_blocks())
+    return is_bare or part.has_records and part.tag != "table"
 
 
-def main_text(page: str, wrapper: Node | None = None) -> str:
-    """The blocks of a page's article in order, joined by blank lines."""
-    found = _parts(wrappers.parse(page), wrapper)
-    if not found or not found[0].tags & {TEXT, "article"}:
-        return ""
-    path = _path_to_body(found[0])
-    blocks = [block for part in _without_surroundings(path[-1]) for block in part.all_blocks()]
+def _body_blocks(body: _Part) -> list[Block]:
+    """The running text in order, without what is appended to it or, on a flat page, around it."""
+    parts = body.children
+    if prose := [i for i, part in enumerate(parts) if part.tag in _RUNNING_TEXT]:
+        if body.tag == "body" and max(parts, key=_merit).tag in _RUNNING_TEXT:
+            parts = parts[prose[0] : prose[-1] + 1]
+        else:
+            parts = [p for i, p in enumerate(parts) if i <= prose[-1] or not _is_appendix(p)]
+    return sorted(block for part in parts for block in part.all_blocks())
+
 
-    # The headline, and a lead below it, often stand just above the element with the running text.
-    for depth in reversed(range(len(path) - 1) if "h1" not in path[-1].tags else ()):
+def _lead_in(path: list[_Part], has_title: bool) -> list[Block]:
+    """The headline above the running text and, if it is right above, what stands between them."""
+    for depth in reversed(range(len(path) - 1)):
         before = path[depth].children[: path[depth].children.index(path[depth + 1])]
         if headed := [i for i, part in enumerate(before) if "h1" in part.tags]:
             if depth and depth == len(path) - 2:
-                blocks += [block for part in before[headed[-1] :] for block in part.all_blocks()]
-            else:
-                blocks += _headline(before[headed[-1]])
-            break
-    return "\n\n".join(block.text for block in sorted(blocks))
+                return sorted(block for part in before[headed[-1] :] for block in part.all_blocks())
+            return [] if has_title else sorted(_blocks_in(before[headed[-1]], {"h1"}))
+    return []
+
+
+def main_text(page: str, wrapper: Node | None = None) -> str:
+    """The blocks of a page's article in order, joined by blank lines."""
+    if not (found := _parts(wrappers.parse(page), wrapper)):
+        return ""
+    path = _path_to_body(found[0])
+    blocks = _body_blocks(path[-1])
+    if "h1" not in path[-1].tags:
+        blocks = _lead_in(path, has_title=blocks[0] in _blocks_in(path[-1], HEADINGS)) + blocks
+    return "\n\n".join(block.text for block in blocks)

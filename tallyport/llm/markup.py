@@ -39,6 +39,8 @@ _FURNITURE_NAME = re.compile(
     r"|pager|sidebar|widgets?|complementary|related|recommended|share|sharing|social|masthead"
     r"|topbar|footer|contentinfo|comments?|replies|reply|discussion)\b"
 )
+# A name such as "has-sidebar" or "tag-social" tells about an element, not what it is.
+_QUALIFIER = re.compile(r"\b(?:has|with|without|no|tag|category) \w+")
 _HEADER_NAME = re.compile(r"\bheader\b")
 _ARTICLE_NAME = re.compile(r"\b(?:article|main|post|entry|story)\b")
 
@@ -152,7 +154,7 @@ class _Reader:
         else:
             is_furniture |= tag in _FURNITURE_BLOCKS
         if tag not in HEADINGS:
-            is_furniture |= _FURNITURE_NAME.search(names) is not None
+            is_furniture |= _FURNITURE_NAME.search(_QUALIFIER.sub("", names)) is not None
         return f"{label} {FURNITURE}" if is_furniture else label
 
     def _close(self, count: int) -> None:
@@ -176,7 +178,7 @@ def tokenize(page: str) -> Iterator[str | Block | None]:
     ignored. Texts have their character references decoded and their white space collapsed. One
     line break counts as a space, and two in a row end the text.
     """
-    reader, parts = _Reader(), _MARKUP.split(page.removeprefix("﻿"))
+    reader, parts = _Reader(), _MARKUP.split(page.removeprefix("\ufeff"))
     for text, is_end, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text:
             reader.text(text)
