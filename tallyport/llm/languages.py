@@ -33,7 +33,7 @@ _TOLERANCE = 1e-3
 
 _SHARES = pa.list_(pa.struct({"lang": "string", "share": "double"}))
 _VERDICT = pa.struct({"lang_pred": "string", "score": "double", "languages": _SHARES})
-_VERDICT_DDL = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
+_VERDICT_DDL = "lang_pred string, score double, languages array<struct<lang string, share double>>"
 
 
 @dataclass(frozen=True, eq=False)
