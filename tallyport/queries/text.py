@@ -102,7 +102,8 @@ def word_count_custom_splitter(spark: SparkSession, data_dir: str) -> DataFrame:
     ``spellings`` tells how many written forms were counted as one ``word``.
     """
     text_files = read_table(spark, data_dir, "text_files")
-    return count_words(text_files, "body", split=letter_runs, mapping=fold_spelling)
+    all_lines = text_files.select(F.explode(lines("body")).alias("line"))
+    return count_words(all_lines, split=letter_runs, mapping=fold_spelling)
 
 
 # DuckDB lower-cases letter by letter, so the dotted I and the final sigma are handled first.

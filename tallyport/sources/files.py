@@ -6,7 +6,7 @@ Only names and small notes pass through these calls, never table data.
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -66,6 +66,21 @@ def matching(spark: SparkSession, pattern: str, reverse: bool = False) -> Iterat
         yield Entry(status.getPath().toString(), status.isDirectory(), status.getLen())
 
 
+def hidden_below(spark: SparkSession, pattern: str) -> Iterator[Entry]:
+    """The topmost hidden entries at or below a path or pattern, with a few listings per level."""
+    found: list[str] = []
+    hidden = (entry for entry in matching(spark, pattern) if entry.is_hidden)
+    while True:
+        for entry in hidden:
+            if not entry.path.startswith(tuple(found)):
+                found.append(f"{entry.path}/")
+                yield entry
+        system, level = _resolve(spark, f"{pattern}/*")
+        if not system.globStatus(level):
+            return
+        hidden, pattern = matching(spark, f"{pattern}/[_.]*"), f"{pattern}/*"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _resolve(spark, path)
@@ -95,6 +110,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_into(spark: SparkSession, sources: Iterable[str], folder: str) -> None:
+    """Move files or folders, under their own names, into an existing folder."""
+    for source in sources:
+        move(spark, source, f"{folder}/{source.rsplit('/', 1)[1]}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)
@@ -105,12 +126,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create(spark: SparkSession, path: str, text: str = "") -> None:
+def create(spark: SparkSession, path: str, content: str | bytes = "") -> None:
     """Write a small new file, and its parent folders. An existing file is an error."""
     system, location = _resolve(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content.encode() if isinstance(content, str) else content))
     finally:
         stream.close()
 

@@ -1,37 +1,103 @@
 """UTF-8 text files as DataFrames with one column, ``line``."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyport.sources import files
+
 _BYTE_ORDER_MARK = "\ufeff"
-_IDS_PER_PARTITION = 2**33
+_MARK_BYTES = len(_BYTE_ORDER_MARK.encode())
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+# The beginnings of the names that Spark's and Hadoop's writers use for their own bookkeeping.
+_WRITERS_OWN = ("_SUCCESS", "_temporary", "_spark_metadata", "_started_", "_committed_")
 
 
-def read_lines(spark: SparkSession, path: str, crlf: bool = True) -> DataFrame:
-    """Read the lines of a file, a folder tree or a glob pattern. Large files are split up.
+def _refuse_hidden_files(spark: SparkSession, path: str) -> None:
+    for entry in files.hidden_below(spark, path):
+        is_bookkeeping = entry.name.startswith(_WRITERS_OWN) or entry.name.endswith(".crc")
+        if not is_bookkeeping and files.total_size(spark, entry.path):
+            raise ValueError(f"Spark does not read {entry.path}; rename it, or skip hidden files")
+
+
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose scans divide files alike, even if executors come and go."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    setting = "spark.sql.files.minPartitionNum"
+    copy.conf.set(setting, spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism)
+    return copy
+
 
-    Lines end at LF and, unless ``crlf`` is off, at CRLF. Any other CR is content, except as the
-    very last byte of a file, where it is taken for a CRLF that was cut short. A byte order mark
-    at the start of a file is not content.
+def _edges(raw: DataFrame) -> pa.Table:
+    """Of the files that need it, the place of a line that ``lost_mark`` or that ``ends_in_cr``.
+
+    Spark drops U+FEFF at the start of a file, and does not tell whether the last line had an LF.
+    Both show in the difference between the file's size and the bytes of its lines.
     """
-    raw = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    line = F.col("value")
-    if crlf:
-        line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return raw.select(line.alias("line"))
+    blocks = raw.groupBy("file", "size", "block").agg(
+        F.sum(F.octet_length("value") + 1).alias("bytes"),
+        F.min("place").alias("first"),
+        F.max("place").alias("last"),
+        F.max(F.when(F.col("value").endswith("\r"), F.col("place"))).alias("last_with_cr"),
+    )
+    whole_files = blocks.groupBy("file", "size").agg(
+        (F.col("size") - F.sum("bytes")).alias("unseen"),
+        F.min_by("first", "block").alias("first"),
+        F.max_by(F.expr("if(last = last_with_cr, last, null)"), "block").alias("last"),
+    )
+    has_mark = F.col("unseen").isin(_MARK_BYTES, _MARK_BYTES - 1)
+    lacks_lf = F.col("unseen").isin(-1, _MARK_BYTES - 1)
+    edges = whole_files.where(~F.col("file").rlike(_COMPRESSED)).select(
+        F.when(has_mark, F.col("first")).alias("lost_mark"),
+        F.when(lacks_lf, F.col("last")).alias("ends_in_cr"),
+    )
+    return edges.dropna("all").toArrow()
 
 
-def write_lines(lines: DataFrame, prefix: str) -> None:
-    """Write each ``line`` followed by LF into files under ``prefix``, which must be new.
+def _is_among(places: pa.ChunkedArray) -> Column:
+    """A condition on ``place``. With a number per file, it is smaller than Spark's list of them."""
+    return F.expr(f"place in ({', '.join(map(str, [-1, *places.drop_null().to_pylist()]))})")
 
-    Readers drop one byte order mark at the start of a file. A file whose text really starts with
-    U+FEFF therefore gets a mark of its own in front.
+
+def read_lines(
+    spark: SparkSession, path: str, crlf: bool = True, skip_hidden: bool = False
+) -> DataFrame:
+    """Read the lines of a file, a folder tree or a glob pattern. Large files are split up.
+
+    Lines end at LF and, unless ``crlf`` is off, at CRLF. Any other CR is content, and so is U+FEFF,
+    even as the last or first character of a file. Getting those two right takes one more pass over
+    the files. It cannot be done for compressed files, which lose them there.
+
+    Spark cannot read names that begin with ``_`` or ``.``. Such a file with content raises
+    ``ValueError``, unless ``skip_hidden`` is set.
     """
-    line = F.col("line")
-    starts_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    if not skip_hidden:
+        _refuse_hidden_files(spark, path)
+    raw = _with_fixed_splits(spark).read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        "value",
+        F.monotonically_increasing_id().alias("place"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("block"),
+    )
+    edges, line = _edges(raw), F.col("value")
     marked = F.concat(F.lit(_BYTE_ORDER_MARK), line)
-    text = F.when(starts_file & line.startswith(_BYTE_ORDER_MARK), marked).otherwise(line)
-    lines.select(text).write.option("maxRecordsPerFile", 0).text(prefix, lineSep="\n")
+    line = F.when(_is_among(edges["lost_mark"]), marked).otherwise(line)
+    keeps_cr = _is_among(edges["ends_in_cr"]) | F.lit(not crlf)
+    line = F.when(line.endswith("\r") & ~keeps_cr, F.left(line, F.length(line) - 1)).otherwise(line)
+    return _lone_marks(spark, path).union(raw.select(line))
+
+
+def _lone_marks(spark: SparkSession, path: str) -> DataFrame:
+    """The line of each file that holds nothing but U+FEFF, which as text would seem empty."""
+    whole = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    tiny = whole.where(F.col("length") == _MARK_BYTES).selectExpr("string(content) as line")
+    return tiny.where(F.col("line") == _BYTE_ORDER_MARK)
+
+
+def write_lines(lines: DataFrame, prefix: str) -> None:
+    """Write each ``line`` followed by LF into files under ``prefix``, which must be new."""
+    lines.select("line").write.text(prefix, lineSep="\n")
 
 
 def write_texts(texts: DataFrame, column: str, prefix: str) -> None:

@@ -3,14 +3,17 @@
 import gzip
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tallyport.plans import text_jobs
+from tallyport.queries import text
 from tallyport.sources.memory import from_lines, from_rows
 from tallyport.sources.store import TableStore
 from tallyport.sources.text import read_lines, write_lines
-from tests.rows import bag, these
+from tests.rows import bag, these, write_file
 
 
 def test_files_are_read_at_any_depth_and_never_run_together(spark, tmp_path):
@@ -28,6 +31,44 @@ def test_a_first_line_may_start_with_the_byte_order_character(spark, tmp_path):
     assert bag(read_lines(spark, str(tmp_path / "out"))) == these(*zip(lines))
 
 
+@pytest.mark.parametrize("split_bytes", [1 << 20, 16], ids=["whole files", "split files"])
+def test_the_first_and_last_character_of_a_file_are_kept(spark, tmp_path, split_bytes):
+    lines_of = {
+        "abc\r": ["abc\r"],
+        "abc\r\n": ["abc"],
+        "\ufeff": ["\ufeff"],
+        "\ufeff\r": ["\ufeff\r"],
+        "\ufeff\n\ufeffx\r\n": ["\ufeff", "\ufeffx"],
+        "\ufeff" + "same\r\n" * 20 + "same\r": ["\ufeffsame", *["same"] * 19, "same\r"],
+    }
+    (tmp_path / "in").mkdir()
+    for number, content in enumerate(lines_of):
+        (tmp_path / f"in/{number}.txt").write_bytes(content.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    copied = text_jobs.copy_lines(session, str(tmp_path / "in"), str(tmp_path / "out"))
+    written = b"".join(part.read_bytes() for part in (tmp_path / "out").glob("part-*")).decode()
+    expected = sorted(line for lines in lines_of.values() for line in lines)
+    assert sorted(written.split("\n")[:-1]) == expected and bag(copied) == these(*zip(expected))
+
+
+@pytest.mark.parametrize("name", ["_c.txt", "deep/.c.txt", "_drafts/c.txt"])
+def test_a_file_that_spark_would_skip_is_reported(spark, tmp_path, name):
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    for each in (name, "a.txt"):
+        (tmp_path / each).write_text("line")
+    with pytest.raises(ValueError, match=name.removesuffix("/c.txt")):
+        read_lines(spark, str(tmp_path))
+    assert read_lines(spark, str(tmp_path), skip_hidden=True).count() == 1
+
+
+def test_a_custom_splitter_is_given_one_line_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text, "letter_runs", lambda line: F.slice(F.split(line, " "), 1, 1))
+    write_file(tmp_path / "text_files.parquet", [("a b\r\na c\nd",)], {"body": pa.string()})
+    counts = text.word_count_custom_splitter(spark, str(tmp_path))
+    assert bag(counts, "word", "n") == these(("a", 2), ("d", 1))
+
+
 def test_counts_are_written_as_text_and_never_over_existing_files(spark, tmp_path):
     (tmp_path / "in.txt").write_text("b a\nb\n")
     paths = str(tmp_path / "in.txt"), str(tmp_path / "out")
