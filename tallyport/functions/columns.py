@@ -9,6 +9,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(value: str) -> str:
+    """A text as an SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def as_column(column: Column | str) -> Column:
     """Accept a column or the name of one."""
     return F.col(column) if isinstance(column, str) else column

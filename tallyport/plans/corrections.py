@@ -13,9 +13,16 @@ from tallyport.operators.batches import only_processed
 from tallyport.operators.changes import changes, classify, latest_records
 from tallyport.operators.skew import narrowed_to
 from tallyport.operators.validation import repaired_records, valid_records, with_modified_at
-from tallyport.plans.snapshot import BATCH_LOG, QUARANTINE, BatchOutcome, SnapshotUpdate, read_log
+from tallyport.plans.snapshot import (
+    BATCH_LOG,
+    QUARANTINE,
+    BatchOutcome,
+    SnapshotUpdate,
+    archive_of,
+    read_log,
+)
 from tallyport.schema import DELETE, RESTORE, SKIP, UPDATE
-from tallyport.sources.catalog import publish, store_behind
+from tallyport.sources.catalog import store_behind
 from tallyport.sources.landing import LandingArea
 from tallyport.sources.memory import from_texts, no_rows
 from tallyport.sources.store import TableStore
@@ -28,12 +35,17 @@ def _operations(written: DataFrame) -> DataFrame:
     return written.select("shipment_id", "operation_type")
 
 
+def withdrawn_batches(store: TableStore) -> list[str]:
+    """The ids of the batches that were withdrawn or written off."""
+    return store.marks.get(_WITHDRAWN, [])
+
+
 def _mark_withdrawn(store: TableStore, batch_ids: Collection[str]) -> None:
-    store.marks[_WITHDRAWN] = sorted({*store.marks.get(_WITHDRAWN, []), *batch_ids})
+    store.marks[_WITHDRAWN] = sorted({*withdrawn_batches(store), *batch_ids})
 
 
 def _not_withdrawn(records: DataFrame, store: TableStore) -> DataFrame:
-    return records.where(~F.col("batch_id").isin(store.marks.get(_WITHDRAWN, [])))
+    return records.where(~F.col("batch_id").isin(withdrawn_batches(store)))
 
 
 def _write_if_later(valid: DataFrame, store: TableStore, target_table: str) -> DataFrame:
@@ -42,7 +54,7 @@ def _write_if_later(valid: DataFrame, store: TableStore, target_table: str) -> D
     written = update.upsert(changes(valid, update.snapshot(valid)))
     if not written.isEmpty():
         update.log_written(written)
-        store.commit()
+        update.commit()
     return _operations(written)
 
 
@@ -95,7 +107,9 @@ def withdraw_batch(
     """
     store = TableStore(records.sparkSession, log_location)
     _mark_withdrawn(store, [batch_id])
-    affected = store.read(target_table).where(F.col("batch_id") == batch_id).select("shipment_id")
+    live = store.read(target_table).select("shipment_id", "batch_id")
+    archived = store.read(archive_of(target_table), if_absent=live.schema).select(live.columns)
+    affected = live.union(archived).where(F.col("batch_id") == batch_id).select("shipment_id")
     trusted = _not_withdrawn(only_processed(records, read_log(store, BATCH_LOG)), store)
     substitutes = latest_records(valid_records(narrowed_to(trusted, affected)))
     changed = affected.join(substitutes, "shipment_id", "left").withColumns(
@@ -107,7 +121,7 @@ def withdraw_batch(
     update = SnapshotUpdate(store, target_table)
     written = update.upsert(changed, deletes=True)
     update.log_operations(written)
-    store.commit()
+    update.commit()
     return _operations(written)
 
 
@@ -124,8 +138,9 @@ def write_off(
         raise ValueError(f"batch {applied.batch_id} is not pending; withdraw it instead")
     _mark_withdrawn(store, batch_ids)
     outcomes = [BatchOutcome(batch, reason=f"written off: {reason}") for batch in batch_ids]
-    SnapshotUpdate(store).log_batches(outcomes)
-    store.commit()
+    update = SnapshotUpdate(store)
+    update.log_batches(outcomes)
+    update.commit()
 
 
 def replace_rows(records: DataFrame, table_name: str) -> DataFrame:
@@ -135,12 +150,11 @@ def replace_rows(records: DataFrame, table_name: str) -> DataFrame:
     ``table_name`` is the catalog name; it shows the earlier snapshot until the new one is
     complete.
     """
-    store, dataset, table = store_behind(records.sparkSession, table_name)
+    store, table = store_behind(records.sparkSession, table_name)
     update = SnapshotUpdate(store, table)
-    winners = classify(latest_records(valid_records(records)), store.read(table))
+    valid = valid_records(records)
+    winners = classify(latest_records(valid), update.snapshot(valid))
     written = update.upsert(winners.replace(SKIP, UPDATE, "operation_type"))
     update.log_written(written)
-    store.compact(table)
-    store.commit()
-    publish(store, dataset)
+    update.commit()
     return _operations(written)

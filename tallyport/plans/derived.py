@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyport.operators.flatten import package_rows
 from tallyport.schema import UPDATE
+from tallyport.sources.memory import from_texts
 from tallyport.sources.store import TableStore
 
 PACKAGES = "shipment_packages"
@@ -30,7 +31,7 @@ def _packages(shipments: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 def create_package_table(store: TableStore, snapshot: DataFrame) -> None:
     """Store one row for every package of the snapshot."""
-    store.replace(PACKAGES, _packages(without_contents(snapshot)))
+    store.replace(PACKAGES, _packages(without_contents(snapshot)), key=["shipment_id"])
 
 
 def sync_package_table(store: TableStore, changed: DataFrame) -> None:
@@ -57,8 +58,8 @@ def refresh_status_totals(store: TableStore, changed: DataFrame, run_id: str) ->
     ``changed`` comes from ``changes(..., stored_columns=TOTALS_KEY)``. Adding is not repeatable,
     so the store remembers ``run_id``; returns False, doing nothing, if it has seen it before.
     """
-    merged_runs = store.marks.setdefault(_MERGED_RUNS, [])
-    if run_id in merged_runs:
+    merged_runs = store.read(_MERGED_RUNS, if_absent="run_id string")
+    if not merged_runs.where(F.col("run_id") == run_id).isEmpty():
         return False
     moves = changed.selectExpr(
         f"""stack(2, account_id, status, 0L, 1L, 0L,
@@ -74,5 +75,5 @@ def refresh_status_totals(store: TableStore, changed: DataFrame, run_id: str) ->
         .withColumn("shipments_after", F.expr("shipments_before + entered - removed"))
     )
     store.replace(STATUS_TOTALS, totals)
-    merged_runs.append(run_id)
+    store.append(_MERGED_RUNS, from_texts(store.spark, [run_id], "run_id"))
     return True

@@ -1,14 +1,17 @@
 """Looking after the landing area: checking its paths and archiving what has been processed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyport.operators.batches import only_processed
 from tallyport.operators.profile import log_schema, schema_inventory
 from tallyport.operators.ranking import without_copies
-from tallyport.operators.skew import without_known
+from tallyport.operators.skew import without_known, without_listed
+from tallyport.session import concurrently
 from tallyport.sources import files
-from tallyport.sources.landing import LandingArea, time_as_text
+from tallyport.sources.landing import LandingArea, LandingError, time_as_text
 from tallyport.sources.memory import from_texts, no_rows
 from tallyport.sources.tables import grouped_for_folders, union_by_name
 
@@ -54,31 +57,57 @@ def check_paths(landing: LandingArea, expected: DataFrame) -> DataFrame:
     )
 
 
+def _with_record_id(records: DataFrame) -> DataFrame:
+    if "record_id" in records.columns:
+        return records
+    return records.withColumn("record_id", F.lit(None).cast("bigint"))
+
+
 def _archived(spark: SparkSession, archive_path: str) -> DataFrame:
     if not files.exists(spark, archive_path):
         return no_rows(spark, _ARCHIVE_KEYS)
     return spark.read.schema(_ARCHIVE_KEYS).parquet(archive_path)
 
 
+def _record_counts(records: DataFrame) -> dict[str, int]:
+    """Each batch's distinct record ids, plus its rows that have none."""
+    count = F.count_distinct("record_id") + F.count_if(F.isnull("record_id"))
+    return dict(records.groupBy("batch_id").agg(count).collect())
+
+
+def _not_yet_archived(records: DataFrame, present: DataFrame) -> DataFrame:
+    """Each record once. Rows without an id cannot be told to be copies, so they all count."""
+    key = F.struct("batch_id", "record_id").alias("_record")
+    named = without_copies(records.dropna(subset="record_id").select("*", key), "_record")
+    fresh = without_known(named, present.dropna(subset="record_id").select(key), "_record")
+    with_unnamed = present.where("record_id is null").select("batch_id").distinct()
+    unnamed = without_listed(records.where("record_id is null"), with_unnamed)
+    return fresh.drop("_record").unionByName(unnamed)
+
+
 def archive_processed(landing: LandingArea, archive_path: str, batch_log: DataFrame) -> list[str]:
     """Copy the processed batches into one archive folder per day, and retire their folders.
 
-    The archive holds all columns and each ``record_id`` once, invalid records included. Records
-    that it already has are not added, and folders are marked only after the write, so a run that
-    was cut short can simply be repeated. Returns the ids of the retired batches.
+    The archive holds all columns, each ``record_id`` of a batch once and every row without one,
+    invalid records included. Records that it already has are not added, and folders are marked
+    only once all theirs have been counted there, so a run that was cut short can simply be
+    repeated. Returns the ids of the retired batches.
     """
+    spark = landing.spark
     done = sorted(row.batch_id for row in only_processed(_listed(landing), batch_log).collect())
     if filled := landing.with_data(done):
         days = sorted({batch[:_DAY_DIGITS] for batch in filled})
-        archived = _archived(landing.spark, archive_path)
-        present = archived.where(F.coalesce("archive_day", F.lit("")).isin(days))
-        distinct = without_copies(landing.read(filled, time_as_text), "record_id")
-        fresh = without_known(distinct, present, "record_id").withColumn(
-            "archive_day", F.substring("batch_id", 1, _DAY_DIGITS)
-        )
+        on_those_days = F.coalesce("archive_day", F.lit("")).isin(days)
+        records = _with_record_id(landing.read(filled, time_as_text))
+        fresh = _not_yet_archived(records, _archived(spark, archive_path).where(on_those_days))
+        fresh = fresh.withColumn("archive_day", F.substring("batch_id", 1, _DAY_DIGITS))
         if len(days) > 1:
             fresh = grouped_for_folders(fresh, "archive_day")
-        fresh.write.parquet(archive_path, mode="append", partitionBy="archive_day")
+        write = partial(fresh.write.parquet, archive_path, "append", partitionBy="archive_day")
+        _, landed = concurrently(spark, write, partial(_record_counts, records))
+        kept = _record_counts(_archived(spark, archive_path).where(on_those_days))
+        if short := sorted(batch for batch, count in landed.items() if kept.get(batch, 0) < count):
+            raise LandingError(f"the archive lacks records of {', '.join(short)}; none is retired")
     landing.retire(done)
     return done
 
@@ -102,7 +131,7 @@ def stock(landing: LandingArea, archive_path: str) -> DataFrame:
     """Where each batch is kept, LANDING or ARCHIVE, with its numbers of rows and records."""
     rows = _archived(landing.spark, archive_path).fillna("", ["archive_day"])
     if filled := landing.with_data(landing.batch_ids()):
-        landed = landing.read(filled, lambda batches: batches.select("batch_id", "record_id"))
+        landed = landing.read(filled, lambda b: _with_record_id(b).select("batch_id", "record_id"))
         rows = rows.unionByName(landed, allowMissingColumns=True)
     location = F.expr("if(archive_day is null, 'LANDING', 'ARCHIVE') as location")
     return rows.groupBy("batch_id", location, "archive_day").agg(

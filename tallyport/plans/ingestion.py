@@ -10,6 +10,10 @@ The steps of a run, by the names used in summaries and passed to ``after_step``:
 ``change_log``    the numbers of added and updated records
 ``batch_log``     SUCCESS or FAILED for each batch
 ``commit``        make all of the above visible at once
+``publish``       bring the catalog names up to date, if the tables have any
+
+Damage inside a file shows only when its data is read. The run then finds the batches that have it,
+refuses them and starts over with the others.
 
 Nothing shows before the commit. A run that fails at any step logs FAILED for its batches, which
 stay pending, and the next run gives the result that an undisturbed one would have given.
@@ -22,23 +26,35 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallyport.functions.columns import quoted
 from tallyport.operators import changes
 from tallyport.operators.batches import only_pending
 from tallyport.operators.validation import required_fields_report, valid_records, with_modified_at
-from tallyport.plans.snapshot import BATCH_LOG, BatchOutcome, SnapshotUpdate, read_log
-from tallyport.schema import FAILED, SUCCESS
+from tallyport.plans.snapshot import (
+    BATCH_LOG,
+    LOGS,
+    BatchOutcome,
+    SnapshotUpdate,
+    copied_columns,
+    import_tables,
+    read_log,
+)
+from tallyport.schema import FAILED, FLAWED_ROWS, SUCCESS, TYPE_CONFLICT, UNREADABLE
 from tallyport.session import concurrently, labelled
-from tallyport.sources.catalog import DEFAULT_DATASET, publish
-from tallyport.sources.landing import LandingArea, LandingTable
+from tallyport.sources.catalog import DEFAULT_DATASET, publish, republish, store_location
+from tallyport.sources.landing import LandingArea, LandingTable, layout_of
+from tallyport.sources.layouts import odd_layouts
 from tallyport.sources.memory import from_texts
 from tallyport.sources.scratch import materialize, temporary_folder
 from tallyport.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
+_SPARK_ERRORS = (Py4JJavaError, PySparkException)
+
 
 class IngestionError(RuntimeError):
     """A run failed, or refused batches that the caller expected it to take."""
@@ -93,7 +109,7 @@ def ingest(
             quarantined, and an empty batch is left alone as it may still be filling.
         batch_by_batch: Let batches take effect in ascending order, each with its own audit rows
             and change-log row, instead of as one change.
-        after_step: Called with the name of each finished step before the commit. Raising an
+        after_step: Called with the name of each finished step but the commit. Raising an
             exception from it stops the run.
     """
     source = LandingArea(spark, landing) if isinstance(landing, str) else LandingTable(landing)
@@ -115,6 +131,36 @@ def ingest_and_publish(
     return summary
 
 
+def ingest_into_catalog(
+    spark: SparkSession,
+    landing: str | DataFrame,
+    target_table: str,
+    dataset: str = DEFAULT_DATASET,
+    **options,
+) -> RunSummary:
+    """``ingest`` into a snapshot and logs that are known only by their names in ``dataset``.
+
+    The first run copies those that exist as ordinary tables into a store inside the database's
+    folder, and takes their names over. The originals stay, as ``<name>_before_adoption``.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {dataset}")
+    targets = {name: f"{dataset}.{quoted(name)}" for name in (target_table, *LOGS)}
+    homes = {
+        name: store_location(spark, target)
+        for name, target in targets.items()
+        if spark.catalog.tableExists(target)
+    }
+    inside = f"{spark.catalog.getDatabase(dataset).locationUri}/table_store"
+    store = TableStore(spark, next(filter(None, homes.values()), inside))
+    if ordinary := [name for name, home in homes.items() if home is None]:
+        if uncopied := {name: spark.table(targets[name]) for name in ordinary if name not in store}:
+            store = import_tables(spark, store.location, **uncopied)
+        publish(store, dataset, take_over=ordinary)
+    elif not homes:
+        publish(store, dataset)
+    return ingest(spark, landing, target_table, store.location, **options)
+
+
 def find_pending(landing: LandingArea | LandingTable, store: TableStore) -> list[str]:
     """The ids of the landed batches that have no SUCCESS in the store's batch log, ascending."""
     landed = from_texts(store.spark, landing.batch_ids(), "batch_id")
@@ -127,6 +173,16 @@ def _headline(error: Exception) -> str:
     return f"{type(error).__name__}: {text.strip()}".splitlines()[0]
 
 
+def _unreadable(batch_id: str, error: Exception) -> BatchOutcome:
+    """The refusal of a batch whose files cannot be read, or not as one table."""
+    lines = [line.strip() for line in str(error).splitlines()]
+    if clash := next((line for line in lines if "CANNOT_MERGE" in line), None):
+        return BatchOutcome.refusal(batch_id, TYPE_CONFLICT, f"its files differ in type: {clash}")
+    naming_file = (line for line in lines if "_READ_FILE" in line)
+    reason = f"unreadable: {next(naming_file, _headline(error))}"
+    return BatchOutcome.refusal(batch_id, UNREADABLE, reason)
+
+
 class _Run:
     """One attempt at the pending batches."""
 
@@ -148,6 +204,7 @@ class _Run:
         # The batches are opened once, so that every step sees exactly the files that were counted.
         self._opened_batches: list[str] = []
         self._opened_records: DataFrame | None = None
+        self._damaged: dict[str, BatchOutcome] = {}
 
     def execute(self) -> RunSummary:
         pending: list[str] = []
@@ -160,7 +217,12 @@ class _Run:
             if outcomes:
                 self._step("batch_log", partial(self.update.log_batches, outcomes))
                 self.update.store.commit()
+            # From here on, the batches are done even if the run fails.
+            pending, self._opened_batches = [], []
+            self._step("publish", partial(republish, self.update.store))
         except Exception as error:
+            if isinstance(error, _SPARK_ERRORS) and self._find_damage():
+                return self._start_over()
             return self._fail(pending, self.summary.failed_step or "commit", error)
         self.summary.batches = len(accepted)
         self.summary.rows_read = sum(outcome.rows_read for outcome in accepted.values())
@@ -192,36 +254,81 @@ class _Run:
             self.landing.check()
         return pending
 
+    def _find_damage(self) -> bool:
+        """Read each opened batch in full, on its own, and note those that fail."""
+
+        def read(batch_id: str) -> None:
+            try:
+                records = self.landing.read([batch_id], with_modified_at)
+                records.write.format("noop").mode("append").save()
+            except _SPARK_ERRORS as error:
+                if "FAILED_READ_FILE" in str(error):
+                    self._damaged[batch_id] = _unreadable(batch_id, error)
+
+        concurrently(self.spark, *(partial(read, batch) for batch in self._opened_batches))
+        return not self._damaged.keys().isdisjoint(self._opened_batches)
+
+    def _start_over(self) -> RunSummary:
+        """Run again in a new transaction, so that nothing of a damaged batch is kept."""
+        update = self.update
+        store = TableStore(self.spark, update.store.location)
+        self.update = SnapshotUpdate(store, update.table, update.run_id)
+        self.summary, self._opened_batches = RunSummary(update.run_id), []
+        return self.execute()
+
     def _inspect(self, batch_id: str) -> BatchOutcome | None:
         """Refuse a batch whose files cannot be used; None if it has no file at all."""
+        if batch_id in self._damaged:
+            return self._damaged[batch_id]
         try:
             layout = self.landing.layout(batch_id)
-        except (Py4JJavaError, PySparkException) as error:
-            return BatchOutcome(batch_id, FAILED, reason=f"unreadable: {_headline(error)}")
+        except _SPARK_ERRORS as error:
+            return _unreadable(batch_id, error)
         if layout is None:
             return None
-        if objections := self.update.objections(layout):
-            return BatchOutcome(batch_id, FAILED, reason="; ".join(objections))
-        return BatchOutcome(batch_id)
+        return self.update.objection(batch_id, layout) or BatchOutcome(batch_id)
 
     def _validate(self, pending: list[str]) -> list[BatchOutcome]:
         """Decide on every pending batch from its layout and one scan of the required columns."""
         inspected = concurrently(self.spark, *(partial(self._inspect, batch) for batch in pending))
         outcomes = {o.batch_id: o for o in inspected if o and o.status == FAILED}
-        self._opened_batches = [o.batch_id for o in inspected if o and o.status == SUCCESS]
+        usable = [o.batch_id for o in inspected if o and o.status == SUCCESS]
+        layouts = {batch: copied_columns(self.landing.layout(batch)) for batch in usable}
+        for batch, conflicts in odd_layouts(layouts).items():
+            outcomes[batch] = BatchOutcome.refusal(batch, TYPE_CONFLICT, *conflicts)
+        self._opened_batches = [batch for batch in usable if batch not in outcomes]
         if self._opened_batches:
             self._opened_records = self.landing.read(self._opened_batches, with_modified_at)
-            for report in required_fields_report(self._opened_records).collect():
-                outcome = BatchOutcome(report.batch_id, rows_read=report.row_count)
-                outcome.rows_invalid = report.row_count - report.valid_rows
-                if self.strict and not report.passed:
-                    outcome.status, outcome.reason = FAILED, "has invalid rows"
-                outcomes[report.batch_id] = outcome
+            outcomes |= {report.batch_id: self._judge(report) for report in self._reports()}
         if self.strict:
             for batch in pending:
-                outcomes.setdefault(batch, BatchOutcome(batch, FAILED, reason="has no rows"))
+                outcomes.setdefault(batch, BatchOutcome.refusal(batch, FLAWED_ROWS, "has no rows"))
         return [outcomes[batch] for batch in sorted(outcomes)]
 
+    def _reports(self) -> list[Row]:
+        """Each batch's counts, and the files in which a required column has no value at all."""
+        file = F.input_file_name() if isinstance(self.landing, LandingArea) else F.lit(None)
+        located = self._opened_records.withColumn("_file", file.cast("string"))
+        is_blank = F.greatest("null_ids", "null_times") == F.col("row_count")
+        per_batch = required_fields_report(located, by=["batch_id", "_file"]).groupBy("batch_id")
+        return per_batch.agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("valid_rows").alias("valid_rows"),
+            F.collect_list(F.when(is_blank, F.col("_file"))).alias("blank_files"),
+        ).collect()
+
+    def _judge(self, report: Row) -> BatchOutcome:
+        # Where only some files of a batch lack a column, it reads as null there.
+        for file in report.blank_files:
+            if refusal := self.update.objection(report.batch_id, layout_of(self.spark, file)):
+                return refusal
+        outcome = BatchOutcome(report.batch_id)
+        if self.strict and report.valid_rows < report.row_count:
+            outcome = BatchOutcome.refusal(report.batch_id, FLAWED_ROWS, "has invalid rows")
+        outcome.rows_read = report.row_count
+        outcome.rows_invalid = report.row_count - report.valid_rows
+        return outcome
+
     def _records(self, batch_ids: Collection[str]) -> DataFrame:
         if len(batch_ids) == len(self._opened_batches):
             return self._opened_records

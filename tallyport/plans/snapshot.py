@@ -19,8 +19,18 @@ from tallyport.operators.validation import (
     required_fields_report,
     with_typed_time,
 )
-from tallyport.schema import DELETE, LAST_MODIFIED, RESERVED_COLUMNS, SUCCESS
+from tallyport.schema import (
+    DELETE,
+    FAILED,
+    LAST_MODIFIED,
+    MISSING_COLUMN,
+    RESERVED_COLUMNS,
+    SUCCESS,
+    TYPE_CONFLICT,
+    UNEXPECTED_COLUMN,
+)
 from tallyport.session import concurrently
+from tallyport.sources.catalog import republish
 from tallyport.sources.layouts import type_conflicts
 from tallyport.sources.memory import from_rows
 from tallyport.sources.store import TableStore
@@ -32,9 +42,11 @@ BATCH_LOG = "processed_batches"
 AUDIT_TRAIL = "shipment_operations_log"
 CHANGE_LOG = "snapshot_change_log"
 QUARANTINE = "shipment_quarantine"
+LOGS = (BATCH_LOG, AUDIT_TRAIL, CHANGE_LOG, QUARANTINE)
 
 BATCH_LOG_SCHEMA = "batch_id string, processed_timestamp timestamp, status string"
-_OUTCOME_DETAILS = "rows_read bigint, rows_invalid bigint, records_written bigint, reason string"
+_OUTCOME_DETAILS = """rows_read bigint, rows_invalid bigint, records_written bigint,
+                      fault string, reason string"""
 _LOG_SCHEMAS = {
     BATCH_LOG: f"{BATCH_LOG_SCHEMA}, {_OUTCOME_DETAILS}",
     AUDIT_TRAIL: "shipment_id bigint, operation_type string, batch_id string, logged_at timestamp",
@@ -52,8 +64,24 @@ class BatchOutcome:
     rows_read: int = 0
     rows_invalid: int = 0
     records_written: int = 0
+    fault: str | None = None
     reason: str | None = None
 
+    @classmethod
+    def refusal(cls, batch_id: str, fault: str, *reasons: str) -> "BatchOutcome":
+        """A failure for one kind of ``fault``, with the details in words."""
+        return cls(batch_id, FAILED, fault=fault, reason="; ".join(reasons))
+
+
+def archive_of(table: str) -> str:
+    """The name of the table that holds a snapshot's long-finished shipments."""
+    return f"{table}_archive"
+
+
+def copied_columns(layout: StructType) -> StructType:
+    """The landed columns that are stored as they are, unlike the time and the batch id."""
+    return StructType([field for field in layout if field.name not in (LAST_MODIFIED, "batch_id")])
+
 
 def read_log(store: TableStore, name: str, run_id: str | None = None) -> DataFrame:
     """The batch log, audit trail or change log with its fixed columns: whole, or for one run.
@@ -74,8 +102,10 @@ def import_tables(spark: SparkSession, location: str, **tables: DataFrame) -> Ta
         raise ValueError(f"{location} already has {', '.join(present)}")
 
     def copy(name: str) -> None:
-        is_log = name in (BATCH_LOG, AUDIT_TRAIL, CHANGE_LOG, QUARANTINE)
-        (store.append if is_log else store.replace)(name, tables[name])
+        if name in LOGS:
+            store.append(name, tables[name])
+        else:
+            store.replace(name, tables[name], key=["shipment_id"])
 
     concurrently(spark, *(partial(copy, name) for name in tables))
     store.commit()
@@ -90,20 +120,29 @@ class SnapshotUpdate:
         self.table = table
         self.run_id = run_id or uuid.uuid4().hex
 
-    def snapshot(self, valid: DataFrame) -> DataFrame:
-        """The stored rows to compare ``valid`` with. A snapshot that is absent has none."""
-        shipments = valid.select("shipment_id")
-        return self.store.read_for(self.table, shipments, if_absent=with_typed_time(valid).schema)
+    def snapshot(self, valid: DataFrame, only_theirs: bool = False) -> DataFrame:
+        """The stored times to compare ``valid`` with, archived shipments included.
 
-    def objections(self, layout: StructType) -> list[str]:
-        """The reasons, if any, why landed files with these columns cannot go into the snapshot."""
-        found = [f"lacks {name}" for name in missing_columns(layout.names)]
-        found += [f"{name} is a reserved name" for name in layout.names if name in RESERVED_COLUMNS]
+        With ``only_theirs``, ``valid`` is scanned once so that unrelated buckets are not read.
+        """
+        keys = valid.select("shipment_id") if only_theirs else None
+        absent = with_typed_time(valid).schema
+        live, archived = (
+            self.store.read_by_key(name, keys, absent).select("shipment_id", LAST_MODIFIED)
+            for name in (self.table, archive_of(self.table))
+        )
+        return live.union(archived) if archive_of(self.table) in self.store else live
+
+    def objection(self, batch_id: str, layout: StructType) -> BatchOutcome | None:
+        """The refusal of a batch, if files with these columns cannot go into the snapshot."""
+        if absent := [f"lacks {name}" for name in missing_columns(layout.names)]:
+            return BatchOutcome.refusal(batch_id, MISSING_COLUMN, *absent)
+        if taken := [f"{n} is a reserved name" for n in layout.names if n in RESERVED_COLUMNS]:
+            return BatchOutcome.refusal(batch_id, UNEXPECTED_COLUMN, *taken)
         if self.table in self.store:
-            # The time is parsed and the batch id is the folder's, whatever types they landed in.
-            copied = [field for field in layout if field.name not in (LAST_MODIFIED, "batch_id")]
-            found += type_conflicts(StructType(copied), self.store.schema(self.table))
-        return found
+            if conflicts := type_conflicts(copied_columns(layout), self.store.schema(self.table)):
+                return BatchOutcome.refusal(batch_id, TYPE_CONFLICT, *conflicts)
+        return None
 
     def quarantine(self, records: DataFrame) -> None:
         """Set the invalid rows among ``records`` aside, each with its reason."""
@@ -113,15 +152,20 @@ class SnapshotUpdate:
         """Store classified rows whole, one per shipment, without comparing them again.
 
         With ``deletes``, a row whose ``operation_type`` is DELETE removes its shipment. Returns
-        the rows as written, so that the logs are derived without repeating the comparison.
+        the rows as written, so that the logs are derived without repeating the comparison. An
+        archived shipment that is written leaves the archive.
         """
-        return self.store.upsert(
+        written = self.store.upsert(
             self.table,
             with_typed_time(changed.drop("stored_modified_at")),
             key=["shipment_id"],
             delete_where=F.col("operation_type") == DELETE if deletes else None,
             remarks=["operation_type"],
         )
+        if (archive := archive_of(self.table)) in self.store:
+            archived = self.store.read_by_key(archive).select("shipment_id")
+            self.store.delete(archive, archived.join(written, "shipment_id", "left_semi"))
+        return written
 
     def log_operations(self, written: DataFrame) -> None:
         """Add one audit row for each of the ``written`` rows."""
@@ -166,5 +210,10 @@ class SnapshotUpdate:
         )
         self._append(BATCH_LOG, entries)
 
+    def commit(self) -> None:
+        """Make the run's writes visible, also under the catalog names that the tables have."""
+        self.store.commit()
+        republish(self.store)
+
     def _append(self, table: str, rows: DataFrame) -> None:
         self.store.append(table, rows.withColumn("run_id", F.lit(self.run_id)))

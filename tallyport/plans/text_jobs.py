@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyport.operators.words import count_words
+from tallyport.session import cached
 from tallyport.sources.store import TableStore
 from tallyport.sources.text import read_lines, write_lines
 
@@ -14,12 +15,14 @@ COUNTED_FILES = "counted_files"
 _TOTALS_SCHEMA = "word string, n bigint, first_run int, last_run int"
 
 
-def count_text_files(spark: SparkSession, input_path: str, output_prefix: str) -> DataFrame:
+def count_text_files(
+    spark: SparkSession, input_path: str, output_prefix: str, skip_hidden: bool = False
+) -> DataFrame:
     """Count the words of text files and write ``word<TAB>count`` lines under a new prefix.
 
     Returns the written pairs as ``word, n``.
     """
-    counts = count_words(read_lines(spark, input_path))
+    counts = count_words(read_lines(spark, input_path, skip_hidden=skip_hidden))
     write_lines(counts.select(F.concat_ws("\t", "word", "n").alias("line")), output_prefix)
     return read_lines(spark, output_prefix, crlf=False).select(
         F.substring_index("line", "\t", 1).alias("word"),
@@ -27,9 +30,11 @@ def count_text_files(spark: SparkSession, input_path: str, output_prefix: str) -
     )
 
 
-def copy_lines(spark: SparkSession, input_path: str, output_prefix: str) -> DataFrame:
+def copy_lines(
+    spark: SparkSession, input_path: str, output_prefix: str, skip_hidden: bool = False
+) -> DataFrame:
     """Write every line of the input unchanged, ended by LF, and return the written lines."""
-    write_lines(read_lines(spark, input_path), output_prefix)
+    write_lines(read_lines(spark, input_path, skip_hidden=skip_hidden), output_prefix)
     return read_lines(spark, output_prefix, crlf=False)
 
 
@@ -57,15 +62,15 @@ def update_word_totals(text_files: DataFrame, location: str, run_no: int) -> int
     recent = text_files.where(F.col("added_at") >= F.timestamp_micros(F.lit(oldest)))
     if recent.count() > number:
         recent = recent.join(new_files, "file_id", "left_semi")
-    added = count_words(recent, "body")
-    stored = store.read_for(WORD_TOTALS, added.select("word"), if_absent=_TOTALS_SCHEMA)
-    before = stored.selectExpr("word", "n as n_before", "first_run")
-    changed = added.join(before, "word", "left").select(
-        "word",
-        F.expr("n + coalesce(n_before, 0) as n"),
-        F.coalesce("first_run", F.lit(run_no)).alias("first_run"),
-        F.lit(run_no).alias("last_run"),
-    )
-    store.upsert(WORD_TOTALS, changed, key=["word"])
+    with cached(count_words(recent, "body")) as added:
+        stored = store.read_by_key(WORD_TOTALS, added.select("word"), if_absent=_TOTALS_SCHEMA)
+        before = stored.selectExpr("word", "n as n_before", "first_run")
+        changed = added.join(before, "word", "left").select(
+            "word",
+            F.expr("n + coalesce(n_before, 0) as n"),
+            F.coalesce("first_run", F.lit(run_no)).alias("first_run"),
+            F.lit(run_no).alias("last_run"),
+        )
+        store.upsert(WORD_TOTALS, changed, key=["word"])
     store.commit()
     return number

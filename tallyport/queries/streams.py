@@ -1,4 +1,4 @@
-"""Streaming jobs, run by replaying a table in several deliveries with a restart after each."""
+"""Streaming jobs, run by replaying a table in several deliveries with a restart on the way."""
 
 from functools import partial
 
@@ -22,7 +22,7 @@ from tallyport.schema import LAST_MODIFIED
 from tallyport.sources.scratch import scratch_folder
 from tallyport.sources.store import TableStore
 from tallyport.sources.tables import read_table
-from tallyport.streaming import shipments, windows, word_tables
+from tallyport.streaming import live, shipments, windows, word_tables
 from tallyport.streaming.lines import measure_disorder
 from tallyport.streaming.replay import replay_batches, replay_lines
 
@@ -125,7 +125,7 @@ def stream_word_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines, location = read_table(spark, data_dir, "line_stream"), scratch_folder(spark, "stream")
     replay_lines(lines, word_tables.fire_panes, location, deliveries=None)
-    return word_tables.panes(TableStore(spark, location))
+    return word_tables.daily_panes(TableStore(spark, location))
 
 
 WORD_PANES_SQL = f"""
@@ -134,6 +134,27 @@ select {day_of("arrived_at")} as pane_day, word, count(*) as n from stream_words
 """
 
 
+def stream_word_count_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print running word totals after every delivery, without waiting for the stream to end.
+
+    One job takes a delivery for each day of arrival. The result is all that it printed: for each
+    day's words, their totals up to and including that day.
+    """
+    lines, location = read_table(spark, data_dir, "line_stream"), scratch_folder(spark, "stream")
+    job = partial(live.print_running_totals, output_prefix=f"{location}/printed")
+    replay_lines(lines, job, location, deliveries=None, close=True, restart=False)
+    return live.printed_totals(spark, f"{location}/printed")
+
+
+RUNNING_WORD_TOTALS_SQL = f"""
+with {STREAM_WORDS}
+select delivery_day, word,
+    (sum(count(*)) over (partition by word order by delivery_day))::bigint as n
+from (select {day_of("arrived_at")} as delivery_day, word from stream_words)
+group by delivery_day, word
+"""
+
+
 def stream_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what allowing no lateness would cost, keeping the late lines in a side table.
 

@@ -14,6 +14,13 @@ RESERVED_COLUMNS = ("modified_at", "stored_modified_at", "operation_type", "reas
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 
+# Why a batch was refused.
+UNREADABLE = "UNREADABLE"
+MISSING_COLUMN = "MISSING_COLUMN"
+UNEXPECTED_COLUMN = "UNEXPECTED_COLUMN"
+TYPE_CONFLICT = "TYPE_CONFLICT"
+FLAWED_ROWS = "FLAWED_ROWS"
+
 # What a run does with a shipment. SKIP is never written to the audit trail.
 INSERT = "INSERT"
 UPDATE = "UPDATE"

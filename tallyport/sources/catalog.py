@@ -4,65 +4,72 @@ The catalog tables are external: they point at the store's folders and own no da
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from tallyport.functions.columns import quoted
+from tallyport.functions.columns import quoted, sql_text
 from tallyport.sources import files
 from tallyport.sources.store import TableStore
 
 DEFAULT_DATASET = "shipments_landing"
+# Added to the name of a table that a store has taken over. The table itself is kept.
+ADOPTED_SUFFIX = "_before_adoption"
+# The mark under which a store remembers where it is published.
+PUBLISHED_DATASETS = "published_datasets"
 
 _STORE_PROPERTY = "tallyport.store"
 _PART_COLUMN = "log_part"
 
 
-def publish(store: TableStore, dataset: str = DEFAULT_DATASET) -> None:
+def publish(
+    store: TableStore, dataset: str = DEFAULT_DATASET, take_over: Collection[str] = ()
+) -> None:
     """Show the committed tables of a store as ``<dataset>.<table>``, or bring them up to date.
 
-    ``dataset`` is a database, optionally preceded by its catalog. Catalog readers need plain
-    Parquet, so a table with patches is compacted first; it then moves to the new folder in one
-    step. A log gains one partition for each appended folder and is never rewritten. A name that
-    belongs to anything but this store is an error.
+    ``dataset`` is a database, optionally preceded by its catalog. Every name changes in one step
+    and never shows a part of its table: a log gains a partition for each appended folder and never
+    loses one, and any other table moves to a single new folder. A name that belongs to anything but
+    this store is an error, unless it is one to ``take_over``.
     """
     spark = store.spark
     location = files.qualified(spark, store.location)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {dataset} LOCATION {sql_text(location)}")
     targets = {name: f"{dataset}.{quoted(name)}" for name in store}
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {dataset} LOCATION {_text(location)}")
     existing = {name for name, target in targets.items() if spark.catalog.tableExists(target)}
-    for name in existing:
-        if _store_location(spark, targets[name]) != location:
-            raise ValueError(f"{targets[name]} exists and does not belong to {store.location}")
-    compacted = [name for name in store if not store.is_log(name) and store.compact(name)]
-    if compacted:
-        store.commit()
+    foreign = {name for name in existing if store_location(spark, targets[name]) != location}
+    for name in foreign.difference(take_over):
+        raise ValueError(f"{targets[name]} exists and does not belong to {store.location}")
+    _prepare(store, dataset)
     for name, target in targets.items():
-        folders = [files.qualified(spark, folder) for folder in store.folders(name)]
-        if name in existing:
-            _add_new_columns(spark, target, store.schema(name))
-        else:
-            partitioning = f"PARTITIONED BY ({_PART_COLUMN} string)" if store.is_log(name) else ""
-            home = f"{location}/{name}" if store.is_log(name) else folders[0]
-            spark.sql(
-                f"CREATE TABLE {target} ({_ddl(store.schema(name))}) USING parquet {partitioning} "
-                f"LOCATION {_text(home)} TBLPROPERTIES ('{_STORE_PROPERTY}' = {_text(location)})"
-            )
-        if store.is_log(name):
-            _set_partitions(spark, target, folders)
-        elif name in existing:
-            spark.sql(f"ALTER TABLE {target} SET LOCATION {_text(folders[0])}")
-
-
-def store_behind(spark: SparkSession, table_name: str) -> tuple[TableStore, str, str]:
-    """Open the store of a published table. Returns it with the dataset and the bare table name."""
-    location = _store_location(spark, table_name)
+        if name in existing - foreign:
+            _update(store, name, target)
+            continue
+        draft = f"{dataset}.draft_{uuid.uuid4().hex}"
+        _create(store, name, draft)
+        if name in foreign:
+            spark.sql(f"ALTER TABLE {target} RENAME TO {dataset}.{quoted(name + ADOPTED_SUFFIX)}")
+        spark.sql(f"ALTER TABLE {draft} RENAME TO {target}")
+
+
+def republish(store: TableStore) -> None:
+    """Bring every dataset up to date to which the store has been published before."""
+    for dataset in store.marks.get(PUBLISHED_DATASETS, []):
+        publish(store, dataset)
+
+
+def store_location(spark: SparkSession, table_name: str) -> str | None:
+    """The location of the store that a catalog table was published from, if any."""
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {table_name}").collect()).get(_STORE_PROPERTY)
+
+
+def store_behind(spark: SparkSession, table_name: str) -> tuple[TableStore, str]:
+    """Open the store of a published table. Returns it with the table's name in there."""
+    location = store_location(spark, table_name)
     if location is None:
         raise ValueError(f"{table_name} was not published from a table store")
-    table = spark.catalog.getTable(table_name)
-    dataset = ".".join(quoted(part) for part in (table.catalog, *table.namespace))
-    return TableStore(spark, location), dataset, table.name
+    return TableStore(spark, location), spark.catalog.getTable(table_name).name
 
 
 def free_dataset_name(spark: SparkSession, wanted: str = DEFAULT_DATASET) -> str:
@@ -70,34 +77,51 @@ def free_dataset_name(spark: SparkSession, wanted: str = DEFAULT_DATASET) -> str
     return f"{wanted}_{uuid.uuid4().hex[:12]}" if spark.catalog.databaseExists(wanted) else wanted
 
 
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _prepare(store: TableStore, dataset: str) -> None:
+    """Commit the layout that the catalog is about to rely on."""
+    changes = [store.pin(name) if store.is_log(name) else store.compact(name) for name in store]
+    datasets = store.marks.get(PUBLISHED_DATASETS, [])
+    if any(changes) or dataset not in datasets:
+        store.marks[PUBLISHED_DATASETS] = sorted({*datasets, dataset})
+        store.commit()
 
 
 def _ddl(fields: Iterable[StructField]) -> str:
     return StructType(list(fields)).toNullable().toDDL()
 
 
-def _store_location(spark: SparkSession, table_name: str) -> str | None:
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {table_name}").collect()).get(_STORE_PROPERTY)
+def _folders(store: TableStore, name: str) -> list[str]:
+    return [files.qualified(store.spark, folder) for folder in store.folders(name)]
 
 
-def _add_new_columns(spark: SparkSession, target: str, schema: StructType) -> None:
-    known = set(spark.table(target).columns)
-    added = [column for column in schema if column.name not in known]
-    if added:
-        spark.sql(f"ALTER TABLE {target} ADD COLUMNS ({_ddl(added)})")
+def _create(store: TableStore, name: str, target: str) -> None:
+    location = files.qualified(store.spark, store.location)
+    partitioning = f"PARTITIONED BY ({_PART_COLUMN} string)" if store.is_log(name) else ""
+    home = f"{location}/{name}" if store.is_log(name) else _folders(store, name)[0]
+    store.spark.sql(
+        f"CREATE TABLE {target} ({_ddl(store.schema(name))}) USING parquet {partitioning} "
+        f"LOCATION {sql_text(home)} TBLPROPERTIES ('{_STORE_PROPERTY}' = {sql_text(location)})"
+    )
+    if store.is_log(name):
+        _add_partitions(store.spark, target, _folders(store, name))
+
+
+def _update(store: TableStore, name: str, target: str) -> None:
+    known = set(store.spark.table(target).columns)
+    if added := [column for column in store.schema(name) if column.name not in known]:
+        store.spark.sql(f"ALTER TABLE {target} ADD COLUMNS ({_ddl(added)})")
+    if store.is_log(name):
+        _add_partitions(store.spark, target, _folders(store, name))
+    else:
+        store.spark.sql(f"ALTER TABLE {target} SET LOCATION {sql_text(_folders(store, name)[0])}")
 
 
-def _set_partitions(spark: SparkSession, target: str, folders: list[str]) -> None:
+def _add_partitions(spark: SparkSession, target: str, folders: list[str]) -> None:
     wanted = {folder.rsplit("/", 1)[1]: folder for folder in folders}
     listed = {row[0].split("=")[1] for row in spark.sql(f"SHOW PARTITIONS {target}").collect()}
-    merged_away = [f"PARTITION ({_PART_COLUMN} = '{part}')" for part in listed - wanted.keys()]
     added = [
-        f"PARTITION ({_PART_COLUMN} = '{part}') LOCATION {_text(wanted[part])}"
+        f"PARTITION ({_PART_COLUMN} = '{part}') LOCATION {sql_text(wanted[part])}"
         for part in wanted.keys() - listed
     ]
-    if merged_away:
-        spark.sql(f"ALTER TABLE {target} DROP {', '.join(merged_away)}")
     if added:
         spark.sql(f"ALTER TABLE {target} ADD {' '.join(added)}")

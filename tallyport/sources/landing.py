@@ -1,7 +1,8 @@
 """The landing area: one folder of Parquet files for each exported batch.
 
 A folder is named ``<batch id>`` or ``batch_id=<batch id>`` and may hold its files at any depth.
-Batches may differ in their columns and in how they store the modified time.
+Every file that is neither hidden nor empty is data, whatever its name. Batches may differ in their
+columns and in how they store the modified time.
 """
 
 from collections import defaultdict
@@ -9,6 +10,7 @@ from collections.abc import Callable, Iterable
 from functools import cached_property, partial
 from urllib.parse import quote, unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from tallyport.functions.records import modified_text
 from tallyport.schema import LANDED_FILE_SCHEMA, LAST_MODIFIED
 from tallyport.session import concurrently
 from tallyport.sources import files
+from tallyport.sources.layouts import odd_layouts
 from tallyport.sources.memory import no_rows
 from tallyport.sources.tables import (
     grouped_for_folders,
@@ -30,7 +33,7 @@ _PREFIX = "batch_id="
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 _RETIRED_MARKER = "_RETIRED"
 _FILE_PATH = "_metadata.file_path"
-_PARQUET_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
+_AT_ANY_DEPTH = {"recursiveFileLookup": "true"}
 
 
 class LandingError(ValueError):
@@ -38,12 +41,11 @@ class LandingError(ValueError):
 
 
 def _may_hold_data(entry: files.Entry) -> bool:
-    is_parquet = entry.name.endswith(".parquet") and entry.size > 0
-    return not entry.is_hidden and (entry.is_folder or is_parquet)
+    return not entry.is_hidden and (entry.is_folder or entry.size > 0)
 
 
 def holds_parquet(spark: SparkSession, pattern: str) -> bool:
-    """Whether a Parquet file lies at or below a path or pattern. Stops at the first one."""
+    """Whether a data file lies at or below a path or pattern. Stops at the first one."""
     return any(
         not entry.is_folder or holds_parquet(spark, f"{files.literal(entry.path)}/*")
         for entry in files.matching(spark, pattern)
@@ -114,6 +116,12 @@ def time_as_text(records: DataFrame) -> DataFrame:
     return records.withColumn(LAST_MODIFIED, modified_text(records))
 
 
+def layout_of(spark: SparkSession, *uris: str) -> StructType:
+    """The columns of some files, given as the escaped URIs by which a scan names them."""
+    paths = (files.literal(unquote(uri)) for uri in uris)
+    return spark.read.parquet(*paths, mergeSchema=True).schema
+
+
 class LandingArea:
     """The batches below a base path, or those that a glob pattern matches.
 
@@ -153,16 +161,18 @@ class LandingArea:
     def layout(self, batch_id: str) -> StructType | None:
         """The columns of a batch according to all its files; None if it has no Parquet file."""
         if batch_id not in self._layouts:
-            reader = self.spark.read.options(mergeSchema="true", **_PARQUET_FILES)
-            try:
-                schema = reader.parquet(files.literal(self.folders[batch_id])).schema
-            except AnalysisException as error:
-                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                    raise
-                schema = None
-            self._layouts[batch_id] = schema
+            self._layouts[batch_id] = self._merged_layout(files.literal(self.folders[batch_id]))
         return self._layouts[batch_id]
 
+    def _merged_layout(self, path: str) -> StructType | None:
+        try:
+            return self.spark.read.parquet(path, mergeSchema=True, **_AT_ANY_DEPTH).schema
+        except (AnalysisException, Py4JJavaError):
+            # A scan passes over empty files, such as markers, but reading footers does not.
+            listing = self.spark.read.load(path, "binaryFile", **_AT_ANY_DEPTH)
+            filled = [uri for (uri,) in listing.where("length > 0").select(_FILE_PATH).collect()]
+            return layout_of(self.spark, *filled) if filled else None
+
     def with_data(self, batch_ids: Iterable[str]) -> list[str]:
         """Those of the batches that hold a Parquet file."""
         batch_ids = list(batch_ids)
@@ -179,8 +189,9 @@ class LandingArea:
 
         Batches with equal columns share a scan. The scans are combined by column name, absent
         columns being null, after ``prepare`` has been applied to each. Without ``prepare``, a
-        modified time on whose type the batches disagree is given as text. A filter on
-        ``batch_id`` keeps Spark from opening the files of other batches.
+        modified time on whose type the batches disagree is given as text. Any other such
+        disagreement is a ``LandingError``, as a cast could change values. A filter on ``batch_id``
+        keeps Spark from opening the files of other batches.
         """
         if batch_ids is None:
             self.check()
@@ -193,14 +204,18 @@ class LandingArea:
             raise LandingError(f"none of the requested batches in {self.path} holds data")
         scans = [
             self.spark.read.schema(schema)
-            .options(**_PARQUET_FILES)
+            .options(**_AT_ANY_DEPTH)
             .parquet(*paths)
             .withColumn("batch_id", _batch_id_below(self.spark, parent, _FILE_PATH))
             for (schema, parent), paths in groups.items()
         ]
         if prepare is None and len({dict(scan.dtypes).get(LAST_MODIFIED) for scan in scans}) > 1:
             prepare = time_as_text
-        return union_by_name(map(prepare, scans) if prepare else scans)
+        prepared = list(map(prepare, scans)) if prepare else scans
+        layouts = {paths[0]: scan.schema for paths, scan in zip(groups.values(), prepared)}
+        for path, conflicts in odd_layouts(layouts).items():
+            raise LandingError(f"{path} does not fit the other batches: {'; '.join(conflicts)}")
+        return union_by_name(prepared)
 
     def sizes(self) -> DataFrame:
         """``batch_id, row_count, file_count`` of the batches with data, from metadata alone."""
@@ -210,10 +225,11 @@ class LandingArea:
         counts = [no_rows(self.spark, "batch_id string, row_count bigint, file_count bigint")]
         for parent, paths in by_parent.items():
             batch_id = _batch_id_below(self.spark, parent, "file_path")
-            listing = self.spark.read.format("binaryFile").options(**_PARQUET_FILES).load(paths)
-            rows = self.spark.read.schema("_none int").options(**_PARQUET_FILES).parquet(*paths)
+            listing = self.spark.read.format("binaryFile").options(**_AT_ANY_DEPTH).load(paths)
+            rows = self.spark.read.schema("_none int").options(**_AT_ANY_DEPTH).parquet(*paths)
             for scan, measure in ((listing, "file_count"), (rows, "row_count")):
-                per_file = scan.groupBy("_metadata.file_path").agg(F.count("*").alias(measure))
+                filled = scan.where("_metadata.file_size > 0").groupBy(_FILE_PATH)
+                per_file = filled.agg(F.count("*").alias(measure))
                 counts.append(per_file.withColumn("batch_id", batch_id))
         return (
             union_by_name(counts)
@@ -227,7 +243,8 @@ class LandingArea:
     def retire(self, batch_ids: Iterable[str]) -> None:
         """Mark batch folders as kept elsewhere. They are no longer listed; nothing is removed."""
         markers = [f"{self.folders.pop(batch)}/{_RETIRED_MARKER}" for batch in batch_ids]
-        concurrently(self.spark, *(partial(files.create, self.spark, path) for path in markers))
+        absent = [path for path in markers if not files.exists(self.spark, path)]
+        concurrently(self.spark, *(partial(files.create, self.spark, path) for path in absent))
 
 
 class LandingTable:
@@ -271,5 +288,5 @@ def watch_batches(
     """
     if files.is_pattern(landing_path):
         raise LandingError(f"{landing_path} is a pattern, but a stream needs the base path itself")
-    records = watch_folder(spark, landing_path, schema, **_PARQUET_FILES, **options)
+    records = watch_folder(spark, landing_path, schema, **_AT_ANY_DEPTH, **options)
     return records.withColumn("batch_id", _batch_id_below(spark, landing_path, _FILE_PATH))

@@ -1,6 +1,7 @@
 """Whether rows in one layout can be added to files that are stored in another."""
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -37,3 +38,35 @@ def type_conflicts(new: StructType, stored: StructType) -> list[str]:
         for path, new_type in _types_by_path(new)
         if path in stored_types and not _fits(new_type, stored_types[path])
     ]
+
+
+def new_fields(new: StructType, known: StructType) -> list[str]:
+    """The fields, at any depth, that only the ``new`` layout has."""
+    known_paths = dict(_types_by_path(known))
+    return [path.removeprefix(".") for path, _ in _types_by_path(new) if path not in known_paths]
+
+
+def odd_layouts(layouts: Mapping[str, StructType]) -> dict[str, list[str]]:
+    """Of some named layouts, those that could join the others only by a cast, with the conflicts.
+
+    The most common layout sets the types. Between equals, that with more text fields does, since
+    a number in place of a text has lost something, and then the first name.
+    """
+
+    def standing(name: str) -> tuple:
+        texts = sum(kind == "string" for _, kind in _types_by_path(layouts[name]))
+        return -counts[layouts[name]], -texts, name
+
+    counts, agreed, odd = Counter(layouts.values()), {}, {}
+    for name in sorted(layouts, key=standing):
+        types = dict(_types_by_path(layouts[name]))
+        conflicts = [
+            f"{path.removeprefix('.')} is {kind}, not {agreed[path]}"
+            for path, kind in types.items()
+            if path in agreed and not (_fits(kind, agreed[path]) or _fits(agreed[path], kind))
+        ]
+        if conflicts:
+            odd[name] = conflicts
+        else:
+            agreed |= {path: kind for path, kind in types.items() if kind != "void"}
+    return odd

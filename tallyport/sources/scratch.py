@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.sources.files import OwnFolder, literal
 
+_SCOPE_PROPERTY = "tallyport.scratch.scope"
+
 
 def _shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names. A local session without one gets its own until exit."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
-        return root
+        return context.getLocalProperty(_SCOPE_PROPERTY) or root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     own_root = tempfile.mkdtemp(prefix="tallyport-")
@@ -40,6 +42,22 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         folder.remove()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, all scratch data that this thread's jobs wrote within it.
+
+    A returned DataFrame may read such data, so write or collect what you need inside the block.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with temporary_folder(spark, "scope") as folder:
+        context.setLocalProperty(_SCOPE_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` once, to a new ``path`` or a scratch folder, and read them back.
 

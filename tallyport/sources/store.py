@@ -1,23 +1,18 @@
 """Parquet tables that change together or not at all.
 
-Plain Parquet has no upsert and no transaction, and overwriting a folder that is being read
-destroys it. So every write goes to a new folder, and a small numbered commit file lists the
-folders that make up each table::
+Plain Parquet has no transaction, and overwriting a folder that is being read destroys it. So every
+write goes to a new folder, and a small numbered commit file lists what makes up each table::
 
     <location>/_commits/000000000007.json
     <location>/<table>/<commit number>-<random>/part-*.parquet
 
 What a job wrote before it failed is in no commit file and is never read. A retry therefore
-starts from the same state and cannot lose or double a row.
-
-An upsert does not rewrite its table. The changed rows go to a folder of their own, a *patch*,
-which a join applies on reading, and patches are folded into the table once they add up. All rows
-are read, merged and written by ordinary DataFrame operations; this module only keeps the lists.
+starts from the same state and cannot lose or double a row. Reading a table is a plain scan.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -26,21 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyport.functions.columns import quoted
-from tallyport.operators.skew import narrowed_to
 from tallyport.sources import files
+from tallyport.sources.buckets import Bucketing, bucket_of_file
 from tallyport.sources.layouts import type_conflicts
 from tallyport.sources.memory import no_rows
 
-# Beyond this many folders, the smaller half of an appended table is rewritten as one.
+# Beyond this many folders, the small parts of a table are rewritten together.
 MAX_PARTS = 64
-# Beyond this many patches, they are merged with each other or, if they are large, with the table.
-MAX_PATCHES = 8
-LARGE_PATCH_SHARE = 0.2
-# From this size on, a table is worth narrowing down before it is joined with a change.
-LARGE_TABLE_BYTES = 2**30
-
-_PATCH_NO = "_patch_no"
-_DELETED = "_deleted"
+# The size that buckets start with. A table is divided anew when they have grown fourfold.
+BUCKET_BYTES = 128 << 20
+MIN_BUCKETS = 8
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -49,11 +39,18 @@ class ConcurrentCommitError(RuntimeError):
 
 @dataclass
 class _Table:
+    """``parts`` are folders or, in a table with ``buckets``, files. Pinned ones never merge."""
+
     schema: dict
     parts: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    buckets: int = 0
     is_log: bool = False
+    pinned_parts: int = 0
+
+
+def _folders_of(parts: Iterable[str]) -> list[str]:
+    return list(dict.fromkeys(part.partition("/")[0] for part in parts))
 
 
 class TableStore:
@@ -62,19 +59,18 @@ class TableStore:
     The object sees the latest commit at the time it was opened, plus its own writes. Others see
     those writes after ``commit``. ``marks`` holds small JSON values, such as a watermark, that
     are committed together with the tables. One job at a time may write to a location; within it,
-    different tables may be written side by side.
+    different tables may be written side by side. If ``likely_version`` is indeed the latest, the
+    commits need not be listed.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, likely_version: int = 0):
         self.spark = spark
         self.location = location.rstrip("/")
-        self.version = 0
+        self.version = self._latest_version(likely_version)
         self.marks: dict[str, Any] = {}
         self._tables: dict[str, _Table] = {}
-        commits = f"{files.literal(self.location)}/_commits/*.json"
-        if latest := next(files.matching(spark, commits, reverse=True), None):
-            state = json.loads(files.read_text(spark, latest.path))
-            self.version = int(latest.name.removesuffix(".json"))
+        if self.version:
+            state = json.loads(files.read_text(spark, self._commit_file(self.version)))
             self.marks = state["marks"]
             self._tables = {name: _Table(**table) for name, table in state["tables"].items()}
 
@@ -88,17 +84,20 @@ class TableStore:
         """Whether a table was last written by ``append``."""
         return self._tables[name].is_log
 
+    def key(self, name: str) -> list[str]:
+        """The columns by which a table is bucketed, if any."""
+        return self._tables[name].key
+
     def schema(self, name: str) -> StructType:
         """The columns of a table."""
         return StructType.fromJson(self._tables[name].schema)
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table now."""
-        table = self._tables[name]
-        return [self._path(name, folder) for folder in table.parts + table.patches]
+        return [self._path(name, folder) for folder in _folders_of(self._tables[name].parts)]
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and failed attempts, for a retention policy to clear.
+        """Folders of earlier versions, applied changes and failed attempts, which may be cleared.
 
         Those of a transaction that could still commit are left out.
         """
@@ -113,36 +112,45 @@ class TableStore:
             if if_absent is None:
                 raise KeyError(f"there is no table {name} in {self.location}")
             return no_rows(self.spark, if_absent)
-        return self._current(name)
+        return self._scan(name, self._tables[name].parts, self.schema(name))
 
-    def read_for(
-        self, name: str, keys: DataFrame, if_absent: StructType | str | None = None
+    def read_by_key(
+        self, name: str, keys: DataFrame | None = None, if_absent: StructType | str | None = None
     ) -> DataFrame:
-        """Like ``read``, for a join with ``keys``: rows that match none of them may be left out.
+        """Like ``read``, for a join on the table's key, which then does not shuffle the table.
 
-        This is what keeps a small change from shuffling a large table.
+        With ``keys``, which are evaluated once, only the buckets that could hold them are read.
         """
         table = self._tables.get(name)
-        if table and self._size(name, *table.parts, *table.patches) >= LARGE_TABLE_BYTES:
-            return self._current(name, keys)
-        return self.read(name, if_absent)
-
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole content of a table, and return them as stored."""
-        folder = self._write(name, rows, partition_by)
-        self._tables[name] = _Table(rows.schema.jsonValue(), [folder])
+        if not table or not table.buckets:
+            return self.read(name, if_absent)
+        parts = table.parts if keys is None else self._parts_holding(name, keys)
+        return self._scan_buckets(name, parts, self.schema(name))
+
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), key: Sequence[str] = ()
+    ) -> DataFrame:
+        """Make ``rows`` the whole content of a table, and return them as stored.
+
+        Name the ``key`` of a table that will be upserted, so that it is bucketed from the start.
+        """
+        if key:
+            bucketing = self._bucketing_for(rows, key)
+            parts = self._write_buckets(name, bucketing.arranged(rows), bucketing)
+            self._tables[name] = _Table(rows.schema.jsonValue(), parts, list(key), bucketing.count)
+        else:
+            folder = self._write(name, rows, partition_by)
+            self._tables[name] = _Table(rows.schema.jsonValue(), [folder])
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating or widening it as needed, and return them as stored."""
-        if name in self and self._tables[name].patches:
-            self.compact(name)
         rows = self._widened(name, rows)
         folder = self._write(name, rows)
         table = self._tables.setdefault(name, _Table({}))
-        table.schema, table.is_log = rows.schema.jsonValue(), True
+        table.schema, table.is_log, table.key, table.buckets = rows.schema.jsonValue(), True, [], 0
         table.parts.append(folder)
-        if len(table.parts) > MAX_PARTS:
+        if len(table.parts) - table.pinned_parts > MAX_PARTS:
             self._merge_small_parts(name)
         return self._scan(name, [folder], rows.schema)
 
@@ -160,88 +168,139 @@ class TableStore:
         match by name: new ones widen the table and absent ones are null. ``remarks`` names
         columns that do not join the table but are kept in the returned copy of ``rows``.
 
-        Only ``rows`` are written, as a patch that ``read`` applies, so the cost of a write follows
-        the size of the change and not that of the table.
+        This is an anti join and a union over the buckets that the keys fall into. Other buckets
+        stay as they are, and only the change is shuffled.
         """
-        if name in self and self._tables[name].key not in ([], list(key)):
-            raise ValueError(f"{name} is keyed by {self._tables[name].key}, not by {list(key)}")
-        rows = self._widened(name, rows)
-        table = self._tables.get(name) or _Table({})
-        lacks_key = F.expr(" or ".join(f"{quoted(column)} is null" for column in key))
-        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        checked = F.when(lacks_key, F.raise_error(f"null key in {name}")).otherwise(deleted)
-        is_first_load = not table.parts and not table.patches and delete_where is None
-        number = 0 if is_first_load else len(table.patches) + 1
-        folder = self._write(name, rows.withColumns({_PATCH_NO: F.lit(number), _DELETED: checked}))
-        table.schema = rows.drop(*remarks).schema.jsonValue()
-        table.key, table.is_log = list(key), False
-        (table.parts if is_first_load else table.patches).append(folder)
-        self._tables[name] = table
-        if len(table.patches) > MAX_PATCHES:
-            self._merge_patches(name)
-        return self._scan(name, [folder], rows.schema)
+        key = list(key)
+        if name in self and self.key(name) not in ([], key):
+            raise ValueError(f"{name} is keyed by {self.key(name)}, not by {key}")
+        refusal = F.raise_error(f"null key in {name}")
+        checked = {column: F.coalesce(F.col(quoted(column)), refusal) for column in key}
+        rows = self._widened(name, rows).withColumns(checked)
+        schema = rows.drop(*remarks).schema
+        if name not in self and delete_where is None:
+            change = self.replace(name, rows, key=key)
+        else:
+            change = self._scan(name, [self._write(name, rows)], rows.schema)
+            added = change if delete_where is None else change.where(~delete_where.eqNullSafe(True))
+            self._rewrite(name, change.select(*map(quoted, key)), added.drop(*remarks))
+        self._tables[name].schema = schema.jsonValue()
+        return change
+
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """Remove the rows that have one of these keys, which should be stored or cheap to get."""
+        self._rewrite(name, keys, no_rows(self.spark, self.schema(name)))
 
     def compact(self, name: str) -> bool:
-        """Rewrite a table as one plain Parquet folder. False if it already is one."""
+        """Rewrite a table as one Parquet folder. False if it already is one."""
         table = self._tables[name]
-        if len(table.parts) == 1 and not table.patches:
+        if len(_folders_of(table.parts)) == 1 and self._fill_their_folder(name, table.parts):
             return False
-        self.replace(name, self.read(name))
-        self._tables[name].is_log = table.is_log
+        if table.buckets and table.parts:
+            bucketing = Bucketing(table.key, table.buckets)
+            table.parts = self._write_buckets(name, self.read_by_key(name), bucketing)
+        else:
+            table.parts = [self._write(name, self.read(name))]
+            table.buckets = table.pinned_parts = 0
         return True
 
+    def pin(self, name: str) -> bool:
+        """Keep a log's present folders for good, as others rely on them. False if they are kept."""
+        table = self._tables[name]
+        before, table.pinned_parts = table.pinned_parts, len(table.parts)
+        return before != table.pinned_parts
+
     def commit(self) -> None:
         """Make all writes and marks of this transaction visible at once."""
         tables = {name: asdict(table) for name, table in self._tables.items()}
         state = json.dumps({"tables": tables, "marks": self.marks})
-        path = f"{self.location}/_commits/{self.version + 1:012d}.json"
         try:
-            files.create_atomically(self.spark, path, state)
+            files.create_atomically(self.spark, self._commit_file(self.version + 1), state)
         except FileExistsError as error:
             raise ConcurrentCommitError(f"another job has changed {self.location}") from error
         self.version += 1
 
-    def _path(self, name: str, folder: str) -> str:
-        return f"{self.location}/{name}/{folder}"
+    def _commit_file(self, version: int) -> str:
+        return f"{self.location}/_commits/{version:012d}.json"
+
+    def _latest_version(self, likely: int) -> int:
+        def is_committed(version: int) -> bool:
+            return files.exists(self.spark, self._commit_file(version))
+
+        if likely and is_committed(likely) and not is_committed(likely + 1):
+            return likely
+        commits = f"{files.literal(self.location)}/_commits/*.json"
+        latest = next(files.matching(self.spark, commits, reverse=True), None)
+        return int(latest.name.removesuffix(".json")) if latest else 0
+
+    def _path(self, name: str, part: str) -> str:
+        return f"{self.location}/{name}/{part}"
 
-    def _size(self, name: str, *folders: str) -> int:
-        return sum(files.total_size(self.spark, self._path(name, folder)) for folder in folders)
+    def _size(self, name: str, *parts: str) -> int:
+        return sum(files.total_size(self.spark, self._path(name, part)) for part in parts)
+
+    def _new_folder(self) -> str:
+        return f"{self.version + 1:012d}-{uuid.uuid4().hex[:12]}"
+
+    def _files_in(self, name: str, folder: str) -> list[str]:
+        found = files.matching(self.spark, f"{files.literal(self._path(name, folder))}/part-*")
+        return [f"{folder}/{entry.name}" for entry in found]
+
+    def _fill_their_folder(self, name: str, parts: list[str]) -> bool:
+        (folder,) = _folders_of(parts)
+        return parts == [folder] or len(parts) == len(self._files_in(name, folder))
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"{self.version + 1:012d}-{uuid.uuid4().hex[:12]}"
+        folder = self._new_folder()
         rows.write.parquet(self._path(name, folder), partitionBy=list(partition_by) or None)
         return folder
 
-    def _scan(self, name: str, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
+    def _write_buckets(self, name: str, rows: DataFrame, bucketing: Bucketing) -> list[str]:
+        folder = self._new_folder()
+        bucketing.write(rows, files.qualified(self.spark, self._path(name, folder)))
+        return self._files_in(name, folder)
+
+    def _scan(self, name: str, parts: Sequence[str], schema: StructType) -> DataFrame:
+        if not parts:
             return no_rows(self.spark, schema)
-        paths = [files.literal(self._path(name, folder)) for folder in folders]
+        paths = [files.literal(self._path(name, part)) for part in parts]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _patch_schema(self, name: str) -> StructType:
-        return self.schema(name).add(_PATCH_NO, "integer").add(_DELETED, "boolean")
-
-    def _patches(self, name: str) -> DataFrame:
-        return self._scan(name, self._tables[name].patches, self._patch_schema(name))
+    def _scan_buckets(self, name: str, parts: Sequence[str], schema: StructType) -> DataFrame:
+        if not parts:
+            return no_rows(self.spark, schema)
+        table, home = self._tables[name], files.qualified(self.spark, f"{self.location}/{name}")
+        folders = f"{files.literal(home)}/{{{','.join(_folders_of(parts))}}}"
+        rows = Bucketing(table.key, table.buckets).read(self.spark, folders, schema)
+        names = [part.partition("/")[2] for part in parts]
+        return rows.where(F.col("_metadata.file_name").isin(names))
 
-    def _current(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+    def _parts_holding(self, name: str, keys: DataFrame) -> list[str]:
         table = self._tables[name]
-        rows = self._scan(name, table.parts + table.patches, self._patch_schema(name))
-        if keys is not None:
-            rows = narrowed_to(rows, keys)
-        if table.patches:
-            rows = self._unreplaced(name, rows).where(f"{_DELETED} is not true")
-        return rows.selectExpr(*map(quoted, self.schema(name).names))
-
-    def _unreplaced(self, name: str, rows: DataFrame) -> DataFrame:
-        """Those stored ``rows`` whose key no later patch has.
-
-        This is a single join, so a further join on the key needs no shuffle of its own.
-        """
-        key = self._tables[name].key
-        newest = self._patches(name).groupBy(*key).agg(F.max(_PATCH_NO).alias("_newest"))
-        is_newest = f"_newest is null or _newest = {_PATCH_NO}"
-        return rows.join(newest, key, "left").where(is_newest).drop("_newest")
+        touched = Bucketing(table.key, table.buckets).touched_by(keys, self.schema(name))
+        return [part for part in table.parts if bucket_of_file(part) in touched]
+
+    def _bucketing_for(self, rows: DataFrame, key: Sequence[str]) -> Bucketing:
+        """Buckets by Spark's size estimate, which can be far too high, up to one per partition."""
+        most = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return Bucketing(key, max(MIN_BUCKETS, min(_estimated_bytes(rows) // BUCKET_BYTES, most)))
+
+    def _rewrite(self, name: str, keys: DataFrame, added: DataFrame) -> None:
+        """Replace the rows that have one of the ``keys`` by the ``added`` ones."""
+        table, schema = self._tables.get(name) or _Table({}), added.schema
+        everything = self._scan(name, table.parts, schema)
+        suitable = self._bucketing_for(everything.unionByName(added), keys.columns)
+        if 4 * table.buckets > suitable.count:
+            bucketing = Bucketing(table.key, table.buckets)
+            is_scattered = len(_folders_of(table.parts)) >= MAX_PARTS
+            replaced = table.parts if is_scattered else self._parts_holding(name, keys)
+            stored = self._scan_buckets(name, replaced, schema)
+        else:
+            bucketing, replaced, stored = suitable, table.parts, suitable.arranged(everything)
+        kept = stored.join(keys, keys.columns, "left_anti")
+        written = self._write_buckets(name, bucketing.arranged(added).unionByName(kept), bucketing)
+        parts = sorted({*table.parts, *written}.difference(replaced))
+        self._tables[name] = _Table(schema.jsonValue(), parts, keys.columns, bucketing.count)
 
     def _widened(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` with the columns of both sides. Stored files must stay readable as that."""
@@ -256,15 +315,11 @@ class TableStore:
 
     def _merge_small_parts(self, name: str) -> None:
         table = self._tables[name]
-        by_size = sorted(table.parts, key=lambda part: self._size(name, part))
+        by_size = sorted(table.parts[table.pinned_parts :], key=lambda part: self._size(name, part))
         small, large = by_size[: len(by_size) // 2], by_size[len(by_size) // 2 :]
         merged = self._scan(name, small, self.schema(name)).hint("rebalance")
-        table.parts = [*large, self._write(name, merged)]
+        table.parts[table.pinned_parts :] = [*large, self._write(name, merged)]
 
-    def _merge_patches(self, name: str) -> None:
-        table = self._tables[name]
-        if self._size(name, *table.patches) >= LARGE_PATCH_SHARE * self._size(name, *table.parts):
-            self.compact(name)
-        else:
-            merged = self._unreplaced(name, self._patches(name)).withColumn(_PATCH_NO, F.lit(1))
-            table.patches = [self._write(name, merged)]
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,12 +1,14 @@
 """Starting streaming jobs, and applying each delivery (micro-batch) to stored tables once."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyport.session import session_settings
+from tallyport.sources.catalog import republish
 from tallyport.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -36,28 +38,46 @@ def _log_progress(query: StreamingQuery) -> None:
             log.warning("%s: delivery %d dropped late lines", query.name, progress.batchId)
 
 
-def drain(
+@contextmanager
+def running(
     spark: SparkSession,
     job: DataStreamWriter,
     flush: bool = True,
     defaults: Mapping[str, str] | None = None,
-) -> None:
-    """Let a job process all that has arrived, and stop it.
+) -> Iterator[StreamingQuery]:
+    """Keep a job running for a block.
 
-    With ``flush``, windows that the new rows close are emitted right away, at the price of one
-    more pass over the state. Without it they come out with the next delivery. ``defaults``
-    are settings for the job where the session has none.
+    With ``flush``, windows that new rows close are emitted right away, at the price of one more
+    pass over the state. Without it they come out with the next delivery. ``defaults`` are settings
+    for the job where the session has none.
     """
     flushing = {"spark.sql.streaming.noDataMicroBatches.enabled": str(flush).lower()}
     with session_settings(spark, defaults or {}), session_settings(spark, flushing, override=True):
-        query = start(spark, job.trigger(availableNow=True))
+        query = start(spark, job)
     try:
-        query.awaitTermination()
+        yield query
     finally:
         query.stop()
     _log_progress(query)
 
 
+def drain(spark: SparkSession, job: DataStreamWriter, flush: bool = True) -> None:
+    """Let a job process all that has arrived, and stop it."""
+    with running(spark, job.trigger(availableNow=True), flush) as query:
+        query.awaitTermination()
+
+
+def follow(
+    spark: SparkSession, job: DataStreamWriter, every_seconds: int, has_ended: Callable[[], bool]
+) -> None:
+    """Run a job at an interval until its input ``has_ended`` and all of that is processed."""
+    with running(spark, job.trigger(processingTime=f"{every_seconds} seconds")) as query:
+        while not has_ended():
+            if query.awaitTermination(max(every_seconds, 1)):
+                return
+        query.processAllAvailable()
+
+
 def checkpointed(stream: DataFrame, location: str, name: str) -> DataStreamWriter:
     """A writer for ``stream`` that keeps its progress in ``location`` under ``name``."""
     writer = stream.writeStream.queryName(f"{name} in {location}")
@@ -73,10 +93,11 @@ def for_each_delivery(
     writes, so a repeat is recognised and every delivery takes effect exactly once. A number
     before that means that the checkpoint was lost, and stops the job rather than skip new rows.
     """
-    mark = f"{name}_last_delivery"
+    mark, version = f"{name}_last_delivery", 0
 
     def apply_once(rows: DataFrame, delivery: int) -> None:
-        store = TableStore(rows.sparkSession, location)
+        nonlocal version
+        store = TableStore(rows.sparkSession, location, likely_version=version)
         last_applied = store.marks.get(mark, -1)
         if delivery < last_applied:
             raise RuntimeError(
@@ -86,9 +107,12 @@ def for_each_delivery(
         if delivery == last_applied:
             # Stateful steps upstream save their state only if their output is consumed.
             rows.write.format("noop").mode("append").save()
+            republish(store)
             return
         apply(rows, store)
         store.marks[mark] = delivery
         store.commit()
+        republish(store)
+        version = store.version
 
     return checkpointed(stream, location, name).foreachBatch(apply_once)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyport.functions.time import DAY
 from tallyport.schema import LINE_SCHEMA
+from tallyport.sources import files
 from tallyport.sources.memory import from_rows
 from tallyport.sources.tables import watch_folder
 
@@ -17,6 +18,8 @@ from tallyport.sources.tables import watch_folder
 _CLOCK_LEAD_MICROS = 730_000 * DAY * 1_000_000
 _END_OF_TIME_MICROS = 40 * _CLOCK_LEAD_MICROS
 
+_CLOSED_MARKER = "_CLOSED"
+
 
 def watch_lines(spark: SparkSession, inbox: str, **options: str | int) -> DataFrame:
     """The Parquet files of messages below a folder as a stream.
@@ -57,6 +60,13 @@ def close_stream(spark: SparkSession, inbox: str) -> None:
     a later delivery than this message are late. Announcing the end again does no harm.
     """
     _send(spark, inbox, [(True,)], "end_of_stream boolean")
+    if not is_closed(spark, inbox):
+        files.create(spark, f"{inbox}/{_CLOSED_MARKER}")
+
+
+def is_closed(spark: SparkSession, inbox: str) -> bool:
+    """Whether the end of the stream has been announced."""
+    return files.exists(spark, f"{inbox}/{_CLOSED_MARKER}")
 
 
 def _with_clock(lines: DataFrame, micros: Column, lateness_seconds: int) -> DataFrame:

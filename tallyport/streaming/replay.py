@@ -1,8 +1,7 @@
 """Feeding stored rows to a streaming job, to reprocess history or to try a job out.
 
 The rows are written as folders, which are then moved into the watched path a few at a time. The
-job is started for each such delivery and stopped after it, so it resumes from its checkpoint
-every time, exactly as a scheduled job does.
+job is stopped on the way, so it has to resume from its checkpoint as a scheduled job does.
 """
 
 from collections.abc import Callable
@@ -14,7 +13,7 @@ from tallyport.functions.time import DAY, period_number
 from tallyport.sources import files
 from tallyport.sources.landing import LandingArea, watch_batches, write_batches
 from tallyport.sources.scratch import temporary_folder
-from tallyport.streaming.delivery import drain
+from tallyport.streaming.delivery import drain, running
 from tallyport.streaming.lines import close_stream, watch_lines
 
 Job = Callable[[DataFrame, str], DataStreamWriter]
@@ -26,18 +25,18 @@ def _grouped(folders: list[str], deliveries: int | None) -> list[list[str]]:
     return [folders[low:high] for low, high in zip(bounds, bounds[1:])]
 
 
-def _deliver(spark: SparkSession, folders: list[str], inbox: str) -> None:
-    for folder in folders:
-        files.move(spark, folder, f"{inbox}/{folder.rsplit('/', 1)[1]}")
-
-
 def replay_lines(
-    lines: DataFrame, job: Job, location: str, deliveries: int | None = 3, close: bool = False
+    lines: DataFrame,
+    job: Job,
+    location: str,
+    deliveries: int | None = 3,
+    close: bool = False,
+    restart: bool = True,
 ) -> None:
-    """Deliver lines in order of arrival, in whole UTC days.
+    """Deliver lines in order of arrival, in whole UTC days, each after the one before is done.
 
-    ``deliveries=None`` makes each day a delivery of its own. With ``close``, the last delivery
-    ends the stream.
+    ``deliveries=None`` makes each day a delivery of its own. With ``restart``, the job is stopped
+    and resumed before the last delivery. With ``close``, that delivery ends the stream.
     """
     spark = lines.sparkSession
     with temporary_folder(spark, "replay") as folder:
@@ -46,17 +45,25 @@ def replay_lines(
         dated.write.partitionBy("day").parquet(staged)
         days = [entry.path for entry in files.matching(spark, f"{staged}/day=*")]
         groups = _grouped(sorted(days, key=lambda path: int(path.rsplit("=", 1)[1])), deliveries)
+        # The days of a delivery share a folder, so that they appear to a running job at once.
+        parcels = [f"{staged}/delivery-{number}" for number in range(len(groups))]
+        for group, parcel in zip(groups, parcels):
+            files.make_folder(spark, parcel)
+            files.move_into(spark, group, parcel)
+        if close:
+            close_stream(spark, parcels[-1])
         files.make_folder(spark, inbox)
         writer = job(watch_lines(spark, inbox), location)
         # Spark cannot adapt the partitions of state as it goes, so unless the user has chosen
         # their number, there is one for each core.
         one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        for group in groups:
-            _deliver(spark, group, inbox)
-            is_end = close and group is groups[-1]
-            if is_end:
-                close_stream(spark, inbox)
-            drain(spark, writer, flush=is_end, defaults=one_per_core)
+        for shift in filter(None, [parcels[:-1], parcels[-1:]] if restart else [parcels]):
+            files.move_into(spark, shift[:1], inbox)
+            with running(spark, writer, close and parcels[-1] in shift, one_per_core) as query:
+                query.processAllAvailable()
+                for parcel in shift[1:]:
+                    files.move_into(spark, [parcel], inbox)
+                    query.processAllAvailable()
 
 
 def replay_batches(records: DataFrame, job: Job, location: str, deliveries: int | None = 3) -> None:
@@ -69,5 +76,5 @@ def replay_batches(records: DataFrame, job: Job, location: str, deliveries: int
         files.make_folder(spark, inbox)
         writer = job(watch_batches(spark, inbox, records.drop("batch_id").schema), location)
         for group in _grouped([landing.folders[b] for b in landing.batch_ids()], deliveries):
-            _deliver(spark, group, inbox)
+            files.move_into(spark, group, inbox)
             drain(spark, writer, flush=False)

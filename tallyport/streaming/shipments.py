@@ -1,20 +1,32 @@
 """Jobs that follow the landing area as batch folders appear."""
 
+import uuid
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tallyport.functions.records import tidy_status
 from tallyport.functions.time import HOUR, period_number
 from tallyport.operators import changes
+from tallyport.operators.batches import successes
 from tallyport.operators.ranking import without_copies
 from tallyport.operators.skew import without_known
-from tallyport.operators.validation import rejected_records, valid_records, with_typed_time
-from tallyport.plans.snapshot import SNAPSHOT, SnapshotUpdate
-from tallyport.schema import FINAL_STATUSES, INSERT, LAST_MODIFIED
+from tallyport.operators.validation import (
+    rejected_records,
+    valid_records,
+    with_modified_at,
+    with_typed_time,
+)
+from tallyport.plans.corrections import withdrawn_batches
+from tallyport.plans.snapshot import BATCH_LOG, SNAPSHOT, BatchOutcome, SnapshotUpdate, read_log
+from tallyport.schema import FINAL_STATUSES, INSERT, LAST_MODIFIED, UNEXPECTED_COLUMN
 from tallyport.session import cached, concurrently
+from tallyport.sources.landing import layout_of
+from tallyport.sources.layouts import new_fields
+from tallyport.sources.scratch import materialize, temporary_folder
 from tallyport.sources.store import TableStore
 from tallyport.streaming.delivery import for_each_delivery
 
@@ -24,34 +36,76 @@ ROUTED_INVALID = "routed_invalid"
 HELD_STATUS = "held_status"
 STATUS_FEED = "status_feed"
 ACTIVITY = "shipment_activity"
+AWAITED = "awaited_shipments"
 SILENCE_ALERTS = "silence_alerts"
 
 # All that the status feed and the silence alerts read of a record.
 STATUS_COLUMNS = ("batch_id", "record_id", "shipment_id", LAST_MODIFIED, "status")
 
 _CLOCK = "silence_clock_seconds"
+_STREAM_RUN = "stream-"
+_FILE = "_landed_in"
+
+
+def _settled_elsewhere(store: TableStore, batch_ids: list[str]) -> set[str]:
+    """Those batches that were withdrawn, written off or applied by anything but a stream.
+
+    A stream's own SUCCESS settles nothing, since a batch may come in several deliveries.
+    """
+    done = successes(read_log(store, BATCH_LOG)).where(F.col("batch_id").isin(batch_ids))
+    by_others = done.where(~F.col("run_id").startswith(_STREAM_RUN).eqNullSafe(True))
+    return {*withdrawn_batches(store), *(row.batch_id for row in by_others.collect())}
+
+
+def _undeclared(
+    spark: SparkSession, files_of: dict[str, list[str]], declared: StructType
+) -> list[BatchOutcome]:
+    """Refusals of the batches whose files have fields that the stream has not read."""
+
+    def refusal(batch_id: str) -> BatchOutcome | None:
+        unread = new_fields(layout_of(spark, *files_of[batch_id]), declared)
+        reasons = [f"{path} is not declared" for path in unread]
+        return BatchOutcome.refusal(batch_id, UNEXPECTED_COLUMN, *reasons) if reasons else None
+
+    return list(filter(None, concurrently(spark, *(partial(refusal, batch) for batch in files_of))))
 
 
 def keep_snapshot_current(
     records: DataFrame, location: str, target_table: str = SNAPSHOT
 ) -> DataStreamWriter:
-    """Upsert each delivery into the snapshot, with quarantine, audit rows and change summary.
+    """Upsert each delivery of ``watch_batches``, with quarantine, audit rows and change summary.
 
     Its batches are logged as done, so that they can be archived or withdrawn like any other.
+    Batches that were settled without the stream are passed over. One with a field outside the
+    declared schema is refused and stays pending for ``ingest``, which can widen the snapshot.
     """
 
-    def upsert(delivery: DataFrame, store: TableStore) -> None:
-        update = SnapshotUpdate(store, target_table)
-        valid = valid_records(delivery)
-        winners = changes.classify(changes.latest_in_batch_order(valid), update.snapshot(valid))
-        concurrently(
-            store.spark,
-            partial(update.quarantine, delivery),
-            partial(update.log_applied, delivery),
-            lambda: update.log_written(update.upsert(changes.without_skips(winners))),
-        )
+    def upsert(parsed: DataFrame, store: TableStore) -> None:
+        update = SnapshotUpdate(store, target_table, f"{_STREAM_RUN}{uuid.uuid4().hex}")
+        files_of = dict(parsed.groupBy("batch_id").agg(F.collect_set(_FILE)).collect())
+        for batch_id in _settled_elsewhere(store, list(files_of)):
+            files_of.pop(batch_id, None)
+        if refusals := _undeclared(store.spark, files_of, records.schema):
+            update.log_batches(refusals)
+        if not (accepted := files_of.keys() - {refusal.batch_id for refusal in refusals}):
+            return
+        rows = parsed.drop(_FILE).where(F.col("batch_id").isin(*accepted))
+        valid = valid_records(rows)
+
+        def write() -> None:
+            stored = update.snapshot(valid, only_theirs=True)
+            winners = changes.classify(changes.latest_in_batch_order(valid), stored)
+            update.log_written(update.upsert(changes.without_skips(winners)))
+
+        logs = partial(update.quarantine, rows), partial(update.log_applied, rows)
+        concurrently(store.spark, write, *logs)
+
+    def parse_once(delivery: DataFrame, store: TableStore) -> None:
+        with temporary_folder(store.spark, "delivery") as folder:
+            upsert(materialize(with_modified_at(delivery), folder), store)
 
-    return for_each_delivery(records, location, target_table, upsert)
+    located = records.withColumn(_FILE, F.col("_metadata.file_path"))
+    return for_each_delivery(located, location, target_table, parse_once)
 
 
 def route_by_validity(records: DataFrame, location: str) -> DataStreamWriter:
@@ -110,7 +164,7 @@ def emit_status_changes(records: DataFrame, location: str) -> DataStreamWriter:
     batches = Window.partitionBy("shipment_id").orderBy("batch_id")
 
     def emit(delivery: DataFrame, store: TableStore) -> None:
-        held = store.read_for(HELD_STATUS, delivery.select("shipment_id"), if_absent=held_schema)
+        held = store.read_by_key(HELD_STATUS, delivery.select("shipment_id"), held_schema)
         newer = changes.without_skips(changes.classify_batch_by_batch(delivery, held, ["status"]))
         neighbours = {
             "earlier": F.lag(F.struct("status")).over(batches),
@@ -161,34 +215,41 @@ def watch_for_silence(
     Time is cut into periods as long as the limit. No long silence fits inside a period, so only
     the first and last version of each are kept; a shipment that is saved a million times a day
     takes no more room than any other. A delivery revises only the shipments that it holds and
-    those whose open silence the advancing clock has just carried over the limit.
+    those whose open silence the advancing clock has just carried over the limit. The latter are
+    found in a table of their own, which holds just the silences that are still within it.
     """
     periods = Window.partitionBy("shipment_id").orderBy("period")
 
     def revise(delivery: DataFrame, store: TableStore) -> None:
-        arrived = store.append(ACTIVITY, _merge_periods(delivery))
-        newest = arrived.agg(F.max("last_at")).first()[0]
-        if newest is None:
-            return
-        clock_before = store.marks.get(_CLOCK, newest)
-        clock = store.marks[_CLOCK] = max(clock_before, newest)
-        overdue = store.read(ACTIVITY).where(
-            F.col("is_unfinished")
-            & F.col("last_at").between(clock_before - limit_seconds, clock - limit_seconds - 1)
+        with cached(_merge_periods(delivery)) as arrived:
+            newest = arrived.agg(F.max("last_at")).first()[0]
+            if newest is None:
+                return
+            clock = store.marks[_CLOCK] = max(store.marks.get(_CLOCK, newest), newest)
+            is_overdue = F.col("last_at") < clock - limit_seconds
+            waiting = store.read(AWAITED, if_absent=arrived.select("shipment_id", "last_at").schema)
+            overdue = waiting.where(is_overdue)
+            affected = arrived.select("shipment_id").union(overdue.select("shipment_id"))
+            known = store.read_by_key(ACTIVITY, affected, if_absent=arrived.schema)
+            pasts = known.join(affected, "shipment_id", "left_semi").unionByName(arrived)
+            merged = _merge_periods(pasts).withColumn("next_at", F.lead("first_at").over(periods))
+            revised = store.upsert(ACTIVITY, merged, key=["shipment_id"], remarks=["next_at"])
+        awaited = revised.where(F.isnull("next_at") & F.col("is_unfinished") & ~is_overdue)
+        untouched = waiting.join(revised, "shipment_id", "left_anti")
+        concurrently(
+            store.spark,
+            partial(store.replace, AWAITED, untouched.union(awaited.select(waiting.columns))),
+            partial(alert, revised, clock, store),
         )
-        affected = arrived.select("shipment_id").union(overdue.select("shipment_id"))
-        pasts = store.read_for(ACTIVITY, affected).join(affected, "shipment_id", "left_semi")
+
+    def alert(revised: DataFrame, clock: int, store: TableStore) -> None:
         is_too_long = f"coalesce(next_at, {clock}) - last_at > {limit_seconds}"
-        silences = (
-            _merge_periods(pasts)
-            .withColumn("next_at", F.lead("first_at").over(periods))
-            .selectExpr(
-                "shipment_id",
-                "timestamp_seconds(last_at) as silent_since",
-                "timestamp_seconds(next_at) as resumed_at",
-                "record_id",
-                f"is_unfinished and {is_too_long} as alerts",
-            )
+        silences = revised.selectExpr(
+            "shipment_id",
+            "timestamp_seconds(last_at) as silent_since",
+            "timestamp_seconds(next_at) as resumed_at",
+            "record_id",
+            f"is_unfinished and {is_too_long} as alerts",
         )
         # A shipment's last period is always passed on, so that one without alerts is cleared.
         store.upsert(

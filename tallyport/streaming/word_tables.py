@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyport.functions.text import word_total, words
-from tallyport.functions.time import HOUR, period_start, utc_day
+from tallyport.functions.time import DAY, HOUR, period_number, period_start, utc_day
 from tallyport.operators.skew import without_known
 from tallyport.operators.words import count_with_holders, count_words
 from tallyport.session import cached, concurrently
@@ -23,13 +23,19 @@ SEEN_LINES = "seen_line_ids"
 RUNNING_TOTALS = "running_word_totals"
 COUNTERS = "frequent_word_counters"
 
+_PANES_FIRED = "panes_fired"
 _WATERMARK = "watermark_micros"
 _TOTALS_SCHEMA = "word string, n bigint, lines bigint, last_event_at timestamp"
 
 
-def panes(store: TableStore) -> DataFrame:
-    """All panes that ``fire_panes`` has stored."""
-    return store.read(PANES, if_absent="pane_day date, word string, n bigint")
+def fired_panes(store: TableStore) -> DataFrame:
+    """All panes that ``fire_panes`` has stored, numbered from 1 in the order of their firing."""
+    return store.read(PANES, if_absent="pane_no int, pane_day date, word string, n bigint")
+
+
+def daily_panes(store: TableStore) -> DataFrame:
+    """One pane for each day, however many deliveries brought its lines."""
+    return fired_panes(store).groupBy("pane_day", "word").agg(F.sum("n").alias("n"))
 
 
 def fire_panes(lines: DataFrame, location: str) -> DataStreamWriter:
@@ -40,7 +46,9 @@ def fire_panes(lines: DataFrame, location: str) -> DataStreamWriter:
     """
 
     def fire(delivery: DataFrame, store: TableStore) -> None:
-        store.append(PANES, count_words(delivery, by=["pane_day"]))
+        number = store.marks[_PANES_FIRED] = store.marks.get(_PANES_FIRED, 0) + 1
+        counts = count_words(delivery, by=["pane_day"])
+        store.append(PANES, counts.select(F.lit(number).alias("pane_no"), "*"))
 
     dated = lines.select(utc_day("arrived_at").alias("pane_day"), "line")
     return for_each_delivery(dated, location, PANES, fire)
@@ -99,37 +107,41 @@ def running_totals(store: TableStore) -> DataFrame:
 def count_each_message_once(lines: DataFrame, location: str) -> DataStreamWriter:
     """Keep word totals from a queue that may deliver a message again at any later time.
 
-    The ids seen so far are a table and not streaming state: copies of a message are then merged
-    before the shuffle, and only the range of ids in the delivery is read from that table. Only
-    the totals that changed are written.
+    The ids seen so far are a table and not streaming state, so copies of a message are merged
+    before the shuffle. Copies also share their time of arrival, so only the ids of the days in a
+    delivery are read from that table, and only the totals of its words' buckets are rewritten.
     """
 
     def merge(delivery: DataFrame, store: TableStore) -> None:
         fresh = delivery.dropDuplicates(["line_id"])
         if SEEN_LINES in store:
-            lowest, highest = delivery.agg(F.min("line_id"), F.max("line_id")).first()
-            seen = store.read_for(SEEN_LINES, delivery.select("line_id"))
-            in_range = seen.where(F.col("line_id").between(lowest, highest))
-            fresh = without_known(fresh, in_range, "line_id")
+            (days,) = delivery.agg(F.collect_set("arrival_day")).first()
+            seen = store.read(SEEN_LINES).where(F.col("arrival_day").isin(days))
+            fresh = without_known(fresh, seen, "line_id")
         with cached(fresh):
-            added = count_with_holders(
-                fresh, words("line"), "word", "lines", last_event_at=F.max("event_time")
-            )
-            stored = store.read_for(RUNNING_TOTALS, added.select("word"), _TOTALS_SCHEMA)
-            before = stored.selectExpr("word", "struct(* except (word)) as before")
-            changed = added.join(before, "word", "left").selectExpr(
-                "word",
-                "n + coalesce(before.n, 0) as n",
-                "lines + coalesce(before.lines, 0) as lines",
-                "greatest(last_event_at, before.last_event_at) as last_event_at",
-            )
-            store.append(SEEN_LINES, fresh.select("line_id"))
-            store.upsert(RUNNING_TOTALS, changed, key=["word"])
-
-    messages = lines.where("line_id is not null").select("line_id", "event_time", "line")
+            remember = partial(store.append, SEEN_LINES, fresh.select("line_id", "arrival_day"))
+            concurrently(store.spark, remember, partial(_add_to_totals, fresh, store))
+
+    arrival_day = F.zeroifnull(period_number("arrived_at", DAY)).alias("arrival_day")
+    messages = lines.dropna(subset="line_id").select("line_id", arrival_day, "event_time", "line")
     return for_each_delivery(messages, location, RUNNING_TOTALS, merge)
 
 
+def _add_to_totals(lines: DataFrame, store: TableStore) -> None:
+    newest = F.max("event_time")
+    counts = count_with_holders(lines, words("line"), "word", "lines", last_event_at=newest)
+    with cached(counts) as added:
+        stored = store.read_by_key(RUNNING_TOTALS, added.select("word"), _TOTALS_SCHEMA)
+        before = stored.selectExpr("word", "struct(* except (word)) as before")
+        changed = added.join(before, "word", "left").selectExpr(
+            "word",
+            "n + coalesce(before.n, 0) as n",
+            "lines + coalesce(before.lines, 0) as lines",
+            "greatest(last_event_at, before.last_event_at) as last_event_at",
+        )
+        store.upsert(RUNNING_TOTALS, changed, key=["word"])
+
+
 def _counters(store: TableStore) -> DataFrame:
     return store.read(COUNTERS, if_absent="word string, n bigint")
 

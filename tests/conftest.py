@@ -32,9 +32,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def at_scale(spark):
+    """A session in which, as with very large tables, Spark broadcasts and merges nothing."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """The folder of the medium-sized sample tables."""
+    """The folder of the medium-sized sample tables. Without it, the tests on them are skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,5 +1,6 @@
 """Finding, reading, validating and archiving batch folders."""
 
+from copy import copy
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -143,3 +144,28 @@ def test_archiving_can_be_cut_short_and_repeated(spark, tmp_path, monkeypatch):
     )
     assert set(spark.read.parquet(archive_path).columns) >= set(RECORD_COLUMNS)
     assert (tmp_path / "landing/202501010000/part-0.parquet").exists()
+
+
+@pytest.fixture
+def archiving(spark, tmp_path):
+    """A job that archives three records with ids and three without."""
+    unnamed = {name: kind for name, kind in RECORD_COLUMNS.items() if name != "record_id"}
+    land(tmp_path / "landing/b1", *((n, n, at(1), "A") for n in range(3)))
+    land(tmp_path / "landing/b2", *[(1, at(1), "A")] * 3, columns=unnamed)
+    done = [(batch, datetime.now(UTC), "SUCCESS") for batch in ("b1", "b2")]
+    landing = LandingArea(spark, str(tmp_path / "landing"), include_retired=True)
+    log = from_rows(spark, done, BATCH_LOG_SCHEMA)
+    return lambda: housekeeping.archive_processed(copy(landing), str(tmp_path / "archive"), log)
+
+
+def test_records_without_an_id_are_all_archived_and_only_once(spark, tmp_path, archiving):
+    for _ in range(2):
+        assert archiving() == ["b1", "b2"]
+        assert spark.read.parquet(str(tmp_path / "archive")).count() == 6
+
+
+def test_no_folder_is_retired_while_the_archive_is_short(tmp_path, archiving):
+    write_file(tmp_path / "archive/archive_day=b2/0.parquet", [("b2",)], {"batch_id": pa.string()})
+    with pytest.raises(LandingError, match="lacks records of b2"):
+        archiving()
+    assert not list(tmp_path.glob("landing/*/_RETIRED"))

@@ -1,15 +1,16 @@
 """Transactions on stored tables, and their catalog names."""
 
 import random
+import re
 import uuid
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyport.operators import skew
 from tallyport.sources import store as store_module
-from tallyport.sources.catalog import publish, store_behind
+from tallyport.sources.buckets import Bucketing
+from tallyport.sources.catalog import publish, republish, store_behind
 from tallyport.sources.memory import from_rows
 from tallyport.sources.store import ConcurrentCommitError, TableStore
 from tests.rows import bag, these
@@ -64,12 +65,17 @@ def test_a_failed_write_leaves_the_table_as_it_was(store, pairs):
     assert bag(reopened(store).read("t")) == these((1, "kept"))
 
 
-@pytest.mark.parametrize("large_share", [0, 1000], ids=["into the table", "with each other"])
-def test_upserts_match_a_dictionary_while_patches_are_merged(
-    store, pairs, monkeypatch, large_share
-):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
-    monkeypatch.setattr(store_module, "LARGE_PATCH_SHARE", large_share)
+@pytest.mark.parametrize("bucket_bytes", [1 << 20, 20], ids=["steady", "growing"])
+def test_upserts_match_a_dictionary(spark, tmp_path, monkeypatch, bucket_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    store = TableStore(session, str(tmp_path))
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", bucket_bytes)
+
+    def pairs(*rows):
+        return from_rows(session, rows, "k long, v string")
+
     chance, expected = random.Random(5), {key: ["old"] for key in range(8)}
     store.replace("t", pairs(*((key, "old") for key in expected)))
     for step in range(6):
@@ -82,23 +88,67 @@ def test_upserts_match_a_dictionary_while_patches_are_merged(
         assert len(store.folders("t")) <= 3
 
 
-def test_a_large_table_is_narrowed_to_few_keys_only(store, pairs, monkeypatch):
-    store.replace("t", pairs((1, "a"), (2, "b"), (3, "c"), (4, "d")))
-    store.upsert("t", pairs((2, "new"), (3, None)), ["k"], delete_where=F.isnull("v"))
-    keys = store.spark.range(1, 4).selectExpr("int(id) as k")
-    everything = these((1, "a"), (2, "new"), (4, "d"))
-    assert bag(store.read_for("t", keys)) == everything
-    monkeypatch.setattr(store_module, "LARGE_TABLE_BYTES", 0)
-    assert bag(store.read_for("t", keys)) == these((1, "a"), (2, "new"))
-    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 2)
-    assert bag(store.read_for("t", keys)) == everything
+def numbers(spark, count):
+    return spark.range(count).selectExpr("id as k", "string(id) as v")
 
 
-def test_an_upsert_does_not_rewrite_the_table(store, pairs):
-    store.replace("t", pairs((1, "a"), (2, "b")))
-    before = store.folders("t")
-    assert store.upsert("t", pairs((2, "c")), ["k"]).count() == 1
-    assert store.folders("t")[:1] == before
+def test_an_upsert_reads_and_rewrites_only_the_buckets_of_its_keys(spark, store, pairs):
+    before = set(store.replace("t", numbers(spark, 800), key=["k"]).inputFiles())
+    nearby = store.read_by_key("t", spark.sql("select int(2) as k"))
+    assert (2, "2") in bag(nearby) and nearby.count() < 150
+    assert store.upsert("t", pairs((2, "new")), ["k"]).count() == 1
+    assert len(before - set(store.read("t").inputFiles())) == 1
+    for rows in (store.read("t"), store.read_by_key("t")):
+        assert rows.count() == 800 and bag(rows.where("k = 2")) == these((2, "new"))
+
+
+def test_stored_rows_are_never_shuffled(at_scale, tmp_path, monkeypatch, capsys):
+    def explain_and_write(bucketing, rows, path):
+        rows.explain()
+        write(bucketing, rows, path)
+
+    store, write = TableStore(at_scale, str(tmp_path)), Bucketing.write
+    store.replace("t", numbers(at_scale, 800), key=["k"])
+    monkeypatch.setattr(Bucketing, "write", explain_and_write)
+    for size in (3, 100):
+        store.upsert("t", numbers(at_scale, size), ["k"])
+        added, stored, keys, _ = capsys.readouterr().out.split("FileScan")
+        assert "Exchange" in added and "Exchange" in keys
+        assert "LeftAnti" in stored and "Exchange" not in stored
+    store.read("t").explain()
+    assert not re.search("Join|Exchange", capsys.readouterr().out)
+
+
+def test_a_table_may_be_emptied_and_filled_again(spark, store, pairs):
+    dataset = f"d_{uuid.uuid4().hex}"
+    store.upsert("t", pairs((1, "a")), ["k"])
+    store.delete("t", pairs((1, "a")).select("k"))
+    publish(store, dataset)
+    assert spark.table(f"{dataset}.t").isEmpty()
+    store.upsert("t", pairs((2, "b")), ["k"])
+    assert bag(store.read("t")) == these((2, "b"))
+
+
+def test_a_wrong_guess_at_the_version_does_no_harm(spark, store):
+    for _ in range(3):
+        store.commit()
+    assert {TableStore(spark, store.location, guess).version for guess in (1, 3, 9)} == {3}
+
+
+def test_a_published_log_never_shrinks(spark, store, pairs, monkeypatch):
+    def watched(statement):
+        result = run(statement)
+        lengths.append(spark.table(f"{dataset}.log").count())
+        return result
+
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    dataset, lengths, run = f"d_{uuid.uuid4().hex}", [], spark.sql
+    for appends in (3, 1, 4):
+        for _ in range(appends):
+            store.append("log", pairs((1, "x")))
+        publish(store, dataset)
+        monkeypatch.setattr(spark, "sql", watched)
+    assert lengths == sorted(lengths) and set(lengths) == {3, 4, 8}
 
 
 def test_a_location_may_look_like_a_pattern(spark, tmp_path, pairs):
@@ -138,8 +188,7 @@ def test_published_names_follow_the_store(spark, store, pairs, monkeypatch):
     store.append("log", pairs((3, "x")))
     store.commit()
     assert bag(spark.table(f"{dataset}.t")) == these((1, "a"), (2, "b"))
-    found, found_dataset, _ = store_behind(spark, f"{dataset}.t")
-    publish(found, found_dataset)
+    republish(store_behind(spark, f"{dataset}.t")[0])
     assert bag(spark.table(f"{dataset}.t")) == these((1, "a", None), (2, "c", 5))
     assert bag(spark.table(f"{dataset}.log"), "k") == these((0,), (1,), (2,), (3,))
 

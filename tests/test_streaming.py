@@ -6,6 +6,7 @@ from functools import partial
 from itertools import count
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyport.operators.words import count_words
 from tallyport.plans.corrections import withdraw_batch
 from tallyport.plans.ingestion import ingest
-from tallyport.plans.snapshot import AUDIT_TRAIL, CHANGE_LOG, QUARANTINE, SNAPSHOT
+from tallyport.plans.snapshot import AUDIT_TRAIL, BATCH_LOG, CHANGE_LOG, QUARANTINE, SNAPSHOT
 from tallyport.queries.streams import SILENCES_SQL
 from tallyport.sources.landing import LandingArea, watch_batches
 from tallyport.sources.store import TableStore
@@ -23,7 +24,7 @@ from tallyport.streaming.delivery import checkpointed, drain
 from tallyport.streaming.lines import close_stream, send_lines, watch_lines
 from tallyport.streaming.replay import replay_batches
 from tests.compare import assert_matches
-from tests.rows import at, bag, land, these, write_file
+from tests.rows import RECORD_COLUMNS, at, bag, land, these, write_file
 
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
 HOUR_OF = f"(unix_seconds({{}}) - {int(NEW_YEAR.timestamp())}) div 3600".format
@@ -43,13 +44,19 @@ class Feed:
         self.spark, self.inbox, self.location = spark, folder / "inbox", str(folder / "out")
         self.inbox.mkdir()
         self.run = lambda: drain(spark, job(watch(spark, str(self.inbox)), self.location))
-        self.numbers = count()
+        self.numbers, self.arrivals = count(), {}
 
     def lines(self, *messages):
-        """Deliver ``(line_id, hours after New Year, line)``; each delivery arrives a day later."""
+        """Deliver ``(line_id, hours after New Year, line)``.
+
+        Each delivery arrives a day later. A message that comes again is a copy in all columns.
+        """
         number = next(self.numbers)
         arrived = NEW_YEAR + timedelta(days=number)
-        rows = [(n, 1, NEW_YEAR + timedelta(hours=h), arrived, line) for n, h, line in messages]
+        rows = [
+            (n, 1, NEW_YEAR + timedelta(hours=hours), self.arrivals.setdefault(n, arrived), line)
+            for n, hours, line in messages
+        ]
         write_file(self.inbox / f"{number}.parquet", rows, MESSAGE_COLUMNS)
         self.run()
 
@@ -104,10 +111,19 @@ def test_a_backlog_can_be_worked_off_one_file_at_a_time(spark, feed):
     for line in ("tick tock", "tick tick"):
         send_lines(spark, str(stream.inbox), [line])
     stream.run()
-    panes = word_tables.panes(stream.store())
+    panes = word_tables.fired_panes(stream.store())
     assert bag(panes, "word", "n") == these(("tick", 1), ("tock", 1), ("tick", 2))
 
 
+def test_two_deliveries_of_one_day_make_one_daily_pane(feed):
+    stream = feed(word_tables.fire_panes)
+    for name in ("first", "second"):
+        write_file(stream.inbox / name, [(1, 1, NEW_YEAR, NEW_YEAR, "tick")], MESSAGE_COLUMNS)
+        stream.run()
+    assert bag(word_tables.fired_panes(stream.store()), "pane_no", "n") == these((1, 1), (2, 1))
+    assert bag(word_tables.daily_panes(stream.store())) == these((NEW_YEAR.date(), "tick", 2))
+
+
 def test_lines_from_memory_are_sent_one_second_apart(spark, feed):
     stream = feed(partial(windows.count_per_window, lateness_seconds=0))
     send_lines(spark, str(stream.inbox), ["a", "a b", "a"], start=NEW_YEAR - timedelta(seconds=2))
@@ -144,7 +160,7 @@ def test_a_late_line_joins_two_sessions(feed):
 @pytest.mark.parametrize(
     ("job", "read", "expected"),
     [
-        (word_tables.fire_panes, word_tables.panes, [("a", 2), ("b", 1), ("b", 1), ("b", 1)]),
+        (word_tables.fire_panes, word_tables.fired_panes, [("a", 2), *[("b", 1)] * 3]),
         (
             partial(windows.keep_sliding_top_words, lateness_seconds=0, limit=1),
             windows.sliding_top_words,
@@ -247,6 +263,63 @@ def test_streamed_batches_are_done_for_the_batch_jobs_too(spark, feed):
     assert bag(withdraw_batch(records, SNAPSHOT, stream.location, "b2")) == these((1, "RESTORE"))
 
 
+def test_the_stream_leaves_batches_alone_that_were_settled_without_it(spark, feed):
+    stream = feed(shipments.keep_snapshot_current, watch_batches)
+    land(stream.inbox / "b1", (1, 1, at(1), "A"), (2, None, at(1), "A"))
+    land(stream.inbox / "b2", (3, 1, at(2), "bad"))
+    ingest(spark, str(stream.inbox), SNAPSHOT, stream.location).check()
+    withdraw_batch(LandingArea(spark, str(stream.inbox)).read(), SNAPSHOT, stream.location, "b2")
+    stream.batch("b3", (4, 2, at(1), "B"))
+    read = stream.store().read
+    assert bag(read(SNAPSHOT), "shipment_id", "status") == these((1, "A"), (2, "B"))
+    assert bag(read(BATCH_LOG), "batch_id") == these(("b1",), ("b2",), ("b3",))
+    assert read(QUARANTINE).count() == 1
+    stream.batch("b3/rest", (5, 3, at(1), "C"))
+    assert stream.store().read(SNAPSHOT).count() == 3
+
+
+def test_a_batch_with_an_undeclared_column_is_left_to_the_batch_job(spark, feed):
+    stream = feed(shipments.keep_snapshot_current, watch_batches)
+    land(stream.inbox / "b 1", (1, 1, at(1), "A", 7), columns=RECORD_COLUMNS | {"new": pa.int8()})
+    stream.batch("b2", (2, 2, at(1), "A"))
+    outcomes = bag(stream.store().read(BATCH_LOG), "batch_id", "reason")
+    assert outcomes == these(("b 1", "new is not declared"), ("b2", None))
+    ingest(spark, str(stream.inbox), SNAPSHOT, stream.location).check()
+    assert bag(stream.store().read(SNAPSHOT), "shipment_id", "new") == these((1, 7), (2, None))
+
+
+def spoil_data(uris):
+    """Overwrite the pages of Parquet files, but not their footers, so that reading rows fails."""
+    for path in (uri.removeprefix("file://") for uri in uris):
+        size = os.path.getsize(path) - pq.read_metadata(path).serialized_size - 12
+        with open(path, "r+b") as file:
+            file.write(b"PAR1" + b"\xff" * size)
+        os.remove(f"{os.path.dirname(path)}/.{os.path.basename(path)}.crc")
+
+
+def test_a_small_delivery_reads_neither_old_ids_nor_the_totals_of_other_words(feed):
+    stream = feed(word_tables.count_each_message_once)
+    stream.lines(*((2 * n, 0, f"word{n}") for n in range(100)))
+    totals = word_tables.running_totals(stream.store())
+    (own,) = totals.where("word = 'word1'").select("_metadata.file_name").first()
+    spoil_data(stream.store().read(word_tables.SEEN_LINES).inputFiles())
+    spoil_data(uri for uri in totals.inputFiles() if not uri.endswith(own))
+    stream.lines((51, 0, "word1"))
+    one_word = stream.spark.sql("select 'word1' as word")
+    totals = stream.store().read_by_key(word_tables.RUNNING_TOTALS, one_word)
+    assert bag(totals.where("n > 1"), "word", "n") == these(("word1", 2))
+
+
+def test_a_small_delivery_does_not_read_the_activity_of_other_shipments(feed):
+    stream = feed(shipments.watch_for_silence, watch_batches)
+    stream.batch("b1", (0, 0, at(1), "A"), *((n, n, at(1), "DELIVERED") for n in range(1, 100)))
+    activity = stream.store().read(shipments.ACTIVITY)
+    (own,) = activity.where("shipment_id = 0").select("_metadata.file_name").first()
+    spoil_data(uri for uri in activity.inputFiles() if not uri.endswith(own))
+    stream.batch("b2", (100, 0, at(9), "DELIVERED"))
+    assert bag(shipments.silence_alerts(stream.store()), "shipment_id") == these((0,))
+
+
 def test_a_file_sent_again_is_not_routed_again(feed):
     stream = feed(shipments.route_by_validity, watch_batches)
     records = [(1, 1, at(1), "A"), (2, 1, None, "A")]
