@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyport.functions.columns import quoted
 from tallyport.operators.ranking import first_per_key, last_per_key
+from tallyport.operators.skew import salted_join
 from tallyport.operators.validation import is_valid, valid_records, with_modified_at
 from tallyport.schema import INSERT, LAST_MODIFIED, SKIP, UPDATE
 
@@ -52,14 +53,17 @@ def latest_in_batch_order(valid: DataFrame) -> DataFrame:
     return first_per_key(valid, ["shipment_id"], order)
 
 
-def _with_stored(rows: DataFrame, snapshot: DataFrame, columns: Sequence[str]) -> DataFrame:
-    stored = snapshot.selectExpr(
+def _stored(snapshot: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    return snapshot.selectExpr(
         "shipment_id",
         "true as _is_stored",
         f"{LAST_MODIFIED} as stored_modified_at",
         *(f"{name} as stored_{name}" for name in columns),
     )
-    return rows.join(stored, "shipment_id", "left")
+
+
+def _with_stored(rows: DataFrame, snapshot: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.join(_stored(snapshot, columns), "shipment_id", "left")
 
 
 def _with_operation(rows: DataFrame) -> DataFrame:
@@ -81,6 +85,15 @@ def classify(
     return _with_operation(_with_stored(winners, snapshot, stored_columns))
 
 
+def classify_each(records: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Like ``classify``, for records of which one shipment may have any number.
+
+    The join is salted by ``record_id`` for such a shipment, so that no task gets all its records.
+    """
+    keys = ["shipment_id"]
+    return _with_operation(salted_join(records, _stored(snapshot), keys, "left", ["record_id"]))
+
+
 def classify_batch_by_batch(
     valid: DataFrame, snapshot: DataFrame, stored_columns: Sequence[str] = ()
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from tallyport.sources.store import TableStore
 # Table names in the store.
 WORD_SKETCHES = "daily_word_sketches"
 KEY_FILTER = "shipment_id_filter"
+DAILY_HEALTH = "ingestion_daily_health"
 
 _FILTER_BLOCKS = "shipment_id_filter_blocks"
 
@@ -40,3 +41,11 @@ def mark_possibly_stored(shipments: DataFrame, location: str) -> DataFrame:
     store = TableStore(shipments.sparkSession, location)
     stored_filter, blocks = store.read(KEY_FILTER), store.marks[_FILTER_BLOCKS]
     return bloom.might_contain(shipments, "shipment_id", stored_filter, blocks, "maybe_stored")
+
+
+def store_daily_health(health: DataFrame, location: str) -> DataFrame:
+    """Upsert days into the monitoring table, so that a repeated run doubles none, and return it."""
+    store = TableStore(health.sparkSession, location)
+    store.upsert(DAILY_HEALTH, health, key=["day"])
+    store.commit()
+    return store.read(DAILY_HEALTH)

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyport.operators import batches, changes, plausibility, profile, validation
-from tallyport.plans import exports, housekeeping
+from tallyport.operators import batches, changes, monitoring, plausibility, profile, validation
+from tallyport.plans import exports, housekeeping, summaries
 from tallyport.queries.inputs import landed_as_folders, read_batch_log
-from tallyport.queries.sql_parts import REPAIRED, STORED, SUCCEEDED, TIDY_STATUS, VALID
+from tallyport.queries.sql_parts import REPAIRED, STORED, SUCCEEDED, TIDY_STATUS, VALID, day_of
 from tallyport.schema import FINAL_STATUSES, LAST_MODIFIED, OPEN_STATUSES, SKIP
 from tallyport.sources.landing import LandingArea
 from tallyport.sources.scratch import materialize, scratch_folder
@@ -117,6 +117,48 @@ from compared
 """
 
 
+def ingestion_daily_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every day what failed, what was waiting, and how many shipments that left stale.
+
+    A batch waits from the day of its landing until that of its first SUCCESS. A shipment is stale
+    while a waiting batch has a later version of it than any finished one.
+    """
+    health = monitoring.daily_health(
+        read_table(spark, data_dir, "landing_folders"),
+        read_batch_log(spark, data_dir),
+        read_table(spark, data_dir, "shipment_landing"),
+    )
+    return summaries.store_daily_health(health, scratch_folder(spark, "monitoring"))
+
+
+DAILY_HEALTH_SQL = f"""
+with {VALID},
+attempts as (select distinct *, {day_of("processed_timestamp")} as day from processed_batches),
+listed as (select *, {day_of("landed_at")} as landed_on from landing_folders),
+days as (
+    select unnest(generate_series(min(landed_on), max(landed_on), interval 1 day))::date as day
+    from listed),
+states as (
+    select d.day, l.*, exists (select 1 from attempts a
+        where a.batch_id = l.batch_id and status = 'SUCCESS' and a.day <= d.day) as is_done
+    from days d, listed l),
+waiting as (select * from states where landed_on <= day and not is_done),
+stale as (
+    select day from states join valid using (batch_id) group by day, shipment_id
+    having max(epoch_us(modified_at)) filter (landed_on <= day and not is_done)
+        > coalesce(max(epoch_us(modified_at)) filter (is_done), -9e18::bigint))
+select day,
+    (select count(*) from attempts a semi join listed using (batch_id)
+     where a.day = d.day and status = 'FAILED') as failed_attempts,
+    (select count(*) from waiting w where w.day = d.day) as batches_waiting,
+    (select count(*) from waiting w join landed using (batch_id)
+     where w.day = d.day) as rows_waiting,
+    (select min(landed_at) from waiting w where w.day = d.day) as oldest_waiting_at,
+    (select count(*) from stale s where s.day = d.day) as stale_shipments
+from days d
+"""
+
+
 def required_fields_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which batches would pass a strict run, and what is wrong with the others.
 
@@ -184,7 +226,7 @@ def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("record_id", "shipment_id", f"{LAST_MODIFIED} as raw_time", "modified_at")
         .distinct()
     )
-    compared = changes.classify(repaired, read_table(spark, data_dir, "shipment_snapshot"))
+    compared = changes.classify_each(repaired, read_table(spark, data_dir, "shipment_snapshot"))
     return compared.selectExpr(*repaired.columns, f"operation_type <> '{SKIP}' as is_newer")
 
 

@@ -10,7 +10,17 @@ from pyspark.sql import functions as F
 from tallyport.operators import skew, word_stats
 from tallyport.operators.chains import trace_replacements
 from tallyport.operators.ranking import median_of_histogram
-from tallyport.queries import audits, exports, history, ingestion, maintenance, streams, text
+from tallyport.queries import (
+    audits,
+    exports,
+    history,
+    ingestion,
+    landing,
+    maintenance,
+    streams,
+    text,
+)
+from tallyport.schema import LAST_MODIFIED
 from tallyport.sources import store
 from tallyport.sources.memory import from_lines, from_rows
 from tests.compare import assert_matches
@@ -25,16 +35,6 @@ def test_only_crowded_keys_are_named(spark, monkeypatch):
     assert rows.where(skew.crowded_keys(rows, "key")).count() == 300_000
 
 
-@pytest.fixture
-def at_scale(spark):
-    """A session in which, as with very large tables, Spark broadcasts and merges nothing."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "16")
-    return session
-
-
 def share_of_busiest_task(rows) -> float:
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -50,6 +50,20 @@ def test_a_salted_join_gives_the_same_rows_in_even_tasks(at_scale, how):
     assert share_of_busiest_task(salted) < 0.1 < 0.5 < share_of_busiest_task(plain)
 
 
+def test_the_repairs_of_one_dominant_shipment_are_compared_in_even_tasks(at_scale, tmp_path):
+    at_scale.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    at_scale.range(120_000).selectExpr(
+        "id as record_id",
+        "if(id % 2 = 0, 7, id) as shipment_id",
+        f"'2025-01-01T00:00:00Z' as {LAST_MODIFIED}",
+    ).write.parquet(f"{tmp_path}/shipment_landing.parquet")
+    stored = at_scale.sql(f"select 7L as shipment_id, timestamp'2030-01-01' as {LAST_MODIFIED}")
+    stored.write.parquet(f"{tmp_path}/shipment_snapshot.parquet")
+    repairs = landing.quarantine_repair(at_scale, str(tmp_path))
+    assert bag(repairs, "is_newer") == {(True,): 60_000, (False,): 60_000}
+    assert share_of_busiest_task(repairs) < 0.1
+
+
 def test_identical_copies_are_spread_as_well(at_scale):
     copies = at_scale.range(100_000, numPartitions=64).selectExpr("id div 1000000 as key")
     joined = skew.salted_join(copies, at_scale.range(3).toDF("key"), ["key"])
@@ -147,8 +161,8 @@ def test_results_hold_when_the_keys_are_too_many_to_list(
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_results_hold_when_stored_tables_are_large(spark, awkward_dir, monkeypatch, query, sql):
-    monkeypatch.setattr(store, "LARGE_TABLE_BYTES", 0)
-    monkeypatch.setattr(store, "MAX_PATCHES", 1)
+    monkeypatch.setattr(store, "MIN_BUCKETS", 40)
+    monkeypatch.setattr(store, "MAX_PARTS", 2)
     assert_matches(query(spark, awkward_dir), sql, awkward_dir)
 
 
