@@ -1,12 +1,16 @@
 """Corrections to the snapshot, and the tables that are kept in step with it."""
 
+import logging
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyport.operators.changes import changes
 from tallyport.operators.validation import valid_records
-from tallyport.plans import corrections, derived
+from tallyport.plans import corrections, derived, retention
 from tallyport.plans.ingestion import ingest
-from tallyport.plans.snapshot import BATCH_LOG, SNAPSHOT
+from tallyport.plans.snapshot import AUDIT_TRAIL, BATCH_LOG, SNAPSHOT, archive_of
 from tallyport.queries.ingestion import SNAPSHOT_COLUMNS
 from tallyport.queries.inputs import folders_and_store, pending_records, stored_copies
 from tallyport.queries.sql_parts import (
@@ -15,15 +19,21 @@ from tallyport.queries.sql_parts import (
     REPAIRED,
     STORED,
     SUCCEEDED,
+    TIDY_STATUS,
     VALID,
     WINNERS,
 )
 from tallyport.schema import INSERT, UPDATE
 from tallyport.sources.catalog import free_dataset_name, publish
-from tallyport.sources.scratch import scratch_folder
+from tallyport.sources.landing import LandingArea, holds_parquet
+from tallyport.sources.scratch import scratch_folder, scratch_scope
 from tallyport.sources.store import TableStore
-from tallyport.sources.tables import read_table
+from tallyport.sources.tables import read_table, union_by_name
+
+log = logging.getLogger(__name__)
 
+FINISHED_BEFORE = datetime(2025, 1, 1, tzinfo=UTC)
+ERASED_ACCOUNTS = (11, 17)
 FIRST_BACKFILL_BATCH = "202412200000"
 LAST_BACKFILL_BATCH = "202412311200"
 WITHDRAWN_BATCH = "202501060000"
@@ -139,6 +149,79 @@ from stored anti join winners using (shipment_id)
 """
 
 
+def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the live snapshot small by archiving finished shipments, and go on ingesting.
+
+    The result has both tables after the next run. ``reopened`` marks the shipments that a later
+    record brought back from the archive.
+    """
+    location = stored_copies(spark, data_dir, SNAPSHOT, BATCH_LOG)
+    moved = retention.archive_finished(spark, SNAPSHOT, location, FINISHED_BEFORE)
+    ingest(spark, read_table(spark, data_dir, "shipment_landing"), SNAPSHOT, location).check()
+    store, tables = TableStore(spark, location), {"LIVE": SNAPSHOT, "ARCHIVE": archive_of(SNAPSHOT)}
+    both = union_by_name(
+        store.read(name).selectExpr(f"'{place}' as location", *SNAPSHOT_COLUMNS)
+        for place, name in tables.items()
+    )
+    marked = both.join(moved.selectExpr("shipment_id", "true as was_moved"), "shipment_id", "left")
+    reopened = "location = 'LIVE' and was_moved is not null as reopened"
+    shown = "shipment_id", "location", "modified_at", "record_id", "status", reopened
+    return marked.selectExpr(*shown)
+
+
+LIVE_AND_ARCHIVED_SQL = f"""
+with {INGESTED},
+moved as (
+    select shipment_id from stored
+    where modified_at < '{FINISHED_BEFORE}'::timestamptz
+        and {TIDY_STATUS} in ('DELIVERED', 'RETURNED', 'CANCELLED'))
+select shipment_id, if(was_moved and operation_type is null, 'ARCHIVE', 'LIVE') as location,
+    modified_at, record_id, status, was_moved and operation_type is not null as reopened
+from (select *, shipment_id in (from moved) as was_moved from ingested)
+"""
+
+
+def account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase some accounts' shipments from snapshot, batches and audit trail, links included.
+
+    The copies that the erasure starts from are removed afterwards. The result has one row for each
+    row that is still stored, with its ``location``.
+    """
+    new_landing, new_location = scratch_folder(spark, "landing"), scratch_folder(spark, "store")
+    with scratch_scope(spark), folders_and_store(spark, data_dir, SNAPSHOT, AUDIT_TRAIL) as old:
+        removed = retention.erase_accounts(spark, ERASED_ACCOUNTS, *old, new_landing, new_location)
+    log.info("rows erased: %s", removed)
+    store = TableStore(spark, new_location)
+    tables = {"SNAPSHOT": store.read(SNAPSHOT), "AUDIT": store.read(AUDIT_TRAIL)}
+    if holds_parquet(spark, new_landing):
+        tables["LANDING"] = LandingArea(spark, new_landing).read()
+    shown = "shipment_id", "batch_id", "record_id", "account_id", "replaces_shipment_id"
+    return union_by_name(
+        rows.select(F.lit(place).alias("location"), *(c for c in shown if c in rows.columns))
+        for place, rows in tables.items()
+    )
+
+
+ROWS_AFTER_ERASURE_SQL = f"""
+with everything as (
+    select 'SNAPSHOT' as location, shipment_id, batch_id, record_id, account_id,
+        replaces_shipment_id
+    from shipment_snapshot
+    union all
+    select 'LANDING', shipment_id, batch_id, record_id, account_id, replaces_shipment_id
+    from shipment_landing
+    union all
+    select 'AUDIT', shipment_id, batch_id, null, null, null from shipment_operations_log),
+erased as (
+    select shipment_id from everything
+    where account_id in {ERASED_ACCOUNTS} and shipment_id is not null)
+select * replace (
+    if(replaces_shipment_id in (from erased), null, replaces_shipment_id) as replaces_shipment_id)
+from everything anti join erased using (shipment_id)
+where account_id is null or account_id not in {ERASED_ACCOUNTS}
+"""
+
+
 def package_table_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a flat table of packages in step with the snapshot without rebuilding it.
 

@@ -6,15 +6,17 @@ All records, ill-formed times and corrupt files here are made up for the tests.
 import random
 import uuid
 from collections import Counter
+from datetime import UTC, datetime
 from functools import partial
 from itertools import islice
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tallyport.operators.changes import changes, latest_records
 from tallyport.operators.validation import valid_records
-from tallyport.plans import corrections, derived, housekeeping
+from tallyport.plans import corrections, derived, housekeeping, retention
 from tallyport.plans.ingestion import IngestionError, ingest, ingest_and_publish
 from tallyport.plans.snapshot import AUDIT_TRAIL, BATCH_LOG, CHANGE_LOG, QUARANTINE, read_log
 from tallyport.schema import LAST_MODIFIED
@@ -22,7 +24,7 @@ from tallyport.sources import store as store_module
 from tallyport.sources.landing import LandingArea
 from tallyport.sources.memory import from_rows
 from tallyport.sources.store import TableStore
-from tests.rows import RECORD_COLUMNS, at, bag, land, these
+from tests.rows import RECORD_COLUMNS, at, bag, land, these, write_file
 
 TABLE = "current"
 
@@ -94,8 +96,7 @@ def test_a_run_stopped_after_any_step_leaves_only_failures_and_the_retry_is_comp
 
 
 def test_a_series_of_random_runs_matches_a_dictionary(site, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
-    monkeypatch.setattr(store_module, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
     site.ingest().check()
     chance, stored = random.Random(8), {n: (at(2), "A") for n in (1, 2, 3)}
     record_ids = iter(chance.sample(range(10, 1000), 200))
@@ -175,6 +176,83 @@ def test_a_batch_that_does_not_fit_the_snapshot_holds_up_no_other(site):
     assert site.snapshot() == these((1, "A"), (2, "A"), (3, "A"), (4, "B"))
 
 
+def test_every_data_file_is_read_or_its_batch_refused(site):
+    write_file(site.landing / "b1/000001_0", [(4, 4, at(1), "A")], RECORD_COLUMNS)
+    (site.landing / "b1/READY").touch()
+    land(site.landing / "b2", (5, 5, at(1), "A"))
+    (site.landing / "b2/more.csv").write_text("6,6,2025-01-01T00:00:00+0000,A")
+    run = site.ingest(strict=True)
+    assert run.records_added == 4 and "more.csv" in run.refused["b2"]
+
+
+@pytest.mark.parametrize("odd_batch", ["b2", "b4"])
+def test_batches_of_a_first_load_are_never_cast_to_fit_each_other(site, odd_batch):
+    for batch, kind, row in [
+        ("b3", pa.string(), (4, 4, at(1), "A", "00123")),
+        (odd_batch, pa.int64(), (5, 5, at(1), "A", 456)),
+    ]:
+        land(site.landing / batch, row, columns=RECORD_COLUMNS | {"postcode": kind})
+    with pytest.raises(ValueError, match="postcode is bigint"):
+        site.records()
+    assert site.ingest().refused == {odd_batch: "postcode is bigint, not string"}
+    assert bag(site.store().read(TABLE).dropna(), "postcode") == these(("00123",))
+
+
+@pytest.mark.parametrize("column", ["shipment_id", "status"])
+def test_a_damaged_page_fails_only_its_own_batch(site, column):
+    land(site.landing / "b2", (4, 4, at(1), "damaged"))
+    land(site.landing / "b2/sound", (5, 5, at(1), "sound"), (6, None, at(1), "sound"))
+    path = site.landing / "b2/part-0.parquet"
+    chunk = pq.read_metadata(path).row_group(0).column(list(RECORD_COLUMNS).index(column))
+    with path.open("r+b") as file:
+        file.seek(chunk.dictionary_page_offset)
+        file.write(b"\xff" * chunk.total_compressed_size)
+    assert list(site.ingest().check(allow_refusals=True).refused) == ["b2"]
+    assert site.snapshot() == these((1, "A"), (2, "A"), (3, "A")) and QUARANTINE not in site.store()
+    assert site.log(BATCH_LOG, "batch_id", "fault") == these(("b1", None), ("b2", "UNREADABLE"))
+
+
+def test_one_file_without_a_required_column_fails_its_batch_but_nulls_do_not(site):
+    land(site.landing / "b1/nulls", (4, None, at(1), "A"))
+    land(site.landing / "b2", (5, 5, at(1), "A"))
+    land(site.landing / "b2/no ids", (at(1),), columns={LAST_MODIFIED: pa.string()})
+    run = site.ingest()
+    assert (run.refused, run.records_added, run.rows_invalid) == ({"b2": "lacks shipment_id"}, 3, 1)
+
+
+def test_only_a_later_record_brings_an_archived_shipment_back(spark, site):
+    land(site.landing / "b2", *((n, n, at(3), " delivered") for n in (4, 5, 6)))
+    site.ingest().check()
+    cutoff = datetime(2025, 1, 4, tzinfo=UTC)
+    archive = partial(retention.archive_finished, spark, TABLE, site.location, cutoff)
+    assert [archive().count(), archive().count()] == [3, 0]
+    land(site.landing / "b3", (7, 4, at(3), "stale"), (8, 5, at(5), "RETURNED"))
+    assert site.ingest().check().records_updated == 1
+    assert site.snapshot() == these((1, "A"), (2, "A"), (3, "A"), (5, "RETURNED"))
+    assert bag(site.store().read(f"{TABLE}_archive"), "shipment_id") == these((4,), (6,))
+
+
+def test_a_stopped_erasure_is_repeated_and_leaves_no_trace(spark, tmp_path, monkeypatch):
+    def stop(store):
+        raise OSError("stopped between the folders and the tables")
+
+    old, new = Site(spark, tmp_path / "old"), Site(spark, tmp_path / "new")
+    columns = RECORD_COLUMNS | {"account_id": pa.int64(), "replaces_shipment_id": pa.int64()}
+    rows = [(1, 1, at(1), "A", 7, None), (2, 1, at(2), "A", 8, None), (3, 2, at(1), "A", 8, 1)]
+    land(old.landing / "b1", *rows, (4, None, at(1), "A", 7, None), columns=columns)
+    old.ingest().check()
+    places = str(old.landing), old.location, str(new.landing), new.location
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(TableStore, "commit", stop)
+        retention.erase_accounts(spark, [7], *places)
+    removed = {TABLE: 1, "landing": 3, AUDIT_TRAIL: 1, QUARANTINE: 1, BATCH_LOG: 0, CHANGE_LOG: 0}
+    assert [retention.erase_accounts(spark, [7], *places) for _ in range(2)] == [removed] * 2
+    assert new.ingest().check().batches == 0
+    on_disk = spark.read.schema("shipment_id long, replaces_shipment_id long")
+    everything = on_disk.parquet(str(tmp_path / "new"), recursiveFileLookup=True)
+    assert set(bag(everything.dropna("all"))) == {(2, None)}
+
+
 def test_a_strict_run_writes_nothing_from_a_flawed_batch(site):
     land(site.landing / "b2", (4, 1, at(9), "fine"), (5, 5, "bad", "flawed"))
     land(site.landing / "b3")
