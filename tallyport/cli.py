@@ -5,23 +5,26 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyport import queries
 from tallyport.operators.words import count_words
-from tallyport.plans import corrections, exports, housekeeping, text_jobs
-from tallyport.plans.ingestion import find_pending, ingest
+from tallyport.plans import corrections, exports, housekeeping, retention, text_jobs
+from tallyport.plans.ingestion import find_pending, ingest, ingest_and_publish, ingest_into_catalog
 from tallyport.plans.snapshot import AUDIT_TRAIL, BATCH_LOG, SNAPSHOT, import_tables, read_log
 from tallyport.schema import FAILED
+from tallyport.sources import files
 from tallyport.sources.catalog import DEFAULT_DATASET, publish
 from tallyport.sources.landing import LandingArea, watch_batches
-from tallyport.sources.scratch import materialize
+from tallyport.sources.scratch import materialize, scratch_scope
 from tallyport.sources.store import TableStore
 from tallyport.sources.text import read_lines
-from tallyport.streaming import delivery, lines, shipments, windows
+from tallyport.streaming import delivery, lines, live, shipments, windows
 
 log = logging.getLogger(__name__)
 
@@ -34,15 +37,15 @@ Command = Callable[[SparkSession, argparse.Namespace], int | None]
 def word_count(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the words of text files."""
     if args.output:
-        counts = text_jobs.count_text_files(spark, args.input, args.output)
+        counts = text_jobs.count_text_files(spark, args.input, args.output, args.skip_hidden)
     else:
-        counts = count_words(read_lines(spark, args.input))
+        counts = count_words(read_lines(spark, args.input, skip_hidden=args.skip_hidden))
     counts.orderBy(counts.n.desc(), "word").show(args.show, truncate=False)
 
 
 def copy_lines(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the lines of text files to an output prefix."""
-    text_jobs.copy_lines(spark, args.input, args.output)
+    text_jobs.copy_lines(spark, args.input, args.output, args.skip_hidden)
 
 
 def inspect(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -51,10 +54,15 @@ def inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     inventory.show(args.show, truncate=False)
 
 
+def _table_or_path(spark: SparkSession, source: str) -> DataFrame:
+    is_path = "/" in source or files.exists(spark, source)
+    return spark.read.parquet(source) if is_path else spark.table(source)
+
+
 def adopt(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Start a location from an existing snapshot and its logs, which are copied."""
+    """Start a location from copies of a snapshot and its logs, given as paths or table names."""
     paths = {args.table: args.snapshot, BATCH_LOG: args.batch_log, AUDIT_TRAIL: args.audit_trail}
-    tables = {name: spark.read.parquet(path) for name, path in paths.items() if path}
+    tables = {name: _table_or_path(spark, path) for name, path in paths.items() if path}
     import_tables(spark, args.location, **tables)
 
 
@@ -67,14 +75,14 @@ def pending(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest_pending(spark: SparkSession, args: argparse.Namespace) -> int:
     """Bring the snapshot up to date and print the run summary as JSON."""
-    summary = ingest(
-        spark,
-        args.landing,
-        args.table,
-        args.location,
-        strict=args.strict,
-        batch_by_batch=args.batch_by_batch,
-    )
+    if args.location is None:
+        run = partial(ingest_into_catalog, dataset=args.dataset or DEFAULT_DATASET)
+    elif args.dataset:
+        run = partial(ingest_and_publish, log_location=args.location, dataset=args.dataset)
+    else:
+        run = partial(ingest, log_location=args.location)
+    options = {"strict": args.strict, "batch_by_batch": args.batch_by_batch}
+    summary = run(spark, args.landing, args.table, **options)
     print(json.dumps(asdict(summary)))
     if summary.status == FAILED:
         return EXIT_FAILED
@@ -119,6 +127,18 @@ def archive(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(housekeeping.archive_processed(landing, args.archive, batch_log)))
 
 
+def archive_finished(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move long-finished shipments out of the live snapshot and print their number."""
+    cutoff = args.before if args.before.tzinfo else args.before.replace(tzinfo=UTC)
+    print(retention.archive_finished(spark, args.table, args.location, cutoff).count())
+
+
+def erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild folders and tables without some accounts, and print the removed rows as JSON."""
+    places = args.landing, args.location, args.new_landing, args.new_location
+    print(json.dumps(retention.erase_accounts(spark, args.accounts, *places)))
+
+
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the snapshot into day folders and print the path that holds them."""
     snapshot = TableStore(spark, args.location).read(args.table)
@@ -130,17 +150,25 @@ def unused_folders(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(TableStore(spark, args.location).unused_folders()))
 
 
-def _run_stream(spark: SparkSession, job: DataStreamWriter, every_seconds: int | None) -> None:
+def _delivery_limit(args: argparse.Namespace) -> dict[str, int]:
+    return {"maxBytesPerTrigger": args.delivery_bytes} if args.delivery_bytes else {}
+
+
+def _run_stream(
+    spark: SparkSession,
+    job: DataStreamWriter,
+    every_seconds: int | None,
+    has_ended: Callable[[], bool] = lambda: False,
+) -> None:
     if every_seconds is None:
         delivery.drain(spark, job)
     else:
-        running = delivery.start(spark, job.trigger(processingTime=f"{every_seconds} seconds"))
-        running.awaitTermination()
+        delivery.follow(spark, job, every_seconds, has_ended)
 
 
 def stream_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert newly landed files into the snapshot."""
-    records = watch_batches(spark, args.landing)
+    records = watch_batches(spark, args.landing, **_delivery_limit(args))
     job = shipments.keep_snapshot_current(records, args.location, args.table)
     _run_stream(spark, job, args.every)
 
@@ -153,16 +181,27 @@ def send(spark: SparkSession, args: argparse.Namespace) -> None:
         lines.close_stream(spark, args.inbox)
 
 
-def stream_word_count(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Count the words of newly arrived messages; the totals come out when the stream is closed."""
+def _count_messages(
+    spark: SparkSession, args: argparse.Namespace, job: Callable[[DataFrame, str], DataStreamWriter]
+) -> None:
     if args.close:
         lines.close_stream(spark, args.inbox)
-    job = windows.count_to_the_end(lines.watch_lines(spark, args.inbox), args.location)
-    _run_stream(spark, job, args.every)
+    writer = job(lines.watch_lines(spark, args.inbox, **_delivery_limit(args)), args.location)
+    _run_stream(spark, writer, args.every, partial(lines.is_closed, spark, args.inbox))
+
+
+def stream_word_count(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the words of newly arrived messages; the totals come out when the stream is closed."""
+    _count_messages(spark, args, windows.count_to_the_end)
     totals = windows.emitted(spark, args.location, windows.TOTALS)
     totals.orderBy(totals.n.desc(), "word").show(args.show, truncate=False)
 
 
+def live_word_count(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the totals of each delivery's words right after it, until the stream is closed."""
+    _count_messages(spark, args, partial(live.print_running_totals, output_prefix=args.output))
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     result = queries.by_name()[args.name](spark, args.data)
@@ -180,6 +219,8 @@ _SHARED_OPTIONS = {
     "table": {"default": SNAPSHOT, "help": "the name of the snapshot table"},
     "show": {"type": int, "default": 50, "help": "how many result rows to print"},
     "every": {"type": int, "metavar": "SECONDS", "help": "keep running, at this interval"},
+    "delivery-bytes": {"type": int, "metavar": "N", "help": "take in about so much at a time"},
+    "skip-hidden": {"action": "store_true", "help": "pass over files named _* or .*"},
 }
 
 
@@ -201,17 +242,19 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", **_SHARED_OPTIONS[option])
         return command
 
-    command = add("word-count", word_count, "input", "show")
+    command = add("word-count", word_count, "input", "skip-hidden", "show")
     command.add_argument("--output", help="a new prefix for word<TAB>count lines")
-    command = add("copy-lines", copy_lines, "input")
+    command = add("copy-lines", copy_lines, "input", "skip-hidden")
     command.add_argument("--output", required=True, help="a new prefix for the lines")
     add("inspect", inspect, "landing", "show")
     command = add("adopt", adopt, "location", "table")
-    command.add_argument("--snapshot", required=True, help="Parquet with one row per shipment")
-    command.add_argument("--batch-log", help="Parquet with the attempts at earlier batches")
-    command.add_argument("--audit-trail", help="Parquet with the operations of earlier runs")
+    command.add_argument("--snapshot", required=True, help="one row per shipment")
+    command.add_argument("--batch-log", help="the attempts at earlier batches")
+    command.add_argument("--audit-trail", help="the operations of earlier runs")
     add("pending", pending, "landing", "location")
-    command = add("ingest", ingest_pending, "landing", "location", "table")
+    command = add("ingest", ingest_pending, "landing", "table")
+    command.add_argument("--location", help="the stored tables; by default those of the dataset")
+    command.add_argument("--dataset", help=f"[catalog.]database, by default {DEFAULT_DATASET}")
     command.add_argument("--strict", action="store_true", help="refuse empty and flawed batches")
     command.add_argument("--batch-by-batch", action="store_true", help="log each batch on its own")
     command = add("write-off", write_off, "location")
@@ -228,13 +271,22 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--archive", help="needed once retired folders have been cleared away")
     command = add("archive", archive, "landing", "location")
     command.add_argument("--archive", required=True, help="the base path of the daily folders")
+    command = add("archive-finished", archive_finished, "location", "table")
+    command.add_argument("--before", required=True, type=datetime.fromisoformat, help="in UTC")
+    command = add("erase", erase, "landing", "location")
+    command.add_argument("--new-landing", required=True, help="a new base path for the batches")
+    command.add_argument("--new-location", required=True, help="a new folder for the tables")
+    command.add_argument("accounts", nargs="+", type=int, metavar="account")
     command = add("export", export, "location", "table")
     command.add_argument("--output", required=True, help="the folder that keeps the exports")
     add("unused-folders", unused_folders, "location")
-    add("stream-ingest", stream_ingest, "landing", "location", "table", "every")
+    add("stream-ingest", stream_ingest, "landing", "location", "table", "every", "delivery-bytes")
     command = add("send", send, "inbox", "close")
     command.add_argument("lines", nargs="*", metavar="line")
-    add("stream-word-count", stream_word_count, "inbox", "close", "location", "show", "every")
+    on_messages = "inbox", "close", "location", "every", "delivery-bytes"
+    add("stream-word-count", stream_word_count, *on_messages, "show")
+    command = add("live-word-count", live_word_count, *on_messages)
+    command.add_argument("--output", help="a prefix to print under instead of standard output")
     command = add("query", query, "show")
     command.epilog = _query_overview()
     command.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -252,7 +304,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     builder = SparkSession.builder.appName("tallyport").config("spark.ui.enabled", args.spark_ui)
     spark = builder.getOrCreate()
     try:
-        return args.run(spark, args) or 0
+        with scratch_scope(spark):
+            return args.run(spark, args) or 0
     except (ValueError, KeyError, AnalysisException) as error:
         # A wrong path, name or column: the message says it all, unless one is debugging.
         log.error("%s", error, exc_info=log.isEnabledFor(logging.DEBUG))

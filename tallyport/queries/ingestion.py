@@ -1,15 +1,22 @@
 """Runs of the snapshot ingestion, and previews of what the next run would do."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 from functools import partial
 from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyport.functions.columns import sql_text
 from tallyport.operators import changes
 from tallyport.operators.validation import valid_records
-from tallyport.plans.ingestion import IngestionError, ingest, ingest_and_publish
+from tallyport.plans.ingestion import (
+    IngestionError,
+    ingest,
+    ingest_and_publish,
+    ingest_into_catalog,
+)
 from tallyport.plans.snapshot import AUDIT_TRAIL, BATCH_LOG, CHANGE_LOG, SNAPSHOT, read_log
 from tallyport.queries.inputs import (
     folders_and_store,
@@ -19,11 +26,16 @@ from tallyport.queries.inputs import (
 )
 from tallyport.queries.sql_parts import INGESTED, LATEST_FIRST, STORED, SUCCEEDED, VALID, WINNERS
 from tallyport.schema import FAILED, LAST_MODIFIED
+from tallyport.session import concurrently
+from tallyport.sources import files
 from tallyport.sources.catalog import free_dataset_name
+from tallyport.sources.landing import LandingArea, holds_parquet
 from tallyport.sources.memory import from_rows
-from tallyport.sources.scratch import scratch_folder
+from tallyport.sources.scratch import materialize, scratch_folder, temporary_folder
 from tallyport.sources.store import TableStore
-from tallyport.sources.tables import read_table
+from tallyport.sources.tables import read_table, union_by_name
+
+FIRST_SCHEDULED_RUN_AT = datetime(2025, 1, 11, tzinfo=UTC)
 
 # What the queries show of a snapshot. The stored table always has all columns.
 SNAPSHOT_COLUMNS = (
@@ -211,6 +223,65 @@ left join judged using (batch_id) group by batch_id
 """
 
 
+def _with_audit_rows(spark: SparkSession, dataset: str, run_no: int) -> DataFrame:
+    audit_rows = spark.table(f"{dataset}.{AUDIT_TRAIL}").groupBy("shipment_id").count()
+    audited = spark.table(f"{dataset}.{SNAPSHOT}").join(audit_rows, "shipment_id", "left")
+    shown = f"{run_no} as run_no", *SNAPSHOT_COLUMNS, "coalesce(count, 0) as audit_rows"
+    return audited.selectExpr(*shown).drop("batch_id")
+
+
+def catalog_scheduled_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over existing catalog tables, and keep them current under their names run after run.
+
+    The first run sees the listed folders that landed before ``FIRST_SCHEDULED_RUN_AT``, the second
+    all. The result is the snapshot as read by name after each, with every shipment's audit rows.
+    """
+    dataset, home = free_dataset_name(spark), scratch_folder(spark, "database")
+    spark.sql(f"CREATE DATABASE {dataset} LOCATION {sql_text(files.qualified(spark, home))}")
+    for name in (SNAPSHOT, BATCH_LOG, AUDIT_TRAIL):
+        read_table(spark, data_dir, name).write.saveAsTable(f"{dataset}.{name}")
+    first_run = F.when(F.col("landed_at") < FIRST_SCHEDULED_RUN_AT, 1).otherwise(2)
+    listed = read_table(spark, data_dir, "landing_folders").select("batch_id", first_run).collect()
+    states = []
+    with (
+        landed_as_folders(spark, data_dir, as_listed=True) as exported,
+        temporary_folder(spark, "landing") as landing_path,
+    ):
+        folders = LandingArea(spark, exported).folders
+        files.make_folder(spark, landing_path)
+        for run_no in (1, 2):
+            files.move_into(spark, [folders[b] for b, n in listed if n == run_no], landing_path)
+            if holds_parquet(spark, landing_path):
+                ingest_into_catalog(spark, landing_path, SNAPSHOT, dataset).check()
+            states.append(materialize(_with_audit_rows(spark, dataset, run_no)))
+    return union_by_name(states)
+
+
+SNAPSHOT_AFTER_EACH_RUN_SQL = f"""
+with {VALID}, {STORED},
+runs as (
+    select batch_id, if(landed_at < '{FIRST_SCHEDULED_RUN_AT}'::timestamptz, 1, 2) as written_in
+    from landing_folders where batch_id not in {SUCCEEDED}),
+offers as (
+    select 0 as written_in, shipment_id, modified_at, record_id, status from stored
+    union all
+    (select written_in, shipment_id, modified_at, record_id, status
+     from valid join runs using (batch_id)
+     qualify row_number() over (partition by shipment_id, written_in order by {LATEST_FIRST}) = 1)),
+writes as (
+    select * from offers
+    qualify coalesce(modified_at > max(modified_at) over (partition by shipment_id
+        order by written_in rows between unbounded preceding and 1 preceding), true)),
+earlier as (select shipment_id, count(*) as logged from shipment_operations_log group by all)
+select run_no, shipment_id, modified_at, record_id, status,
+    coalesce(logged, 0) + count(*) filter (written_in > 0) over shipment as audit_rows
+from writes join (values (1), (2)) r(run_no) on written_in <= run_no
+    left join earlier using (shipment_id)
+window shipment as (partition by run_no, shipment_id)
+qualify written_in = max(written_in) over shipment
+"""
+
+
 def dedup_within_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce every batch to the latest record of each shipment.
 

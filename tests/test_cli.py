@@ -1,14 +1,17 @@
 """The commands, end to end."""
 
 import json
+from pathlib import Path
+from threading import Timer
 
 import pyarrow as pa
 import pytest
 
 from tallyport.cli import EXIT_BATCHES_REFUSED, EXIT_FAILED, main
-from tallyport.plans.snapshot import SNAPSHOT
+from tallyport.plans.snapshot import BATCH_LOG, SNAPSHOT
 from tallyport.schema import LAST_MODIFIED
 from tallyport.sources.store import TableStore
+from tallyport.streaming.lines import close_stream
 from tests.rows import at, bag, land, these, write_file
 
 
@@ -64,7 +67,9 @@ def test_an_existing_snapshot_is_adopted_repaired_and_exported(spark, run, tmp_p
     assert "|INSERT|1|" in run(f"repair {location}")[1]
     exported = spark.read.parquet(run(f"export {location} --output {tmp_path}/out")[1].strip())
     assert bag(exported, "shipment_id", "day") == these((1, 0), (2, 2))
-    assert json.loads(run(f"unused-folders {location}")[1]) == []
+    unused = json.loads(run(f"unused-folders {location}")[1])
+    in_use = TableStore(spark, f"{tmp_path}/store").folders(SNAPSHOT)
+    assert unused and not {f"file:{folder}" for folder in in_use}.intersection(unused)
 
 
 def test_queries_are_listed_and_run_by_name(spark, run, awkward_dir, tmp_path, capsys):
@@ -83,3 +88,56 @@ def test_stream_commands(spark, run, tmp_path):
     land(tmp_path / "landing/b1", (1, 1, at(1), "A"))
     run(f"stream-ingest --landing {tmp_path}/landing --location {tmp_path}/store")
     assert TableStore(spark, f"{tmp_path}/store").read(SNAPSHOT).count() == 1
+
+
+@pytest.fixture
+def dataset(spark, tmp_path):
+    """A database with an ordinary snapshot table, and a batch log in which b1 is done."""
+    name = f"d_{tmp_path.name}"
+    spark.sql(f"CREATE DATABASE {name}")
+    for table, rows in {
+        SNAPSHOT: f"select 1L shipment_id, timestamp(null) {LAST_MODIFIED}, 'old' status",
+        BATCH_LOG: "select 'b1' batch_id, 'SUCCESS' status",
+    }.items():
+        spark.sql(rows).write.saveAsTable(f"{name}.{table}")
+    land(tmp_path / "landing/b1", (1, 9, at(1), "done before"))
+    return name
+
+
+def test_catalog_tables_are_taken_over_and_stay_current(spark, run, dataset, tmp_path):
+    for day in (2, 3):
+        land(tmp_path / f"landing/b{day}", (day, 1, at(day), f"day {day}"))
+        assert run(f"ingest --landing {tmp_path}/landing --dataset {dataset}")[0] == 0
+        assert bag(spark.table(f"{dataset}.{SNAPSHOT}"), "status") == these((f"day {day}",))
+        assert spark.table(f"{dataset}.{BATCH_LOG}").count() == day
+    assert spark.table(f"{dataset}.{SNAPSHOT}_before_adoption").first().status == "old"
+
+
+def test_adopted_catalog_tables_are_published_by_every_later_run(spark, run, dataset, tmp_path):
+    location = f"--location {tmp_path}/store"
+    run(f"adopt {location} --snapshot {dataset}.{SNAPSHOT} --batch-log {dataset}.{BATCH_LOG}")
+    run(f"ingest --landing {tmp_path}/landing {location} --dataset {dataset}_new")
+    land(tmp_path / "landing/b2", (2, 2, at(2), "new"))
+    run(f"ingest --landing {tmp_path}/landing {location}")
+    assert bag(spark.table(f"{dataset}_new.{SNAPSHOT}"), "status") == these(("old",), ("new",))
+
+
+@pytest.mark.parametrize(
+    ("command", "printed"), [("stream-word-count", "|tick|3|"), ("live-word-count", "tick\t3")]
+)
+def test_a_running_count_prints_and_ends_when_closed(spark, run, tmp_path, command, printed):
+    for lines in ("tick", "tick tick"):
+        run(f"send --inbox {tmp_path}/inbox {lines}")
+    Timer(2, close_stream, [spark, f"{tmp_path}/inbox"]).start()
+    where = f"--inbox {tmp_path}/inbox --location {tmp_path}/words"
+    code, output = run(f"{command} {where} --every 1 --delivery-bytes 1")
+    assert code == 0 and printed in output
+    assert ("tick\t1" in output) == (command == "live-word-count")
+
+
+def test_a_command_leaves_no_scratch_data_behind(spark, run, awkward_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*"))
+    for name in ("reshipment_chains", "snapshot_ingest"):
+        assert run(f"query {name} --data {awkward_dir}")[0] == 0
+    assert set(shared.glob("*")) == before

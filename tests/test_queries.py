@@ -84,6 +84,11 @@ EXPECTED = {
     streams.stream_landing_validation: streams.ROUTED_RECORDS_SQL,
     streams.stream_status_changes: streams.STATUS_CHANGES_SQL,
     streams.stream_silent_shipments: streams.SILENCES_SQL,
+    streams.stream_word_count_live: streams.RUNNING_WORD_TOTALS_SQL,
+    ingestion.catalog_scheduled_ingest: ingestion.SNAPSHOT_AFTER_EACH_RUN_SQL,
+    landing.ingestion_daily_monitor: landing.DAILY_HEALTH_SQL,
+    maintenance.snapshot_retention: maintenance.LIVE_AND_ARCHIVED_SQL,
+    maintenance.account_erasure: maintenance.ROWS_AFTER_ERASURE_SQL,
 }
 
 
