@@ -1,7 +1,7 @@
-"""Word counting and shipment snapshot ingestion as Spark jobs, in batch and on streams."""
+"""Word counting, shipment snapshot ingestion and training data as Spark jobs."""
 
 import logging
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 logging.getLogger(__name__).addHandler(logging.NullHandler())
