@@ -4,8 +4,6 @@ Each takes ``(spark, data_dir)``, applies one operator to a whole table and retu
 document, page or piece. Long outputs are reduced to digests, which are easy to compare.
 """
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from tallyport.llm.frames import text_or_empty
 from tallyport.llm.jaccard import similarity_classes
 from tallyport.llm.languages import fit_languages, identify_languages
 from tallyport.llm.licenses import fit_licenses, scan_licenses
-from tallyport.llm.packing import cut_pieces, pack
+from tallyport.llm.packing import cut_pieces, pack, word_tokenizer_file
 from tallyport.llm.quality import judge_quality
 from tallyport.llm.secrets import STRONG_KINDS, find_secrets
 from tallyport.llm.sharding import write_shards
@@ -24,11 +22,6 @@ from tallyport.sources.scratch import scratch_folder
 from tallyport.sources.tables import read_table
 
 
-def word_tokenizer_file(folder: str | None = None) -> str:
-    """The word-level BPE vocabulary in a local ``folder``, by default ``$TOKENIZER_DIR``."""
-    return f"file:{os.path.abspath(folder or os.environ['TOKENIZER_DIR'])}/word_bpe_49k.json"
-
-
 def _in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves this remainder. Null does not."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
