@@ -9,11 +9,11 @@ columns are left alone, and no documents give no sequences.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyport.llm.__main__ import main
 from tallyport.llm.decontamination import drop_contaminated
-from tallyport.llm.frames import workspace
+from tallyport.llm.frames import unused_name, workspace
 from tallyport.llm.jaccard import drop_near_duplicates
-from tallyport.llm.packing import cut_pieces, pack
-from tallyport.llm.queries import word_tokenizer_file
+from tallyport.llm.packing import cut_pieces, pack, word_tokenizer_file
 from tallyport.llm.secrets import mask_secrets
 from tallyport.llm.toxicity import drop_toxic, fit_toxicity
 from tallyport.sources.scratch import materialize
@@ -37,11 +37,12 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials, keeping their documents, and bring ``n_chars`` up to date."""
-    masked = mask_secrets(docs)
     if "n_chars" not in docs.columns:
-        return masked
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return masked.withColumn("n_chars", F.coalesce(length, "n_chars"))
+        return mask_secrets(docs)
+    before, length = unused_name(), F.length("text").cast(docs.schema["n_chars"].dataType)
+    masked = mask_secrets(docs.withColumn(before, length))
+    updated = F.when(length != F.col(before), length).otherwise(F.col("n_chars"))
+    return masked.withColumn("n_chars", updated).drop(before)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    main(job=run)
