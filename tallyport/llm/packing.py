@@ -10,7 +10,7 @@ pieces find the gaps that the long ones have left.
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,12 @@ from tallyport.sources import files
 
 DOCUMENTS_PER_WAVE = 4096
 WAVES_PER_LANE = 4
-# The most words whose ids a task remembers.
-MAX_CACHED_WORDS = 600_000
+# The most words whose ids a worker remembers.
+MAX_CACHED_WORDS = 1_000_000
 
 _ID = np.dtype("<u4")
+# A rare word that stands between others, so that many can be tokenized in one call.
+_SEPARATOR = " \x01 "
 _PIECE = pa.struct({"piece": "int32", "start": "int64", "length": "int64", "ids": "binary"})
 
 
@@ -91,13 +93,25 @@ class _Encoder:
         words = split_words(texts)
         vocabulary = words.vocabulary.to_pylist()
         if len(self._known) > MAX_CACHED_WORDS:
-            self._known = {word: self._known[word] for word in vocabulary if word in self._known}
-        new = [word for word in vocabulary if word not in self._known]
-        self._known.update(zip(new, self._encode_each(new)))
-        by_code = pa.array([self._known[word] for word in vocabulary], pa.large_binary())
-        data, ends = raw_bytes(by_code.take(words.codes))
+            # Frequent words were met early, so the later half is the one to forget.
+            self._known = dict(islice(self._known.items(), MAX_CACHED_WORDS // 2))
+        by_code = list(map(self._known.get, vocabulary))
+        for codes in batched([code for code, ids in enumerate(by_code) if ids is None], 512):
+            new = [vocabulary[code] for code in codes]
+            for code, word, ids in zip(codes, new, self._encode_words(new)):
+                by_code[code] = self._known[word] = ids
+        data, ends = raw_bytes(pa.array(by_code, pa.large_binary()).take(words.codes))
         return [part.tobytes() for part in np.split(data, ends[words.bounds[1:]])[:-1]]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        joined, separator = self._encode_each([_SEPARATOR.join(words), _SEPARATOR])
+        if len(separator) == _ID.itemsize:
+            cuts = np.flatnonzero(np.frombuffer(joined, _ID) == np.frombuffer(separator, _ID))
+            if len(cuts) == len(words) - 1:
+                bounds = [-_ID.itemsize, *(cuts * _ID.itemsize).tolist(), len(joined)]
+                return [joined[cut + _ID.itemsize : end] for cut, end in pairwise(bounds)]
+        return self._encode_each(words)
+
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         return [
             np.array(encoding.ids, _ID).tobytes()
@@ -133,13 +147,16 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    definition = files.read_text(docs.sparkSession, tokenizer_file)
+    spark = docs.sparkSession
+    # A worker loads a broadcast value once, so the encoder left in it serves all its tasks.
+    per_worker = spark.sparkContext.broadcast({"json": files.read_text(spark, tokenizer_file)})
     end, step = np.array(end_id, _ID).tobytes(), capacity * _ID.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        if "encoder" not in per_worker.value:
+            per_worker.value["encoder"] = _Encoder(per_worker.value["json"], by_word)
         for batch in batches:
-            encoder, first = encoder or _Encoder(definition, by_word), 0
+            encoder, first = per_worker.value["encoder"], 0
             for texts in chunks(batch["text"]):
                 rows, pieces = [], []
                 for row, ids in enumerate(encoder.encode(texts), first):
