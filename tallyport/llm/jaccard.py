@@ -109,9 +109,9 @@ def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
     segments = _entries(texts, "owner", similarity, f"{columns}, segment int")
     # The first segment is entered again under a key of the set's own, so that no set goes missing.
     receipt = F.when(F.col("segment") == 0, F.xxhash64("owner", "band"))
-    entered = segments.select(F.explode(F.array("signature", receipt)).alias("key"), "owner", *facts)
     unshared = (
-        entered.dropna(subset="key")
+        segments.select(F.explode(F.array("signature", receipt)).alias("key"), "owner", *facts)
+        .dropna(subset="key")
         .groupBy("key")
         .agg(F.min("owner").alias("owner"), F.max("owner").alias("last"), *map(_any, facts))
         .where("owner = last")
@@ -152,7 +152,7 @@ def _index(nodes: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
 
 
 def _allocate(entries: DataFrame) -> DataFrame:
-    """For each set and band that has a candidate: the lists that it ``probes`` and is ``listed`` in.
+    """For each set and band with a candidate: the lists that it ``probes`` and is ``listed`` in.
 
     Each segment offers two steps: to find the sets that equal it, and then those one shingle away.
     Any ``difference + 1`` steps find every partner, so the dearest others are left out. Segments
@@ -199,7 +199,8 @@ def _allocate(entries: DataFrame) -> DataFrame:
 def _neighbourhoods(plans: DataFrame, keep: Keep) -> DataFrame:
     """Pool the probed lists by their most central member: ``pivot``, ``node`` and ``probing``.
 
-    Near copies meet in many lists, which mostly have one pivot, so each text travels about once.
+    A pool then joins the most central one that its own pivot probes. Near copies meet in many
+    lists, and in this way each of their texts still has to travel only about once.
     """
     probing = F.col("probing")
     roles = plans.select(
@@ -208,11 +209,17 @@ def _neighbourhoods(plans: DataFrame, keep: Keep) -> DataFrame:
         F.size("probes").alias("probed_lists"),
         F.posexplode(F.concat("probes", "listed")).alias("place", "list"),
     ).withColumn("probing", F.col("place") < F.col("probed_lists"))
-    central = F.max(F.when(~probing, F.struct("centrality", "node")))["node"]
+    central = F.max(F.when(~probing, F.struct("centrality", "node")))
     is_used = F.bool_or(probing) & (F.min("node") < F.max("node"))
-    lists = roles.groupBy("list").agg(F.when(is_used, central).alias("pivot"))
-    pooled = salted_join(roles, keep(lists.dropna()), ["list"], spread_by=["node"])
-    return pooled.groupBy("pivot", "node").agg(F.bool_or(probing).alias("probing"))
+    lists = roles.groupBy("list").agg(F.when(is_used, central).alias("centre"))
+    placed = salted_join(roles, keep(lists.dropna()), ["list"], spread_by=["node"])
+    pools = keep(placed.groupBy("centre", "node").agg(F.bool_or(probing).alias("probing")))
+    probed = pools.where(probing).groupBy(F.col("node").alias("pool"))
+    moves = probed.agg(F.max("centre").alias("to"))
+    named = pools.withColumn("pool", F.col("centre.node"))
+    moved = salted_join(named, moves, ["pool"], "left", spread_by=["node"])
+    pivot = F.coalesce("to.node", "pool").alias("pivot")
+    return moved.groupBy(pivot, "node").agg(F.bool_or(probing).alias("probing"))
 
 
 def _verify(members: DataFrame, nodes: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
@@ -221,12 +228,12 @@ def _verify(members: DataFrame, nodes: DataFrame, similarity: Similarity, keep:
     A neighbourhood is cut into blocks, each with a copy of the pivot. Texts that reach the pivot
     in their own block are connected, so only the stragglers have to meet the other blocks.
     """
-    members = keep(members.join(nodes.select("node", "load", "text"), "node"))
+    members = keep(members.join(nodes.select("node", "load"), "node"))
     sizes = members.groupBy("pivot").agg(_blocks(F.lit(True)).alias("blocks"))
     sized = salted_join(members, sizes, ["pivot"], spread_by=["node"])
     is_pivot = F.col("node") == F.col("pivot")
-    blocks = sized.withColumn("block", _dealt(~is_pivot, "blocks")).withColumn("probed", F.lit(True))
-    within = keep(_compare(blocks, ["pivot", "blocks", "block"], similarity))
+    blocks = sized.withColumns({"block": _dealt(~is_pivot, "blocks"), "probed": F.lit(True)})
+    within = keep(_compare(blocks, ["pivot", "blocks", "block"], nodes, similarity))
     links = within.select("node", "root")
 
     is_straggler = F.col("root") != F.col("pivot")
@@ -243,7 +250,7 @@ def _across_blocks(
     probing = F.col("probing")
 
     def side(task: int, probes: bool, condition: Column) -> Column:
-        return F.when(condition, F.struct(F.lit(task).alias("task"), F.lit(probes).alias("probing")))
+        return F.when(condition, F.expr(f"struct({task} as task, {probes} as probing)"))
 
     sides = F.array(
         side(0, True, is_straggler & probing),
@@ -252,7 +259,7 @@ def _across_blocks(
         side(1, False, is_straggler & ~probing),
     )
     placed = members.select("pivot", "node", F.inline(F.filter(sides, F.isnotnull)))
-    placed = keep(placed.join(nodes.select("node", "load", "text"), "node"))
+    placed = keep(placed.join(nodes.select("node", "load"), "node"))
     grids = placed.groupBy("pivot", "task").agg(
         _blocks(probing).alias("rows"), _blocks(~probing).alias("columns")
     )
@@ -262,7 +269,7 @@ def _across_blocks(
         .withColumn("column", _dealt(~probing, "columns"))
         .withColumn("probed", ~probing)
     )
-    compared = _compare(tiles, ["pivot", "task", "row", "column"], similarity)
+    compared = _compare(tiles, ["pivot", "task", "row", "column"], nodes, similarity)
     return compared.select("node", "root").where("node != root")
 
 
@@ -277,7 +284,9 @@ def _dealt(into_one: Column, blocks: str) -> Column:
     return F.explode(F.when(into_one, one).otherwise(F.sequence(F.lit(0), F.col(blocks) - 1)))
 
 
-def _compare(rows: DataFrame, keys: list[str], similarity: Similarity) -> DataFrame:
+def _compare(
+    rows: DataFrame, keys: list[str], nodes: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Give each text of a tile the ``root`` of its class there, which is the pivot if it can be."""
 
     def classify(tile: pa.Table) -> pa.Table:
@@ -292,8 +301,8 @@ def _compare(rows: DataFrame, keys: list[str], similarity: Similarity) -> DataFr
         return tile.select([*keys, "node", "probing"]).append_column("root", found)
 
     schema = rows.select(*keys, "node", "probing", F.col("node").alias("root")).schema
-    tiles = rows.select(*keys, "node", "text", "probing", "probed").groupBy(*keys)
-    return tiles.applyInArrow(classify, schema.toNullable())
+    filled = rows.select(*keys, "node", "probing", "probed").join(nodes["node", "text"], "node")
+    return filled.groupBy(*keys).applyInArrow(classify, schema.toNullable())
 
 
 def _leader() -> Column:
@@ -305,7 +314,8 @@ def _leaders(nodes: DataFrame, components: DataFrame, keep: Keep) -> DataFrame:
     """The ``leader`` of its group for the ``text_digest`` of each linked text."""
     linked = keep(nodes.select("node", "first", "text_digest").join(components, "node"))
     leaders = linked.groupBy("root").agg(F.min(_leader()).alias("leader"))
-    return salted_join(linked, leaders, ["root"], spread_by=["node"]).select("text_digest", "leader")
+    led = salted_join(linked, leaders, ["root"], spread_by=["node"])
+    return led.select("text_digest", "leader")
 
 
 def _label(rows: DataFrame, screened: DataFrame, leaders: DataFrame) -> DataFrame:
