@@ -15,11 +15,19 @@ from tallyport.sources.scratch import materialize, temporary_folder
 # The largest lookup table, measured as JSON, that is sent to every executor.
 MAX_BROADCAST_BYTES = 32 << 20
 
+# Both the JVM and Python hold several copies of a batch outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Keep = Callable[[DataFrame], DataFrame]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on let the session hand text to Python in small batches, unless it sets a size."""
+    for name, value in _SMALL_BATCHES.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
 def unused_name() -> str:
     """A name for a working column that clashes with none of the caller's."""
     return f"_{uuid.uuid4().hex}"
@@ -86,7 +94,7 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Keep]:
     """
 
     def keep(rows: DataFrame) -> DataFrame:
-        with session_settings(spark, _FREE_SHUFFLE_FILES):
+        with session_settings(spark, _SMALL_BATCHES | _FREE_SHUFFLE_FILES):
             return materialize(rows, f"{folder}/{uuid.uuid4().hex}")
 
     with temporary_folder(spark, label) as folder:

@@ -90,7 +90,7 @@ def _entries(texts: DataFrame, key: str, similarity: Similarity, columns: str) -
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch[key].to_numpy()
-            for chunk in chunks(batch["text"]):
+            for chunk in chunks(batch["text"], scale=1 / 3):
                 entries = similarity.signatures(chunk, deletions="whole" in names)
                 yield pa.record_batch({key: keys[entries["row"]]} | {n: entries[n] for n in names})
                 keys = keys[len(chunk) :]

@@ -10,7 +10,7 @@ pieces find the gaps that the long ones have left.
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import batched, islice, pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +26,13 @@ from tallyport.sources import files
 
 DOCUMENTS_PER_WAVE = 4096
 WAVES_PER_LANE = 4
-# The most words whose ids a worker remembers.
-MAX_CACHED_WORDS = 1_000_000
+# The most words whose ids a worker remembers from one chunk to the next.
+MAX_CACHED_WORDS = 700_000
 
 _ID = np.dtype("<u4")
 # A rare word that stands between others, so that many can be tokenized in one call.
 _SEPARATOR = " \x01 "
+_WORDS_PER_CALL = 512
 _PIECE = pa.struct({"piece": "int32", "start": "int64", "length": "int64", "ids": "binary"})
 
 
@@ -84,25 +85,31 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text."""
         if not self._by_word:
             return self._encode_each(texts.to_pylist())
         words = split_words(texts)
-        vocabulary = words.vocabulary.to_pylist()
-        if len(self._known) > MAX_CACHED_WORDS:
-            # Frequent words were met early, so the later half is the one to forget.
-            self._known = dict(islice(self._known.items(), MAX_CACHED_WORDS // 2))
-        by_code = list(map(self._known.get, vocabulary))
-        for codes in batched([code for code, ids in enumerate(by_code) if ids is None], 512):
-            new = [vocabulary[code] for code in codes]
-            for code, word, ids in zip(codes, new, self._encode_words(new)):
-                by_code[code] = self._known[word] = ids
-        data, ends = raw_bytes(pa.array(by_code, pa.large_binary()).take(words.codes))
+        places = self._learn(words.vocabulary)
+        data, ends = raw_bytes(self._ids.take(places).take(words.codes))
         return [part.tobytes() for part in np.split(data, ends[words.bounds[1:]])[:-1]]
 
+    def _learn(self, vocabulary: pa.Array) -> np.ndarray:
+        """Tokenize the words that are new, and return the place of each among the known ones.
+
+        Frequent words are met early, so the latest are the ones to forget.
+        """
+        known = self._words[:MAX_CACHED_WORDS]
+        encoded = pa.concat_arrays([known, vocabulary]).dictionary_encode()
+        ids = [self._ids[: len(known)]]
+        for start in range(len(known), len(encoded.dictionary), _WORDS_PER_CALL):
+            new = encoded.dictionary[start : start + _WORDS_PER_CALL].to_pylist()
+            ids.append(pa.array(self._encode_words(new), pa.large_binary()))
+        self._words, self._ids = encoded.dictionary, pa.concat_arrays(ids)
+        return encoded.indices.to_numpy()[len(known) :]
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         joined, separator = self._encode_each([_SEPARATOR.join(words), _SEPARATOR])
         if len(separator) == _ID.itemsize:
@@ -157,7 +164,7 @@ def cut_pieces(
             per_worker.value["encoder"] = _Encoder(per_worker.value["json"], by_word)
         for batch in batches:
             encoder, first = per_worker.value["encoder"], 0
-            for texts in chunks(batch["text"]):
+            for texts in chunks(batch["text"], scale=3):
                 rows, pieces = [], []
                 for row, ids in enumerate(encoder.encode(texts), first):
                     ids += end

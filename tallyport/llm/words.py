@@ -49,13 +49,17 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts of about ``CHUNK_BYTES``, with nulls made empty."""
+def chunks(texts: pa.Array, scale: float = 1) -> Iterator[pa.Array]:
+    """Runs of whole texts of about ``scale`` times ``CHUNK_BYTES``, with nulls made empty.
+
+    At the end, the memory that Arrow has kept from the work on them goes back to the system.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
-    ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
+    starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // (scale * CHUNK_BYTES))) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
         yield texts[start:end]
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
