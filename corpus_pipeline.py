@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyport.llm.__main__ import main
 from tallyport.llm.decontamination import drop_contaminated
-from tallyport.llm.frames import unused_name, workspace
+from tallyport.llm.frames import unused_name, use_small_batches, workspace
 from tallyport.llm.jaccard import drop_near_duplicates
 from tallyport.llm.packing import cut_pieces, pack, word_tokenizer_file
 from tallyport.llm.secrets import mask_secrets
@@ -22,6 +22,7 @@ from tallyport.sources.tables import read_table
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop all that the model rejects."""
+    use_small_batches(spark)
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -32,6 +33,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -47,6 +49,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ``ids`` and its place in a sequence."""
+    use_small_batches(spark)
     packed = pack(cut_pieces(docs, word_tokenizer_file(), by_word=True))
     piece = "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
     return packed.select(*piece, "sequence_id", "offset", "ids")
