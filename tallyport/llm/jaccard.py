@@ -14,13 +14,13 @@ Hashes only ever rule pairs out that cannot be similar, short of a collision in
 """
 
 from collections.abc import Iterator
-from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyport.llm import verification
 from tallyport.llm.components import connected_components
 from tallyport.llm.frames import Keep, join_lookup, text_or_empty, unused_name, workspace
 from tallyport.llm.segments import Similarity
@@ -28,10 +28,6 @@ from tallyport.llm.words import chunks
 from tallyport.operators.skew import salted_join
 from tallyport.sources.scratch import materialize
 
-# The text in one block of the verification, where every text counts a fixed amount more.
-BLOCK_BYTES = 2 << 20
-_BYTES_PER_TEXT = 1000
-
 
 def similarity_classes(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
@@ -45,16 +41,12 @@ def similarity_classes(
     is linked with nothing. Every row is a document of its own even if its id is repeated or null;
     a null id is the group's only if it has no other. Other columns are ignored.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
-    similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator(10_000))
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    texts = texts.withColumn("owner", F.xxhash64("text"))
+    texts, similarity = _texts(docs), Similarity.of(shingle_words, threshold)
     with workspace(docs.sparkSession, "jaccard") as keep:
         screened = keep(_screen(texts, similarity))
         nodes = keep(_distinct_suspects(texts, screened))
-        plans = keep(_allocate(_index(nodes, similarity, keep)))
-        links = _verify(_neighbourhoods(plans, keep), nodes, similarity, keep)
+        candidates = _neighbourhoods(keep(_allocate(_index(nodes, similarity, keep))), keep)
+        links = verification.spanning_links(candidates, nodes, similarity, keep)
         leaders = _leaders(nodes, connected_components(links, keep), keep)
         rows = keep(texts.select("doc_id", "owner", _text_digest().alias("text_digest")))
         return materialize(_label(rows, screened, leaders))
@@ -75,6 +67,28 @@ def drop_near_duplicates(
     return distinct.join(firsts, key).drop(key)
 
 
+def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The links behind ``similarity_classes``: ``doc_id``, ``other_id`` and their ``similarity``.
+
+    Each two different texts that are similar come once, named by the smallest id among the copies
+    of each, and the smaller name first. A tight group has very many links, so ask for the classes
+    unless you need the links themselves.
+    """
+    texts, similarity = _texts(docs), Similarity.of(shingle_words, threshold)
+    with workspace(docs.sparkSession, "jaccard") as keep:
+        nodes = keep(_distinct_suspects(texts, keep(_screen(texts, similarity))))
+        candidates = _neighbourhoods(keep(_allocate(_index(nodes, similarity, keep))), keep)
+        links = verification.all_links(candidates, nodes, similarity, keep)
+        ids = F.array_sort(F.array("first", "second"))
+        named = links.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "similarity")
+        return materialize(named)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    text = text_or_empty()
+    return docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("owner"))
+
+
 def _text_digest() -> Column:
     return F.unhex(F.sha2(text_or_empty(), 256)).substr(1, 16)
 
@@ -135,7 +149,7 @@ def _distinct_suspects(texts: DataFrame, screened: DataFrame) -> DataFrame:
         {
             "node": F.monotonically_increasing_id(),
             "text_digest": _text_digest(),
-            "load": F.octet_length("text").cast("long") + _BYTES_PER_TEXT,
+            "bytes": F.octet_length("text"),
         }
     )
 
@@ -199,8 +213,8 @@ def _allocate(entries: DataFrame) -> DataFrame:
 def _neighbourhoods(plans: DataFrame, keep: Keep) -> DataFrame:
     """Pool the probed lists by their most central member: ``pivot``, ``node`` and ``probing``.
 
-    A pool then joins the most central one that its own pivot probes. Near copies meet in many
-    lists, and in this way each of their texts still has to travel only about once.
+    A small pool then joins the most central one that its own pivot probes. Near copies meet in
+    many lists, and in this way each of their texts still has to travel only a few times.
     """
     probing = F.col("probing")
     roles = plans.select(
@@ -214,97 +228,15 @@ def _neighbourhoods(plans: DataFrame, keep: Keep) -> DataFrame:
     lists = roles.groupBy("list").agg(F.when(is_used, central).alias("centre"))
     placed = salted_join(roles, keep(lists.dropna()), ["list"], spread_by=["node"])
     pools = keep(placed.groupBy("centre", "node").agg(F.bool_or(probing).alias("probing")))
-    probed = pools.where(probing).groupBy(F.col("node").alias("pool"))
-    moves = probed.agg(F.max("centre").alias("to"))
     named = pools.withColumn("pool", F.col("centre.node"))
+    small = named.groupBy("pool").count().where(F.col("count") <= verification.BLOCK_TEXTS)
+    probed = pools.where(probing).groupBy(F.col("node").alias("pool"))
+    moves = probed.agg(F.max("centre").alias("to")).join(small, "pool")
     moved = salted_join(named, moves, ["pool"], "left", spread_by=["node"])
     pivot = F.coalesce("to.node", "pool").alias("pivot")
     return moved.groupBy(pivot, "node").agg(F.bool_or(probing).alias("probing"))
 
 
-def _verify(members: DataFrame, nodes: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
-    """Links, as ``node`` and ``root``, that connect all similar pairs of the neighbourhoods.
-
-    A neighbourhood is cut into blocks, each with a copy of the pivot. Texts that reach the pivot
-    in their own block are connected, so only the stragglers have to meet the other blocks.
-    """
-    members = keep(members.join(nodes.select("node", "load"), "node"))
-    sizes = members.groupBy("pivot").agg(_blocks(F.lit(True)).alias("blocks"))
-    sized = salted_join(members, sizes, ["pivot"], spread_by=["node"])
-    is_pivot = F.col("node") == F.col("pivot")
-    blocks = sized.withColumns({"block": _dealt(~is_pivot, "blocks"), "probed": F.lit(True)})
-    within = keep(_compare(blocks, ["pivot", "blocks", "block"], nodes, similarity))
-    links = within.select("node", "root")
-
-    is_straggler = F.col("root") != F.col("pivot")
-    divided = within.where((F.col("blocks") > 1) & ~is_pivot)
-    if divided.where(is_straggler).isEmpty():
-        return links
-    return links.union(keep(_across_blocks(divided, is_straggler, nodes, similarity, keep)))
-
-
-def _across_blocks(
-    members: DataFrame, is_straggler: Column, nodes: DataFrame, similarity: Similarity, keep: Keep
-) -> DataFrame:
-    """Compare the probing stragglers with all, and the other stragglers with those that probe."""
-    probing = F.col("probing")
-
-    def side(task: int, probes: bool, condition: Column) -> Column:
-        return F.when(condition, F.expr(f"struct({task} as task, {probes} as probing)"))
-
-    sides = F.array(
-        side(0, True, is_straggler & probing),
-        side(0, False, F.lit(True)),
-        side(1, True, ~is_straggler & probing),
-        side(1, False, is_straggler & ~probing),
-    )
-    placed = members.select("pivot", "node", F.inline(F.filter(sides, F.isnotnull)))
-    placed = keep(placed.join(nodes.select("node", "load"), "node"))
-    grids = placed.groupBy("pivot", "task").agg(
-        _blocks(probing).alias("rows"), _blocks(~probing).alias("columns")
-    )
-    tiles = (
-        salted_join(placed, grids.dropna(), ["pivot", "task"], spread_by=["node"])
-        .withColumn("row", _dealt(probing, "rows"))
-        .withColumn("column", _dealt(~probing, "columns"))
-        .withColumn("probed", ~probing)
-    )
-    compared = _compare(tiles, ["pivot", "task", "row", "column"], nodes, similarity)
-    return compared.select("node", "root").where("node != root")
-
-
-def _blocks(condition: Column) -> Column:
-    """The number of blocks that a group's texts need, as far as they meet ``condition``."""
-    return F.ceil(F.sum(F.when(condition, F.least("load", F.lit(BLOCK_BYTES // 2)))) / BLOCK_BYTES)
-
-
-def _dealt(into_one: Column, blocks: str) -> Column:
-    """One of the ``blocks``, by a hash of the node, or else a row for each of them."""
-    one = F.array(F.pmod(F.xxhash64("node"), F.col(blocks)))
-    return F.explode(F.when(into_one, one).otherwise(F.sequence(F.lit(0), F.col(blocks) - 1)))
-
-
-def _compare(
-    rows: DataFrame, keys: list[str], nodes: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Give each text of a tile the ``root`` of its class there, which is the pivot if it can be."""
-
-    def classify(tile: pa.Table) -> pa.Table:
-        pivot = tile["pivot"][0].as_py()
-        columns = (tile[name].to_pylist() for name in ("node", "text", "probing", "probed"))
-        pivot_first = sorted(zip(*columns), key=lambda member: member[0] != pivot)
-        nodes, texts, probing, probed = zip(*pivot_first)
-        roots = {}
-        for members in similarity.classes(texts, probing, probed):
-            roots |= dict.fromkeys((nodes[member] for member in members), nodes[min(members)])
-        found = pa.array([roots[node] for node in tile["node"].to_pylist()], pa.int64())
-        return tile.select([*keys, "node", "probing"]).append_column("root", found)
-
-    schema = rows.select(*keys, "node", "probing", F.col("node").alias("root")).schema
-    filled = rows.select(*keys, "node", "probing", "probed").join(nodes["node", "text"], "node")
-    return filled.groupBy(*keys).applyInArrow(classify, schema.toNullable())
-
-
 def _leader() -> Column:
     """A text's claim to lead its group: the smallest id wins, and null comes last."""
     return F.struct(F.isnull("first").alias("unnamed"), "first", "text_digest")

@@ -1,10 +1,10 @@
 """Shingle sets inside a task: their segment signatures, and exact comparison of small blocks."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,13 @@ class Similarity:
     words: int
     threshold: Fraction
 
+    @classmethod
+    def of(cls, words: int, threshold: float) -> "Similarity":
+        """Take a threshold such as 0.85 as the fraction that it stands for, so that ties link."""
+        if words < 1 or not 0 < threshold <= 1:
+            raise ValueError("shingles need a word, and a threshold lies above 0 and up to 1")
+        return cls(words, Fraction(threshold).limit_denominator(10_000))
+
     def shingles(self, text: str) -> set[tuple[bytes, ...]]:
         """The set itself, which decides in the end."""
         words = text.encode().lower().split()
@@ -117,14 +124,10 @@ class Similarity:
         Comparison is exact, on the words themselves. It stops at the first similar member of a
         class, so a group of near copies costs about one comparison for each.
         """
-        sizes, bitsets = self._bitsets(texts)
-        part, whole = self.threshold.as_integer_ratio()
+        compare = self._comparison(texts)
 
         def linked(a: int, b: int) -> bool:
-            if not (probing[a] and probed[b] or probing[b] and probed[a]):
-                return False
-            common = (bitsets[a] & bitsets[b]).bit_count()
-            return whole * common >= part * (sizes[a] + sizes[b] - common)
+            return (probing[a] and probed[b] or probing[b] and probed[a]) and compare(a, b) > 0
 
         classes: list[list[int]] = []
         for new in range(len(texts)):
@@ -137,8 +140,25 @@ class Similarity:
             classes = [merged, *apart]
         return classes
 
-    def _bitsets(self, texts: Sequence[str]) -> tuple[list[int], list[int]]:
-        """Each set's size, and its bits among the shingles that several of the texts have."""
+    def pairs(self, texts: Sequence[str], probing: Sequence[bool]) -> Iterator[tuple]:
+        """Each probing text and similar other one, as two ascending places and their similarity."""
+        compare, is_probing = self._comparison(texts), np.array(probing)
+        for a, b in product(*(np.flatnonzero(side).tolist() for side in (is_probing, ~is_probing))):
+            if value := compare(a, b):
+                yield min(a, b), max(a, b), value
+
+    def _comparison(self, texts: Sequence[str]) -> Callable[[int, int], float]:
+        """A function for the similarity of two of the texts, which is 0 below the threshold.
+
+        Each set becomes an integer with a bit for each shingle that several of the texts have.
+        """
+
+        def compare(a: int, b: int) -> float:
+            common = (bitsets[a] & bitsets[b]).bit_count()
+            either = len(sets[a]) + len(sets[b]) - common
+            return common / either if whole * common >= part * either else 0
+
+        part, whole = self.threshold.as_integer_ratio()
         numbers: dict[tuple[bytes, ...], int] = {}
         sets = [
             np.array([numbers.setdefault(s, len(numbers)) for s in self.shingles(text)], np.int64)
@@ -150,4 +170,4 @@ class Similarity:
             bits = np.zeros(width, bool)
             bits[places[members[is_shared[members]]]] = True
             bitsets.append(int.from_bytes(np.packbits(bits).tobytes()))
-        return list(map(len, sets)), bitsets
+        return compare

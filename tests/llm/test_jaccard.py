@@ -8,20 +8,21 @@ from itertools import combinations
 
 import pytest
 
-from tallyport.llm import components, frames, jaccard
-from tallyport.llm.jaccard import drop_near_duplicates, similarity_classes
+from tallyport.llm import components, frames, verification
+from tallyport.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
 from tallyport.operators import skew
 from tallyport.sources.memory import from_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 from tests.rows import bag, these
 
 
-def classes_of_all_pairs(rows, size, threshold):
-    def shingles(text):
-        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").encode().lower().decode())
-        return {tuple(words[i : i + size]) for i in range(max(len(words) - size, 0) + 1) if words}
+def shingles(text, size):
+    words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").encode().lower().decode())
+    return {tuple(words[i : i + size]) for i in range(max(len(words) - size, 0) + 1) if words}
+
 
-    sets, groups = [shingles(text) for _, text in rows], [{n} for n in range(len(rows))]
+def classes_of_all_pairs(rows, size, threshold):
+    sets, groups = [shingles(text, size) for _, text in rows], [{n} for n in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         common = len(sets[a] & sets[b])
         if common and common >= Fraction(str(threshold)) * (len(sets[a]) + len(sets[b]) - common):
@@ -62,7 +63,8 @@ def test_groups_are_those_of_all_pairs(spark, size, threshold):
 
 def test_groups_are_the_same_beyond_every_size_limit(spark, monkeypatch):
     monkeypatch.setattr("tallyport.llm.words.CHUNK_BYTES", 5000)
-    monkeypatch.setattr(jaccard, "BLOCK_BYTES", 6000)
+    monkeypatch.setattr(verification, "BLOCK_BYTES", 6000)
+    monkeypatch.setattr(verification, "BLOCK_TEXTS", 6)
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(components, "LINKS_PER_TASK", 200)
     monkeypatch.setattr(skew, "CROWDED_GROUP_ROWS", 25)
@@ -72,6 +74,20 @@ def test_groups_are_the_same_beyond_every_size_limit(spark, monkeypatch):
     assert found(documents(spark, rows), 4, 0.85) == classes_of_all_pairs(rows, 4, 0.85)
 
 
+@pytest.mark.parametrize("threshold", [0.6, 0.9])
+def test_no_link_between_different_texts_is_lost(spark, monkeypatch, threshold):
+    monkeypatch.setattr(verification, "BLOCK_TEXTS", 10)
+    rows = families(11)
+    named = {text: (doc_id, shingles(text, 3)) for doc_id, text in sorted(rows, reverse=True)}
+    expected = [
+        (first, second, len(a & b) / len(a | b))
+        for (first, a), (second, b) in combinations(sorted(named.values()), 2)
+        if a and len(a & b) >= Fraction(str(threshold)) * len(a | b)
+    ]
+    docs = documents(spark, [*rows, *ODD_ROWS])
+    assert bag(similar_pairs(docs, 3, threshold)) == these(*expected) != these()
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked_in_every_size_band(spark):
     rows, expected = [], []
     for n in range(1, 30):
@@ -93,6 +109,7 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
+    assert similar_pairs(documents(spark, [])).isEmpty()
 
 
 def test_a_long_path_and_a_large_star_are_connected_across_tasks(spark, monkeypatch):
