@@ -122,6 +122,13 @@ def layout_of(spark: SparkSession, *uris: str) -> StructType:
     return spark.read.parquet(*paths, mergeSchema=True).schema
 
 
+def base_path_of(uri: str, batch_id: str) -> str:
+    """The landing area that holds a batch, from the escaped URI of one of its files."""
+    names = unquote(uri).split("/")
+    depth = max(i for i, name in enumerate(names) if _batch_id(name) == batch_id)
+    return "/".join(names[:depth])
+
+
 class LandingArea:
     """The batches below a base path, or those that a glob pattern matches.
 
@@ -217,10 +224,10 @@ class LandingArea:
             raise LandingError(f"{path} does not fit the other batches: {'; '.join(conflicts)}")
         return union_by_name(prepared)
 
-    def sizes(self) -> DataFrame:
+    def sizes(self, batch_ids: Iterable[str] | None = None) -> DataFrame:
         """``batch_id, row_count, file_count`` of the batches with data, from metadata alone."""
         by_parent = defaultdict(list)
-        for path in self.folders.values():
+        for path in map(self.folders.get, self.folders if batch_ids is None else batch_ids):
             by_parent[_parent(path)].append(files.literal(path))
         counts = [no_rows(self.spark, "batch_id string, row_count bigint, file_count bigint")]
         for parent, paths in by_parent.items():
@@ -284,7 +291,7 @@ def watch_batches(
     """The records below a base path as a stream that grows as batch folders appear.
 
     ``options`` go to Spark's file source. A limit such as ``maxBytesPerTrigger`` may divide a
-    batch between deliveries, so do not set one for a job that needs whole batches.
+    batch between deliveries, so do not set one for a job that says it needs whole batches.
     """
     if files.is_pattern(landing_path):
         raise LandingError(f"{landing_path} is a pattern, but a stream needs the base path itself")

@@ -1,9 +1,10 @@
 """Jobs that follow the landing area as batch folders appear."""
 
 import uuid
+from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -15,6 +16,7 @@ from tallyport.operators.batches import successes
 from tallyport.operators.ranking import without_copies
 from tallyport.operators.skew import without_known
 from tallyport.operators.validation import (
+    is_valid,
     rejected_records,
     valid_records,
     with_modified_at,
@@ -24,7 +26,7 @@ from tallyport.plans.corrections import withdrawn_batches
 from tallyport.plans.snapshot import BATCH_LOG, SNAPSHOT, BatchOutcome, SnapshotUpdate, read_log
 from tallyport.schema import FINAL_STATUSES, INSERT, LAST_MODIFIED, UNEXPECTED_COLUMN
 from tallyport.session import cached, concurrently
-from tallyport.sources.landing import layout_of
+from tallyport.sources.landing import LandingArea, base_path_of, layout_of
 from tallyport.sources.layouts import new_fields
 from tallyport.sources.scratch import materialize, temporary_folder
 from tallyport.sources.store import TableStore
@@ -43,6 +45,7 @@ SILENCE_ALERTS = "silence_alerts"
 STATUS_COLUMNS = ("batch_id", "record_id", "shipment_id", LAST_MODIFIED, "status")
 
 _CLOCK = "silence_clock_seconds"
+_PARTLY_READ = "partly_read_batches"
 _STREAM_RUN = "stream-"
 _FILE = "_landed_in"
 
@@ -50,7 +53,7 @@ _FILE = "_landed_in"
 def _settled_elsewhere(store: TableStore, batch_ids: list[str]) -> set[str]:
     """Those batches that were withdrawn, written off or applied by anything but a stream.
 
-    A stream's own SUCCESS settles nothing, since a batch may come in several deliveries.
+    A stream's own SUCCESS settles nothing, since it also takes files that are added afterwards.
     """
     done = successes(read_log(store, BATCH_LOG)).where(F.col("batch_id").isin(batch_ids))
     by_others = done.where(~F.col("run_id").startswith(_STREAM_RUN).eqNullSafe(True))
@@ -58,16 +61,33 @@ def _settled_elsewhere(store: TableStore, batch_ids: list[str]) -> set[str]:
 
 
 def _undeclared(
-    spark: SparkSession, files_of: dict[str, list[str]], declared: StructType
+    spark: SparkSession, shares: Iterable[Row], declared: StructType
 ) -> list[BatchOutcome]:
     """Refusals of the batches whose files have fields that the stream has not read."""
 
-    def refusal(batch_id: str) -> BatchOutcome | None:
-        unread = new_fields(layout_of(spark, *files_of[batch_id]), declared)
-        reasons = [f"{path} is not declared" for path in unread]
-        return BatchOutcome.refusal(batch_id, UNEXPECTED_COLUMN, *reasons) if reasons else None
+    def refusal(share: Row) -> BatchOutcome | None:
+        if unread := new_fields(layout_of(spark, *share.files), declared):
+            reasons = (f"{path} is not declared" for path in unread)
+            return BatchOutcome.refusal(share.batch_id, UNEXPECTED_COLUMN, *reasons)
+        return None
 
-    return list(filter(None, concurrently(spark, *(partial(refusal, batch) for batch in files_of))))
+    return list(filter(None, concurrently(spark, *(partial(refusal, share) for share in shares))))
+
+
+def _completed(store: TableStore, shares: list[Row]) -> list[BatchOutcome]:
+    """Add a delivery's shares of its batches to earlier ones, and return the batches now whole."""
+    landing = LandingArea(store.spark, base_path_of(shares[0].files[0], shares[0].batch_id))
+    sizes = landing.sizes(share.batch_id for share in shares).select("batch_id", "row_count")
+    landed, outcomes = dict(sizes.collect()), []
+    partly_read = store.marks.setdefault(_PARTLY_READ, {})
+    for share in shares:
+        rows, invalid = partly_read.pop(share.batch_id, (0, 0))
+        rows, invalid = rows + share.rows, invalid + share.invalid
+        if rows < landed[share.batch_id]:
+            partly_read[share.batch_id] = rows, invalid
+        else:
+            outcomes.append(BatchOutcome(share.batch_id, rows_read=rows, rows_invalid=invalid))
+    return outcomes
 
 
 def keep_snapshot_current(
@@ -75,30 +95,41 @@ def keep_snapshot_current(
 ) -> DataStreamWriter:
     """Upsert each delivery of ``watch_batches``, with quarantine, audit rows and change summary.
 
-    Its batches are logged as done, so that they can be archived or withdrawn like any other.
-    Batches that were settled without the stream are passed over. One with a field outside the
-    declared schema is refused and stays pending for ``ingest``, which can widen the snapshot.
+    A batch is logged as done once all its rows have come, and can then be archived or withdrawn
+    like any other. Batches that were settled without the stream are passed over. One with a field
+    outside the declared schema is refused and stays pending for ``ingest``, which can widen the
+    snapshot.
     """
 
     def upsert(parsed: DataFrame, store: TableStore) -> None:
         update = SnapshotUpdate(store, target_table, f"{_STREAM_RUN}{uuid.uuid4().hex}")
-        files_of = dict(parsed.groupBy("batch_id").agg(F.collect_set(_FILE)).collect())
-        for batch_id in _settled_elsewhere(store, list(files_of)):
-            files_of.pop(batch_id, None)
-        if refusals := _undeclared(store.spark, files_of, records.schema):
+        shares = parsed.groupBy("batch_id").agg(
+            F.collect_set(_FILE).alias("files"),
+            F.count("*").alias("rows"),
+            F.count_if(~is_valid()).alias("invalid"),
+        )
+        accepted = {share.batch_id: share for share in shares.collect()}
+        for batch_id in _settled_elsewhere(store, list(accepted)):
+            accepted.pop(batch_id, None)
+        if refusals := _undeclared(store.spark, accepted.values(), records.schema):
             update.log_batches(refusals)
-        if not (accepted := files_of.keys() - {refusal.batch_id for refusal in refusals}):
+        for refusal in refusals:
+            del accepted[refusal.batch_id]
+        if not accepted:
             return
         rows = parsed.drop(_FILE).where(F.col("batch_id").isin(*accepted))
-        valid = valid_records(rows)
 
         def write() -> None:
+            valid = valid_records(rows)
             stored = update.snapshot(valid, only_theirs=True)
             winners = changes.classify(changes.latest_in_batch_order(valid), stored)
             update.log_written(update.upsert(changes.without_skips(winners)))
 
-        logs = partial(update.quarantine, rows), partial(update.log_applied, rows)
-        concurrently(store.spark, write, *logs)
+        def log_completed() -> None:
+            if outcomes := _completed(store, list(accepted.values())):
+                update.log_batches(outcomes)
+
+        concurrently(store.spark, write, log_completed, partial(update.quarantine, rows))
 
     def parse_once(delivery: DataFrame, store: TableStore) -> None:
         with temporary_folder(store.spark, "delivery") as folder:

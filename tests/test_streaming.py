@@ -278,6 +278,15 @@ def test_the_stream_leaves_batches_alone_that_were_settled_without_it(spark, fee
     assert stream.store().read(SNAPSHOT).count() == 3
 
 
+def test_a_batch_that_takes_several_deliveries_is_logged_once_it_is_whole(feed):
+    stream = feed(shipments.keep_snapshot_current, partial(watch_batches, maxFilesPerTrigger=1))
+    land(stream.inbox / "b1/first", (1, 1, at(1), "A"), (2, None, at(1), "A"))
+    stream.batch("b1/second", (3, 2, at(1), "A"))
+    read = stream.store().read
+    assert read(CHANGE_LOG).count() == 2
+    assert bag(read(BATCH_LOG), "status", "rows_read", "rows_invalid") == these(("SUCCESS", 3, 1))
+
+
 def test_a_batch_with_an_undeclared_column_is_left_to_the_batch_job(spark, feed):
     stream = feed(shipments.keep_snapshot_current, watch_batches)
     land(stream.inbox / "b 1", (1, 1, at(1), "A", 7), columns=RECORD_COLUMNS | {"new": pa.int8()})
