@@ -1,9 +1,10 @@
 """Jobs that follow the landing area as batch folders appear."""
 
 import uuid
-from collections.abc import Iterable
+from contextlib import suppress
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -60,9 +61,7 @@ def _settled_elsewhere(store: TableStore, batch_ids: list[str]) -> set[str]:
     return {*withdrawn_batches(store), *(row.batch_id for row in by_others.collect())}
 
 
-def _undeclared(
-    spark: SparkSession, shares: Iterable[Row], declared: StructType
-) -> list[BatchOutcome]:
+def _undeclared(spark: SparkSession, shares: list[Row], declared: StructType) -> list[BatchOutcome]:
     """Refusals of the batches whose files have fields that the stream has not read."""
 
     def refusal(share: Row) -> BatchOutcome | None:
@@ -71,6 +70,11 @@ def _undeclared(
             return BatchOutcome.refusal(share.batch_id, UNEXPECTED_COLUMN, *reasons)
         return None
 
+    # Nearly always all files agree, and one look at them together shows that nothing is amiss.
+    with suppress(Py4JJavaError):
+        together = layout_of(spark, *(file for share in shares for file in share.files))
+        if not new_fields(together, declared):
+            return []
     return list(filter(None, concurrently(spark, *(partial(refusal, share) for share in shares))))
 
 
@@ -100,6 +104,7 @@ def keep_snapshot_current(
     outside the declared schema is refused and stays pending for ``ingest``, which can widen the
     snapshot.
     """
+    declared = records.schema
 
     def upsert(parsed: DataFrame, store: TableStore) -> None:
         update = SnapshotUpdate(store, target_table, f"{_STREAM_RUN}{uuid.uuid4().hex}")
@@ -111,10 +116,10 @@ def keep_snapshot_current(
         accepted = {share.batch_id: share for share in shares.collect()}
         for batch_id in _settled_elsewhere(store, list(accepted)):
             accepted.pop(batch_id, None)
-        if refusals := _undeclared(store.spark, accepted.values(), records.schema):
+        if accepted and (refusals := _undeclared(store.spark, [*accepted.values()], declared)):
             update.log_batches(refusals)
-        for refusal in refusals:
-            del accepted[refusal.batch_id]
+            for refusal in refusals:
+                del accepted[refusal.batch_id]
         if not accepted:
             return
         rows = parsed.drop(_FILE).where(F.col("batch_id").isin(*accepted))
