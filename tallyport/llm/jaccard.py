@@ -61,10 +61,15 @@ def drop_near_duplicates(
     The columns are unchanged.
     """
     classes = similarity_classes(docs, shingle_words, threshold)
-    key, digest = unused_name(), F.col("text_digest")
-    firsts = classes.where("is_first").select(_row_key(digest).alias(key)).distinct()
-    distinct = docs.withColumn(key, _row_key(_text_digest())).dropDuplicates([key])
-    return distinct.join(firsts, key).drop(key)
+    key, stays = unused_name(), unused_name()
+    rows = classes.groupBy(_row_key(F.col("text_digest")).alias(key), "is_first").count()
+    exceptions = rows.where("count > 1 or not is_first").select(key, F.col("is_first").alias(stays))
+    exceptions = materialize(exceptions)
+    judged = join_lookup(docs.withColumn(key, _row_key(_text_digest())), exceptions, key)
+    kept = judged.where(F.isnull(stays))
+    if not exceptions.where(F.col(stays)).isEmpty():
+        kept = kept.union(judged.where(F.col(stays)).dropDuplicates([key]))
+    return kept.drop(key, stays)
 
 
 def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
