@@ -211,7 +211,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, open_bins: int = 2048) -> Data
 
     unplaced = pieces.drop("sequence_id", "offset")
     schema = StructType([*unplaced.schema, *StructType.fromDDL("sequence_id long, offset long")])
-    lanes = unplaced.repartition(F.floor(F.col("wave") / WAVES_PER_LANE))
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = unplaced.repartitionById(tasks, (F.col("wave") / WAVES_PER_LANE).cast("int"))
     in_order = lanes.sortWithinPartitions("wave", F.desc("length"), "doc_id", "piece")
     return in_order.mapInArrow(place, schema).drop("wave")
 
