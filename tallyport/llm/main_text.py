@@ -52,18 +52,20 @@ def _guided(node: Node, guide: Node | None) -> Iterator[tuple[Node, Node | None]
             yield child, match or next(repeats, None)
 
 
-def _text_part(node: Node, guide: Node | None, parent: str) -> list[_Part]:
+def _text_part(node: Node, guide: Node | None, within: tuple[str, ...]) -> list[_Part]:
     """A text without its template and its menus.
 
-    Running text repeats across pages by chance, so it takes more articles to prove it template.
+    Plain running text repeats across pages by chance, so it takes more articles to prove it
+    template. Inside ``<article>``, it never is.
     """
-    tag = tag_of(parent)
+    parent, tag = within[-1], tag_of(within[-1])
+    is_declared = parent in PROSE and "article" in map(tag_of, within)
     if node.label == LINKS and tag not in HEADINGS | _CELLS and parent != "p":
         return []
     slot = guide.text if guide else wrappers.slot_of(node.text)
     needed = MAX_WITNESSES if slot.varies else 3 if parent in PROSE else 2
     blocks, weight = node.text, (slot.chars + 1) / slot.pages
-    if slot.constants and len(slot.witnesses) >= needed:
+    if slot.constants and len(slot.witnesses) >= needed and not is_declared:
         own = [block for block in blocks if wrappers.text_hash(block.text) not in slot.constants]
         weight -= sum(len(block.text) for block in blocks) - sum(len(block.text) for block in own)
         # The same subheadings and column names on every page still belong to each article.
@@ -71,15 +73,15 @@ def _text_part(node: Node, guide: Node | None, parent: str) -> list[_Part]:
     return [_Part(node.label, [], blocks, max(weight, 0.01), {node.label})] if blocks else []
 
 
-def _parts(node: Node, guide: Node | None, parent: str = "") -> list[_Part]:
+def _parts(node: Node, guide: Node | None, within: tuple[str, ...] = ()) -> list[_Part]:
     """A node as no part if nothing of it is left, as one, or as several if it is only a group."""
     if node.text is not None:
-        return _text_part(node, guide, parent)
+        return _text_part(node, guide, within)
     if node.label.endswith(FURNITURE) and not _wraps_article(node):
         return []
     is_group, repeated = node.label in (GROUP, RUN), node.repeated or bool(guide and guide.repeated)
-    label = parent if is_group else node.label
-    children = [part for pair in _guided(node, guide) for part in _parts(*pair, label)]
+    label, inside = node.label, within if is_group else (*within, node.label)
+    children = [part for pair in _guided(node, guide) for part in _parts(*pair, inside)]
     if is_group or not children:
         return children
     part = _Part(label, children, [], sum(child.weight for child in children), {tag_of(label)})
@@ -112,24 +114,32 @@ def _wraps_article(node: Node) -> bool:
 
 
 def _merit(part: _Part) -> float:
+    """A part's claim to hold the article. A heading alone, such as the site's name, adds none."""
     if part.tags <= HEADINGS | {"div", "header", TEXT, LINKS} and len(part.all_blocks()) == 1:
         return part.weight
     return part.weight * math.prod(_TAG_FACTORS.get(tag, 1) for tag in part.tags)
 
 
+def _is_piece_of(parent: _Part, part: _Part) -> bool:
+    """Whether a part is only a piece of its parent's running text, rather than all of it."""
+    if part.blocks or part.tag in _RUNNING_TEXT and "article" not in part.tags:
+        return True
+    if part.tags & {"h1", "main"}:
+        return False
+    beside = {child.tag for child in parent.children}
+    is_data_table = part.tag == "table" and "p" in beside and not part.tags & {"p", "div"}
+    continues_text = beside >= {"h1", "p"} and not part.tags & {"h2", "article"}
+    has_twin = [child.label for child in parent.children].count(part.label) > 1
+    is_named = part.label not in ("div", "tr", "td", "table", "article")
+    return is_data_table or continues_text or part.repeated or has_twin and is_named
+
+
 def _path_to_body(root: _Part) -> list[_Part]:
     """Descend into the weightiest child until the running text itself is reached."""
     path = [root]
     while path[-1].tag != "article":
         best = max(path[-1].children, key=_merit)
-        is_running_text = best.tag in _RUNNING_TEXT and "article" not in best.tags
-        is_data_table = best.tag == "table" and not best.tags & {"p", "div", "h1", "article"}
-        has_prose_beside = any(child.tag == "p" for child in path[-1].children)
-        if best.blocks or is_running_text or is_data_table and has_prose_beside:
-            break
-        twins = [child for child in path[-1].children if child.label == best.label]
-        is_named = best.label not in ("div", "tr", "td", "table", "article")
-        if "h1" not in best.tags and (best.repeated or is_named and len(twins) > 1):
+        if _is_piece_of(path[-1], best):
             break
         path.append(best)
     return path

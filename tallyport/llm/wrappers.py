@@ -9,7 +9,6 @@ with pages, which is what lets many tasks share the pages of one site.
 
 import json
 import zlib
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
 

@@ -4,6 +4,8 @@ import random
 from functools import reduce
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyport.llm import extraction, frames, wrappers
 from tallyport.llm.extraction import extract_articles, infer_wrappers
@@ -34,6 +36,10 @@ LAYOUTS = {
     "form": """<form><div class=menu>{menu}</div><div><h1>{title}</h1>{body}</div>
         <label>Search</label><input name=q><button>Go</button></form>""",
 }
+SOUP = [
+    *(f"<{end}{tag}>" for tag in "div p h1 li td article nav button".split() for end in ("", "/")),
+    *("word", "word", " other ", "<a href=x>", "<br>", "<div id=a>", "<!--", "<", "&#0;"),
+]
 COMMENTS = {
     "appended": "<div class=k><span>{}</span><p>{}</p></div>",
     "nameless": "<article><h4>{}</h4><p>{}</p></article>",
@@ -109,15 +115,29 @@ def test_telling_markup_is_enough_without_a_wrapper(layout):
         ("<p>seen<span hidden>not</span><p style='display: none'>nor this", "seen"),
         ("<p>see <a href=/>this</a> here<p>cut off <a href='", "see this here\n\ncut off"),
         ("<article><p>twice<p>twice<table><tr><td>a<td>b</table>", "twice\n\ntwice\n\na\n\nb"),
+        ("<div><h1>a</h1><p>b<div><p>long part</div><p>c", "a\n\nb\n\nlong part\n\nc"),
         ("<nav>only a menu</nav>", ""),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_sloppy_markup_is_read_like_a_browser_would(html, text):
     assert main_text(html) == text
 
 
+def test_near_copies_of_one_article_keep_the_paragraphs_that_they_share():
+    pages = [f"<article><h1>Same</h1><p>shared<p>{prose(n)}</article>" for n in range(9)]
+    assert main_text(pages[0], wrapper_for(*pages)) == f"Same\n\nshared\n\n{prose(0)}"
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(SOUP), max_size=40).map("".join), min_size=1, max_size=5))
+def test_any_tag_soup_can_be_aligned_and_read(pages):
+    wrapper = wrapper_for(*pages)
+    for html in pages:
+        assert main_text(html, wrapper).count("word") <= html.count("word")
+
+
 def test_a_wrapper_stays_small_when_no_two_pages_agree(monkeypatch):
     monkeypatch.setattr(wrappers, "MAX_NODES", 50)
     pages = [f"<h1>{n}</h1><div class={prose(n, 1)}>{prose(n)}</div>" for n in range(100)]
