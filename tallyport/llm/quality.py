@@ -6,6 +6,7 @@ if it lies far outside the usual range of its own group. No fixed share is cut o
 group loses nothing. All of it is built-in SQL functions.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -51,24 +52,40 @@ RULES = (
 )
 
 
+def _with_twins(values: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
+    """Those elements that have a twin, which sorting puts right next to them."""
+
+    def neighbours(ordered: Column) -> Column:
+        def has_twin(value: Column, i: Column) -> Column:
+            return are_twins(value, F.get(ordered, i - 1)) | are_twins(value, F.get(ordered, i + 1))
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(values), neighbours)
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window of three that occurs twice. Sorting brings equals together."""
+    """How many words lie in a window of three that occurs twice.
+
+    Each window is first one number, with a hash in its upper half and its start in the lower. Only
+    the windows whose hash recurs are then compared by their words.
+    """
 
-    def window(start: Column) -> Column:
-        three = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(F.hash(three).alias("hash"), three.alias("words"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
 
-    def covered(windows: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            before, after = F.get(windows, i - 1), F.get(windows, i + 1)
-            return (before["words"] == entry["words"]) | (after["words"] == entry["words"])
+    def as_number(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
 
-        starts = F.filter(windows, has_twin)["start"]
-        places = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
-        return F.size(F.array_distinct(places))
+    def as_words(number: Column) -> Column:
+        start = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)
-    return F.when(F.size(words) > 3, bind(F.sort_array(windows), covered)).otherwise(0)
+    numbers = F.transform(F.slice(words, 3, F.size(words)), as_number)
+    suspects = _with_twins(numbers, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
+    starts = _with_twins(F.transform(suspects, as_words), lambda a, b: a["words"] == b["words"])
+    places = F.transform(starts["start"], lambda start: F.array(start, start + 1, start + 2))
+    return F.size(F.array_distinct(F.flatten(places)))
 
 
 def measure(docs: DataFrame) -> DataFrame:
