@@ -148,18 +148,16 @@ def _interval_join(parts: Column, roles: list[str], reach: int) -> Column:
     def edges(side: str) -> Column:
         return F.transform(parts, lambda p: F.when(p["role"].isin(roles), p[side] + p["shift"]))
 
-    def is_near(entry: Column) -> Column:
-        part = entry["part"]
-        gap_before = part["start"] + part["shift"] - entry["last_end"]
-        gap_after = entry["next_start"] - part["end"] - part["shift"]
+    def is_within_reach(gap_before: Column, gap_after: Column) -> Column:
         return F.coalesce(F.least(gap_before, gap_after) <= reach, F.lit(False))
 
     last_ends = _running(edges("end"), F.greatest)
     next_starts = F.reverse(_running(F.reverse(edges("start")), F.least))
-    neighbours = F.zip_with(
-        last_ends, next_starts, lambda a, b: F.struct(a.alias("last_end"), b.alias("next_start"))
+    return F.zip_with(
+        F.zip_with(parts, last_ends, lambda part, end: part["start"] + part["shift"] - end),
+        F.zip_with(parts, next_starts, lambda part, start: start - part["end"] - part["shift"]),
+        is_within_reach,
     )
-    return F.zip_with(parts, neighbours, lambda part, near: is_near(near.withField("part", part)))
 
 
 def secret_spans(text: Column, reach: int = 300) -> Column:
