@@ -16,7 +16,7 @@ Hashes only ever rule pairs out that cannot be similar, short of a collision in
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -218,8 +218,9 @@ def _allocate(entries: DataFrame) -> DataFrame:
 def _neighbourhoods(plans: DataFrame, keep: Keep) -> DataFrame:
     """Pool the probed lists by their most central member: ``pivot``, ``node`` and ``probing``.
 
-    A small pool then joins the most central one that its own pivot probes. Near copies meet in
-    many lists, and in this way each of their texts still has to travel only a few times.
+    A set's home is the most central pool that it probes, and each pool joins the home that most of
+    its members have. Near copies meet in many lists, and in this way each of their texts still has
+    to travel only about once, while groups that merely touch stay apart.
     """
     probing = F.col("probing")
     roles = plans.select(
@@ -232,13 +233,13 @@ def _neighbourhoods(plans: DataFrame, keep: Keep) -> DataFrame:
     is_used = F.bool_or(probing) & (F.min("node") < F.max("node"))
     lists = roles.groupBy("list").agg(F.when(is_used, central).alias("centre"))
     placed = salted_join(roles, keep(lists.dropna()), ["list"], spread_by=["node"])
-    pools = keep(placed.groupBy("centre", "node").agg(F.bool_or(probing).alias("probing")))
-    named = pools.withColumn("pool", F.col("centre.node"))
-    small = named.groupBy("pool").count().where(F.col("count") <= verification.BLOCK_TEXTS)
-    probed = pools.where(probing).groupBy(F.col("node").alias("pool"))
-    moves = probed.agg(F.max("centre").alias("to")).join(small, "pool")
-    moved = salted_join(named, moves, ["pool"], "left", spread_by=["node"])
-    pivot = F.coalesce("to.node", "pool").alias("pivot")
+    pools = placed.groupBy("centre", "node").agg(F.bool_or(probing).alias("probing"))
+    home = F.max(F.when(probing, F.col("centre"))).over(Window.partitionBy("node")).alias("home")
+    members = keep(pools.select(F.col("centre.node").alias("pool"), "node", "probing", home))
+    votes = members.groupBy("pool", "home").count()
+    moves = votes.groupBy("pool").agg(F.max(F.struct("count", "home")).alias("winner"))
+    moved = salted_join(members, moves, ["pool"], spread_by=["node"])
+    pivot = F.col("winner.home.node").alias("pivot")
     return moved.groupBy(pivot, "node").agg(F.bool_or(probing).alias("probing"))
 
 
