@@ -234,13 +234,16 @@ def _neighbourhoods(plans: DataFrame, keep: Keep) -> DataFrame:
     lists = roles.groupBy("list").agg(F.when(is_used, central).alias("centre"))
     placed = salted_join(roles, keep(lists.dropna()), ["list"], spread_by=["node"])
     pools = placed.groupBy("centre", "node").agg(F.bool_or(probing).alias("probing"))
-    home = F.max(F.when(probing, F.col("centre"))).over(Window.partitionBy("node")).alias("home")
-    members = keep(pools.select(F.col("centre.node").alias("pool"), "node", "probing", home))
+    home = F.max(F.when(probing, F.col("centre"))).over(Window.partitionBy("node"))["node"]
+    members = keep(pools.withColumns({"pool": F.col("centre.node"), "home": home}).drop("centre"))
     votes = members.groupBy("pool", "home").count()
-    moves = votes.groupBy("pool").agg(F.max(F.struct("count", "home")).alias("winner"))
-    moved = salted_join(members, moves, ["pool"], spread_by=["node"])
-    pivot = F.col("winner.home.node").alias("pivot")
-    return moved.groupBy(pivot, "node").agg(F.bool_or(probing).alias("probing"))
+    moves = votes.groupBy("pool").agg(F.max(F.struct("count", "home"))["home"].alias("pivot"))
+    residents = members.where("pool = home").selectExpr(
+        "home as pivot", "explode(array(node, home)) as node", "true as probing"
+    )
+    guests = salted_join(members, moves, ["pool"], spread_by=["node"]).where("pivot != home")
+    everyone = residents.union(guests[residents.columns])
+    return everyone.groupBy("pivot", "node").agg(F.bool_or(probing).alias("probing"))
 
 
 def _leader() -> Column:
