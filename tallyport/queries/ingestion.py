@@ -26,7 +26,6 @@ from tallyport.queries.inputs import (
 )
 from tallyport.queries.sql_parts import INGESTED, LATEST_FIRST, STORED, SUCCEEDED, VALID, WINNERS
 from tallyport.schema import FAILED, LAST_MODIFIED
-from tallyport.session import concurrently
 from tallyport.sources import files
 from tallyport.sources.catalog import free_dataset_name
 from tallyport.sources.landing import LandingArea, holds_parquet

@@ -96,3 +96,18 @@ def test_a_retried_or_backdated_file_is_counted_once(spark, tmp_path, monkeypatc
     assert text_jobs.update_word_totals(both, location, 3) == 0
     totals = text_jobs.word_totals(TableStore(spark, location))
     assert bag(totals) == these(("a", 1, 1, 1), ("b", 2, 1, 2), ("c", 1, 2, 2))
+
+
+def test_each_new_body_is_read_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def body(file_id):
+        reads.add(1)
+        return f"word{file_id}"
+
+    for run_no in (1, 2):
+        listed = spark.range(50 * run_no).selectExpr("id file_id", "timestamp_seconds(id) added_at")
+        text_files = listed.withColumn("body", body("file_id"))
+        assert text_jobs.update_word_totals(text_files, str(tmp_path), run_no) == 50
+    assert reads.value == 100
