@@ -54,10 +54,10 @@ def test_the_repairs_of_one_dominant_shipment_are_compared_in_even_tasks(at_scal
     at_scale.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
     at_scale.range(120_000).selectExpr(
         "id as record_id",
-        "if(id % 2 = 0, 7, id) as shipment_id",
+        "if(id % 2 = 0, 0, id) as shipment_id",
         f"'2025-01-01T00:00:00Z' as {LAST_MODIFIED}",
     ).write.parquet(f"{tmp_path}/shipment_landing.parquet")
-    stored = at_scale.sql(f"select 7L as shipment_id, timestamp'2030-01-01' as {LAST_MODIFIED}")
+    stored = at_scale.sql(f"select 0L as shipment_id, timestamp'2030-01-01' as {LAST_MODIFIED}")
     stored.write.parquet(f"{tmp_path}/shipment_snapshot.parquet")
     repairs = landing.quarantine_repair(at_scale, str(tmp_path))
     assert bag(repairs, "is_newer") == {(True,): 60_000, (False,): 60_000}
