@@ -2,11 +2,11 @@
 
 Words are runs of ASCII letters, digits and any other than ASCII characters, with A to Z in lower
 case, so that punctuation and layout cannot hide a passage. The items' windows of words become the
-patterns of a Wu-Manber search, which every task runs over its own documents. Nothing is shuffled.
+patterns of a Wu-Manber search, which every task runs over its own documents. Nothing is shuffled
+unless the benchmark is too large for one block, and even then only the hits are ever written down.
 """
 
 import string
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.llm.frames import unused_name, with_fields, workspace
-from tallyport.llm.words import bounds_of, per_text, split_words, translated
+from tallyport.llm.frames import join_lookup, text_digest, unused_name, with_fields, workspace
+from tallyport.llm.words import Words, bounds_of, per_text, split_words, translated
 from tallyport.llm.wu_manber import Matcher
 from tallyport.sources.scratch import materialize
+from tallyport.sources.tables import union_by_name
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _FOLDING = bytes.maketrans(
@@ -25,29 +26,43 @@ _FOLDING = bytes.maketrans(
     string.ascii_lowercase.encode() + b" " * len(_SEPARATORS),
 )
 _FINDINGS = "struct<n_words: long, hit_words: array<int>, item_ids: array<string>>"
+_HIT_LISTS = ("hit_words", "item_ids")
+
+
+def _words_of(texts: pa.Array) -> Words:
+    return split_words(translated(texts.cast(pa.large_string()), _FOLDING))
+
+
+def _distinct_windows(
+    symbols: np.ndarray, starts: np.ndarray, length: int, items: np.ndarray
+) -> tuple[np.ndarray, pa.Array]:
+    """The distinct windows among those at ``starts``, and for each the ``items`` that have it."""
+    windows = np.lib.stride_tricks.sliding_window_view(symbols, length)[starts]
+    order = np.argsort(windows.view(f"V{length * windows.itemsize}").ravel())
+    windows = windows[order]
+    firsts = np.flatnonzero(np.r_[True, (windows[1:] != windows[:-1]).any(axis=1)])
+    return windows[firsts], pa.ListArray.from_arrays(np.r_[firsts, len(order)], items[order])
 
 
 class _WindowSearch:
     """The windows of some items, with one matcher for each length that occurs."""
 
     def __init__(self, items: pa.Table, window: int):
-        self._numbers: dict[str, int] = {}
-        by_length: dict[int, dict[tuple, list[str]]] = defaultdict(lambda: defaultdict(list))
-        for item_id, text in zip(items["item_id"].to_pylist(), items["text"].to_pylist()):
-            words = [word.decode() for word in text.encode().translate(_FOLDING).split()]
-            numbers = [self._numbers.setdefault(word, len(self._numbers) + 1) for word in words]
-            length = min(window, len(numbers))
-            for pattern in set(zip(*(numbers[skip:] for skip in range(length)))):
-                by_length[length][pattern].extend([] if item_id is None else [item_id])
-        id_lists = pa.list_(pa.string())
-        self._matchers = [
-            (Matcher(np.array(list(owners), np.uint32)), pa.array(owners.values(), id_lists))
-            for owners in by_length.values()
-        ]
+        words = _words_of(items["text"].combine_chunks())
+        self._numbers = {word: n for n, word in enumerate(words.vocabulary.to_pylist(), 1)}
+        self._item_ids = items["item_id"].to_pylist()
+        symbols, rows = words.codes.astype(np.uint32) + 1, words.owners().astype(np.int32)
+        lengths = np.minimum(np.diff(words.bounds), window)[rows]
+        fits = np.arange(len(symbols)) + lengths <= words.bounds[rows + 1]
+        self._matchers = []
+        for length in np.unique(lengths).tolist():
+            starts = np.flatnonzero(fits & (lengths == length))
+            patterns, owners = _distinct_windows(symbols, starts, length, rows[starts])
+            self._matchers.append((Matcher(patterns), owners))
 
     def findings(self, texts: pa.Array) -> pa.Array:
         """For each text its number of words, the positions of those hit, and the items found."""
-        words = split_words(translated(texts, _FOLDING))
+        words = _words_of(texts)
         known = [self._numbers.get(word, 0) for word in words.vocabulary.to_pylist()]
         # No pattern holds a 0, so one after each text keeps matches from crossing into the next.
         symbols = np.insert(np.array(known, np.uint32)[words.codes], words.bounds[1:], 0)
@@ -59,15 +74,16 @@ class _WindowSearch:
             for step in range(matcher.length):
                 is_hit[starts + step] = True
             pairs = np.unique((np.searchsorted(bounds, starts, "right") - 1) << 32 | patterns)
-            for row, ids in zip(pairs >> 32, owners.take(pairs & 0xFFFFFFFF).to_pylist()):
-                items[row].update(ids)
+            for row, found in zip(pairs >> 32, owners.take(pairs & 0xFFFFFFFF).to_pylist()):
+                items[row].update(found)
+        item_ids = [sorted({self._item_ids[item] for item in found} - {None}) for found in items]
         hits = np.flatnonzero(is_hit)
         hits_per_text = np.diff(np.searchsorted(hits, bounds))
         positions = (hits - np.repeat(bounds[:-1], hits_per_text)).astype(np.int32)
         columns = {
             "n_words": pa.array(np.diff(words.bounds), pa.int64()),
             "hit_words": pa.ListArray.from_arrays(bounds_of(hits_per_text), positions),
-            "item_ids": pa.array(map(sorted, items), pa.list_(pa.string())),
+            "item_ids": pa.array(item_ids, pa.list_(pa.string())),
         }
         return pa.StructArray.from_arrays(columns.values(), list(columns))
 
@@ -82,24 +98,38 @@ def _searches(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[_
         yield _WindowSearch(some.distinct().toArrow(), window)
 
 
+def _hits(docs: DataFrame, search: _WindowSearch) -> DataFrame:
+    """The ``digest`` and the findings of each distinct text that a block hits."""
+    found = with_fields(docs.select("text"), per_text(search.findings, _FINDINGS))
+    hit = found.where(F.size("hit_words") > 0)
+    return hit.select(text_digest().alias("digest"), *_HIT_LISTS).distinct()
+
+
 def _with_findings(
     docs: DataFrame, benchmark: DataFrame, name: str, window: int, block_bytes: int
 ) -> DataFrame:
-    """Add the findings as one struct. Each further block takes a pass, so a task holds only one."""
+    """Add the findings as one struct.
+
+    A task holds only one block, so each further one takes a scan. The hits of those scans are
+    combined, in a row per text and block at most, and joined to the documents once.
+    """
     if window < 1:
         raise ValueError("a window needs at least one word")
     searches = _searches(benchmark, window, block_bytes)
-    found = first = docs.withColumn(name, per_text(next(searches).findings, _FINDINGS))
+    found = docs.withColumn(name, per_text(next(searches).findings, _FINDINGS))
+    digest, further = unused_name(), unused_name()
     with workspace(docs.sparkSession, "decontamination") as keep:
-        for search in searches:
-            old, new = F.col(name), per_text(search.findings, _FINDINGS)
-            both = F.struct(
-                old["n_words"].alias("n_words"),
-                F.sort_array(F.array_union(old["hit_words"], new["hit_words"])).alias("hit_words"),
-                F.sort_array(F.array_union(old["item_ids"], new["item_ids"])).alias("item_ids"),
-            )
-            found = keep(found).withColumn(name, both)
-        return found if found is first else materialize(found)
+        if not (hits := [keep(_hits(docs, search)) for search in searches]):
+            return found
+        by_text = union_by_name(hits).groupBy(F.col("digest").alias(digest))
+        lists = (F.flatten(F.collect_list(part)).alias(part) for part in _HIT_LISTS)
+        lookup = materialize(by_text.agg(F.struct(*lists).alias(further)))
+    findings = F.col(name)
+    for part in _HIT_LISTS:
+        both = F.array_union(F.col(name)[part], F.coalesce(F.col(further)[part], F.array()))
+        findings = findings.withField(part, F.sort_array(both))
+    joined = join_lookup(found.withColumn(digest, text_digest()), lookup, digest)
+    return joined.withColumn(name, findings).drop(digest, further)
 
 
 def find_benchmark_passages(

@@ -51,6 +51,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def text_digest() -> Column:
+    """Sixteen bytes that stand for the ``text`` column, with null as the empty text."""
+    return F.unhex(F.sha2(text_or_empty(), 256)).substr(1, 16)
+
+
 def hash_sample(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
     """A repeatable sample of at most ``limit`` rows: those whose ``keys`` have the lowest hashes.
 

@@ -22,7 +22,14 @@ from pyspark.sql.types import StructType
 
 from tallyport.llm import verification
 from tallyport.llm.components import connected_components
-from tallyport.llm.frames import Keep, join_lookup, text_or_empty, unused_name, workspace
+from tallyport.llm.frames import (
+    Keep,
+    join_lookup,
+    text_digest,
+    text_or_empty,
+    unused_name,
+    workspace,
+)
 from tallyport.llm.segments import Similarity
 from tallyport.llm.words import chunks
 from tallyport.operators.skew import salted_join
@@ -48,7 +55,7 @@ def similarity_classes(
         candidates = _neighbourhoods(keep(_allocate(_index(nodes, similarity, keep))), keep)
         links = verification.spanning_links(candidates, nodes, similarity, keep)
         leaders = _leaders(nodes, connected_components(links, keep), keep)
-        rows = keep(texts.select("doc_id", "owner", _text_digest().alias("text_digest")))
+        rows = keep(texts.select("doc_id", "owner", text_digest().alias("text_digest")))
         return materialize(_label(rows, screened, leaders))
 
 
@@ -65,7 +72,7 @@ def drop_near_duplicates(
     rows = classes.groupBy(_row_key(F.col("text_digest")).alias(key), "is_first").count()
     exceptions = rows.where("count > 1 or not is_first").select(key, F.col("is_first").alias(stays))
     exceptions = materialize(exceptions)
-    judged = join_lookup(docs.withColumn(key, _row_key(_text_digest())), exceptions, key)
+    judged = join_lookup(docs.withColumn(key, _row_key(text_digest())), exceptions, key)
     kept = judged.where(F.isnull(stays))
     if not exceptions.where(F.col(stays)).isEmpty():
         kept = kept.union(judged.where(F.col(stays)).dropDuplicates([key]))
@@ -94,10 +101,6 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("owner"))
 
 
-def _text_digest() -> Column:
-    return F.unhex(F.sha2(text_or_empty(), 256)).substr(1, 16)
-
-
 def _row_key(digest: Column) -> Column:
     return F.concat(digest, F.concat_ws("", F.col("doc_id").cast("string")).cast("binary"))
 
@@ -153,7 +156,7 @@ def _distinct_suspects(texts: DataFrame, screened: DataFrame) -> DataFrame:
     return distinct.withColumns(
         {
             "node": F.monotonically_increasing_id(),
-            "text_digest": _text_digest(),
+            "text_digest": text_digest(),
             "bytes": F.octet_length("text"),
         }
     )

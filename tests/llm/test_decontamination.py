@@ -9,11 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyport.llm import decontamination, frames
 from tallyport.llm.decontamination import drop_contaminated, find_benchmark_passages
 from tallyport.llm.wu_manber import Matcher
 from tallyport.sources.memory import from_rows
+from tallyport.sources.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
-from tests.rows import bag
+from tests.rows import bag, these
 
 
 def items_of(spark, rows):
@@ -74,6 +76,23 @@ def test_only_contaminated_rows_go_and_columns_stay(spark):
     assert bag(kept) == bag(docs.where("not doc_id <=> 1"))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["few hits", "many hits"])
+def test_a_large_benchmark_stores_only_the_hits(spark, monkeypatch, broadcast_bytes):
+    def recording(rows, path=None):
+        stored = materialize(rows, path)
+        written.append((stored.columns, stored.count()))
+        return stored
+
+    written = []
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    for module in (frames, decontamination):
+        monkeypatch.setattr(module, "materialize", recording)
+    items = [(n, prose(n, 12)) for n in range(6)]
+    docs = documents(spark, [*ODD_ROWS, *items * 20])
+    assert bag(drop_contaminated(docs, items_of(spark, items), block_bytes=200)) == these(*ODD_ROWS)
+    assert written and all("text" not in names and rows <= len(items) for names, rows in written)
+
+
 def test_either_table_may_be_empty(spark):
     assert find_benchmark_passages(documents(spark, []), items_of(spark, [(1, "a")])).isEmpty()
     assert drop_contaminated(documents(spark, ODD_ROWS), items_of(spark, [])).count() == 10
