@@ -1,7 +1,8 @@
 """UTF-8 text files as DataFrames with one column, ``line``."""
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyport.sources import files
@@ -28,7 +29,7 @@ def _with_fixed_splits(spark: SparkSession) -> SparkSession:
     return copy
 
 
-def _edges(raw: DataFrame) -> pa.Table:
+def _edges(raw: DataFrame) -> list[Row]:
     """Of the files that need it, the place of a line that ``lost_mark`` or that ``ends_in_cr``.
 
     Spark drops U+FEFF at the start of a file, and does not tell whether the last line had an LF.
@@ -51,12 +52,12 @@ def _edges(raw: DataFrame) -> pa.Table:
         F.when(has_mark, F.col("first")).alias("lost_mark"),
         F.when(lacks_lf, F.col("last")).alias("ends_in_cr"),
     )
-    return edges.dropna("all").toArrow()
+    return edges.dropna("all").collect()
 
 
-def _is_among(places: pa.ChunkedArray) -> Column:
+def _is_among(places: Iterable[int | None]) -> Column:
     """A condition on ``place``. With a number per file, it is smaller than Spark's list of them."""
-    return F.expr(f"place in ({', '.join(map(str, [-1, *places.drop_null().to_pylist()]))})")
+    return F.expr(f"place in ({', '.join(str(p) for p in [-1, *places] if p is not None)})")
 
 
 def read_lines(
@@ -82,8 +83,8 @@ def read_lines(
     )
     edges, line = _edges(raw), F.col("value")
     marked = F.concat(F.lit(_BYTE_ORDER_MARK), line)
-    line = F.when(_is_among(edges["lost_mark"]), marked).otherwise(line)
-    keeps_cr = _is_among(edges["ends_in_cr"]) | F.lit(not crlf)
+    line = F.when(_is_among(edge.lost_mark for edge in edges), marked).otherwise(line)
+    keeps_cr = _is_among(edge.ends_in_cr for edge in edges) | F.lit(not crlf)
     line = F.when(line.endswith("\r") & ~keeps_cr, F.left(line, F.length(line) - 1)).otherwise(line)
     return _lone_marks(spark, path).union(raw.select(line))
 
