@@ -20,7 +20,7 @@ from tallyport.plans.snapshot import AUDIT_TRAIL, BATCH_LOG, SNAPSHOT, import_ta
 from tallyport.schema import FAILED
 from tallyport.sources import files
 from tallyport.sources.catalog import DEFAULT_DATASET, publish
-from tallyport.sources.landing import LandingArea, watch_batches
+from tallyport.sources.landing import LandingArea
 from tallyport.sources.scratch import materialize, scratch_scope
 from tallyport.sources.store import TableStore
 from tallyport.sources.text import read_lines
@@ -168,8 +168,8 @@ def _run_stream(
 
 def stream_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert newly landed files into the snapshot."""
-    records = watch_batches(spark, args.landing, **_delivery_limit(args))
-    job = shipments.keep_snapshot_current(records, args.location, args.table)
+    limit = _delivery_limit(args)
+    job = shipments.follow_landing(spark, args.landing, args.location, args.table, **limit)
     _run_stream(spark, job, args.every)
 
 

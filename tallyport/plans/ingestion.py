@@ -25,7 +25,6 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +42,7 @@ from tallyport.plans.snapshot import (
     read_log,
 )
 from tallyport.schema import FAILED, FLAWED_ROWS, SUCCESS, TYPE_CONFLICT, UNREADABLE
-from tallyport.session import concurrently, labelled
+from tallyport.session import SPARK_ERRORS, concurrently, is_read_failure, labelled
 from tallyport.sources.catalog import DEFAULT_DATASET, publish, republish, store_location
 from tallyport.sources.landing import LandingArea, LandingTable, layout_of
 from tallyport.sources.layouts import odd_layouts
@@ -53,8 +52,6 @@ from tallyport.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-_SPARK_ERRORS = (Py4JJavaError, PySparkException)
-
 
 class IngestionError(RuntimeError):
     """A run failed, or refused batches that the caller expected it to take."""
@@ -183,6 +180,16 @@ def _unreadable(batch_id: str, error: Exception) -> BatchOutcome:
     return BatchOutcome.refusal(batch_id, UNREADABLE, reason)
 
 
+def find_damage(batch_id: str, read: Callable[[], DataFrame]) -> BatchOutcome | None:
+    """The refusal of a batch if any value of the records that ``read`` opens cannot be read."""
+    try:
+        read().write.format("noop").mode("append").save()
+    except SPARK_ERRORS as error:
+        if is_read_failure(error):
+            return _unreadable(batch_id, error)
+    return None
+
+
 class _Run:
     """One attempt at the pending batches."""
 
@@ -221,7 +228,7 @@ class _Run:
             pending, self._opened_batches = [], []
             self._step("publish", partial(republish, self.update.store))
         except Exception as error:
-            if isinstance(error, _SPARK_ERRORS) and self._find_damage():
+            if isinstance(error, SPARK_ERRORS) and self._find_damage():
                 return self._start_over()
             return self._fail(pending, self.summary.failed_step or "commit", error)
         self.summary.batches = len(accepted)
@@ -258,12 +265,9 @@ class _Run:
         """Read each opened batch in full, on its own, and note those that fail."""
 
         def read(batch_id: str) -> None:
-            try:
-                records = self.landing.read([batch_id], with_modified_at)
-                records.write.format("noop").mode("append").save()
-            except _SPARK_ERRORS as error:
-                if "FAILED_READ_FILE" in str(error):
-                    self._damaged[batch_id] = _unreadable(batch_id, error)
+            records = partial(self.landing.read, [batch_id], with_modified_at)
+            if refusal := find_damage(batch_id, records):
+                self._damaged[batch_id] = refusal
 
         concurrently(self.spark, *(partial(read, batch) for batch in self._opened_batches))
         return not self._damaged.keys().isdisjoint(self._opened_batches)
@@ -282,7 +286,7 @@ class _Run:
             return self._damaged[batch_id]
         try:
             layout = self.landing.layout(batch_id)
-        except _SPARK_ERRORS as error:
+        except SPARK_ERRORS as error:
             return _unreadable(batch_id, error)
         if layout is None:
             return None

@@ -143,12 +143,13 @@ class SnapshotUpdate:
         """Set the invalid rows among ``records`` aside, each with its reason."""
         self._append(QUARANTINE, in_few_files(rejected_records(records)))
 
-    def upsert(self, changed: DataFrame, deletes: bool = False) -> DataFrame:
+    def upsert(self, changed: DataFrame, deletes: bool = False, logged: bool = False) -> DataFrame:
         """Store classified rows whole, one per shipment, without comparing them again.
 
         With ``deletes``, a row whose ``operation_type`` is DELETE removes its shipment. Returns
         the rows as written, so that the logs are derived without repeating the comparison. An
-        archived shipment that is written leaves the archive.
+        archived shipment that is written leaves the archive. With ``logged``, ``log_written`` runs
+        alongside.
         """
         written = self.store.upsert(
             self.table,
@@ -156,6 +157,7 @@ class SnapshotUpdate:
             key=["shipment_id"],
             delete_where=F.col("operation_type") == DELETE if deletes else None,
             remarks=["operation_type"],
+            meanwhile=self.log_written if logged else None,
         )
         if (archive := archive_of(self.table)) in self.store:
             archived = self.store.read_by_key(archive).select("shipment_id")

@@ -6,14 +6,22 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 16
+SPARK_ERRORS = (Py4JJavaError, PySparkException)
 
 _SETTINGS_LOCK = threading.RLock()
 
 
+def is_read_failure(error: Exception) -> bool:
+    """Whether a job failed on a file that is damaged or not of the expected types."""
+    return "FAILED_READ_FILE" in str(error)
+
+
 @contextmanager
 def session_settings(
     spark: SparkSession, settings: Mapping[str, str], override: bool = False

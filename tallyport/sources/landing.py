@@ -7,6 +7,7 @@ columns and in how they store the modified time.
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable
+from contextlib import suppress
 from functools import cached_property, partial
 from urllib.parse import quote, unquote
 
@@ -34,6 +35,7 @@ _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 _RETIRED_MARKER = "_RETIRED"
 _FILE_PATH = "_metadata.file_path"
 _AT_ANY_DEPTH = {"recursiveFileLookup": "true"}
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class LandingError(ValueError):
@@ -109,6 +111,10 @@ def _parent(path: str) -> str:
     return path.rsplit("/", 1)[0] + "/"
 
 
+def _path_of(uri: str) -> str:
+    return files.literal(unquote(uri))
+
+
 def time_as_text(records: DataFrame) -> DataFrame:
     """The records with their modified time, if they have one, in the export's text format."""
     if LAST_MODIFIED not in records.columns:
@@ -118,8 +124,15 @@ def time_as_text(records: DataFrame) -> DataFrame:
 
 def layout_of(spark: SparkSession, *uris: str) -> StructType:
     """The columns of some files, given as the escaped URIs by which a scan names them."""
-    paths = (files.literal(unquote(uri)) for uri in uris)
-    return spark.read.parquet(*paths, mergeSchema=True).schema
+    return spark.read.parquet(*map(_path_of, uris), mergeSchema=True).schema
+
+
+def read_files(
+    spark: SparkSession, landing_path: str, uris: Iterable[str], schema: StructType | str
+) -> DataFrame:
+    """The records in some files below a base path, as ``watch_batches`` would deliver them."""
+    records = spark.read.schema(schema).options(**_AT_ANY_DEPTH).parquet(*map(_path_of, uris))
+    return records.withColumn("batch_id", _batch_id_below(spark, landing_path, _FILE_PATH))
 
 
 def base_path_of(uri: str, batch_id: str) -> str:
@@ -187,6 +200,19 @@ class LandingArea:
         concurrently(self.spark, *(partial(self.layout, batch) for batch in unknown))
         return [batch for batch in batch_ids if self.layout(batch) is not None]
 
+    def _scan_layouts(self, batch_ids: list[str], may_share: bool) -> dict[str, StructType]:
+        """The layout to read each batch in.
+
+        Nearly always the files agree on their types. If the batches ``may_share`` a layout, one
+        job over all footers then takes the place of one for each batch.
+        """
+        if may_share and len(batch_ids) > 1:
+            paths = (files.literal(self.folders[batch]) for batch in batch_ids)
+            with suppress(AnalysisException, Py4JJavaError):
+                common = self.spark.read.parquet(*paths, mergeSchema=True, **_AT_ANY_DEPTH).schema
+                return dict.fromkeys(batch_ids, common)
+        return {batch: self.layout(batch) for batch in self.with_data(batch_ids)}
+
     def read(
         self,
         batch_ids: Iterable[str] | None = None,
@@ -204,9 +230,9 @@ class LandingArea:
             self.check()
             batch_ids = self.batch_ids()
         groups = defaultdict(list)
-        for batch in self.with_data(batch_ids):
+        for batch, layout in self._scan_layouts([*batch_ids], may_share=prepare is None).items():
             path = self.folders[batch]
-            groups[self.layout(batch), _parent(path)].append(files.literal(path))
+            groups[layout, _parent(path)].append(files.literal(path))
         if not groups:
             raise LandingError(f"none of the requested batches in {self.path} holds data")
         scans = [
@@ -282,6 +308,21 @@ class LandingTable:
         return prepare(self._records.where(F.col("batch_id").isin(list(batch_ids))))
 
 
+def _refuse_pattern(landing_path: str) -> None:
+    if files.is_pattern(landing_path):
+        raise LandingError(f"{landing_path} is a pattern, but a stream needs the base path itself")
+
+
+def watch_arrivals(spark: SparkSession, landing_path: str, **options: str | int) -> DataFrame:
+    """The ``batch_id`` and ``uri`` of each data file that lands, as a stream. None is opened."""
+    _refuse_pattern(landing_path)
+    listing = watch_folder(spark, landing_path, _LISTING_SCHEMA, "binaryFile", **options)
+    return listing.where("length > 0").select(
+        _batch_id_below(spark, landing_path, _FILE_PATH).alias("batch_id"),
+        F.col(_FILE_PATH).alias("uri"),
+    )
+
+
 def watch_batches(
     spark: SparkSession,
     landing_path: str,
@@ -293,7 +334,6 @@ def watch_batches(
     ``options`` go to Spark's file source. A limit such as ``maxBytesPerTrigger`` may divide a
     batch between deliveries, so do not set one for a job that says it needs whole batches.
     """
-    if files.is_pattern(landing_path):
-        raise LandingError(f"{landing_path} is a pattern, but a stream needs the base path itself")
+    _refuse_pattern(landing_path)
     records = watch_folder(spark, landing_path, schema, **_AT_ANY_DEPTH, **options)
     return records.withColumn("batch_id", _batch_id_below(spark, landing_path, _FILE_PATH))

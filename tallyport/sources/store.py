@@ -12,8 +12,9 @@ starts from the same state and cannot lose or double a row. Reading a table is a
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyport.functions.columns import quoted
+from tallyport.session import concurrently
 from tallyport.sources import files
 from tallyport.sources.buckets import Bucketing, bucket_of_file
 from tallyport.sources.layouts import type_conflicts
@@ -161,12 +163,14 @@ class TableStore:
         key: Sequence[str],
         delete_where: Column | None = None,
         remarks: Sequence[str] = (),
+        meanwhile: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """For every key in ``rows``, let its rows replace all that the table holds for it.
 
         A row that meets ``delete_where`` clears its key without being stored itself. Columns
         match by name: new ones widen the table and absent ones are null. ``remarks`` names
         columns that do not join the table but are kept in the returned copy of ``rows``.
+        ``meanwhile`` is called with that copy while the table is rewritten, and may write others.
 
         This is an anti join and a union over the buckets that the keys fall into. Other buckets
         stay as they are, and only the change is shuffled.
@@ -179,11 +183,15 @@ class TableStore:
         rows = self._widened(name, rows).withColumns(checked)
         schema = rows.drop(*remarks).schema
         if name not in self and delete_where is None:
-            change = self.replace(name, rows, key=key)
+            change, actions = self.replace(name, rows, key=key), []
         else:
             change = self._scan(name, [self._write(name, rows)], rows.schema)
             added = change if delete_where is None else change.where(~delete_where.eqNullSafe(True))
-            self._rewrite(name, change.select(*map(quoted, key)), added.drop(*remarks))
+            keys = change.select(*map(quoted, key))
+            actions = [partial(self._rewrite, name, keys, added.drop(*remarks))]
+        if meanwhile:
+            actions.append(partial(meanwhile, change))
+        concurrently(self.spark, *actions)
         self._tables[name].schema = schema.jsonValue()
         return change
 

@@ -28,15 +28,19 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str, schema: s
 
 
 def watch_folder(
-    spark: SparkSession, path: str, schema: StructType | str, **options: str | int
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    file_format: str = "parquet",
+    **options: str | int,
 ) -> DataFrame:
-    """The Parquet files at any depth below a folder as a stream, with options for the file source.
+    """The files at any depth below a folder as a stream, with options for the file source.
 
     Every new file counts, however old it is. By default Spark would silently skip one that was
     written more than a week before the newest, such as an export that was held up.
     """
     options = {"recursiveFileLookup": "true", "maxFileAge": "36500d", **options}
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return spark.readStream.schema(schema).options(**options).load(path, file_format)
 
 
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:

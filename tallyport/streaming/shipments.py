@@ -1,8 +1,10 @@
 """Jobs that follow the landing area as batch folders appear."""
 
+import math
 import uuid
 from contextlib import suppress
 from functools import partial
+from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession, Window
@@ -24,10 +26,23 @@ from tallyport.operators.validation import (
     with_typed_time,
 )
 from tallyport.plans.corrections import withdrawn_batches
+from tallyport.plans.ingestion import find_damage
 from tallyport.plans.snapshot import BATCH_LOG, SNAPSHOT, BatchOutcome, SnapshotUpdate, read_log
-from tallyport.schema import FINAL_STATUSES, INSERT, LAST_MODIFIED, UNEXPECTED_COLUMN
-from tallyport.session import cached, concurrently
-from tallyport.sources.landing import LandingArea, base_path_of, layout_of
+from tallyport.schema import (
+    FINAL_STATUSES,
+    INSERT,
+    LANDED_FILE_SCHEMA,
+    LAST_MODIFIED,
+    UNEXPECTED_COLUMN,
+)
+from tallyport.session import SPARK_ERRORS, cached, concurrently, is_read_failure
+from tallyport.sources.landing import (
+    LandingArea,
+    base_path_of,
+    layout_of,
+    read_files,
+    watch_arrivals,
+)
 from tallyport.sources.layouts import new_fields
 from tallyport.sources.scratch import materialize, temporary_folder
 from tallyport.sources.store import TableStore
@@ -78,22 +93,74 @@ def _undeclared(spark: SparkSession, shares: list[Row], declared: StructType) ->
     return list(filter(None, concurrently(spark, *(partial(refusal, share) for share in shares))))
 
 
+def _landed_rows(landing: LandingArea, batch_ids: list[str]) -> dict[str, int]:
+    """The number of rows in each batch, except in those where a damaged file hides it."""
+    try:
+        return dict(landing.sizes(batch_ids).select("batch_id", "row_count").collect())
+    except SPARK_ERRORS as error:
+        if not is_read_failure(error):
+            raise
+    if not (half := len(batch_ids) // 2):
+        return {}
+    return _landed_rows(landing, batch_ids[:half]) | _landed_rows(landing, batch_ids[half:])
+
+
 def _completed(store: TableStore, shares: list[Row]) -> list[BatchOutcome]:
     """Add a delivery's shares of its batches to earlier ones, and return the batches now whole."""
     landing = LandingArea(store.spark, base_path_of(shares[0].files[0], shares[0].batch_id))
-    sizes = landing.sizes(share.batch_id for share in shares).select("batch_id", "row_count")
-    landed, outcomes = dict(sizes.collect()), []
+    landed, outcomes = _landed_rows(landing, [share.batch_id for share in shares]), []
     partly_read = store.marks.setdefault(_PARTLY_READ, {})
     for share in shares:
         rows, invalid = partly_read.pop(share.batch_id, (0, 0))
         rows, invalid = rows + share.rows, invalid + share.invalid
-        if rows < landed[share.batch_id]:
+        if rows < landed.get(share.batch_id, math.inf):
             partly_read[share.batch_id] = rows, invalid
         else:
             outcomes.append(BatchOutcome(share.batch_id, rows_read=rows, rows_invalid=invalid))
     return outcomes
 
 
+def _located(records: DataFrame) -> DataFrame:
+    return records.withColumn(_FILE, F.col("_metadata.file_path"))
+
+
+def _stream_update(store: TableStore, target_table: str) -> SnapshotUpdate:
+    return SnapshotUpdate(store, target_table, f"{_STREAM_RUN}{uuid.uuid4().hex}")
+
+
+def _upsert_delivery(parsed: DataFrame, update: SnapshotUpdate) -> None:
+    """Apply stored records, each with its instant and its file, as far as they are acceptable."""
+    store, records = update.store, parsed.drop(_FILE)
+    shares = parsed.groupBy("batch_id").agg(
+        F.collect_set(_FILE).alias("files"),
+        F.count("*").alias("rows"),
+        F.count_if(~is_valid()).alias("invalid"),
+    )
+    held = partial(update.snapshot, valid_records(records), only_theirs=True)
+    delivered, stored = concurrently(store.spark, shares.collect, held)
+    accepted = {share.batch_id: share for share in delivered}
+    for batch_id in _settled_elsewhere(store, list(accepted)):
+        accepted.pop(batch_id, None)
+    declared = records.drop("modified_at").schema
+    if accepted and (refusals := _undeclared(store.spark, [*accepted.values()], declared)):
+        update.log_batches(refusals)
+        for refusal in refusals:
+            del accepted[refusal.batch_id]
+    if not accepted:
+        return
+    rows = records.where(F.col("batch_id").isin(*accepted))
+
+    def write() -> None:
+        winners = changes.classify(changes.latest_in_batch_order(valid_records(rows)), stored)
+        update.upsert(changes.without_skips(winners), logged=True)
+
+    def log_completed() -> None:
+        if outcomes := _completed(store, list(accepted.values())):
+            update.log_batches(outcomes)
+
+    concurrently(store.spark, write, log_completed, partial(update.quarantine, rows))
+
+
 def keep_snapshot_current(
     records: DataFrame, location: str, target_table: str = SNAPSHOT
 ) -> DataStreamWriter:
@@ -102,46 +169,59 @@ def keep_snapshot_current(
     A batch is logged as done once all its rows have come, and can then be archived or withdrawn
     like any other. Batches that were settled without the stream are passed over. One with a field
     outside the declared schema is refused and stays pending for ``ingest``, which can widen the
-    snapshot.
+    snapshot. A file that cannot be read stops this job; ``follow_landing`` gets past it.
     """
-    declared = records.schema
-
-    def upsert(parsed: DataFrame, store: TableStore) -> None:
-        update = SnapshotUpdate(store, target_table, f"{_STREAM_RUN}{uuid.uuid4().hex}")
-        shares = parsed.groupBy("batch_id").agg(
-            F.collect_set(_FILE).alias("files"),
-            F.count("*").alias("rows"),
-            F.count_if(~is_valid()).alias("invalid"),
-        )
-        accepted = {share.batch_id: share for share in shares.collect()}
-        for batch_id in _settled_elsewhere(store, list(accepted)):
-            accepted.pop(batch_id, None)
-        if accepted and (refusals := _undeclared(store.spark, [*accepted.values()], declared)):
-            update.log_batches(refusals)
-            for refusal in refusals:
-                del accepted[refusal.batch_id]
-        if not accepted:
-            return
-        rows = parsed.drop(_FILE).where(F.col("batch_id").isin(*accepted))
 
-        def write() -> None:
-            valid = valid_records(rows)
-            stored = update.snapshot(valid, only_theirs=True)
-            winners = changes.classify(changes.latest_in_batch_order(valid), stored)
-            update.log_written(update.upsert(changes.without_skips(winners)))
+    def parse_once(delivery: DataFrame, store: TableStore) -> None:
+        with temporary_folder(store.spark, "delivery") as folder:
+            parsed = materialize(with_modified_at(delivery), folder)
+            _upsert_delivery(parsed, _stream_update(store, target_table))
 
-        def log_completed() -> None:
-            if outcomes := _completed(store, list(accepted.values())):
-                update.log_batches(outcomes)
+    return for_each_delivery(_located(records), location, target_table, parse_once)
 
-        concurrently(store.spark, write, log_completed, partial(update.quarantine, rows))
 
-    def parse_once(delivery: DataFrame, store: TableStore) -> None:
-        with temporary_folder(store.spark, "delivery") as folder:
-            upsert(materialize(with_modified_at(delivery), folder), store)
+def follow_landing(
+    spark: SparkSession,
+    landing_path: str,
+    location: str,
+    target_table: str = SNAPSHOT,
+    schema: StructType | str = LANDED_FILE_SCHEMA,
+    **options: str | int,
+) -> DataStreamWriter:
+    """``keep_snapshot_current`` for records as they land, refusing an unreadable batch alone.
+
+    The stream carries only the names of new files, so the job can choose which of them to read in
+    the declared ``schema``. It leaves settled batches unopened. A batch with a damaged or retyped
+    file is logged as failed and stays pending for ``ingest``, while the others go ahead. The two
+    jobs share their checkpoint, and ``options`` are those of ``watch_batches``.
+    """
 
-    located = records.withColumn(_FILE, F.col("_metadata.file_path"))
-    return for_each_delivery(located, location, target_table, parse_once)
+    def read(*shares: list[str]) -> DataFrame:
+        return _located(read_files(spark, landing_path, chain(*shares), schema))
+
+    def upsert(uris: dict[str, list[str]], update: SnapshotUpdate) -> None:
+        if not uris:
+            return
+        with temporary_folder(spark, "delivery") as folder:
+            try:
+                parsed = materialize(with_modified_at(read(*uris.values())), folder)
+            except SPARK_ERRORS:
+                trials = (partial(find_damage, batch, partial(read, uris[batch])) for batch in uris)
+                refusals = {r.batch_id: r for r in concurrently(spark, *trials) if r}
+                if not refusals:
+                    raise
+                update.log_batches(refusals.values())
+                upsert({batch: uris[batch] for batch in uris.keys() - refusals}, update)
+            else:
+                _upsert_delivery(parsed, update)
+
+    def open_unsettled(arrived: DataFrame, store: TableStore) -> None:
+        uris = dict(arrived.groupBy("batch_id").agg(F.collect_list("uri")).collect())
+        unsettled = uris.keys() - _settled_elsewhere(store, list(uris))
+        upsert({batch: uris[batch] for batch in unsettled}, _stream_update(store, target_table))
+
+    arrivals = watch_arrivals(spark, landing_path, **options)
+    return for_each_delivery(arrivals, location, target_table, open_unsettled)
 
 
 def route_by_validity(records: DataFrame, location: str) -> DataStreamWriter:

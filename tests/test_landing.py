@@ -98,6 +98,15 @@ def test_layouts_are_combined_by_name(spark, tmp_path):
     assert bag(landing.read(), LAST_MODIFIED) == texts
 
 
+def test_batches_that_agree_on_their_types_are_not_opened_one_by_one(spark, tmp_path, monkeypatch):
+    land(tmp_path / "b1", (1, 1, at(1), "A"))
+    land(tmp_path / "b2", (2, 2, at(1), "A", 7), columns=RECORD_COLUMNS | {"new": pa.int8()})
+    (tmp_path / "b3").mkdir()
+    monkeypatch.delattr(LandingArea, "layout")
+    records = LandingArea(spark, str(tmp_path)).read()
+    assert bag(records, "batch_id", "new") == these(("b1", None), ("b2", 7))
+
+
 def test_the_inventory_shows_exact_column_names(spark, tmp_path, caplog):
     land(tmp_path / "1", (1, None), columns={" a.b ": pa.int64(), "x`y": pa.list_(pa.string())})
     with caplog.at_level("INFO", "tallyport"):

@@ -297,6 +297,49 @@ def test_a_batch_with_an_undeclared_column_is_left_to_the_batch_job(spark, feed)
     assert bag(stream.store().read(SNAPSHOT), "shipment_id", "new") == these((1, 7), (2, None))
 
 
+def cut_short(path):
+    path.write_bytes(path.read_bytes()[:-20])
+
+
+def overwrite_first_page(path):
+    path.write_bytes(b"PAR1" + b"\xff" * 30 + path.read_bytes()[34:])
+
+
+def retype_status(path):
+    write_file(path, [(2, 2, at(1), 7)], RECORD_COLUMNS | {"status": pa.int64()})
+
+
+@pytest.mark.parametrize("spoil", [cut_short, overwrite_first_page, retype_status])
+def test_an_unreadable_batch_is_refused_alone_and_taken_once_it_is_mended(spark, feed, spoil):
+    stream = feed(shipments.keep_snapshot_current, watch_batches)
+    stream.batch("b1", (1, 1, at(1), "A"))
+    land(stream.inbox / "b 2", (2, 2, at(1), "A"))
+    # The damage is made up for the test.
+    spoil(stream.inbox / "b 2" / "part-0.parquet")
+    with pytest.raises(StreamingQueryException):
+        stream.batch("b 3", (3, 3, at(1), "A"), (4, None, at(1), "A"))
+    drain(spark, shipments.follow_landing(spark, str(stream.inbox), stream.location))
+    outcomes = bag(stream.store().read(BATCH_LOG), "batch_id", "status")
+    assert outcomes == these(("b1", "SUCCESS"), ("b 2", "FAILED"), ("b 3", "SUCCESS"))
+    assert bag(stream.store().read(SNAPSHOT), "shipment_id") == these((1,), (3,))
+    land(stream.inbox / "b 2", (2, 2, at(1), "A"))
+    ingest(spark, str(stream.inbox), SNAPSHOT, stream.location).check()
+    assert bag(stream.store().read(AUDIT_TRAIL), "shipment_id") == these((1,), (2,), (3,))
+    assert bag(stream.store().read(QUARANTINE), "record_id") == these((4,))
+
+
+def test_a_batch_is_not_done_while_another_delivery_holds_its_damaged_file(spark, tmp_path):
+    inbox, location = tmp_path / "inbox", str(tmp_path / "out")
+    for number, folder in enumerate(["b1/sound", "b1/cut", "b2"]):
+        land(inbox / folder, (number, number, at(1), "A"))
+    # The damage is made up for the test.
+    cut_short(inbox / "b1/cut/part-0.parquet")
+    (inbox / "b2" / "marker").touch()
+    drain(spark, shipments.follow_landing(spark, str(inbox), location, maxFilesPerTrigger=1))
+    outcomes = bag(TableStore(spark, location).read(BATCH_LOG), "batch_id", "status")
+    assert outcomes == these(("b1", "FAILED"), ("b2", "SUCCESS"))
+
+
 def spoil_data(uris):
     """Overwrite the pages of Parquet files, but not their footers, so that reading rows fails."""
     for path in (uri.removeprefix("file://") for uri in uris):
