@@ -26,8 +26,10 @@ from tallyport.sources import files
 
 DOCUMENTS_PER_WAVE = 4096
 WAVES_PER_LANE = 4
-# The most words whose ids a worker remembers from one chunk to the next.
+# The most words whose ids a worker remembers from one chunk to the next, and the most bytes of
+# both. In a script without spaces, a word is a whole paragraph.
 MAX_CACHED_WORDS = 700_000
+MAX_CACHED_BYTES = 48 << 20
 
 _ID = np.dtype("<u4")
 # A rare word that stands between others, so that many can be tokenized in one call.
@@ -101,7 +103,8 @@ class _Encoder:
 
         Frequent words are met early, so the latest are the ones to forget.
         """
-        known = self._words[:MAX_CACHED_WORDS]
+        held = (raw_bytes(self._words)[1] + raw_bytes(self._ids)[1])[1:]
+        known = self._words[: min(MAX_CACHED_WORDS, np.searchsorted(held, MAX_CACHED_BYTES))]
         encoded = pa.concat_arrays([known, vocabulary]).dictionary_encode()
         ids = [self._ids[: len(known)]]
         for start in range(len(known), len(encoded.dictionary), _WORDS_PER_CALL):

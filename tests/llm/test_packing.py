@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -99,3 +100,15 @@ def test_a_sequence_is_its_pieces_in_order(spark):
 
 def test_no_documents_give_no_sequences(spark):
     assert pack(cut_pieces(documents(spark, []), word_tokenizer_file())).isEmpty()
+
+
+def test_texts_without_spaces_do_not_pile_up_in_the_word_cache(monkeypatch):
+    monkeypatch.setattr(packing, "MAX_CACHED_BYTES", 10_000)
+    tokenizer = Tokenizer.from_file(word_tokenizer_file().removeprefix("file:"))
+    encoder = packing._Encoder(tokenizer.to_str(), by_word=True)
+    for seed in range(40):
+        text = prose(seed, 200).replace(" ", "")
+        (ids,) = encoder.encode(pa.array([text], pa.large_string()))
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, "<u4").tolist() == expected
+    assert len(encoder._words) < 10
