@@ -9,6 +9,7 @@ that forms no pairs. All of it is built-in SQL functions, and nothing is shuffle
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -81,6 +82,8 @@ _SCOPE_END = Kind("scope_end", BOUNDARY, r"\n[\x20\t\r]*+(?=\n|\[[^\]\n]++\])")
 _ALL_KINDS = (*STRONG_KINDS, *WEAK_SECRETS, *COMPANIONS, _SCOPE_END)
 # More than any text's length plus any reach.
 _SCOPE_DISTANCE = 1 << 32
+# A decoder drops one leading byte order mark, so it is given this one instead of the text's own.
+_UTF32_MARK = "\ufeff".encode("utf-32-be")
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -194,6 +197,28 @@ def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
     return docs.withColumn("secrets", evaluated_once(secret_spans(text_or_empty(), reach)))
 
 
+def _cut(utf32: Column, start: Column, end: Column) -> Column:
+    """Some code points of an encoded text. Cutting a string would walk it from its start."""
+    part = utf32.substr(4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(F.lit(_UTF32_MARK), part), "UTF-32")
+
+
+def _masked(text: Column, spans: Column, mask: str) -> Column:
+    """A text with its sorted spans, of which there is at least one, replaced by ``mask``."""
+
+    def rewrite(utf32: Column, covered: Column) -> Column:
+        def up_to(span: Column, i: Column) -> Column:
+            done = F.coalesce(F.get(covered, i - 1), F.lit(0))
+            before = _cut(utf32, done, span["start"])
+            return F.when(span["start"] >= done, F.concat(before, F.lit(mask)))
+
+        rest = F.substr(text, F.element_at(covered, -1) + 1)
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
+
+    ends = _running(spans["end"], F.greatest)
+    return bind(F.encode(text, "UTF-32"), lambda utf32: bind(ends, partial(rewrite, utf32)))
+
+
 def mask_secrets(docs: DataFrame, mask: str = "[SECRET]", reach: int = 300) -> DataFrame:
     """Replace every span in ``text`` by ``mask``, and overlapping spans by a single one.
 
@@ -202,16 +227,6 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]", reach: int = 300) -> D
     text = F.col("text")
 
     def masked(spans: Column) -> Column:
-        def rewrite(covered: Column) -> Column:
-            def up_to(span: Column, i: Column) -> Column:
-                done = F.coalesce(F.get(covered, i - 1), F.lit(0))
-                before = text.substr(done + 1, span["start"] - done)
-                return F.when(span["start"] >= done, F.concat(before, F.lit(mask)))
-
-            rest = F.substr(text, F.element_at(covered, -1) + 1)
-            return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
-
-        rewritten = bind(_running(spans["end"], F.greatest), rewrite)
-        return F.when(F.size(spans) > 0, rewritten).otherwise(text)
+        return F.when(F.size(spans) > 0, _masked(text, spans, mask)).otherwise(text)
 
     return docs.withColumn("text", bind(secret_spans(text_or_empty(), reach), masked))

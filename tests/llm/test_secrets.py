@@ -84,3 +84,9 @@ def test_a_text_with_thousands_of_secrets_is_masked_to_its_end(spark):
 def test_rows_without_secrets_are_unchanged(spark, rows):
     docs = with_clashes(documents(spark, rows), "secrets")
     assert bag(mask_secrets(docs)) == bag(docs)
+
+
+def test_a_long_list_of_secrets_is_masked_and_all_between_them_kept(spark):
+    between = [f"\ufeff é \U0001d433 \x00{n % 7} \n" for n in range(40_000)]
+    (row,) = mask_secrets(documents(spark, [(1, ("0f" * 16).join(between))])).collect()
+    assert row.text.split("[SECRET]") == between
