@@ -21,6 +21,8 @@ _RECORD_FACTOR = 0.1
 _RUNNING_TEXT = PROSE | {TEXT}
 _SECTION_TAGS = PROSE - {"h4", "h5", "h6", "address"} | {"table"}
 _CELLS = frozenset({"tr", "td", "th"})
+# Stands for a list in an article that has plain items too, so that its links are no menu.
+_PROSE_LIST = "#list"
 
 
 @dataclass(slots=True, eq=False)
@@ -60,7 +62,8 @@ def _text_part(node: Node, guide: Node | None, within: tuple[str, ...]) -> list[
     """
     parent, tag = within[-1], tag_of(within[-1])
     is_declared = parent in PROSE and "article" in map(tag_of, within)
-    if node.label == LINKS and tag not in HEADINGS | _CELLS and parent != "p":
+    may_be_linked = tag in HEADINGS | _CELLS or parent == "p" or _PROSE_LIST in within
+    if node.label == LINKS and not may_be_linked:
         return []
     slot = guide.text if guide else wrappers.slot_of(node.text)
     needed = MAX_WITNESSES if slot.varies else 3 if parent in PROSE else 2
@@ -80,7 +83,8 @@ def _parts(node: Node, guide: Node | None, within: tuple[str, ...] = ()) -> list
     if node.label.endswith(FURNITURE) and not _wraps_article(node):
         return []
     is_group, repeated = node.label in (GROUP, RUN), node.repeated or bool(guide and guide.repeated)
-    label, inside = node.label, within if is_group else (*within, node.label)
+    label = node.label
+    inside = within if is_group else (*within, _PROSE_LIST if _is_prose(node, within) else label)
     children = [part for pair in _guided(node, guide) for part in _parts(*pair, inside)]
     if is_group or not children:
         return children
@@ -95,13 +99,26 @@ def _parts(node: Node, guide: Node | None, within: tuple[str, ...] = ()) -> list
     return [part]
 
 
-def _is_record(node: Node) -> bool:
-    """Whether an element has fields, such as an author and a text, and is not just a section."""
-    fields = [
+def _is_prose(node: Node, within: tuple[str, ...]) -> bool:
+    """Whether an element is a list inside ``<article>`` of which at most half is links."""
+    if tag_of(node.label) not in ("ul", "ol") or "article" not in map(tag_of, within):
+        return False
+    texts = [below for below in node.walk() if below.text]
+    return sum(len(t.text) * (-1 if t.label == LINKS else 1) for t in texts) >= 0
+
+
+def _field_tags(node: Node) -> list[str]:
+    """The tags of the elements and texts directly inside an element."""
+    return [
         tag_of(field.label)
         for child in node.children
         for field in (child.children if child.label == RUN else [child])
     ]
+
+
+def _is_record(node: Node) -> bool:
+    """Whether an element has fields, such as an author and a text, and is not just a section."""
+    fields = _field_tags(node)
     is_section = tag_of(node.label) in _CELLS | {"section"} or _SECTION_TAGS.issuperset(fields)
     return len(fields) > 1 and not is_section
 
@@ -110,7 +127,9 @@ def _wraps_article(node: Node) -> bool:
     """Whether an element holds the article although its name says otherwise, as layouts do."""
     tags = {tag_of(below.label) for below in node.walk()}
     is_layout = tag_of(node.label) in ("div", "form", "section", "article")
-    return "main" in tags or is_layout and {"h1", "p"} <= tags and "head" not in node.label
+    has_columns = "sidebar" in node.label and {"article", "aside"} <= set(_field_tags(node))
+    has_story = {"h1", "p"} <= tags and "head" not in node.label
+    return "main" in tags or is_layout and (has_story or has_columns)
 
 
 def _merit(part: _Part) -> float:

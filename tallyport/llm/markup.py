@@ -40,20 +40,29 @@ _FURNITURE_NAME = re.compile(
     r"|topbar|footer|contentinfo|comments?|replies|reply|discussion)\b"
 )
 # A name such as "has-sidebar" or "tag-social" tells about an element, not what it is.
-_QUALIFIER = re.compile(r"\b(?:has|with|without|no|tag|category) \w+")
+_QUALIFIER = re.compile(
+    r"\b(?:(?:has|with|without|no|tag|category) \w+|comments (?:open|closed)"
+    r"|content sidebar (?:left|right|wrap))"
+)
+# Roles of furniture whose words, as a class or id, could also name a part of an article.
+_FURNITURE_ROLES = frozenset("alert alertdialog dialog menubar search status toolbar".split())
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", re.IGNORECASE)
 _HEADER_NAME = re.compile(r"\bheader\b")
 _ARTICLE_NAME = re.compile(r"\b(?:article|main|post|entry|story)\b")
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    r"|(script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)"
+    r"|(script|style|title|textarea|noscript|iframe)(?=[\s>])"
+    r"""(?:[^<>]*+(?<=["'\s]/)>|.*?(?:</\1\s*>|\Z))"""
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)"
     r"|[!?][^>]*+>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits already lie beyond Unicode, and Python refuses to convert thousands of them.
+_DECIMAL_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
@@ -70,11 +79,16 @@ def tag_of(label: str) -> str:
 
 
 def _describe(attributes: str) -> tuple[str, bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
+    """The words of an element's class, id and role, and whether it is hidden or a control."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     named = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return " ".join(_NAME_PART.findall(named)).lower(), is_hidden
+    is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", "")) is not None
+    is_control = values.get("role", "").lower() in _FURNITURE_ROLES
+    return " ".join(_NAME_PART.findall(named)).lower(), is_hidden or is_control
+
+
+def _decoded(raw: str) -> str:
+    return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
 
 
 class _Reader:
@@ -90,7 +104,7 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if not self._skipped:
-            self._pieces.append(html.unescape(raw))
+            self._pieces.append(_decoded(raw))
             self._link_chars += len(self._pieces[-1].strip()) if self._in_link else 0
             self._after_break &= raw.isspace()
 
@@ -131,8 +145,8 @@ class _Reader:
         """Whether an inline element is no part of the text around it."""
         if tag in _UNSEEN or not attributes or tag in ("html", "body", "tbody", "thead"):
             return tag in _UNSEEN
-        names, is_hidden = _describe(attributes)
-        return is_hidden or _FURNITURE_NAME.search(names.replace("comment", "")) is not None
+        names, is_furniture = _describe(attributes)
+        return is_furniture or _FURNITURE_NAME.search(names.replace("comment", "")) is not None
 
     def _start_block(self, tag: str, attributes: str) -> None:
         self._end_text()

@@ -125,6 +125,35 @@ def test_sloppy_markup_is_read_like_a_browser_would(html, text):
     assert main_text(html) == text
 
 
+STORY = "<h2>Title</h2><p>First words.</p><p>More words.</p>"
+
+
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<div class='content sidebar-right'>{}</div><div class=sidebar-right><p>Aside</div>",
+        "<article class='post comments-open'>{}</article>",
+        "<div class='wrap layout-sidebar'><article>{}</article><aside>Aside</aside></div>",
+        "<head><script src='a.js'/></head>{}<script>late()</script>",
+        "<article><iframe src=x />{}<script src=//host/>unseen()</script></article>",
+        "<article>{}<div role=alert>Expired</div><div role=Dialog><p>Sign in</div></article>",
+        "<article>{}<p style='DISPLAY: NONE'>no<p style='visibility:hidden'>no</article>",
+    ],
+)
+def test_markup_around_an_article_neither_hides_it_nor_joins_it(frame):
+    assert main_text(frame.format(STORY)) == "Title\n\nFirst words.\n\nMore words."
+
+
+def test_a_linked_item_stays_unless_its_list_is_a_menu():
+    linked = "<li><a href=/>linked</a>"
+    assert main_text(f"<article><p>a<ul>{linked}<li>plain</ul>") == "a\n\nlinked\n\nplain"
+    assert main_text(f"<article><p>a<ul>{linked * 3}</ul>") == "a"
+
+
+def test_character_references_may_have_any_number_of_digits():
+    assert main_text(f"<p>&#{'1' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};") == "\ufffd A \ufffd"
+
+
 def test_near_copies_of_one_article_keep_the_paragraphs_that_they_share():
     pages = [f"<article><h1>Same</h1><p>shared<p>{prose(n)}</article>" for n in range(9)]
     assert main_text(pages[0], wrapper_for(*pages)) == f"Same\n\nshared\n\n{prose(0)}"
