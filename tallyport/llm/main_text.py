@@ -69,7 +69,8 @@ def _text_part(node: Node, guide: Node | None, within: tuple[str, ...]) -> list[
     needed = MAX_WITNESSES if slot.varies else 3 if parent in PROSE else 2
     blocks, weight = node.text, (slot.chars + 1) / slot.pages
     if slot.constants and len(slot.witnesses) >= needed and not is_declared:
-        own = [block for block in blocks if wrappers.text_hash(block.text) not in slot.constants]
+        constants = set(slot.constants)
+        own = [block for block in blocks if wrappers.text_hash(block.text) not in constants]
         weight -= sum(len(block.text) for block in blocks) - sum(len(block.text) for block in own)
         # The same subheadings and column names on every page still belong to each article.
         blocks = blocks if parent in (HEADINGS - {"h1"}) or tag == "th" else own

@@ -18,7 +18,6 @@ TEXT, LINKS, GROUP, RUN = "#text", "#links", "#group", "#prose"
 
 # A wrapper beyond this size forgets its rarest parts. Pages that have them are judged on their own.
 MAX_NODES = 2000
-MAX_CONSTANTS = 32
 MAX_WITNESSES = 5
 
 _LONGEST_PERIOD = 4
@@ -51,7 +50,7 @@ class Slot:
         return Slot(
             self.pages + other.pages,
             self.chars + other.chars,
-            [constant for constant in self.constants if constant in other.constants],
+            sorted(set(self.constants).intersection(other.constants)),
             self.varies or other.varies or self.constants != other.constants,
             sorted({*self.witnesses, *other.witnesses})[:MAX_WITNESSES],
         )
@@ -220,7 +219,7 @@ def slot_of(blocks: list[Block], witness: int = 0) -> Slot:
     """What one page has in one place."""
     hashes = sorted({text_hash(block.text) for block in blocks})
     chars = sum(len(block.text) - block.link_chars for block in blocks)
-    return Slot(1, chars, hashes[:MAX_CONSTANTS], len(hashes) > MAX_CONSTANTS, [witness])
+    return Slot(1, chars, hashes, False, [witness])
 
 
 def wrapper_of(page: str) -> Node:

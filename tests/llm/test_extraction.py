@@ -1,7 +1,7 @@
 """Wrapper inference and extraction, by a round trip through made-up sites."""
 
 import random
-from functools import reduce
+from functools import partial, reduce
 
 import pytest
 from hypothesis import given, settings
@@ -98,6 +98,20 @@ def test_articles_come_back_from_pages_that_the_wrapper_never_saw(layout):
         assert main_text(html, wrapper) == article
 
 
+@pytest.mark.parametrize("notices", [1, 100])
+@pytest.mark.parametrize("long_page", [0, 10, 19])
+def test_a_long_page_does_not_turn_the_notices_of_its_site_into_articles(long_page, notices):
+    notice = "<p>".join(f"{NOTICE} {n}" for n in range(notices))
+    articles = [
+        [f"Title {n}", *(prose(1000 * n + k, 30) for k in range(200 if n == long_page else 3))]
+        for n in range(20)
+    ]
+    flat = partial(LAYOUTS["flat"].format, menu="", advert="Buy now", notice=notice)
+    pages = [flat(title=title, body=f"<p>{'<p>'.join(body)}") for title, *body in articles]
+    wrapper = wrapper_for(*pages)
+    assert [main_text(html, wrapper).split("\n\n") for html in pages] == articles
+
+
 @pytest.mark.parametrize("layout", ["semantic", "named", "form"])
 def test_telling_markup_is_enough_without_a_wrapper(layout):
     for seed in range(20):
