@@ -21,6 +21,8 @@ MAX_REPEATED_PERCENT = 50
 SKETCH_SIZE = 2048
 
 _SPACE = r"\x20\x09-\x0D"
+# The key of the group of all documents, which names neither a language nor a source.
+_CORPUS = "[]"
 
 
 class Rule(NamedTuple):
@@ -144,10 +146,11 @@ def sketch_signals(measured: DataFrame) -> DataFrame:
 
 
 def derive_limits(sketches: DataFrame, fence: float = 3.0, min_documents: int = 50) -> DataFrame:
-    """The ``limits`` of each ``group``: a language and source, or a language across its sources.
+    """The ``limits`` of each ``group``: a language and source, a language, or the whole corpus.
 
     Limits lie ``fence`` times the usual range beyond that range. A group with fewer than
-    ``min_documents`` says too little about what is usual and gets none.
+    ``min_documents`` says too little about what is usual and gets none. The corpus gets limits
+    whatever its size, as there is no wider group to fall back on.
     """
 
     def limits(rule: Rule) -> Column:
@@ -158,12 +161,12 @@ def derive_limits(sketches: DataFrame, fence: float = 3.0, min_documents: int =
         lowest = low - margin if rule.two_sided else F.lit(0.0)
         return F.struct(lowest.alias("low"), (high + margin).alias("high")).alias(rule.name)
 
-    groups = F.explode(F.array(_group("lang", "source"), _group("lang")))
+    groups = F.explode(F.array(_group("lang", "source"), _group("lang"), F.lit(_CORPUS)))
     return (
         sketches.withColumn("group", groups)
         .groupBy("group")
         .agg(F.sum("documents").alias("documents"), F.struct(*map(limits, RULES)).alias("limits"))
-        .where(F.col("documents") >= min_documents)
+        .where((F.col("documents") >= min_documents) | (F.col("group") == _CORPUS))
     )
 
 
@@ -171,15 +174,17 @@ def apply_limits(measured: DataFrame, limits: DataFrame) -> DataFrame:
     """Join stored limits to measured rows and add ``base_failed``, ``broken_rules`` and ``kept``.
 
     A row is held to the limits of its language and source, or else to those of its language, or
-    else only to the base rule. A signal exactly on a limit passes.
+    else to those of the corpus. A signal exactly on a limit passes.
     """
-    key, own, shared = unused_name(), unused_name(), unused_name()
+    key, own, shared, overall = (unused_name() for _ in range(4))
     for name, group in ((own, _group("lang", "source")), (shared, _group("lang"))):
         lookup = limits.select(F.col("group").alias(key), F.col("limits").alias(name))
         measured = join_lookup(measured.withColumn(key, group), lookup, key).drop(key)
+    corpus = limits.where(F.col("group") == _CORPUS).select("limits")
+    measured = measured.withColumn(overall, corpus.scalar())
 
     def if_broken(rule: Rule) -> Column:
-        allowed = F.coalesce(own, shared)[rule.name]
+        allowed = F.coalesce(own, shared, overall)[rule.name]
         return F.when(~rule.signal().between(allowed["low"], allowed["high"]), rule.name)
 
     broken = F.filter(F.array(*map(if_broken, RULES)), F.isnotnull)
@@ -188,7 +193,7 @@ def apply_limits(measured: DataFrame, limits: DataFrame) -> DataFrame:
         "broken_rules": broken,
         "kept": ~_fails_base() & (F.size(broken) == 0),
     }
-    return measured.withColumns(verdict).drop(own, shared)
+    return measured.withColumns(verdict).drop(own, shared, overall)
 
 
 def judge_quality(docs: DataFrame, fence: float = 3.0, min_documents: int = 50) -> DataFrame:

@@ -59,11 +59,22 @@ def test_the_same_text_is_judged_by_its_own_group(spark, monkeypatch, broadcast_
         (1, False, "word_length,symbols"),
         (2, True, ""),
         (3, False, "symbols"),
-        (4, True, ""),
+        (4, False, "symbols"),
         (5, False, "capitals"),
     )
 
 
+def test_junk_is_rejected_although_every_language_and_the_corpus_are_small(spark):
+    langs = ["north", "south", None]
+    rows = [(0, prose(n), langs[n % 3], "news") for n in range(30)]
+    # Junk made up for the test: prose in capitals.
+    rows += [(1, prose(1).upper(), lang, "news") for lang in [*langs, "rare"]]
+    judged = judge_quality(sourced(spark, rows))
+    assert bag(judged, "doc_id", "kept", "array_join(broken_rules, ',')") == these(
+        *[(0, True, "")] * 30, *[(1, False, "capitals")] * 4
+    )
+
+
 def test_sketches_of_parts_give_the_limits_of_the_whole(spark):
     measured = measure(sourced(spark, [(n, prose(n), "north", "news") for n in range(100)]))
     halves = [sketch_signals(measured.where(f"doc_id % 2 = {n}")) for n in (0, 1)]
@@ -76,8 +87,13 @@ def test_the_base_rule_at_its_edges_and_on_odd_rows(spark):
     texts = [distinct[:49], distinct, distinct + twice, distinct[:49] + twice]
     rows = [*((n, " ".join(words)) for n, words in enumerate(texts)), *ODD_ROWS]
     judged = judge_quality(sourced(spark, [(*row, None, None) for row in rows]))
-    assert judged.count() == 14 and judged.where("kept = base_failed").isEmpty()
-    assert bag(judged.where("kept"), "doc_id") == these(*zip([1, 2, 903, 904, 904, 904, None]))
+    assert judged.count() == 14
+    usable = judged.where("not base_failed")
+    assert bag(usable, "doc_id") == these(*zip([1, 2, 903, 904, 904, 904, None]))
+    # A text that is half repeats passes the base rule, but is unusual for this corpus.
+    overruled = judged.where("kept = base_failed")
+    assert bag(overruled, "doc_id", "array_join(broken_rules, ',')") == these((2, "repeated_words"))
+    assert bag(judged.where("kept"), "doc_id") == these(*zip([1, 903, 904, 904, 904, None]))
 
 
 def test_no_documents_give_no_verdicts(spark):
