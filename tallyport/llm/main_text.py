@@ -10,7 +10,7 @@ from collections.abc import Iterator, Set
 from dataclasses import dataclass
 
 from tallyport.llm import wrappers
-from tallyport.llm.markup import FURNITURE, HEADINGS, PROSE, Block, tag_of
+from tallyport.llm.markup import FURNITURE, HEADINGS, LAYOUT_BLOCKS, PROSE, Block, tag_of
 from tallyport.llm.wrappers import GROUP, LINKS, MAX_WITNESSES, RUN, TEXT, Node
 
 # How much more the text of a part counts for each of these elements in it.
@@ -127,7 +127,7 @@ def _is_record(node: Node) -> bool:
 def _wraps_article(node: Node) -> bool:
     """Whether an element holds the article although its name says otherwise, as layouts do."""
     tags = {tag_of(below.label) for below in node.walk()}
-    is_layout = tag_of(node.label) in ("div", "form", "section", "article")
+    is_layout = tag_of(node.label) in LAYOUT_BLOCKS
     has_columns = "sidebar" in node.label and {"article", "aside"} <= set(_field_tags(node))
     has_story = {"h1", "p"} <= tags and "head" not in node.label
     return "main" in tags or is_layout and (has_story or has_columns)

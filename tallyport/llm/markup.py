@@ -2,10 +2,11 @@
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
-# Block tags below this depth still end a text, but are not reported.
+# An element with this many levels both around and inside it is reported only if it is of a new kind.
 MAX_DEPTH = 60
 # Ends the label of an element that its own markup declares not to be part of an article.
 FURNITURE = "!"
@@ -15,6 +16,9 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset(
     "p ul ol li dl dt dd blockquote pre figure figcaption address".split()
 )
+# Elements that may hold the article whatever their name says, and the tags inside that show it.
+LAYOUT_BLOCKS = frozenset("div form section article".split())
+_ARTICLE_SIGNS = frozenset("main article aside h1 p".split())
 _FURNITURE_BLOCKS = frozenset("nav aside header footer form menu dialog".split())
 _BLOCKS = PROSE | _FURNITURE_BLOCKS | frozenset(
     "div section article main center details summary hgroup fieldset table caption tr td th".split()
@@ -91,16 +95,35 @@ def _decoded(raw: str) -> str:
     return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
 
 
+class _OpenTags(list[str]):
+    """A stack of tags that tells at once, however high it is, whether it holds one."""
+
+    def __init__(self):
+        self._counts: Counter[str] = Counter()
+
+    def __contains__(self, tag: str) -> bool:
+        return self._counts.get(tag, 0) > 0
+
+    def append(self, tag: str) -> None:
+        self._counts[tag] += 1
+        super().append(tag)
+
+    def pop(self) -> str:
+        self._counts[self[-1]] -= 1
+        return super().pop()
+
+
 class _Reader:
     """What is open, and the text so far, while one page is read."""
 
     def __init__(self):
         self.tokens: list[str | Block | None] = []
-        self._tags: list[str] = []
-        self._labels: list[str] = []
+        self.depth = 0
+        self._tags = _OpenTags()
+        self._in_article = [False]
         self._pieces: list[str] = []
         self._link_chars, self._in_link, self._after_break = 0, False, False
-        self._skipped: list[str] = []
+        self._skipped = _OpenTags()
 
     def text(self, raw: str) -> None:
         if not self._skipped:
@@ -110,7 +133,8 @@ class _Reader:
 
     def start(self, tag: str, attributes: str) -> None:
         if self._skipped:
-            self._skipped += [tag] if tag == self._skipped[0] or tag in _BLOCKS else []
+            if tag == self._skipped[0] or tag in _BLOCKS:
+                self._skipped.append(tag)
         elif tag in _BLOCKS:
             self._start_block(tag, attributes)
         elif tag == "a":
@@ -121,20 +145,24 @@ class _Reader:
             self._pieces.append(" ")
             self._after_break = True
         elif tag not in _VOID and not attributes.endswith("/") and self._is_aside(tag, attributes):
-            self._skipped = [tag]
+            self._skipped.append(tag)
 
     def end(self, tag: str) -> None:
-        if tag in self._skipped[-MAX_DEPTH:]:
+        if self._skipped and tag in self._skipped:
             while self._skipped.pop() != tag:
                 pass
         elif tag == "a":
             self._in_link = False
         elif tag in _BLOCKS:
             self._end_text()
-            self._skipped, self._in_link = [], False
-            for depth, name in enumerate(reversed(self._tags[-MAX_DEPTH:]), 1):
-                if name == tag or name in HEADINGS and tag in HEADINGS:
-                    return self._close(depth)
+            self._in_link = False
+            while self._skipped:
+                self._skipped.pop()
+            ended = HEADINGS if tag in HEADINGS else (tag,)
+            if any(name in self._tags for name in ended):
+                for depth, name in enumerate(reversed(self._tags), 1):
+                    if name in ended:
+                        return self._close(depth)
 
     def finish(self) -> None:
         self._end_text()
@@ -152,10 +180,11 @@ class _Reader:
         self._end_text()
         while self._tags and (self._tags[-1] == "p" or self._tags[-1] in _ENDED_BY.get(tag, ())):
             self._close(1)
+        label = self._label(tag, attributes)
         self._tags.append(tag)
-        if len(self._tags) <= MAX_DEPTH:
-            self._labels.append(self._label(tag, attributes))
-            self.tokens.append(self._labels[-1])
+        self._in_article.append(self._in_article[-1] or _ARTICLE_NAME.search(label) is not None)
+        self.tokens.append(label)
+        self.depth = max(self.depth, len(self._tags))
 
     def _label(self, tag: str, attributes: str) -> str:
         if not attributes and tag not in _FURNITURE_BLOCKS:
@@ -164,7 +193,7 @@ class _Reader:
         label = f"{tag} {names}".strip()
         if _HEADER_NAME.search(label):
             # An article's own header holds its headline.
-            is_furniture |= not any(map(_ARTICLE_NAME.search, [*self._labels, names]))
+            is_furniture |= not (self._in_article[-1] or _ARTICLE_NAME.search(names))
         else:
             is_furniture |= tag in _FURNITURE_BLOCKS
         if tag not in HEADINGS:
@@ -173,10 +202,9 @@ class _Reader:
 
     def _close(self, count: int) -> None:
         for _ in range(count):
-            if len(self._tags) <= MAX_DEPTH:
-                self._labels.pop()
-                self.tokens.append(None)
             self._tags.pop()
+            self._in_article.pop()
+            self.tokens.append(None)
 
     def _end_text(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
@@ -184,6 +212,43 @@ class _Reader:
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
 
+def _tall_elements(tokens: list[str | Block | None]) -> dict[int, tuple]:
+    """By its position, the kind of each element with ``MAX_DEPTH`` or more levels inside it.
+
+    The kind is the tag or, for furniture, whatever decides whether it holds the article after all.
+    """
+    kinds, path = {}, [(0, 0, frozenset())]
+    for position, token in enumerate(tokens):
+        if isinstance(token, str):
+            path.append((position, 0, _ARTICLE_SIGNS & {tag_of(token)}))
+        elif token is None:
+            (start, height, signs), (outer, outer_height, outer_signs) = path.pop(), path.pop()
+            path.append((outer, max(outer_height, height + 1), outer_signs | signs))
+            if height >= MAX_DEPTH:
+                label, tag = tokens[start], tag_of(tokens[start])
+                as_furniture = tag in LAYOUT_BLOCKS, "head" in label, signs
+                kinds[start] = as_furniture if label.endswith(FURNITURE) else (tag,)
+    return kinds
+
+
+def _flattened(tokens: list[str | Block | None]) -> Iterator[str | Block | None]:
+    """Bound the depth by dissolving the elements that only repeat a kind amid a very deep nest."""
+    kinds, open_kinds, path = _tall_elements(tokens), set(), []
+    for position, token in enumerate(tokens):
+        is_reported = True
+        if isinstance(token, str):
+            kind = kinds.get(position) if len(path) >= MAX_DEPTH else None
+            is_reported = kind is None or kind not in open_kinds
+            open_kinds.add(kind)
+            path.append((kind, is_reported))
+        elif token is None:
+            kind, is_reported = path.pop()
+            if is_reported:
+                open_kinds.discard(kind)
+        if is_reported:
+            yield token
+
+
 def tokenize(page: str) -> Iterator[str | Block | None]:
     """A label where a block element starts, None where it ends, and the texts between them.
 
@@ -202,4 +267,4 @@ def tokenize(page: str) -> Iterator[str | Block | None]:
             reader.start(tag.lower(), attributes)
     reader.text(parts[-1])
     reader.finish()
-    return iter(reader.tokens)
+    return _flattened(reader.tokens) if reader.depth > 2 * MAX_DEPTH else iter(reader.tokens)

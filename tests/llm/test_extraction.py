@@ -158,6 +158,23 @@ def test_markup_around_an_article_neither_hides_it_nor_joins_it(frame):
     assert main_text(frame.format(STORY)) == "Title\n\nFirst words.\n\nMore words."
 
 
+@pytest.mark.parametrize("depth", [60, 5000])
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "{divs}{story}<aside>Aside</aside><div class=ad>Buy</div><footer>Imprint</footer>",
+        "{divs}<article>{story}<div id=comments>{divs}Well said</article><p>Imprint",
+        "{divs}<aside>{divs}Aside</aside>{story}",
+        "{divs}<article><button>{divs}Go</button>{story}</article>",
+        "{sidebars}<main>{story}{sidebars}Aside</main>",
+    ],
+)
+def test_furniture_stays_out_at_any_depth(frame, depth):
+    html = frame.format(story=STORY, divs="<div>" * depth, sidebars="<div class=sidebar>" * depth)
+    for wrapper in (None, wrapper_for(html, html)):
+        assert main_text(html, wrapper) == "Title\n\nFirst words.\n\nMore words."
+
+
 def test_a_linked_item_stays_unless_its_list_is_a_menu():
     linked = "<li><a href=/>linked</a>"
     assert main_text(f"<article><p>a<ul>{linked}<li>plain</ul>") == "a\n\nlinked\n\nplain"
