@@ -239,7 +239,8 @@ def _neighbourhoods(plans: DataFrame, keep: Keep) -> DataFrame:
     pools = placed.groupBy("centre", "node").agg(F.bool_or(probing).alias("probing"))
     home = F.max(F.when(probing, F.col("centre"))).over(Window.partitionBy("node"))["node"]
     members = keep(pools.withColumns({"pool": F.col("centre.node"), "home": home}).drop("centre"))
-    votes = members.groupBy("pool", "home").count()
+    # Only sets with a home vote. All that probe a pool have one, so every pool gets a pivot.
+    votes = members.dropna(subset="home").groupBy("pool", "home").count()
     moves = votes.groupBy("pool").agg(F.max(F.struct("count", "home"))["home"].alias("pivot"))
     residents = members.where("pool = home").selectExpr(
         "home as pivot", "explode(array(node, home)) as node", "true as probing"

@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from tallyport.llm import components, frames, verification
+from tallyport.llm import components, frames, jaccard, verification
 from tallyport.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
 from tallyport.operators import skew
 from tallyport.sources.memory import from_rows
@@ -88,6 +88,18 @@ def test_no_link_between_different_texts_is_lost(spark, monkeypatch, threshold):
     assert bag(similar_pairs(docs, 3, threshold)) == these(*expected) != these()
 
 
+def test_a_pair_meets_although_most_members_of_its_pool_have_no_home(spark):
+    # 1 and 2 share only list 100 and are at home with 8 and 9. The probes of 3 to 5 find nobody.
+    rows = [(1, 1, [100], [100, 200]), (2, 1, [100], [100, 300])]
+    rows += [(8, 9, [200], [200]), (9, 9, [300], [300])]
+    rows += [(node, 0, [100], [400 + node]) for node in (3, 4, 5)]
+    columns = "node long, centrality long, listed array<long>, probes array<long>"
+    with frames.workspace(spark, "test") as keep:
+        members = jaccard._neighbourhoods(from_rows(spark, rows, columns), keep).collect()
+    first, second = ({row.pivot for row in members if row.node == node} for node in (1, 2))
+    assert first & second
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked_in_every_size_band(spark):
     rows, expected = [], []
     for n in range(1, 30):
