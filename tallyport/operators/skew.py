@@ -11,14 +11,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyport.operators.bloom import blocks_for, build_filter, might_contain
 from tallyport.sources.scratch import materialize
 
 # A key with about this many rows is crowded, and its rows are spread over several tasks.
 CROWDED_GROUP_ROWS = 20_000
 # The most keys that are ever collected to be listed in a filter.
 MAX_LISTED_KEYS = 10_000
-# The most key hashes, of 8 bytes each, that are ever broadcast.
+# The most keys, or hashes of keys, that are ever broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
+# The most bytes that broadcast keys may take as text.
+MAX_BROADCAST_BYTES = 32 << 20
+# The most blocks of a Bloom filter, of 40 bytes each, that are ever broadcast.
+MAX_BROADCAST_BLOCKS = 800_000
 # The most tasks that share one crowded key in a join.
 JOIN_SALTS = 1024
 
@@ -111,12 +116,29 @@ def with_group_total(rows: DataFrame, key: str, weight: str, member: str) -> Dat
     )
 
 
+def _split_by_filter(rows: DataFrame, values: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is surely none of the ``count`` values, and the rest, without a shuffle.
+
+    The Bloom filter that tells them apart has a largest size. Beyond it, the rest grows.
+    """
+    (key,) = values.columns
+    key_hash = _hash_as_in(rows.select(key).union(values), [key]).alias("_hash")
+    blocks = min(blocks_for(count), MAX_BROADCAST_BLOCKS)
+    bloom = F.broadcast(build_filter(values.select(key_hash), "_hash", blocks))
+    # In a struct, no column can clash with one of the filter's.
+    packed = rows.select(F.struct("*").alias("_row"), key_hash, F.isnotnull(key).alias("_has_key"))
+    asked = might_contain(packed, "_hash", bloom, blocks, "_is_found")
+    may_match = F.col("_has_key") & F.col("_is_found")
+    return asked.where(~may_match).select("_row.*"), asked.where(may_match).select("_row.*")
+
+
 def flag_listed(rows: DataFrame, values: DataFrame, flag: str) -> DataFrame:
     """Add a column ``flag``, never null, that tells whether a row's key is among ``values``.
 
-    ``values`` has one column, named like the key, and is expected to be short: batch ids, for
-    example. It then becomes a list in the scan, so that ``rows`` is not shuffled and a filter on
-    the flag skips whole folders. A longer one is joined instead.
+    ``values`` has one column, named like the key. A short one, such as batch ids, becomes a list
+    in the scan, so that a filter on the flag skips whole folders. A longer one is broadcast.
+    Neither shuffles ``rows``. If it is too large for that as well, ``rows`` is read twice, and
+    only those that pass a Bloom filter are shuffled for an exact join.
     """
     (key,) = values.columns
     values = values.dropna()
@@ -125,7 +147,12 @@ def flag_listed(rows: DataFrame, values: DataFrame, flag: str) -> DataFrame:
         is_listed = F.col(key).isin(sorted({row[0] for row in listed}))
         return rows.withColumn(flag, F.isnotnull(key) & is_listed)
     flagged = values.distinct().withColumn(flag, F.lit(True))
-    return salted_join(rows, flagged, [key], "left").fillna(False, [flag])
+    count, size = values.agg(F.count(key), F.sum(F.octet_length(F.col(key).cast("string")))).first()
+    if count <= MAX_BROADCAST_KEYS and size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(flagged), key, "left").fillna(False, [flag])
+    unlisted, candidates = _split_by_filter(rows, values, count)
+    joined = salted_join(candidates, flagged, [key], "left")
+    return unlisted.unionByName(joined, allowMissingColumns=True).fillna(False, [flag])
 
 
 def only_listed(rows: DataFrame, values: DataFrame) -> DataFrame:

@@ -57,14 +57,17 @@ def is_in_folder_order(scan: DataFrame, column: str) -> bool:
     """Whether a scan can be written into a folder per value of ``column`` without a shuffle.
 
     That takes several tasks, each of which meets only a few of the values, as in a table that was
-    appended to batch by batch. Otherwise the write would be slow or give very many small files.
+    appended to batch by batch, or files that hold one value each, which the write does not
+    multiply. Otherwise the write would be slow or give very many small files.
     """
-    if scan.rdd.getNumPartitions() < _MIN_WRITING_TASKS:
+    # Counting partitions runs every shuffle of the plan, so leave the other columns out.
+    if scan.select(column).rdd.getNumPartitions() < _MIN_WRITING_TASKS:
         return False
     to_write = scan.select(F.spark_partition_id().alias("_task"), column).distinct()
     counts = to_write.agg(F.count("*"), F.count_distinct("_task"), F.count_distinct(column))
     file_count, tasks, folders = counts.first()
-    return tasks >= _MIN_WRITING_TASKS and file_count <= 2 * (tasks + folders)
+    most_files = max(2 * (tasks + folders), tasks + len(scan.inputFiles()))
+    return tasks >= _MIN_WRITING_TASKS and file_count <= most_files
 
 
 def grouped_for_folders(rows: DataFrame, *columns: str) -> DataFrame:

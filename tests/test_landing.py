@@ -62,6 +62,21 @@ def test_records_are_shuffled_into_folders_only_if_they_are_mixed(
     assert len(list(tmp_path.glob("l/*/*.parquet"))) <= 12 * 4
 
 
+def test_batches_of_many_files_are_copied_without_a_shuffle(at_scale, tmp_path):
+    at_scale.conf.set("spark.sql.files.minPartitionNum", "8")
+    for batch in range(8):
+        for part in range(8):
+            rows = [(n, n, at(1), "A") for n in range(50 * (part + 1))]
+            write_file(tmp_path / f"b{batch}/part-{part}.parquet", rows, RECORD_COLUMNS)
+    assert is_in_folder_order(LandingArea(at_scale, str(tmp_path)).read(), "batch_id")
+
+
+def test_looking_at_the_order_of_batches_computes_no_other_column(spark):
+    columns = "id", "string(id % 12) as batch_id", "string(raise_error('computed')) as payload"
+    records = spark.range(1200).selectExpr(*columns).repartition(32, "id")
+    assert not is_in_folder_order(records, "batch_id")
+
+
 def test_the_base_path_may_hold_any_characters(spark, tmp_path):
     base = tmp_path / "läng 100% \U0001d433+"
     land(base / "batch_id=b1", (1, 1, at(1), "A"))

@@ -86,6 +86,51 @@ def test_a_null_key_is_never_listed(spark, monkeypatch, limit, values):
     assert bag(flagged) == these(("a", bool(values)), ("b", False), (None, False))
 
 
+def flagged_with_moves(session, key: str = "id"):
+    """Flag 60,000 rows, a tenth without a key, by 15,000 keys that are each listed twice."""
+    rows = session.range(60_000, numPartitions=5).selectExpr(
+        f"if(id % 10 = 0, null, {key}) as key", "id as block", "spark_partition_id() as task"
+    )
+    listed = session.range(0, 60_000, 4).selectExpr(f"explode(array({key}, {key}, null)) as key")
+    flagged = skew.flag_listed(rows, listed, "is_listed")
+    found = flagged.withColumn("moved", F.spark_partition_id() != F.col("task")).collect()
+    expected = [(n, n % 4 == 0 and n % 10 != 0) for n in range(60_000)]
+    assert sorted((row.block, row.is_listed) for row in found) == expected
+    return found
+
+
+@pytest.mark.parametrize("key", ["id", "string(id)"])
+def test_rows_stay_in_place_when_the_keys_are_too_many_to_list(at_scale, key):
+    assert not any(row.moved for row in flagged_with_moves(at_scale, key))
+
+
+@pytest.mark.parametrize(
+    ("limit", "key"), [("MAX_BROADCAST_KEYS", "id"), ("MAX_BROADCAST_BYTES", "string(id)")]
+)
+def test_only_likely_matches_move_when_the_keys_are_too_many_to_broadcast(
+    at_scale, monkeypatch, limit, key
+):
+    monkeypatch.setattr(skew, limit, 0)
+    moved = [row for row in flagged_with_moves(at_scale, key) if row.moved]
+    assert 12_000 <= len(moved) < 12_500
+
+
+def test_an_overfull_filter_changes_no_flag_and_moves_no_null_key(at_scale, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BLOCKS", 1)
+    assert all(row.moved == (row.key is not None) for row in flagged_with_moves(at_scale))
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000], ids=["joined", "broadcast"])
+def test_erasure_holds_when_the_shipments_are_too_many_to_list(
+    spark, awkward_dir, monkeypatch, limit
+):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", limit)
+    remaining = maintenance.account_erasure(spark, awkward_dir)
+    assert_matches(remaining, maintenance.ROWS_AFTER_ERASURE_SQL, awkward_dir)
+
+
 @pytest.mark.parametrize("crowded", [None, "key = 0", "true"])
 def test_cutting_groups_into_pieces_changes_no_result(spark, crowded):
     chance, expected = random.Random(2), []
